@@ -45,6 +45,12 @@ def awkward(tmp_path_factory) -> str:
     return awkward_chain.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["chain", "awkward"])
+def any_chain(request) -> str:
+    """The generated chain and the awkward one in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """A chain whose tables have no rows."""

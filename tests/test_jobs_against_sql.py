@@ -5,13 +5,11 @@ import pytest
 from tests.support import assert_same_rows, run_sql, runnable_jobs, statement_of
 
 
-@pytest.mark.parametrize("data", ["awkward", "chain"])
 @pytest.mark.parametrize("job", [job for job in runnable_jobs() if statement_of(job)])
-def test_job_agrees_with_its_statement(job, data, result, request):
-    source = request.getfixturevalue(data)
-    expected = run_sql(statement_of(job), source)
+def test_job_agrees_with_its_statement(job, any_chain, result):
+    expected = run_sql(statement_of(job), any_chain)
     assert expected.num_rows > 0
-    assert_same_rows(result(job, source), expected)
+    assert_same_rows(result(job, any_chain), expected)
 
 
 @pytest.mark.parametrize("job", runnable_jobs())
