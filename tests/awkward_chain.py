@@ -68,7 +68,7 @@ def _receipts() -> list[tuple]:
     start = datetime(2024, 3, 10)
     sales = [(1, start + timedelta(minutes=37 * i), 1.0 + i % 5) for i in range(200)]
     sales += [(2, start + timedelta(hours=18, minutes=30, microseconds=shift), 2.0) for shift in (-1, 0)]
-    sales += [(3, start + timedelta(hours=hour), value) for hour, value in ((0, NAN), (2, None), (50, -INF), (51, -3.0))]
+    sales += [(3, start + timedelta(hours=hour), y) for hour, y in ((0, NAN), (2, None), (50, -INF), (51, -3.0))]
     sales += [(99, datetime(1969, 12, 31, 23, 59, 59), 1.0), (None, start, 1.0), (1, None, 1.0), (4, start, 1.0)]
     delays = (timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(minutes=-5))
     rows = [(number, *sale, (sale[1] or start) + delays[number % 3]) for number, sale in enumerate(sales)]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import functools
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_chain
+from tests.support import WriteWatch
 from tillcast.cli import jobs
 from tillcast.session import build_session
 
@@ -57,6 +60,19 @@ def empty(tmp_path_factory) -> str:
     return awkward_chain.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_chain.TABLES, []))
 
 
+@pytest.fixture
+def writes(monkeypatch) -> WriteWatch:
+    """Record the tables that are written, and let a test stop the job in the middle of a write."""
+    watch, save = WriteWatch(), DataFrameWriter.save
+
+    def watched_save(writer, path=None, *args, **options):
+        save(writer, path, *args, **options)
+        watch.finish(Path(path.removeprefix("file:")))
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched_save)
+    return watch
+
+
 @pytest.fixture(scope="session")
 def result(spark):
     """Run a job with its defaults, once per data set, and give its result as an Arrow table."""

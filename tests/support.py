@@ -6,6 +6,7 @@ import importlib
 import importlib.util
 import inspect
 import math
+from collections.abc import Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -13,6 +14,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.cli import jobs
 
@@ -22,6 +25,25 @@ def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(number)
 
 
+def series(spark, values: dict[int | None, Sequence[float | None]]) -> DataFrame:
+    """A series frame with each store's values on consecutive days from day 0."""
+    rows = [(store, day(i), y if y is None else float(y)) for store, ys in values.items() for i, y in enumerate(ys)]
+    return table_of(spark, rows, "store bigint, ds date, y double")
+
+
+def table_of(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that needs no Python workers to be read."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def runnable_jobs() -> list[str]:
     """The jobs that need no option."""
     return [
@@ -43,7 +65,7 @@ def run_sql(statement: str, source: str) -> pa.Table:
         for path in Path(source).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
@@ -86,3 +108,26 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for whatever ends a job half-way."""
+
+
+class WriteWatch:
+    """The names of the ``tables`` written so far, in order."""
+
+    def __init__(self) -> None:
+        self.tables: list[str] = []
+        self._allowed: int | None = None
+
+    def stop_after(self, count: int) -> None:
+        """Let ``count`` more writes finish. The next one leaves its files but no marker, and raises."""
+        self._allowed = len(self.tables) + count
+
+    def finish(self, folder: Path) -> None:
+        if len(self.tables) == self._allowed:
+            self._allowed = None
+            (folder / "_SUCCESS").unlink()
+            raise Stopped(f"Stopped while writing {folder}")
+        self.tables.append(folder.parent.name)

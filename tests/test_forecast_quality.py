@@ -79,6 +79,10 @@ def mae_by_store(predictions: pd.DataFrame) -> pd.Series:
     return (predictions.y - predictions.yhat).abs().groupby(predictions.store).mean()
 
 
+def rmse_by_store(predictions: pd.DataFrame) -> pd.Series:
+    return ((predictions.y - predictions.yhat) ** 2).groupby(predictions.store).mean() ** 0.5
+
+
 def test_model_rows_describe_their_history(frame, any_chain):
     models, histories = frame("fit_additive_models", any_chain), frame("prepare_training_history", any_chain)
     fitted = frame("forecast_all_stores", any_chain).query("not is_future")
@@ -279,8 +283,7 @@ def test_holidays_and_promotions_explain_more_of_the_history(frame):
     rows = frame("holiday_promotion_forecast")
     history = rows.query("not is_holdout").groupby("store").filter(lambda days: len(days) >= LONG_HISTORY)
     plain = frame("forecast_all_stores").dropna()
-    ratio = (history.y - history.yhat).groupby(history.store).agg(rmse) / (plain.y - plain.yhat).groupby(plain.store).agg(rmse)
-    assert ratio.median() <= 0.95
+    assert (rmse_by_store(history) / rmse_by_store(plain)).median() <= 0.95
     assert (history.groupby("store").promo_effect.sum() > 0).mean() >= 0.8
 
 
@@ -299,8 +302,7 @@ def test_comparison_repeats_each_family_and_prefers_the_simplest_best(frame, any
         "additive": frame("evaluate_holdout", any_chain).set_index("store").rmse.dropna(),
     }
     for family, job in (("naive", "seasonal_naive_forecast"), ("weekday", "weekday_trend_forecast")):
-        rows = frame(job, any_chain).dropna(subset="y")
-        expected[family] = (rows.y - rows.yhat).groupby(rows.store).agg(rmse)
+        expected[family] = rmse_by_store(frame(job, any_chain))
     assert list(compared.index) == sorted(expected["additive"].index)
     for family, errors in expected.items():
         np.testing.assert_allclose(compared[f"rmse_{family}"], errors[compared.index], atol=1e-7)
@@ -311,7 +313,8 @@ def test_comparison_repeats_each_family_and_prefers_the_simplest_best(frame, any
 def test_tuning_chooses_the_best_validated_setting(frame, any_chain):
     tuned, scores = frame("tune_additive_models", any_chain), frame("evaluate_holdout", any_chain).set_index("store")
     assert set(tuned.store) == set(scores.index[scores.n_history >= 30]) and np.isfinite(tuned.validation_rmse).all()
-    for store, rows in tuned.sort_values(["validation_rmse", "changepoint_scale", "seasonality_scale"]).groupby("store"):
+    best_first = tuned.sort_values(["validation_rmse", "changepoint_scale", "seasonality_scale"])
+    for store, rows in best_first.groupby("store"):
         assert list(rows.chosen) == [True] + [False] * 5
         assert list(rows.holdout_mae.notna()) == [scores.n_test[store] > 0] + [False] * 5
         if (rows.changepoint_scale.iloc[0], rows.seasonality_scale.iloc[0]) == (0.05, 10):
@@ -348,3 +351,30 @@ def test_sparse_shipments_are_modelled_about_as_well_as_by_a_line(frame, chain):
         assert (scores.n_history[supplier], scores.n_test[supplier]) == (len(history), holdout.y.count())
         close.append(scores.mae[supplier] <= 1.15 * line_mae(history, holdout))
     assert len(close) == len(scores) and np.mean(close) >= 0.5
+
+
+def test_every_supplier_with_a_model_gets_a_forecast(frame):
+    forecast = frame("forecast_supplier_shipments")
+    scores = frame("evaluate_supplier_shipments").query("status == 'ok'")
+    assert_sound_intervals(forecast)
+    assert dict(forecast.supplier.value_counts() - 10) == dict(zip(scores.supplier, scores.n_history))
+    assert coverage(forecast) >= 0.92
+
+
+def test_holdout_period_predictions_are_the_detail_behind_the_scores(frame, any_chain):
+    rows = frame("holdout_period_predictions", any_chain)
+    scores = frame("evaluate_holdout", any_chain).query("status == 'ok'").set_index("store").sort_index()
+    starts = frame("train_holdout_split", any_chain).query("subset == 'holdout'").groupby("store").ds.min()
+    assert_sound_intervals(rows)
+    assert not rows.duplicated(["store", "ds"]).any()
+    pd.testing.assert_series_equal(rows.groupby("store").ds.min(), starts[scores.index])
+    np.testing.assert_allclose(mae_by_store(rows), scores.mae, atol=1e-9)
+
+
+def test_the_best_family_is_the_one_that_won_the_comparison(frame, any_chain):
+    rows = frame("best_family_forecast", any_chain)
+    winners = frame("compare_models_per_store", any_chain).set_index("store").best
+    assert (rows.store.value_counts() == 10).all() and np.isfinite(rows.yhat).all()
+    assert (rows.family == rows.store.map(winners).fillna("naive")).all()
+    additive = rows.query("family == 'additive'").merge(frame("forecast_next_days", any_chain), "left", ["store", "ds"])
+    np.testing.assert_allclose(additive.yhat_x, additive.yhat_y)

@@ -42,7 +42,8 @@ def test_store_fences(result, any_chain):
 
 
 def test_line_fences(result, any_chain):
-    statement = "SELECT store, dept, list(sales) FROM sales_ledger WHERE store NOT NULL AND isfinite(sales) GROUP BY ALL"
+    statement = """SELECT store, dept, list(sales) FROM sales_ledger
+                   WHERE store IS NOT NULL AND isfinite(sales) GROUP BY ALL"""
     groups = sorted_groups(statement, any_chain)
     for row in result("line_fences_approx", any_chain).to_pylist():
         values = groups.pop((row["store"], row["dept"]))

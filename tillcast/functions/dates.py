@@ -52,12 +52,6 @@ def hour_start(number: Column | str) -> Column:
     return F.timestamp_add("HOUR", number, F.expr(_EPOCH))
 
 
-def epoch_micros(moment: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a timestamp without a zone."""
-    seconds = (as_column(moment) - F.expr(_EPOCH)).cast("decimal(24, 6)")
-    return (seconds * 1_000_000).cast("long")
-
-
 def epoch_days(moment: Column | str, data_type: DataType) -> Column:
     """Days since 1970-01-01 of a date, or of a timestamp with its time of day as the fraction."""
     days = F.unix_date(as_column(moment).cast("date")).cast("double")

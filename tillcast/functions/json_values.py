@@ -1,47 +1,63 @@
-"""Strict reading of JSON text through Spark's variant type.
-
-A variant remembers whether a value was a number or a quoted one, and one bad element does not
-spoil its neighbours. ``from_json`` with a fixed schema offers neither.
-"""
+"""Strict reading of JSON documents that list dated records."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import as_column
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+_NUMERIC_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 
 
-def parse_object(text: Column | str) -> Column:
-    """The variant of a well-formed JSON object, or null for any other text.
+def _let(name: str, value: str, body: str) -> str:
+    """SQL in which ``body`` may use ``value`` many times under ``name``, while it is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    Spark stops reading after the first value and would accept whatever trails it. The text is
-    therefore parsed inside an array, followed by its checksum, which must come out second.
-    """
-    text = as_column(text)
-    checksum = F.xxhash64(text)
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
 
-    def if_complete(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "long") == checksum
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+def _record(ds: str, numbers: Mapping[str, str], mistyped: str) -> str:
+    fields = ", ".join(f"'{name}', {value}" for name, value in numbers.items())
+    return f"named_struct('ds', {ds}, {fields}, 'mistyped', {mistyped})"
 
-    # Going through a one-element array lets the parsed value be used twice and computed once.
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(enclosed), if_complete)[0])
 
+def _read_with_schema(text: str, checksum: str, key: str, numbers: Sequence[str], otherwise: str) -> str:
+    """The fast reader, which gives up on a document as soon as any value has an unexpected type."""
+    fields = ", ".join(f"{name} double" for name in numbers)
+    schema = f"body struct<{key} array<struct<ds string, {fields}>>>, checksum long, flaw string"
+    record = _record("item.ds", {name: f"item.{name}" for name in numbers}, "false")
+    listing = f"named_struct('records', transform(typed.body.{key}, item -> {record}))"
+    is_intact = f"typed.flaw IS NULL AND typed.checksum = {checksum}"
+    return _let("typed", f"from_json({text}, '{schema}', {_STRICT})", f"if({is_intact}, {listing}, {otherwise})")
 
-def array_field(value: Column, key: str) -> Column:
-    """The elements of the array under ``key``, or null if there is no such array."""
-    return F.try_variant_get(value, f"$.{key}", "array<variant>")
 
+def _read_as_variant(text: str, checksum: str, key: str, numbers: Sequence[str]) -> str:
+    """The slow reader, which looks at the type of every value, so a bad one spares its neighbours."""
+    kinds = {name: f"substring_index(schema_of_variant(variant_get(item, '$.{name}')), '(', 1)" for name in numbers}
+    values = {
+        name: f"if({kind} IN ({_NUMERIC_KINDS}), variant_get(item, '$.{name}', 'double'), NULL)"
+        for name, kind in kinds.items()
+    }
+    mistyped = " OR ".join(f"({kind} NOT IN ({_NUMERIC_KINDS}, 'VOID')) IS TRUE" for kind in kinds.values())
+    record = _record("try_variant_get(item, '$.ds', 'string')", values, mistyped)
+    items = f"try_variant_get(loose, '$.body.{key}', 'array<variant>')"
+    listing = f"named_struct('records', transform({items}, item -> {record}))"
+    is_intact = f"try_variant_get(loose, '$.checksum', 'long') = {checksum}"
+    return _let("loose", f"try_parse_json({text})", f"if({is_intact}, {listing}, NULL)")
 
-def text_field(value: Column, key: str) -> Column:
-    """The value under ``key`` as text, or null if it is absent or null."""
-    return F.try_variant_get(value, f"$.{key}", "string")
 
+def read_listing(column: str, key: str, numbers: Sequence[str]) -> Column:
+    """Read the JSON object in ``column``, whose ``key`` should hold an array of records.
 
-def number_field(value: Column, key: str) -> Column:
-    """The JSON number under ``key``, or null for anything else, quoted numbers included."""
-    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant"))
-    is_number = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, F.try_variant_get(value, f"$.{key}", "double"))
+    The result is null unless the text is a well-formed object. Otherwise it is a struct with the
+    field ``records``, which is null unless the array exists. Each record has the text ``ds``, the
+    ``numbers`` (null if absent or no JSON number), and ``mistyped`` if one of them was given as
+    something else, such as a quoted number.
+
+    Spark's readers stop after the first value and would accept whatever trails it, so the text is
+    followed by its checksum, which has to come out intact.
+    """
+    checksum = f"xxhash64({column})"
+    text = f"""concat('{{"body":', {column}, ',"checksum":', string({checksum}), '}}')"""
+    listing = _read_with_schema(text, checksum, key, numbers, _read_as_variant(text, checksum, key, numbers))
+    return F.when(F.col(column).rlike(r"\A\s*\{"), F.expr(listing))

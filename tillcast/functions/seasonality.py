@@ -26,27 +26,31 @@ SEASONS = (YEARLY, WEEKLY, DAILY)
 
 
 def _angle(day: str, period: float) -> str:
-    cycles = f"{day} / {period}D"
+    cycles = f"{day} / {float(period)}D"
     return f"(2 * pi() * ({cycles} - floor({cycles})))"
 
 
-def _waves(day: str, period: float, order: int) -> list[str]:
-    angle = _angle(day, period)
-    return [f"{wave}({pair} * {angle})" for pair in range(1, order + 1) for wave in ("sin", "cos")]
+def _waves(angle: str, order: int) -> list[str]:
+    return [f"{wave}({pair}D * {angle})" for pair in range(1, order + 1) for wave in ("sin", "cos")]
+
+
+def season_angle(day: str, period: float) -> Column:
+    """How far through its period ``day`` is, from 0 to 2 pi. ``day`` counts days since 1970-01-01."""
+    return F.expr(_angle(day, period))
 
 
 def fourier_terms(day: str, period: float, order: int) -> Column:
     """The array sine 1, cosine 1, sine 2, ... for ``day``, a count of days since 1970-01-01."""
-    return F.expr(f"CAST(array({', '.join(_waves(day, period, order))}) AS ARRAY<DOUBLE>)")
+    return F.expr(f"CAST(array({', '.join(_waves(_angle(day, period), order))}) AS ARRAY<DOUBLE>)")
 
 
-def fourier_sum(weights: str, day: str, season: Season) -> Column:
-    """The terms of :func:`fourier_terms`, weighted by an array of any even length and added up.
+def fourier_sum(weights: str, angle: str, usual_order: int) -> Column:
+    """The waves at a :func:`season_angle`, weighted by an array of any even length and added up.
 
-    Arrays of the season's usual length take a written-out sum, which Spark compiles and which is
+    Arrays of the usual length take a written-out sum, which Spark compiles and which is
     several times faster than the interpreted loop that serves all other lengths.
     """
-    waves, angle = _waves(day, season.period, season.order), _angle(day, season.period)
+    waves = _waves(angle, usual_order)
     written_out = " + ".join(f"get({weights}, {place}) * {wave}" for place, wave in enumerate(waves))
     return F.expr(f"""
         CASE size({weights})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ from tillcast.operators.skew import spread
 # A line needs two points.
 MIN_HISTORY = 2
 
+# The settings that may differ from row to row.
+PRIOR_SCALES = ("changepoint_scale", "seasonality_scale")
+
 _FIT_SCHEMA = """y_scale double, k double, m double, sigma double, changepoints array<double>, deltas array<double>,
     yearly array<double>, weekly array<double>, daily array<double>, effects map<string, double>, converged boolean"""
 
@@ -63,13 +66,13 @@ def regressor(df: DataFrame, name: str) -> Column:
 
 
 def fit_packed(packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regressors: Sequence[str] = ()) -> DataFrame:
-    """Add its model's coefficients, ``status`` and ``converged`` to every packed series.
+    """Add its model's coefficients, ``status``, ``converged`` and ``settings`` to every packed series.
 
     A series too short to fit stays, with the status 'too_short' and null coefficients. Columns
     named ``changepoint_scale`` or ``seasonality_scale`` override the settings row by row.
     ``regressors`` name packed fields whose weights go to the map ``effects``.
     """
-    settings = {
+    shared = {
         "seasons": [(season.name, season.period, getattr(config, season.name)) for season in SEASONS],
         "changepoints": config.changepoints,
         "changepoint_range": config.changepoint_range,
@@ -78,23 +81,23 @@ def fit_packed(packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regre
 
     def fit_each(histories: pa.Array, scales: pa.Array) -> list[dict | None]:
         return [
-            fit_series(series["ds"], series["y"], {name: series[name] for name in regressors}, **settings, **scale)
+            fit_series(series["ds"], series["y"], {name: series[name] for name in regressors}, **shared, **scale)
             if len(series["y"]) >= MIN_HISTORY
             else None
             for series, scale in zip(each_series(histories), scales.to_pylist())
         ]
 
-    scales = [
-        F.col(name) if name in packed.columns else F.lit(float(getattr(config, name))).alias(name)
-        for name in ("changepoint_scale", "seasonality_scale")
-    ]
-    fitted = packed.withColumn("_fit", struct_udf(fit_each, _FIT_SCHEMA)("history", F.struct(*scales)))
+    chosen = {name: F.lit(value).alias(name) for name, value in asdict(config).items()}
+    chosen.update({name: F.col(name) for name in PRIOR_SCALES if name in packed.columns})
+    scales = F.struct(*[chosen[name] for name in PRIOR_SCALES])
+    fitted = packed.withColumn("_fit", struct_udf(fit_each, _FIT_SCHEMA)("history", scales))
     return fitted.select(
         *packed.columns,
         F.when(F.size("history") >= MIN_HISTORY, "ok").otherwise("too_short").alias("status"),
         F.expr("get(history, 0).ds").alias("first_ds"),
         last_history_date().alias("last_ds"),
         "_fit.*",
+        F.to_json(F.struct(*chosen.values())).alias("settings"),
     )
 
 

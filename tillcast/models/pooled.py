@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import ratio_to
@@ -29,8 +29,6 @@ YEARLY_PAIRS = 2
 # A ratio to the level is cut off here, so that one erratic series cannot bend the shared model.
 MAX_RATIO = 4.0
 
-INTERCEPT = "intercept"
-
 
 def _relative(value: Column | str) -> Column:
     return F.least(F.coalesce(ratio_to(value, "level"), F.lit(1.0)), F.lit(MAX_RATIO)) - 1
@@ -40,6 +38,7 @@ def _features() -> dict[str, Column]:
     means = [f"mean_{rows}" for rows in RECENT_ROWS] + [f"weekday_mean_{rows}" for rows in SAME_WEEKDAY_ROWS]
     waves = fourier_terms("unix_date(ds)", YEARLY.period, YEARLY_PAIRS)
     return {
+        "intercept": F.lit(1.0),
         **{name: _relative(name) for name in means},
         **{f"iso_weekday_{day + 1}": (F.weekday("ds") == day).cast("double") for day in range(1, 7)},
         **{f"yearly_{place + 1}": waves[place] for place in range(2 * YEARLY_PAIRS)},
@@ -53,15 +52,19 @@ def with_lag_features(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     series' holdout rows see the end of its history and no held-out value.
     """
 
-    def earlier_means(window: WindowSpec, spans: dict[str, int]) -> Column:
-        known = F.expr("if(is_history, y, NULL)")
-        means = [F.avg(known).over(window.rowsBetween(1 - rows, 0)).alias(name) for name, rows in spans.items()]
-        return F.when(F.col("is_history"), F.struct(*means))
-
     def add(df: DataFrame, window: WindowSpec, spans: dict[str, int]) -> DataFrame:
-        handed_on = F.last("_means", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        described = df.withColumn("_means", earlier_means(window, spans)).withColumn("_means", handed_on)
-        return described.select(*df.columns, "_means.*")
+        # A mean is a difference of running sums, so its cost does not grow with its span.
+        so_far, before = (window.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+        means = [
+            ((F.col("_sum") - F.lag("_sum", rows, 0.0).over(window)) / F.least("_count", F.lit(rows))).alias(name)
+            for name, rows in spans.items()
+        ]
+        return (
+            df.withColumns({"_sum": F.sum("y").over(so_far), "_count": F.row_number().over(window)})
+            .withColumn("_means", F.when(F.col("is_history"), F.struct(*means)))
+            .withColumn("_means", F.last("_means", ignorenulls=True).over(before))
+            .select(*df.columns, "_means.*")
+        )
 
     last_ds = F.max(F.expr("if(is_history, ds, NULL)")).over(whole_series(keys))
     rows = days.where("is_history OR is_holdout").select(
@@ -72,31 +75,26 @@ def with_lag_features(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where("level IS NOT NULL").drop("_weekday")
 
 
-def fit_pooled(spark: SparkSession, described: DataFrame, ridge: float = 1e-3) -> DataFrame:
-    """Fit the shared model to the history rows of :func:`with_lag_features`: a ``weight`` per ``feature``."""
+def fit_pooled(described: DataFrame, ridge: float = 10.0) -> DataFrame:
+    """Fit the shared model to the history rows of :func:`with_lag_features`: a ``weight`` per ``feature``.
+
+    One aggregation yields the normal equations, whose size depends on the features alone. With few
+    examples the ``ridge`` keeps the weights near 0, where the model just repeats the level.
+    """
     features = _features()
-    examples = described.where("is_history").select(
-        array_to_vector(F.array(*features.values())).alias("features"), _relative("y").alias("label")
-    )
-    weights = [0.0] * (len(features) + 1)
-    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
-    if least == greatest:
-        # With no examples, or only equal ones, there is nothing to regress on.
-        weights[0] = least or 0.0
-    else:
-        model = GeneralizedLinearRegression(family="gaussian", regParam=ridge).fit(examples)
-        weights = [model.intercept, *model.coefficients.toArray().tolist()]
-    rows = [
-        F.struct(F.lit(name).alias("feature"), F.lit(weight).alias("weight"))
-        for name, weight in zip([INTERCEPT, *features], weights)
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    terms = [*features.values(), _relative("y")]
+    examples = described.where("is_history").select(*[term.alias(f"x{place}") for place, term in enumerate(terms)])
+    rows, columns = np.triu_indices(len(terms))
+    sums = examples.selectExpr(*[f"coalesce(sum(x{row} * x{column}), 0)" for row, column in zip(rows, columns)]).first()
+    moments = np.zeros((len(terms), len(terms)))
+    moments[rows, columns] = moments[columns, rows] = list(sums)
+    weights = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(len(features)), moments[:-1, -1])
+    return described.sparkSession.createDataFrame(pa.table({"feature": list(features), "weight": weights})).coalesce(1)
 
 
 def pooled_holdout(described: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Predict the holdout rows of :func:`with_lag_features` from the table of :func:`fit_pooled`."""
     features = _features()
-    weights = dict(model.select("feature", "weight").take(len(features) + 1))
-    change = sum((weights[name] * value for name, value in features.items()), F.lit(weights[INTERCEPT]))
-    yhat = F.col("level") * (1 + change)
+    weights = dict(model.select("feature", "weight").take(len(features)))
+    yhat = F.col("level") * (1 + sum(weights[name] * value for name, value in features.items()))
     return described.where("NOT is_history").select(*keys, "ds", "y", "lead_days", yhat.alias("yhat"))

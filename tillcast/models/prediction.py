@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillcast.functions.dates import days_after, epoch_days
-from tillcast.functions.seasonality import SEASONS, fourier_sum
+from tillcast.functions.seasonality import SEASONS, fourier_sum, season_angle
 from tillcast.operators.skew import join_on_keys
 from tillcast.operators.splitting import HORIZON
 
@@ -64,12 +64,14 @@ def _evaluated(rows: DataFrame, interval_width: float) -> DataFrame:
     lower, upper = interval(interval_width)
     trend = F.expr("""y_scale * aggregate(
         _bends, m + k * _t, (level, bend) -> level + bend.deltas * greatest(_t - bend.changepoints, 0D))""")
-    seasons = {season.name: F.col("y_scale") * fourier_sum(season.name, "_day", season) for season in SEASONS}
+    angles = {f"_{name}_angle": season_angle("_day", period) for name, period, _ in SEASONS}
+    seasons = {name: F.col("y_scale") * fourier_sum(name, f"_{name}_angle", order) for name, _, order in SEASONS}
     return (
         rows.withColumns({"_day": day, "_t": F.try_divide(day - first, last - first)})
+        .withColumns(angles)
         .withColumns({"trend": trend, **seasons})
         .selectExpr(
-            "* EXCEPT (_day, _t, _bends, _drift)",
+            f"* EXCEPT (_day, _t, _bends, _drift, {', '.join(angles)})",
             "yearly + weekly + daily AS additive_terms",
             "trend + (yearly + weekly + daily) AS yhat",
             "y_scale * sqrt(sigma * sigma + if(_t > 1, _drift * pow(_t - 1, 3), 0)) AS yhat_sd",
@@ -89,8 +91,8 @@ def predict_at(
     """
     explode = F.explode_outer if keep_empty else F.explode
     rows = _with_constants(models).withColumn("_point", explode(points))
-    has_fields = isinstance(rows.schema["_point"].dataType, StructType)
-    return _evaluated(rows.selectExpr("* EXCEPT (_point)", "_point.*" if has_fields else "_point AS ds"), interval_width)
+    fields = "_point.*" if isinstance(rows.schema["_point"].dataType, StructType) else "_point AS ds"
+    return _evaluated(rows.selectExpr("* EXCEPT (_point)", fields), interval_width)
 
 
 def predict(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillcast.models.kernels import lstm, sequences
 from tillcast.models.packing import struct_udf
 from tillcast.operators.series import whole_series
-from tillcast.operators.skew import spread
+from tillcast.operators.skew import task_count
 from tillcast.sources.scratch import cached
 
 BLOCK_DAYS = 14
@@ -32,10 +32,10 @@ class NetworkConfig:
     """The size of the network and how it is trained. A shard is what one task holds in memory."""
 
     hidden: int = 16
-    epochs: int = 6
-    learning_rate: float = 0.01
-    batch_size: int = 64
-    shard_examples: int = 8192
+    epochs: int = 4
+    learning_rate: float = 0.02
+    batch_size: int = 128
+    shard_examples: int = 6_000
     seed: int = 0
 
 
@@ -98,7 +98,8 @@ def train_network(examples: DataFrame, keys: Sequence[str], config: NetworkConfi
         return np.array([weight for _, weight in sorted(averaged.collect())])
 
     ordered = training.select("context", "target", F.xxhash64(*keys, "block").alias("order"))
-    with cached(spread(ordered.withColumn("shard", F.pmod("order", F.lit(shards))), ["shard"])) as sharded:
+    dealt = ordered.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+    with cached(dealt.repartitionById(min(shards, task_count(examples.sparkSession)), "shard")) as sharded:
         for epoch in range(config.epochs):
             rate = config.learning_rate * (1 - epoch / config.epochs)
             weights = run_epoch(sharded, weights, rate, config.seed + epoch)
@@ -110,6 +111,12 @@ def network_table(spark: SparkSession, weights: np.ndarray, config: NetworkConfi
     return spark.createDataFrame(pa.Table.from_pylist([{**asdict(config), "weights": weights}]))
 
 
+def load_network(table: DataFrame) -> tuple[np.ndarray, NetworkConfig]:
+    """The weights and settings in the row of :func:`network_table`."""
+    settings = table.first().asDict()
+    return np.array(settings.pop("weights")), NetworkConfig(**settings)
+
+
 def network_holdout(
     examples: DataFrame, weights: np.ndarray, keys: Sequence[str], config: NetworkConfig = DEFAULT_NETWORK
 ) -> DataFrame:

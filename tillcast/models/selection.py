@@ -8,16 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions import metrics
-from tillcast.models.additive import DEFAULT_CONFIG, AdditiveConfig, fit_packed
+from tillcast.models.additive import DEFAULT_CONFIG, PRIOR_SCALES, AdditiveConfig, fit_packed
 from tillcast.models.baselines import with_seasonal_naive, with_straight_line, with_weekday_trend
 from tillcast.models.forecasting import holdout_scores
 from tillcast.models.packing import pack
 from tillcast.models.prediction import predict_at
 from tillcast.operators.cleaning import label_days
+from tillcast.operators.evaluation import evaluate
 from tillcast.operators.series import whole_series
 from tillcast.operators.skew import join_on_keys, spread
 from tillcast.operators.splitting import HORIZON, rolling_origins
+from tillcast.operators.timeline import future_frame
 from tillcast.sources.scratch import materialize
 
 # The families that are compared, simplest first. The simplest wins among those this close to the best.
@@ -52,6 +53,23 @@ def best_family(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return side_by_side.withColumn("best", F.coalesce(*contenders))
 
 
+def forecast_with_best_family(totals: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """Predict the ``horizon`` days after every series with the ``family`` that did best on its holdout.
+
+    The winner is fitted again with nothing held out. A series too short for a comparison takes the
+    simplest family.
+    """
+    totals = spread(totals.select(*keys, "ds", "y"), keys)
+    scores = evaluate(family_predictions(label_days(totals, keys, horizon), keys), [*keys, "family"], "n_test")
+    winners = best_family(scores, keys).select(*keys, "best")
+
+    coming = future_frame(totals, keys, horizon, include_history=False).withColumn("is_holdout", F.lit(True))
+    days = label_days(totals, keys, horizon=0).unionByName(coming, allowMissingColumns=True)
+    candidates = join_on_keys(family_predictions(spread(days, keys), keys), winners, keys, "left")
+    chosen = candidates.where(F.col("family") == F.coalesce("best", F.lit(FAMILIES[0])))
+    return chosen.select(*keys, "ds", "family", "yhat")
+
+
 def tune_priors(
     packed: DataFrame,
     keys: Sequence[str],
@@ -64,10 +82,9 @@ def tune_priors(
     Each pair is fitted without the newest ``validation_rows`` of the history and scored on them.
     Only the chosen pair is then fitted to the whole history and scored on the holdout.
     """
-    scales = ["changepoint_scale", "seasonality_scale"]
-    setting = [*keys, *scales]
+    setting = [*keys, *PRIOR_SCALES]
     grid = [
-        F.struct(*[F.lit(float(scale)).alias(name) for name, scale in zip(scales, pair)])
+        F.struct(*[F.lit(float(scale)).alias(name) for name, scale in zip(PRIOR_SCALES, pair)])
         for pair in itertools.product(changepoint_scales, seasonality_scales)
     ]
     packed = materialize(packed.where(F.col("n_history") >= MIN_TUNING_ROWS + validation_rows))
@@ -79,7 +96,7 @@ def tune_priors(
         F.inline(F.array(*grid)),
     )
     validated = holdout_scores(fit_packed(trials), setting).select(*setting, F.col("rmse").alias("validation_rmse"))
-    place = F.row_number().over(whole_series(keys).orderBy("validation_rmse", *scales))
+    place = F.row_number().over(whole_series(keys).orderBy("validation_rmse", *PRIOR_SCALES))
     ranked = materialize(validated.withColumn("chosen", place == 1))
 
     winners = spread(join_on_keys(packed, ranked.where("chosen").select(*setting), keys), keys)

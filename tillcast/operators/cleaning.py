@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import is_finite
@@ -37,18 +37,22 @@ class FenceRule:
 DEFAULT_RULE = FenceRule()
 
 
-def _quartile_aggregates(value: str, relative_error: float) -> dict[str, Column]:
+def _quartiles(value: str, relative_error: float, window: WindowSpec | None = None) -> dict[str, Column]:
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
     shares = {"q1": 0.25, "q3": 0.75}
     if relative_error == 0:
-        return {name: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {value})") for name, p in shares.items()}
+        exact = "percentile_disc({}) WITHIN GROUP (ORDER BY `{}`)"
+        return {name: over(F.expr(exact.format(share, value))) for name, share in shares.items()}
     # Merging the sketches of many tasks costs accuracy, so they are made finer than asked.
-    accuracy = math.ceil(4 / relative_error)
-    return {name: F.percentile_approx(value, p, accuracy) for name, p in shares.items()}
+    both = over(F.percentile_approx(value, list(shares.values()), math.ceil(4 / relative_error)))
+    return {name: both[place] for place, name in enumerate(shares)}
 
 
 def quartiles(df: DataFrame, keys: Sequence[str], relative_error: float = 0.0, value: str = "y") -> DataFrame:
     """One row per key: its ``n`` values, and the ceil(n/4)-th and ceil(3n/4)-th smallest as ``q1``, ``q3``."""
-    aggregates = [column.alias(name) for name, column in _quartile_aggregates(value, relative_error).items()]
+    aggregates = [column.alias(name) for name, column in _quartiles(value, relative_error).items()]
     return df.groupBy(*keys).agg(F.count(value).alias("n"), *aggregates)
 
 
@@ -62,9 +66,7 @@ def outlier_fences(df: DataFrame, rule: FenceRule = DEFAULT_RULE) -> DataFrame:
 
 def with_fences(df: DataFrame, keys: Sequence[str], rule: FenceRule = DEFAULT_RULE, value: str = "y") -> DataFrame:
     """Add its series' quartiles and fences to every row of a series frame, without a join."""
-    window = whole_series(keys)
-    aggregates = _quartile_aggregates(value, rule.relative_error)
-    return outlier_fences(df.withColumns({name: column.over(window) for name, column in aggregates.items()}), rule)
+    return outlier_fences(df.withColumns(_quartiles(value, rule.relative_error, whole_series(keys))), rule)
 
 
 def within_fences() -> Column:
@@ -153,7 +155,7 @@ def screen_lines(
     values = lines.groupBy(*keys, value).count()
     above = F.when(F.col(value) > F.col("upper_fence"), F.col("count")).otherwise(0)
     return (
-        salted_join(values, fences, keys, salt_by=value, rows_per_task=rows_per_task)
+        salted_join(values, fences, keys, salt_by=value, rows_per_task=rows_per_task, sizes=fences)
         .groupBy(*keys, "n", "q1", "q3", "upper_fence")
         .agg(F.sum(above).alias("n_above"))
     )

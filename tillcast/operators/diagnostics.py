@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def seasonal_indices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def autocorrelation(df: DataFrame, keys: Sequence[str], max_lag: int = 28) -> DataFrame:
-    """The autocorrelation ``acf`` of every series at 1 to ``max_lag`` calendar days.
+    """The autocorrelation ``acf`` of every series of ``n`` values at 1 to ``max_lag`` calendar days.
 
     Gaps are padded with empty rows, so that a lag in rows is a lag in days and one pass yields
     every lag. No pair spans more than ``max_lag`` days, so no gap needs more padding than that.
@@ -44,12 +45,28 @@ def autocorrelation(df: DataFrame, keys: Sequence[str], max_lag: int = 28) -> Da
     padded = repeat_daily(centred, F.least(days_to_next_row(keys), F.lit(max_lag + 1)))
     padded, window = padded.withColumn("c", F.expr("if(days_on = 0, c, NULL)")), in_time_order(keys)
     earlier = padded.select(*keys, "c", *[F.lag("c", lag).over(window).alias(f"c_{lag}") for lag in lags])
-    by_lag = [
-        f"named_struct('lag_days', {lag}, 'n_pairs', count(c * c_{lag}), 'acf', try_divide(sum(c * c_{lag}), sum(c * c)))"
-        for lag in lags
-    ]
-    sums = earlier.groupBy(*keys).agg(F.expr(f"array({', '.join(by_lag)})").alias("_lags"))
-    return sums.select(*keys, F.inline("_lags"))
+    one_lag = "struct({0} AS lag_days, count(c * c_{0}) AS n_pairs, try_divide(sum(c * c_{0}), sum(c * c)) AS acf)"
+    all_lags = F.expr(f"array({', '.join(map(one_lag.format, lags))})")
+    sums = earlier.groupBy(*keys).agg(F.count("c").alias("n"), all_lags.alias("_lags"))
+    return sums.select(*keys, "n", F.inline("_lags"))
+
+
+def white_noise_test(df: DataFrame, keys: Sequence[str], max_lag: int = 14) -> DataFrame:
+    """The Ljung-Box test of every series: its statistic ``q_stat``, and ``autocorrelated`` at the 5% level.
+
+    A lag is weighed by the pairs that it really has, so gaps do not blunt the test. ``n_lags``
+    counts the lags with pairs, and ``worst_lag`` is the one with the strongest autocorrelation.
+    """
+    lags = autocorrelation(df, keys, max_lag).where("acf IS NOT NULL")
+    tested = lags.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.count("*").alias("n_lags"),
+        F.expr("sum(n * (n + 2) * acf * acf / n_pairs)").alias("q_stat"),
+        F.expr("max_by(lag_days, (abs(acf), -lag_days))").alias("worst_lag"),
+    )
+    # The 95% point of the chi-squared distribution, by the approximation of Wilson and Hilferty.
+    critical = f"n_lags * pow(1 - 2 / (9 * n_lags) + {NormalDist().inv_cdf(0.95)}D * sqrt(2 / (9 * n_lags)), 3)"
+    return tested.withColumn("autocorrelated", F.expr(f"q_stat > {critical}"))
 
 
 def unit_root_test(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def align(actuals: DataFrame, forecast: DataFrame, keys: Sequence[str]) -> DataF
 def holdout_predictions(forecast: DataFrame, holdout: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The forecast rows dated on or after the first date of their series' holdout."""
     starts = series_extent(holdout, keys).select(*keys, F.col("first_ds").alias("_start"))
-    return join_on_keys(forecast, starts, keys).where("ds >= _start").drop("_start")
+    return join_on_keys(forecast, starts, keys, "left_semi", F.expr("ds >= _start"))
 
 
 def issued_before_holdout(issued: DataFrame, holdout: DataFrame, keys: Sequence[str]) -> DataFrame:

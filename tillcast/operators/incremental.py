@@ -6,7 +6,6 @@ Every step is labelled with its batch, so a batch that is applied again changes
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +19,37 @@ TOTAL_KEYS = ("store", "ds")
 FORECAST_KEYS = ("store", "forecaster", "ds")
 
 
-def _ends(df: DataFrame, column: str) -> list[Column]:
+def value_range(df: DataFrame, column: str) -> list[Column]:
     """The least and greatest value of a column as literals, by which Parquet can skip files."""
     ends = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return [F.lit(end).cast(df.schema[column].dataType) for end in ends]
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    return stored.where(F.col(column).between(*_ends(batch, column)))
+    return stored.where(F.col(column).between(*value_range(batch, column)))
 
 
-def in_batches(df: DataFrame, position: Column, count: int) -> list[tuple[str, DataFrame]]:
-    """Cut rows into up to ``count`` equal ranges of the integer ``position``, in order, each with its label."""
+def arrived_since(table: KeyedTable, stored_column: str, rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column``, which grows as rows arrive, is past the table's greatest ``stored_column``."""
+    if not table.exists():
+        return rows
+    _, merged_until = value_range(table.read(), stored_column)
+    return rows.where(merged_until.isNull() | (F.col(column) > merged_until))
+
+
+def in_batches(df: DataFrame, column: str, count: int) -> list[tuple[str, DataFrame]]:
+    """Cut rows into up to ``count`` equal ranges of an integer or timestamp column, in order and labelled."""
     if count < 1:
         raise ValueError(f"There must be at least one batch, got {count}.")
-    first, last = df.agg(F.min(position), F.max(position)).first()
+    first, last = df.agg(F.min(column), F.max(column)).first()
     if first is None:
         return []
-    edges = sorted({first + (last + 1 - first) * part // count for part in range(count + 1)})
-    return [(f"{start}-to-{end - 1}", df.where(position.between(start, end - 1))) for start, end in pairwise(edges)]
+    batches, rest = [], df
+    for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
+        is_due = F.col(column) <= F.lit(str(end)).cast(df.schema[column].dataType)
+        batches.append((f"{first}-until-{end}", rest.where(is_due)))
+        rest = df.where(~is_due)
+    return batches
 
 
 def merge_into(table: KeyedTable, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -91,12 +102,6 @@ def merge_sales_lines(totals: KeyedTable, lines: DataFrame, label: str) -> None:
     merge_into(totals, rows, label, _combine_totals)
 
 
-def unmerged_lines(totals: KeyedTable, lines: DataFrame) -> DataFrame:
-    """The ledger lines that were loaded after every line in the stored totals."""
-    _, merged_until = _ends(totals.read(), "last_loaded_at")
-    return lines.where(merged_until.isNull() | (F.col("loaded_at") > merged_until))
-
-
 def newest_forecasts(issued: DataFrame) -> DataFrame:
     """The newest finite prediction per store, forecaster and day. Bounds that are not finite become null."""
     usable = issued.where(F.isnotnull("store") & F.isnotnull("ds") & is_finite("yhat"))

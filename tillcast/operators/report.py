@@ -23,7 +23,7 @@ def attach_actuals(forecast: DataFrame, actuals: DataFrame, keys: Sequence[str])
 def recent(df: DataFrame, history: DataFrame, keys: Sequence[str], days: int = REPORT_DAYS) -> DataFrame:
     """Keep the rows from ``days`` before their series' last history date onward, future included."""
     starts = series_extent(history, keys).select(*keys, F.date_sub("last_ds", days).alias("_start"))
-    return join_on_keys(df, starts, keys).where("ds >= _start").drop("_start")
+    return join_on_keys(df, starts, keys, "left_semi", F.expr("ds >= _start"))
 
 
 def chart_data(forecast: DataFrame, history: DataFrame, keys: Sequence[str], days: int = REPORT_DAYS) -> DataFrame:

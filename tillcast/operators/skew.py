@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The most rows of one key that a single task should have to handle.
@@ -15,15 +15,22 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match each other.
+def join_on_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *conditions: Column
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match each other, under any further ``conditions``.
 
     Spark shuffles both sides of such a join afresh, which is also the shape that adaptive
     execution needs to split an oversized partition. Without keys ``right`` must be a single row.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), equal or F.lit(True), how).drop(*aliases.values())
+    on = [*(F.expr(f"`{key}` <=> `{alias}`") for key, alias in aliases.items()), *conditions]
+    return left.join(right.withColumnsRenamed(aliases), on or F.lit(True), how).drop(*aliases.values())
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of partitions that gives every core work."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,9 +38,7 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution judges by bytes and would otherwise merge such input into very few tasks.
     """
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys) if keys else df
+    return df.repartition(task_count(df.sparkSession), *keys) if keys else df
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
@@ -57,13 +62,17 @@ def salted_join(
     salt_by: str,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to the one ``lookup`` row of their key, splitting hot keys over tasks.
 
     A hot key's rows are dealt by the hash of ``salt_by`` into as many parts as its size calls for,
-    and its lookup row is copied to each part. Other keys are not copied.
+    and its lookup row is copied to each part. Other keys are not copied. ``sizes``, an upper bound
+    ``n`` on each key's rows, saves counting them. The lookup is never broadcast: its rows may be
+    far larger than Spark estimates.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
     hot = _hot_keys(sizes, rows_per_task).select(*keys, F.ceil(F.col("n") / rows_per_task).alias("_parts"))
     parts = F.coalesce("_parts", F.lit(1))
 
@@ -72,7 +81,7 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(salt_by), parts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return join_on_keys(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    return join_on_keys(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def clamp_around_median(

@@ -34,6 +34,8 @@ def daily_grid(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def future_frame(df: DataFrame, keys: Sequence[str], periods: int = HORIZON, include_history: bool = True) -> DataFrame:
     """The dates to predict: every series' own (``lead_days`` 0) and the ``periods`` days after its last."""
+    if periods < 0:
+        raise ValueError(f"A number of periods cannot be negative, got {periods}.")
     is_last = F.col("ds") == F.max("ds").over(whole_series(keys))
     dates = repeat_daily(df.select(*keys, "ds"), F.when(is_last, periods + 1).otherwise(1))
     dates = dates.withColumnRenamed("days_on", "lead_days")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import metrics
 from tillcast.functions.numeric import is_finite
 from tillcast.operators import evaluation
-from tillcast.operators.incremental import FORECAST_KEYS, in_batches, merge_issued_forecasts
+from tillcast.operators.incremental import FORECAST_KEYS, arrived_since, in_batches, merge_issued_forecasts
 from tillcast.operators.splitting import HORIZON, holdout_split
 from tillcast.plans.common import STORE, store_totals
 from tillcast.registry.metric_log import MetricLog
@@ -33,8 +33,8 @@ def upsert_current_forecasts(
 ) -> DataFrame:
     """Keep ``current_forecasts``, the newest prediction per store, source and day, merging issues in batches."""
     current = Output(spark, output).keyed("current_forecasts", FORECAST_KEYS)
-    issued = ISSUED_FORECASTS.read(spark, source)
-    for label, batch in in_batches(issued, F.col("forecast_id"), batches) or [("empty", issued)]:
+    issued = arrived_since(current, "forecast_id", ISSUED_FORECASTS.read(spark, source), "forecast_id")
+    for label, batch in in_batches(issued, "forecast_id", batches) or [("empty", issued)]:
         merge_issued_forecasts(current, batch, label)
     return current.read()
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.packing import days_for_fitting
 from tillcast.operators import events
 from tillcast.operators.cleaning import training_history
-from tillcast.operators.series import daily_totals
+from tillcast.operators.series import daily_totals, to_series
 from tillcast.operators.splitting import HORIZON
 from tillcast.registry.deployments import endpoint_models
+from tillcast.sources.catalog import locate, read_source
 from tillcast.sources.inputs import DEPLOYMENTS, HOLIDAYS, PROMOTIONS, REGISTRY, SALES, STORES
 
 STORE = ("store",)
@@ -17,6 +20,15 @@ STORE = ("store",)
 # A store's model is registered under this name, followed by an underscore and the store number.
 MODEL_NAME = "chain.planning.demand"
 
+# A second fact table that the same jobs serve: the quantity shipped per supplier.
+SHIPMENTS = {"table": "lineitem", "keys": ("l_suppkey",), "time": "l_shipdate", "value": "l_quantity"}
+
+
+def keyed_facts(spark: SparkSession, source: str, table: str, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """The rows of any fact table as ``keys``, ``ds`` and ``y``. A row with a null key belongs to no series."""
+    facts = to_series(read_source(spark, locate(spark, str(source), table)), keys, time, value)
+    return facts.dropna(subset=[*keys, "ds"])
+
 
 def store_sales(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
     """The sales lines that name a store."""

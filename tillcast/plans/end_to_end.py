@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillcast.models.additive import fit_packed
 from tillcast.models.packing import pack
 from tillcast.operators.report import chart_data
-from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.plans.common import MODEL_NAME, STORE, store_days
 from tillcast.registry.deployments import deployments_after, endpoint_models, rollout_of_latest
@@ -38,7 +37,7 @@ def ledger_to_report(
     deploys the next versions.
     """
     training = TrainingRun(Output(spark, output), model, STORE, run)
-    series = spread(training.stage("series", lambda: pack(store_days(spark, source, table, horizon), STORE)), STORE)
+    series = training.stage("series", lambda: pack(store_days(spark, source, table, horizon), STORE))
     history = series.select("store", F.inline("history"))
 
     training.register(lambda: fit_packed(series))
@@ -58,7 +57,9 @@ def _requests(training: TrainingRun, history: DataFrame, deployed: DataFrame) ->
     """One call per store that has an endpoint, carrying the store's history."""
     endpoints = deployed.groupBy("name", "version").agg(F.min("endpoint").alias("endpoint"))
     addressed = encode_records(history, STORE).withColumn("name", training.model_name).join(endpoints, "name")
-    return addressed.selectExpr("store AS call_id", "endpoint", "store", "int(version) AS version", "document AS request")
+    return addressed.selectExpr(
+        "store AS call_id", "endpoint", "store", "int(version) AS version", "document AS request"
+    )
 
 
 def _responses(training: TrainingRun, requests: DataFrame, deployed: DataFrame, horizon: int) -> DataFrame:

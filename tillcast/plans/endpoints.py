@@ -57,7 +57,8 @@ def decode_prediction_responses(spark: SparkSession, source: str, *, output: str
     """
     successful = CALLS.read(spark, source).where(calls.succeeded())
     answers = calls.once_per_call(successful.select("call_id", "store", "response"))
-    Output(spark, output).publish("unreadable_responses", calls.unreadable_responses(answers))
+    unreadable = documents.read_responses(answers).where("predictions IS NULL").drop("predictions")
+    Output(spark, output).publish("unreadable_responses", unreadable)
     return documents.decode_predictions(answers)
 
 
@@ -68,8 +69,8 @@ def recent_forecast_report(
 
     Writes ``report``.
     """
-    newest = calls.newest_answers(CALLS.read(spark, source)).select("store", "call_id", "response")
-    chart = chart_data(documents.decode_predictions(newest), store_history(spark, source, table), STORE, days)
+    served = documents.flatten_predictions(calls.newest_answers(CALLS.read(spark, source)))
+    chart = chart_data(served, store_history(spark, source, table), STORE, days)
     report = chart.select("store", "call_id", "pos", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
     return Output(spark, output).publish("report", report)
 

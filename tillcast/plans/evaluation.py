@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions import metrics
 from tillcast.models import baselines, pooled, recurrent, selection
-from tillcast.models.additive import MIN_HISTORY
+from tillcast.models.additive import MIN_HISTORY, model_table
 from tillcast.models.arima import arima_holdout
 from tillcast.models.forecasting import fit_totals, holdout_scores
 from tillcast.models.packing import pack
+from tillcast.models.prediction import predict, predict_at
 from tillcast.models.smoothing import smoothing_holdout
-from tillcast.operators.evaluation import evaluate
+from tillcast.operators.diagnostics import white_noise_test
+from tillcast.operators.evaluation import evaluate, holdout_predictions
+from tillcast.operators.report import attach_actuals
 from tillcast.operators.series import daily_totals
 from tillcast.operators.splitting import HORIZON
-from tillcast.plans.common import STORE, store_days, store_totals
+from tillcast.operators.timeline import future_frame
+from tillcast.plans.common import SHIPMENTS, STORE, keyed_facts, store_days, store_totals
 from tillcast.registry.metric_log import MetricLog
-from tillcast.sources.catalog import locate, read_source
 from tillcast.sources.scratch import cached, materialize
 from tillcast.sources.tables import Output, new_label
 
@@ -30,24 +34,42 @@ def evaluate_holdout(
     return holdout_scores(fit_totals(store_totals(spark, source, table), STORE, horizon), STORE)
 
 
-def evaluate_table(
-    spark: SparkSession, source: str, *, table: str, keys: Sequence[str], time: str, value: str, horizon: int = HORIZON
+def holdout_period_predictions(
+    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
-    """Fit and score the series of any fact table, given its key, time and value columns.
+    """Show each store's forecast from the first held-out date onward, day by day beside the actual sales.
 
-    Rows with a null key belong to no series and are left out.
+    It is the detail behind :func:`evaluate_holdout`, and also covers the days within ``horizon``
+    of the history on which the store reported nothing.
     """
-    facts = read_source(spark, locate(spark, source, table))
-    totals = daily_totals(facts, keys, time, value).dropna(subset=[*keys, "ds"])
+    fitted = materialize(fit_totals(store_totals(spark, source, table), STORE, horizon))
+    holdout = fitted.select("store", F.inline("holdout"))
+    ends = fitted.where("status = 'ok'").selectExpr("store", "last_ds AS ds")
+    dates = future_frame(ends, STORE, horizon).drop("lead_days").union(holdout.drop("y")).distinct()
+    forecast = predict(model_table(fitted, STORE), holdout_predictions(dates, holdout, STORE), STORE)
+    return attach_actuals(forecast, holdout, STORE).select("store", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
+def residual_autocorrelation(
+    spark: SparkSession, source: str, *, table: str | None = None, max_lag: int = 14
+) -> DataFrame:
+    """Test whether each store's additive model leaves a pattern in its errors, which a lag model could use."""
+    fitted = fit_totals(store_totals(spark, source, table), STORE).where("status = 'ok'")
+    residuals = predict_at(fitted, "history").select("store", "ds", metrics.error().alias("y"))
+    return white_noise_test(residuals, STORE, max_lag)
+
+
+def evaluate_table(
+    spark: SparkSession, source: str, *, table: str, keys: Sequence[str], time: str, value: str, horizon: int = HORIZON
+) -> DataFrame:
+    """Fit and score the series of any fact table, given its key, time and value columns."""
+    totals = daily_totals(keyed_facts(spark, source, table, keys, time, value), keys, "ds", "y")
     return holdout_scores(fit_totals(totals, keys, horizon), keys)
 
 
 def evaluate_supplier_shipments(spark: SparkSession, source: str, *, horizon: int = HORIZON) -> DataFrame:
     """Fit and score the quantity that each supplier ships per day: many sparse series."""
-    scores = evaluate_table(
-        spark, source, table="lineitem", keys=["l_suppkey"], time="l_shipdate", value="l_quantity", horizon=horizon
-    )
-    return scores.withColumn("l_suppkey", F.col("l_suppkey").cast("long")).withColumnRenamed("l_suppkey", "supplier")
+    return evaluate_table(spark, source, **SHIPMENTS, horizon=horizon).withColumnRenamed("l_suppkey", "supplier")
 
 
 def seasonal_naive_forecast(
@@ -96,7 +118,7 @@ def pooled_lag_forecast(
     """
     tables = Output(spark, output)
     with cached(pooled.with_lag_features(store_days(spark, source, table, horizon), STORE)) as described:
-        model = tables.publish("pooled_model", pooled.fit_pooled(spark, described))
+        model = tables.publish("pooled_model", pooled.fit_pooled(described))
         return tables.publish("pooled_forecast", pooled.pooled_holdout(described, model, STORE))
 
 

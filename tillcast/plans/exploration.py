@@ -24,7 +24,7 @@ def autocorrelation_by_lag(
     spark: SparkSession, source: str, *, table: str | None = None, max_lag: int = 28
 ) -> DataFrame:
     """Give each store's autocorrelation at 1 to ``max_lag`` days, to guide the choice of lags and orders."""
-    return diagnostics.autocorrelation(store_history(spark, source, table), STORE, max_lag)
+    return diagnostics.autocorrelation(store_history(spark, source, table), STORE, max_lag).drop("n")
 
 
 def stationarity_test(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:

@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import days_after, hours_after
 from tillcast.models.additive import AdditiveConfig, fit_packed, fit_problems, model_table
-from tillcast.models.forecasting import fit_totals, forecast_with_regressors, history_and_future, run_forecast
+from tillcast.models.baselines import fit_linear
+from tillcast.models.forecasting import (
+    ForecastRun,
+    fit_totals,
+    forecast_with_regressors,
+    history_and_future,
+    run_forecast,
+)
 from tillcast.models.packing import all_history, days_for_fitting, pack
-from tillcast.models.prediction import predict_at
+from tillcast.models.prediction import predict_at, score
+from tillcast.models.selection import forecast_with_best_family
 from tillcast.operators.series import daily_totals, select_series, whole_series
 from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.operators.timeline import weekly_means
 from tillcast.plans import ingestion
-from tillcast.plans.common import STORE, store_days, store_sales, store_totals, with_store_events
+from tillcast.plans.common import (
+    SHIPMENTS,
+    STORE,
+    keyed_facts,
+    store_days,
+    store_history,
+    store_sales,
+    store_totals,
+    with_store_events,
+)
 from tillcast.sources.inputs import LEDGER
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Output
@@ -46,8 +65,40 @@ def forecast_all_stores(
 
     Writes ``models``, ``forecast`` and ``fit_problems``; a rerun replaces them.
     """
-    tables = Output(spark, output)
     run = run_forecast(store_sales(spark, source, table), STORE, "date", "sales", horizon)
+    return _publish(run, Output(spark, output))
+
+
+def forecast_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    horizon: int = HORIZON,
+    output: str | None = None,
+) -> DataFrame:
+    """Forecast the series of any fact table, given its key, time and value columns.
+
+    Writes ``models``, ``forecast``, ``holdout_metrics`` and ``fit_problems``; a rerun replaces them.
+    """
+    tables = Output(spark, output)
+    run = run_forecast(keyed_facts(spark, source, table, keys, time, value), keys, "ds", "y", horizon)
+    tables.publish("holdout_metrics", run.metrics)
+    return _publish(run, tables)
+
+
+def forecast_supplier_shipments(
+    spark: SparkSession, source: str, *, horizon: int = HORIZON, output: str | None = None
+) -> DataFrame:
+    """Forecast the quantity that each supplier ships on a day with shipments: many sparse series."""
+    forecast = forecast_table(spark, source, **SHIPMENTS, horizon=horizon, output=output)
+    return forecast.withColumnRenamed("l_suppkey", "supplier")
+
+
+def _publish(run: ForecastRun, tables: Output) -> DataFrame:
     tables.publish("fit_problems", run.problems)
     tables.publish("models", run.models)
     return tables.publish("forecast", run.forecast)
@@ -77,10 +128,28 @@ def forecast_next_days(
     return Output(spark, output).publish("next_days", forecast)
 
 
+def best_family_forecast(
+    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
+) -> DataFrame:
+    """Predict the days after each store's newest date with the model family that did best on its holdout."""
+    return forecast_with_best_family(store_totals(spark, source, table), STORE, horizon)
+
+
+def linear_trend_forecast(
+    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON, output: str | None = None
+) -> DataFrame:
+    """Extend a straight line through each store's history, with 95% intervals: a fallback that needs no Python.
+
+    Writes the lines as ``linear_models``, in the form in which any model is registered and served.
+    """
+    lines = fit_linear(store_history(spark, source, table, horizon), STORE)
+    return score(Output(spark, output).publish("linear_models", lines), STORE, horizon, include_history=False)
+
+
 def department_forecasts(
     spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
-    """Fit one model per store and department, and predict its holdout. No department is one of its own."""
+    """Fit one model per store and department, and predict its holdout. Lines without one form a department."""
     keys = ("store", "dept")
     lines = LEDGER.only("date", *keys, "sales").read(spark, source, table).where("store IS NOT NULL")
     fitted = fit_totals(daily_totals(lines, keys, "date", "sales"), keys, horizon)

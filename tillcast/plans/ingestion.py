@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import epoch_micros
 from tillcast.operators import receipts, validation
-from tillcast.operators.incremental import TOTAL_KEYS, append_unseen, in_batches, merge_sales_lines, unmerged_lines
+from tillcast.operators.incremental import TOTAL_KEYS, append_unseen, arrived_since, in_batches, merge_sales_lines
 from tillcast.operators.timeline import weeks_and_months
 from tillcast.plans.common import STORE, store_totals
 from tillcast.sources.inputs import LEDGER, LOADED_SALES, RECEIPTS, STORES, UPLOADS
@@ -42,10 +41,17 @@ def ledger_quality_report(spark: SparkSession, source: str, *, table: str | None
 
 
 def daily_store_totals(
-    spark: SparkSession, source: str, *, table: str | None = None, output: str | None = None
+    spark: SparkSession, source: str, *, table: str | None = None, output: str | None = None, view: str | None = None
 ) -> DataFrame:
-    """Sum the sales lines to one total per store and day, and publish them as ``daily_totals``."""
-    return Output(spark, output).publish("daily_totals", store_totals(spark, source, table))
+    """Sum the sales lines to one total per store and day, and publish them as ``daily_totals``.
+
+    ``view`` is a catalog name under which SQL users find the newest totals.
+    """
+    published = Output(spark, output).snapshot("daily_totals")
+    totals = published.replace(store_totals(spark, source, table))
+    if view:
+        published.expose(view)
+    return totals
 
 
 def weekly_monthly_totals(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:
@@ -55,7 +61,8 @@ def weekly_monthly_totals(spark: SparkSession, source: str, *, table: str | None
 
 def daily_totals_from_receipts(spark: SparkSession, source: str) -> DataFrame:
     """Sum timed receipts per store and day, with days that begin at the store's own midnight."""
-    return receipts.local_daily_totals(receipts.usable_receipts(RECEIPTS.read(spark, source)), STORES.read(spark, source))
+    usable = receipts.usable_receipts(RECEIPTS.read(spark, source))
+    return receipts.local_daily_totals(usable, STORES.read(spark, source))
 
 
 def hourly_sales_grid(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +88,7 @@ def merge_late_sales(
     totals = Output(spark, output).keyed("current_totals", TOTAL_KEYS)
     is_initial = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     merge_sales_lines(totals, lines.where(is_initial), "initial")
-    for label, batch in in_batches(unmerged_lines(totals, lines), epoch_micros("loaded_at"), batches):
+    for label, batch in in_batches(arrived_since(totals, "last_loaded_at", lines, "loaded_at"), "loaded_at", batches):
         merge_sales_lines(totals, batch, label)
 
     initial = totals.upserted("initial").selectExpr(*TOTAL_KEYS, "y AS y_before", "n_lines AS n_before")

@@ -14,7 +14,7 @@ from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.plans.common import MODEL_NAME, STORE, store_days, store_totals
 from tillcast.registry import deployments
-from tillcast.registry.metric_log import best_versions, version_history
+from tillcast.registry.metric_log import best_versions, run_values, version_history
 from tillcast.registry.training import TrainingRun
 from tillcast.registry.versions import latest_versions
 from tillcast.sources.inputs import DEPLOYMENTS, REGISTRY, RUN_METRICS
@@ -47,7 +47,7 @@ def train_and_register(
     """
     training = _continue_registry(spark, source, model, run, output)
     versions = training.register(lambda: fit_totals(store_totals(spark, source, table), STORE, horizon))
-    return versions.selectExpr(
+    return versions.join(run_values(training.metric_log.entries()), "run_id").selectExpr(
         "name",
         "store",
         "int(version) AS version",
@@ -82,11 +82,12 @@ def retrain_stale_models(
         return training.with_refresh_action(packed.where(F.col("n_history") >= MIN_HISTORY))
 
     reviewed = training.stage("refresh_plan", review)
-    training.register(lambda: fit_packed(spread(reviewed.where("action <> 'kept'"), STORE)))
-    latest = latest_versions(training.registry.versions()).drop("store")
-    models = reviewed.select("store", "name", "action").join(latest, "name")
+    new = training.register(lambda: fit_packed(spread(reviewed.where("action <> 'kept'"), STORE)))
+    resulting = reviewed.join(new.select("name", "run_id"), "name", "left")
+    resulting = resulting.selectExpr("store", "action", "coalesce(run_id, latest_run_id) AS run_id")
+    models = resulting.join(training.registry.versions().drop("store"), "run_id")
     return predict_at(models, days_after("last_ds", 1)).selectExpr(
-        "store", "action", "version_no AS version", "last_ds", "yhat AS next_yhat"
+        "store", "action", "int(version) AS version", "last_ds", "yhat AS next_yhat"
     )
 
 

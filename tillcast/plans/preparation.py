@@ -37,7 +37,8 @@ def train_holdout_split(
     """Split every store's uncleaned totals in time, and write them as ``train`` and ``holdout``."""
     tables = Output(spark, output)
     flagged = with_holdout_flag(store_totals(spark, source, table), STORE, horizon)
-    with cached(flagged.selectExpr("store", "ds", "y", "recency", "if(is_holdout, 'holdout', 'train') AS subset")) as days:
+    subset = F.expr("if(is_holdout, 'holdout', 'train')").alias("subset")
+    with cached(flagged.select("store", "ds", "y", "recency", subset)) as days:
         train, holdout = (tables.publish(name, days.where(F.col("subset") == name)) for name in ("train", "holdout"))
     return train.unionByName(holdout)
 

@@ -16,11 +16,12 @@ from tillcast.registry.deployments import unservable_endpoints
 from tillcast.registry.metric_log import run_values
 from tillcast.registry.versions import latest_models, latest_versions
 from tillcast.sources.inputs import DEPLOYMENTS, REGISTRY, RUN_METRICS
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Output
 
 
 def _models_to_score(spark: SparkSession, source: str) -> DataFrame:
-    return spread(latest_models(REGISTRY.read(spark, source)), ["run_id"])
+    return spread(latest_models(REGISTRY.read(spark, source)), ["name"])
 
 
 def score_latest_models(
@@ -31,9 +32,9 @@ def score_latest_models(
     Writes ``predictions``, and the names whose latest version cannot be loaded as ``unusable_models``.
     """
     tables, version = Output(spark, output), F.col("version_no").alias("version")
-    unusable = latest_versions(REGISTRY.read(spark, source)).where("NOT usable")
-    tables.publish("unusable_models", unusable.select("name", version, "run_id"))
-    return tables.publish("predictions", score(_models_to_score(spark, source), ["name", version, "store"], horizon))
+    latest = materialize(spread(latest_versions(REGISTRY.read(spark, source)), ["name"]))
+    tables.publish("unusable_models", latest.where("NOT usable").select("name", version, "run_id"))
+    return tables.publish("predictions", score(latest.where("usable"), ["name", version, "store"], horizon))
 
 
 def score_deployed_versions(

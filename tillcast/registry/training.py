@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.models.additive import model_table
 from tillcast.models.forecasting import holdout_scores
 from tillcast.models.packing import last_history_date
-from tillcast.registry.metric_log import MetricLog, run_values
+from tillcast.registry.metric_log import MetricLog
 from tillcast.registry.versions import EXAMPLE_ROWS, ModelRegistry, latest_versions, series_model_name
 from tillcast.sources.tables import Output
 
@@ -36,26 +36,26 @@ class TrainingRun:
         return self.output.snapshot(table).replace_once(f"run-{self.name}", build)
 
     def register(self, fit: Callable[[], DataFrame]) -> DataFrame:
-        """Score, log and register the series that ``fit`` returns; give the new versions with their metrics."""
+        """Score, log and register the series that ``fit`` returns, and give the new versions."""
         fitted = self.stage(
             "fitted_series", lambda: self.registry.with_run_ids(fit().withColumn("name", self.model_name), self.name)
         ).where("status = 'ok'")
-        entries = self.metric_log.log(holdout_scores(fitted, ["run_id"]), self.name)
+        self.metric_log.log(holdout_scores(fitted, ["run_id"]), self.name)
         example = F.slice(F.reverse("history"), 1, EXAMPLE_ROWS).alias("input_example")
-        versions = self.registry.register(model_table(fitted, self.keys, "name", "run_id", example), self.name)
-        return versions.join(run_values(entries), "run_id")
+        return self.registry.register(model_table(fitted, self.keys, "name", "run_id", "settings", example), self.name)
 
     def with_refresh_action(self, packed: DataFrame) -> DataFrame:
-        """Add to packed series their model's ``name`` and the ``action`` it needs.
+        """Add to packed series their model's ``name``, its ``latest_run_id`` and the ``action`` it needs.
 
-        It is 'created' for a name without versions, 'kept' if the latest version is usable and has
-        seen the whole history, and 'refitted' otherwise.
+        That is 'created' for a name without versions, 'kept' if the latest version is usable and
+        has seen the whole history, and 'refitted' otherwise.
         """
-        latest = latest_versions(self.registry.versions()).select("name", "usable", F.col("last_ds").alias("seen_ds"))
+        latest = latest_versions(self.registry.versions()).select("name", "run_id", "usable", "last_ds")
         action = (
-            F.when(F.isnull("usable"), "created")
-            .when(F.col("usable") & (F.col("seen_ds") >= last_history_date()), "kept")
+            F.when(F.isnull("run_id"), "created")
+            .when(F.col("usable") & (F.col("last_ds") >= last_history_date()), "kept")
             .otherwise("refitted")
         )
         named = packed.withColumn("name", self.model_name)
-        return named.join(latest, "name", "left").select(*named.columns, action.alias("action"))
+        judged = named.join(latest, "name", "left")
+        return judged.select(*named.columns, F.col("run_id").alias("latest_run_id"), action.alias("action"))

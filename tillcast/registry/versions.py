@@ -24,7 +24,9 @@ INPUT_SCHEMA = "ds date, y double"
 OUTPUT_SCHEMA = "ds date, yhat double, yhat_upper double, yhat_lower double"
 EXAMPLE_ROWS = 5
 
-_SIGNATURE_TYPES = {
+# What is stored about a version besides its model. Imported versions may lack it.
+_DESCRIPTION_TYPES = {
+    "settings": "string",
     "input_schema": "string",
     "output_schema": "string",
     "input_example": "array<struct<ds: date, y: double>>",
@@ -112,8 +114,8 @@ class ModelRegistry:
     def register(self, models: DataFrame, run: str) -> DataFrame:
         """Store model rows as the next version of their ``name``, and return them as stored.
 
-        The rows need a distinct ``name`` and a ``run_id``, and may bring an ``input_example``. If
-        ``run`` has registered before, its versions are returned and nothing is added.
+        The rows need a distinct ``name`` and a ``run_id``, and may bring their ``settings`` and an
+        ``input_example``. If ``run`` has registered before, its versions are returned and nothing is added.
         """
         stamps = {
             "created_at": utc_now(),
@@ -132,8 +134,8 @@ class ModelRegistry:
         return models.join(taken, "name", "left").withColumn("version", following).drop("_taken")
 
     def _stored_form(self, versions: DataFrame) -> DataFrame:
-        signature = [
+        description = [
             (F.col(name) if name in versions.columns else F.lit(None)).cast(declared).alias(name)
-            for name, declared in _SIGNATURE_TYPES.items()
+            for name, declared in _DESCRIPTION_TYPES.items()
         ]
-        return versions.select("run_id", "name", "version", *self.keys, "created_at", *MODEL_COLUMNS, *signature)
+        return versions.select("run_id", "name", "version", *self.keys, "created_at", *MODEL_COLUMNS, *description)

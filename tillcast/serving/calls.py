@@ -12,11 +12,11 @@ from tillcast.operators.report import attach_actuals
 from tillcast.operators.skew import greatest_per_key, salted_join, spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.serving.documents import (
-    decode_predictions,
     encode_predictions,
+    flatten_predictions,
+    read_responses,
     request_records,
     requested_dates,
-    response_elements,
 )
 
 # A call is a small row that turns into a large answer, so a busy endpoint is split early.
@@ -87,26 +87,22 @@ def answer_requested_dates(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
     return forecast_output(predict_at(_with_models(asked, endpoints), "dates"), ["call_id"])
 
 
-def unreadable_responses(calls: DataFrame) -> DataFrame:
-    """The calls whose response holds no list of predictions, not even an empty one."""
-    return calls.where(response_elements().isNull())
-
-
 def newest_answers(calls: DataFrame) -> DataFrame:
-    """Each store's newest successful call that returned at least one prediction."""
-    answered = calls.where(succeeded() & F.isnotnull("store") & (F.array_size(response_elements()) > 0))
-    return greatest_per_key(answered, ["store"], ["called_at", "call_id"])
+    """Each store's newest successful call that returned a prediction: ``store``, ``call_id``, ``predictions``."""
+    answers = read_responses(calls.where(succeeded() & F.isnotnull("store")))
+    # Empty answers are ranked last instead of being filtered out first, which would parse them twice.
+    order = [F.expr("(size(predictions) > 0) IS TRUE"), "called_at", "call_id"]
+    newest = greatest_per_key(answers.select("store", "call_id", "called_at", "predictions"), ["store"], order)
+    return newest.where("size(predictions) > 0").drop("called_at")
 
 
 def endpoint_accuracy(calls: DataFrame, totals: DataFrame) -> DataFrame:
     """Per endpoint, its failed and empty calls and the errors of the predictions that it returned."""
-    answers = calls.select(
-        "call_id", "endpoint", "store", succeeded().alias("ok"), F.when(succeeded(), F.col("response")).alias("response")
-    )
-    rows = decode_predictions(once_per_call(answers), keep_empty=True).withColumn("yhat", finite_or_null("yhat"))
+    answers = calls.withColumns({"ok": succeeded(), "response": F.when(succeeded(), F.col("response"))})
+    rows = flatten_predictions(read_responses(once_per_call(answers)), keep_empty=True)
     # Every call has exactly one row whose place is null or 1, so calls are counted without a distinct.
     return (
-        attach_actuals(rows, totals, ["store"])
+        attach_actuals(rows.withColumn("yhat", finite_or_null("yhat")), totals, ["store"])
         .groupBy("endpoint")
         .agg(
             F.expr("count_if(coalesce(pos, 1) = 1)").alias("n_calls"),

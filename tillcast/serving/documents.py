@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import leading_date
-from tillcast.functions.json_values import array_field, number_field, parse_object, text_field
+from tillcast.functions.json_values import read_listing
 from tillcast.models.prediction import FORECAST_COLUMNS
 
 REQUEST_KEY = "dataframe_records"
 RESPONSE_KEY = "predictions"
 
+_PREDICTED_VALUES = [name for name in FORECAST_COLUMNS if name != "ds"]
 _JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
 
@@ -26,10 +27,6 @@ def _document(key: str, elements: Column) -> Column:
     return F.to_json(F.struct(elements.alias(key)), _JSON_OPTIONS)
 
 
-def _element_date(element: Column) -> Column:
-    return leading_date(text_field(element, "ds"))
-
-
 def encode_records(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One request ``document`` per series, newest record first, with its ``n_records`` and ``newest_ds``."""
     records = F.sort_array(F.collect_list(F.struct("ds", *keys, "y")), asc=False)
@@ -46,14 +43,18 @@ def encode_predictions(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listed.withColumn("response", _document(RESPONSE_KEY, F.col("predictions")))
 
 
-def request_records(request: Column | str = "request") -> Column:
-    """The elements of a request's records, or null unless it is a well-formed object with such an array."""
-    return array_field(parse_object(request), REQUEST_KEY)
+def _read_request() -> Column:
+    return read_listing("request", REQUEST_KEY, ["y"])
+
+
+def request_records() -> Column:
+    """The records of a ``request``, or null unless it is a well-formed object with such an array."""
+    return _read_request()["records"]
 
 
-def requested_dates(request: Column | str = "request") -> Column:
-    """The distinct real dates among a request's records, or null for a request without records."""
-    return F.array_compact(F.array_distinct(F.transform(request_records(request), _element_date)))
+def requested_dates() -> Column:
+    """The distinct real dates among the records of a ``request``, or null if it has no records."""
+    return F.array_compact(F.array_distinct(F.transform(request_records()["ds"], leading_date)))
 
 
 def check_requests(calls: DataFrame) -> DataFrame:
@@ -66,44 +67,40 @@ def check_requests(calls: DataFrame) -> DataFrame:
     def count(records: Column) -> Column:
         return F.coalesce(F.array_size(records), F.lit(0)).cast("long")
 
-    def has_bad_y(record: Column) -> Column:
-        return text_field(record, "y").isNotNull() & number_field(record, "y").isNull()
-
     counts = {
-        "n_records": count(F.col("_records")),
-        "n_bad_ds": count(F.filter("_records", lambda record: _element_date(record).isNull())),
-        "n_bad_y": count(F.filter("_records", has_bad_y)),
+        "n_records": count(F.col("_read.records")),
+        "n_bad_ds": count(F.filter("_read.records", lambda record: leading_date(record["ds"]).isNull())),
+        "n_bad_y": count(F.filter("_read.records", lambda record: record["mistyped"])),
     }
-    verdict = F.expr("""CASE WHEN _parsed IS NULL THEN 'malformed'
+    verdict = F.expr("""CASE WHEN _read IS NULL THEN 'malformed'
                              WHEN n_records = 0 THEN 'no_records'
                              WHEN n_bad_ds + n_bad_y > 0 THEN 'bad_records'
                              ELSE 'ok' END""")
-    return (
-        calls.withColumn("_parsed", parse_object("request"))
-        .withColumn("_records", array_field(F.col("_parsed"), REQUEST_KEY))
-        .withColumns(counts)
-        .withColumn("verdict", verdict)
-        .drop("_parsed", "_records")
-    )
+    return calls.withColumn("_read", _read_request()).withColumns(counts).withColumn("verdict", verdict).drop("_read")
 
 
-def response_elements(response: Column | str = "response") -> Column:
-    """The elements of a response's predictions, or null unless it is a well-formed object with such an array."""
-    return array_field(parse_object(response), RESPONSE_KEY)
+def read_responses(calls: DataFrame) -> DataFrame:
+    """Add the ``predictions`` that each ``response`` lists; null unless it is a well-formed object with that array."""
+    return calls.withColumn("predictions", read_listing("response", RESPONSE_KEY, _PREDICTED_VALUES)["records"])
 
 
-def decode_predictions(df: DataFrame, column: str = "response", keep_empty: bool = False) -> DataFrame:
-    """Flatten the responses in ``column`` to one row per prediction, at its place ``pos`` from 1.
+def flatten_predictions(answers: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Turn the ``predictions`` of :func:`read_responses` into one typed row each, at its place ``pos`` from 1.
 
     A date that is no real date and a value that is no JSON number become null. With ``keep_empty``
-    a row whose response yields nothing stays, with a null ``pos``.
+    an answer without predictions stays, with a null ``pos``.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    others = [name for name in df.columns if name != column]
-    element = F.col("_element")
-    return df.select(*others, explode(response_elements(column)).alias("pos", "_element")).select(
+    others = [name for name in answers.columns if name not in ("response", "predictions")]
+    # An inner explode would make Spark filter on the array first, and so parse each document three times.
+    items = answers.select(*others, F.posexplode_outer("predictions").alias("pos", "_item"))
+    return (items if keep_empty else items.where("pos IS NOT NULL")).select(
         *others,
         (F.col("pos") + 1).alias("pos"),
-        _element_date(element).alias("ds"),
-        *[number_field(element, name).alias(name) for name in FORECAST_COLUMNS if name != "ds"],
+        leading_date(F.col("_item.ds")).alias("ds"),
+        *[f"_item.{name}" for name in _PREDICTED_VALUES],
     )
+
+
+def decode_predictions(calls: DataFrame) -> DataFrame:
+    """Flatten the JSON text in ``response`` to one typed row per prediction."""
+    return flatten_predictions(read_responses(calls))

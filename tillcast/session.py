@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON allows an object to repeat a key; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column costs more than building the column.

@@ -106,6 +106,9 @@ class InputTable:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not is_path(location):
             return self._conform(reader.table(location), location)
+        if files.size(spark, location):
+            # A declared column that the files lack would otherwise be read as nulls.
+            require_columns(read_source(spark, location), self.columns, location)
         if files.is_file(spark, location):
             # A file stream takes a folder or a pattern, so one file is named by a pattern.
             folder, _, name = location.rpartition("/")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _open(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, path = _open(spark, pattern)

@@ -35,9 +35,16 @@ def _folder_label(label: str) -> str:
     return safe if safe == label else f"{safe}-{hashlib.sha256(label.encode()).hexdigest()[:8]}"
 
 
-def _number_and_label(folder: str) -> tuple[int, str]:
-    number, _, label = folder.rpartition("/")[2].partition("-")
-    return int(number), label
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def _label(folder: str) -> str:
+    return folder.rpartition("/")[2].partition("-")[2]
 
 
 class _Table:
@@ -58,21 +65,25 @@ class _Table:
         return bool(self._finished(label))
 
     def superseded(self) -> list[str]:
-        """The finished folders that ``read`` no longer uses, for a retention policy to expire."""
-        live = set(self._live())
-        return [folder for folder in self._finished() if folder not in live]
+        """The replaced and abandoned folders, which a retention policy may expire."""
+        live = self._live()
+        newest = max(map(_number, live), default=0)
+        return [folder for folder in self._started() if _number(folder) < newest and folder not in live]
+
+    def _started(self) -> list[str]:
+        return files.matching(self.spark, f"{self.location}/[0-9]*-*")
 
     def _live(self) -> list[str]:
         return self._finished()
 
     def _finished(self, label: str | None = None) -> list[str]:
-        markers = files.matching(self.spark, f"{self.location}/[0-9]*{_SUCCESS}")
-        folders = sorted((marker.removesuffix(_SUCCESS) for marker in markers), key=_number_and_label)
-        return [folder for folder in folders if label is None or _number_and_label(folder)[1] == _folder_label(label)]
+        wanted = "*" if label is None else _folder_label(label)
+        markers = files.matching(self.spark, f"{self.location}/[0-9]*-{wanted}{_SUCCESS}")
+        folders = sorted((marker.removesuffix(_SUCCESS) for marker in markers), key=_number)
+        return [folder for folder in folders if label is None or _label(folder) == wanted]
 
     def _next_number(self) -> int:
-        started = files.matching(self.spark, f"{self.location}/[0-9]*")
-        return 1 + max((_number_and_label(folder)[0] for folder in started), default=0)
+        return 1 + max(map(_number, self._started()), default=0)
 
     def _write(self, rows: DataFrame, label: str) -> None:
         folder = f"{self.location}/{self._next_number():06d}-{_folder_label(label)}"
@@ -104,6 +115,12 @@ class SnapshotTable(_Table):
         """The content of the newest finished write."""
         return self._load(self._live())
 
+    def expose(self, name: str) -> None:
+        """Point the catalog view ``name`` at the present content, for readers that use plain SQL."""
+        (folder,) = self._live()
+        view = ".".join(_quoted(part) for part in name.split("."))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.format}.{_quoted(folder)}")
+
     def _live(self) -> list[str]:
         return self._finished()[-1:]
 
@@ -123,13 +140,13 @@ class AppendTable(_Table):
 
 
 class KeyedTable(_Table):
-    """A table with one row per key, kept current by labelled batches of upserts.
+    """A table with one row per key, kept current by labelled batches of upserts. Keys are never null.
 
-    A batch writes only the rows it changes, and reading takes each key's newest row. After
-    ``max_batches`` of them the table is rewritten as one. Keys are never null.
+    A batch writes only the rows it changes, and reading takes each key's newest row. Rows are
+    stored in order of the last key, usually a date, so that a lookup can skip most of the table.
     """
 
-    _COMPACTED = "_compacted"
+    _MERGED_FROM = "_merged-from-"
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_batches: int = 16) -> None:
         super().__init__(spark, location)
@@ -144,36 +161,45 @@ class KeyedTable(_Table):
         if self.has(label):
             return
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._write(rows.withColumns({"_deleted": deleted, "_write_no": F.lit(self._next_number())}), label)
+        marked = rows.withColumns({"_deleted": deleted, "_write_no": F.lit(self._next_number())})
+        self._write(marked.sortWithinPartitions(self.keys[-1]), label)
         if len(self._live()) > self.max_batches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as one batch, in ranges of its last key so that lookups skip files."""
-        rows = self.read().repartitionByRange(*reversed(self.keys))
-        marks = {"_deleted": F.lit(False), "_write_no": F.lit(self._next_number())}
-        self._write(rows.withColumns(marks), self._COMPACTED)
+            self._compact()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        folders = self._live()
+        return self._newest(self._live(), matching).where("NOT _deleted").drop("_deleted", "_write_no")
+
+    def upserted(self, label: str) -> DataFrame:
+        """The rows that the batch ``label`` inserted or replaced, as it left them."""
+        return self._newest(self._finished(label)).where("NOT _deleted").drop("_deleted", "_write_no")
+
+    def _newest(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         rows = self._load(folders)
-        columns = [name for name in rows.columns if name not in ("_deleted", "_write_no")]
+        columns = rows.columns
         if matching is not None:
             rows = rows.join(matching, [key for key in self.keys if key in matching.columns], "left_semi")
         if len(folders) > 1:
-            values = [name for name in (*columns, "_deleted") if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*[F.max_by(name, "_write_no").alias(name) for name in values])
-        return rows.where("NOT _deleted").select(*columns)
-
-    def upserted(self, label: str) -> DataFrame:
-        """The rows that the batch ``label`` inserted or replaced, as it left them."""
-        return self._load(self._finished(label)).where("NOT _deleted").drop("_deleted", "_write_no")
+            newest = [F.max_by(name, "_write_no").alias(name) for name in columns if name not in self.keys]
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(*columns)
+
+    def _compact(self) -> None:
+        """Merge the batches into one. The oldest part joins them only once they have grown to its size."""
+        oldest, *batches = self._live()
+        whole = sum(files.size(self.spark, batch) for batch in batches) >= files.size(self.spark, oldest)
+        rows = self._newest([oldest, *batches]).where("NOT _deleted") if whole else self._newest(batches)
+        ranged = rows.repartitionByRange(*reversed(self.keys)).sortWithinPartitions(self.keys[-1])
+        self._write(ranged, f"{self._MERGED_FROM}{_number(oldest if whole else batches[0])}")
 
     def _live(self) -> list[str]:
-        folders = self._finished()
-        whole = [place for place, folder in enumerate(folders) if _number_and_label(folder)[1] == self._COMPACTED]
-        return folders[max(whole, default=0) :]
+        live = []
+        for folder in self._finished():
+            if _label(folder).startswith(self._MERGED_FROM):
+                first_merged = int(_label(folder).removeprefix(self._MERGED_FROM))
+                live = [earlier for earlier in live if _number(earlier) < first_merged]
+            live.append(folder)
+        return live
 
 
 class Output:

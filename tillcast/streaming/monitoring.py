@@ -1,4 +1,8 @@
-"""Serve deployed models from a stream of calls, and watch forecasts against a stream of sales."""
+"""Serve deployed models from a stream of calls, and watch forecasts against a stream of sales.
+
+Deployments, models and published forecasts are read once, when a job starts. A restart picks up
+their changes for the rows that arrive from then on.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,19 @@ from pyspark.sql import functions as F
 
 from tillcast.models.inspection import errors_since_training
 from tillcast.operators.evaluation import distance_outside, has_interval
-from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, append_unseen, merge_sales_lines, newest_forecasts
+from tillcast.operators.incremental import (
+    FORECAST_KEYS,
+    TOTAL_KEYS,
+    append_unseen,
+    merge_sales_lines,
+    newest_forecasts,
+    value_range,
+)
 from tillcast.operators.skew import join_on_keys
 from tillcast.plans.common import STORE, deployed_endpoints
 from tillcast.serving.calls import answer_with_rows, route_calls
 from tillcast.sources.inputs import CALLS, ISSUED_FORECASTS, LOADED_SALES
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import cached, materialize
 from tillcast.sources.tables import Output
 from tillcast.streaming.runner import consume
 
@@ -62,10 +73,11 @@ def stream_model_errors(
     def handle(lines: DataFrame, label: str) -> None:
         merge_sales_lines(totals, lines, label)
         stores = totals.upserted(label).select("store").distinct()
-        scores = errors_since_training(
-            join_on_keys(models, stores, STORE, "left_semi"), totals.read(matching=stores), STORE, ["endpoint"]
-        )
-        errors.upsert(scores.drop("coverage"), label, delete_when=F.col("n") == 0)
+        with cached(join_on_keys(models, stores, STORE, "left_semi")) as touched:
+            trained_until, _ = value_range(touched, "last_ds")
+            actuals = totals.read(matching=touched.select("store").distinct()).where(F.col("ds") > trained_until)
+            scores = errors_since_training(touched, actuals, STORE, ["endpoint"])
+            errors.upsert(scores.drop("coverage"), label, delete_when=F.col("n") == 0)
 
     consume(LOADED_SALES, source, handle, tables, files_per_batch, every)
     return errors.read()
