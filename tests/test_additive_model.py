@@ -47,11 +47,12 @@ def test_a_signal_without_noise_is_continued_exactly(planted, signal, truth):
     assert (future.yhat_upper - future.yhat_lower).between(1e-6, 0.1).all()
 
 
-def test_a_change_of_slope_is_followed(planted):
-    model = planted.models.where("signal = 'bent'").first()
+def test_a_change_of_slope_is_followed(spark, planted):
+    np.testing.assert_allclose(forecast_of(planted, "bent").yhat[-10:], SIGNALS["bent"][-10:], rtol=0.001)
+    # Yearly waves can take over part of a bend, so the trend's own slope is checked without them.
+    model = fit(series(spark, {1: SIGNALS["bent"]}), STORE, AdditiveConfig(yearly=0)).first()
     final_slope = model.y_scale * (model.k + sum(model.deltas)) / (model.last_ds - model.first_ds).days
     assert final_slope == pytest.approx(0.25, abs=0.001)
-    np.testing.assert_allclose(forecast_of(planted, "bent").yhat[-10:], SIGNALS["bent"][-10:], rtol=0.001)
 
 
 def test_noise_is_measured_and_covered(planted):

@@ -23,14 +23,17 @@ TOLERANCE = 1e-7
 def place_changepoints(t: np.ndarray, count: int, share: float) -> np.ndarray:
     """Up to ``count`` times, evenly spaced by row over the first ``share`` of the history."""
     last_row = max(int(len(t) * share) - 1, 0)
-    return t[np.linspace(0, last_row, min(count, last_row) + 1).round().astype(int)[1:]]
+    return t[np.rint(np.linspace(0, last_row, min(count, last_row) + 1)).astype(int)[1:]]
 
 
 def waves(days: np.ndarray, period: float, order: int) -> np.ndarray:
     """The columns sine 1, cosine 1, sine 2, ... of one season."""
     first = np.exp(2j * np.pi * (days % period) / period)
-    powers = np.cumprod(np.repeat(first[:, None], order, axis=1), axis=1)
-    return np.stack([powers.imag, powers.real], axis=2).reshape(len(days), 2 * order)
+    terms, turned = np.empty((2 * order, len(days))), first
+    for pair in range(order):
+        terms[2 * pair], terms[2 * pair + 1] = turned.imag, turned.real
+        turned = turned * first
+    return terms.T
 
 
 def regressor_columns(regressors: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -73,12 +76,14 @@ def posterior_mode(
 ) -> tuple[np.ndarray, np.ndarray, float, bool]:
     """The weights of ``smooth`` (standard normal prior), those of ``hinges``, sigma, and whether they settled.
 
-    The smooth columns may be collinear. One decomposition eliminates them for every sigma, which
-    leaves a small lasso; that and the closed form for sigma then take turns.
+    A QR decomposition reduces the observations to one row per column. The smooth columns may be
+    collinear; their singular values eliminate them for every sigma, which leaves a small lasso.
+    That and the closed form for sigma then take turns.
     """
-    n = len(y)
-    basis, singular, rotation = np.linalg.svd(smooth, full_matrices=False)
-    rest = np.column_stack([hinges, y])
+    n, width = smooth.shape
+    reduced = np.linalg.qr(np.vstack([smooth.T, hinges.T, y]).T, mode="r")
+    basis, singular, rotation = np.linalg.svd(reduced[:, :width], full_matrices=False)
+    rest = reduced[:, width:]
     inside = basis.T @ rest
     outside = rest - basis @ inside
     outside_gram = outside.T @ outside
@@ -116,16 +121,16 @@ def fit_series(
     y_scale = np.abs(y).max() or 1.0
     bends = place_changepoints(t, changepoints, changepoint_range)
     extra = regressor_columns(regressors)
-    terms = np.column_stack([*(waves(days, period, order) for _, period, order in seasons), *extra.values()])
+    terms = np.vstack([*(waves(days, period, order).T for _, period, order in seasons), *extra.values()])
 
     # A term that never varies, such as a daily wave on dates, could only take the level away from
     # the trend. It keeps a weight of 0.
-    varies = np.ptp(terms, axis=0) > 1e-9
-    smooth = np.column_stack([trend_scale * t, np.full_like(t, trend_scale), seasonality_scale * terms[:, varies]])
-    hinges = np.maximum(t[:, None] - bends, 0)
-    solution, deltas, sigma, converged = posterior_mode(smooth, hinges, y / y_scale, changepoint_scale)
+    varies = np.ptp(terms, axis=1) > 1e-9
+    smooth = np.vstack([trend_scale * t, np.full_like(t, trend_scale), seasonality_scale * terms[varies]])
+    hinges = np.maximum(t - bends[:, None], 0)
+    solution, deltas, sigma, converged = posterior_mode(smooth.T, hinges.T, y / y_scale, changepoint_scale)
 
-    weights = np.zeros(terms.shape[1])
+    weights = np.zeros(len(terms))
     weights[varies] = seasonality_scale * solution[2:]
     *seasonal, effects = np.split(weights, np.cumsum([2 * order for _, _, order in seasons]))
     return {

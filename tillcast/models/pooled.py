@@ -6,7 +6,7 @@ model and a series too short for a model of its own still gets a forecast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -78,16 +78,26 @@ def with_lag_features(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fit_pooled(described: DataFrame, ridge: float = 10.0) -> DataFrame:
     """Fit the shared model to the history rows of :func:`with_lag_features`: a ``weight`` per ``feature``.
 
-    One aggregation yields the normal equations, whose size depends on the features alone. With few
-    examples the ``ridge`` keeps the weights near 0, where the model just repeats the level.
+    Each task multiplies out its own examples and Spark adds up the resulting normal equations, whose
+    size depends on the features alone. With few examples the ``ridge`` keeps the weights near 0,
+    where the model just repeats the level.
     """
     features = _features()
-    terms = [*features.values(), _relative("y")]
-    examples = described.where("is_history").select(*[term.alias(f"x{place}") for place, term in enumerate(terms)])
-    rows, columns = np.triu_indices(len(terms))
-    sums = examples.selectExpr(*[f"coalesce(sum(x{row} * x{column}), 0)" for row, column in zip(rows, columns)]).first()
-    moments = np.zeros((len(terms), len(terms)))
-    moments[rows, columns] = moments[columns, rows] = list(sums)
+    width = len(features) + 1
+
+    def multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            values = np.vstack([column.to_numpy() for column in batch.columns])
+            products += values @ values.T
+        yield pa.record_batch({"cell": np.arange(width * width), "product": products.ravel()})
+
+    examples = described.where("is_history").select(
+        *[value.alias(name) for name, value in features.items()], _relative("y").alias("label")
+    )
+    sums = examples.mapInArrow(multiply_out, "cell long, product double").groupBy("cell").sum("product").toArrow()
+    moments = np.zeros((width, width))
+    moments.flat[sums["cell"].to_numpy()] = sums["sum(product)"].to_numpy()
     weights = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(len(features)), moments[:-1, -1])
     return described.sparkSession.createDataFrame(pa.table({"feature": list(features), "weight": weights})).coalesce(1)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import finite_or_null, ratio_to
 from tillcast.operators.series import series_extent
-from tillcast.operators.skew import salted_join
+from tillcast.operators.skew import salted_join, spread
 
 _STORE_DAY = ["store", "ds"]
 _PERIOD = ["store", "start_date", "end_date"]
@@ -46,7 +46,7 @@ def with_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("store").orderBy(F.desc("ds"), F.isnull("_mark"))
     coming = F.last("_mark", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        days.unionByName(marks, allowMissingColumns=True)
+        spread(days.unionByName(marks, allowMissingColumns=True), ["store"])
         .withColumn("_coming", coming)
         .where("_mark IS NULL")
         .select(

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.models.packing import days_for_fitting
 from tillcast.operators import events
 from tillcast.operators.cleaning import training_history
+from tillcast.operators.receipts import hourly_totals, usable_receipts
 from tillcast.operators.series import daily_totals, to_series
 from tillcast.operators.splitting import HORIZON
 from tillcast.registry.deployments import endpoint_models
 from tillcast.sources.catalog import locate, read_source
-from tillcast.sources.inputs import DEPLOYMENTS, HOLIDAYS, PROMOTIONS, REGISTRY, SALES, STORES
+from tillcast.sources.inputs import DEPLOYMENTS, HOLIDAYS, PROMOTIONS, RECEIPTS, REGISTRY, SALES, STORES
 
 STORE = ("store",)
 
@@ -50,6 +51,11 @@ def store_days(spark: SparkSession, source: str, table: str | None = None, horiz
     return days_for_fitting(store_totals(spark, source, table), STORE, horizon)
 
 
+def store_hours(spark: SparkSession, source: str) -> DataFrame:
+    """Every store's receipts, counted and summed for the hours that have any."""
+    return hourly_totals(usable_receipts(RECEIPTS.read(spark, source)))
+
+
 def deployed_endpoints(spark: SparkSession, source: str) -> DataFrame:
     """Every endpoint with the model that it is pinned to, if it has one."""
     return endpoint_models(DEPLOYMENTS.read(spark, source), REGISTRY.read(spark, source))

@@ -20,17 +20,18 @@ from tillcast.models.forecasting import (
 from tillcast.models.packing import all_history, days_for_fitting, pack
 from tillcast.models.prediction import predict_at, score
 from tillcast.models.selection import forecast_with_best_family
+from tillcast.operators.receipts import hourly_grid
 from tillcast.operators.series import daily_totals, select_series, whole_series
 from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.operators.timeline import weekly_means
-from tillcast.plans import ingestion
 from tillcast.plans.common import (
     SHIPMENTS,
     STORE,
     keyed_facts,
     store_days,
     store_history,
+    store_hours,
     store_sales,
     store_totals,
     with_store_events,
@@ -166,7 +167,7 @@ def chain_total_forecast(
 
 def hourly_forecast(spark: SparkSession, source: str, *, hours: int = 24 * HORIZON) -> DataFrame:
     """Forecast each store's hourly sales from its receipts, with daily and weekly waves."""
-    grid = spread(ingestion.hourly_sales_grid(spark, source).withColumnRenamed("hour_start", "ds"), STORE)
+    grid = hourly_grid(spread(store_hours(spark, source), STORE)).withColumnRenamed("hour_start", "ds")
     packed = pack(all_history(grid), STORE).where(F.col("n_history") >= MIN_HOURS)
     forecast = history_and_future(fit_packed(packed, AdditiveConfig(yearly=0)), hours_after("last_ds", hours))
     return forecast.select("store", F.col("ds").alias("hour_start"), "y", *PREDICTION)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import receipts, validation
 from tillcast.operators.incremental import TOTAL_KEYS, append_unseen, arrived_since, in_batches, merge_sales_lines
 from tillcast.operators.timeline import weeks_and_months
-from tillcast.plans.common import STORE, store_totals
+from tillcast.plans.common import STORE, store_hours, store_totals
 from tillcast.sources.inputs import LEDGER, LOADED_SALES, RECEIPTS, STORES, UPLOADS
 from tillcast.sources.tables import Output, new_label
 from tillcast.sources.text_lines import read_lines
@@ -67,7 +67,7 @@ def daily_totals_from_receipts(spark: SparkSession, source: str) -> DataFrame:
 
 def hourly_sales_grid(spark: SparkSession, source: str) -> DataFrame:
     """Sum receipts into an evenly spaced hourly series per store, with zeros for quiet hours."""
-    return receipts.hourly_grid(receipts.hourly_totals(receipts.usable_receipts(RECEIPTS.read(spark, source))))
+    return receipts.hourly_grid(store_hours(spark, source))
 
 
 def merge_late_sales(
