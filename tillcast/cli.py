@@ -22,7 +22,7 @@ from tillcast.plans import (
     scoring,
 )
 from tillcast.session import build_session
-from tillcast.streaming import monitoring, sales
+from tillcast.streaming import calls, monitoring, sales
 
 JOB_MODULES = (
     ingestion,
@@ -37,6 +37,7 @@ JOB_MODULES = (
     accuracy,
     end_to_end,
     sales,
+    calls,
     monitoring,
 )
 

@@ -26,7 +26,12 @@ from tillcast.operators.splitting import HORIZON
 from tillcast.sources.catalog import SchemaError
 from tillcast.sources.scratch import materialize
 
-RESERVED_NAMES = frozenset({*COEFFICIENTS, *COMPONENTS, *FORECAST_COLUMNS, "y", "status", "history", "holdout"})
+# The columns that appear on the way from totals to forecasts, which a key must not be named after.
+RESERVED_NAMES = frozenset(
+    (*COEFFICIENTS, *COMPONENTS, *FORECAST_COLUMNS)
+    + ("y", "n_lines", "recency", "q1", "q3", "iqr", "lower_fence", "upper_fence", "is_history", "is_holdout")
+    + ("history", "holdout", "n_history", "status", "settings", "effects", "converged", "is_future")
+)
 
 
 def fit_totals(

@@ -29,8 +29,14 @@ def join_on_keys(
 
 
 def task_count(spark: SparkSession) -> int:
-    """A number of partitions that gives every core work."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """A number of partitions that gives every core work.
+
+    A cluster may still be acquiring executors, so there the configured shuffle width counts as well.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:

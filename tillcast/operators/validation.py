@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.functions.dates import ISO_DATE, leading_date
 from tillcast.functions.numeric import is_finite
@@ -17,6 +18,8 @@ HEADER_LINE = r"(?i) *date *, *store *, *sales *"
 # Statuses of lines that hold no sales and are no mistake either.
 SKIPPED_STATUSES = ("blank", "header")
 
+ACCEPTED_SCHEMA = "upload_id bigint, file_name string, ds date, store bigint, sales double"
+
 
 def _spells(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
@@ -55,7 +58,7 @@ def is_rejected() -> Column:
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
     """The typed sales of the good lines."""
-    return classified.where("status = 'ok'").select("upload_id", "file_name", "ds", "store", "sales")
+    return classified.where("status = 'ok'").to(StructType.fromDDL(ACCEPTED_SCHEMA))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

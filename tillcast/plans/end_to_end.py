@@ -63,7 +63,7 @@ def _requests(training: TrainingRun, history: DataFrame, deployed: DataFrame) ->
 
 
 def _responses(training: TrainingRun, requests: DataFrame, deployed: DataFrame, horizon: int) -> DataFrame:
-    endpoints = endpoint_models(deployed, training.registry.versions())
+    endpoints = materialize(endpoint_models(deployed, training.registry.versions()))
     return answer_with_documents(materialize(route_calls(requests, endpoints)), endpoints, horizon)
 
 

@@ -37,7 +37,7 @@ def answer_logged_requests(
 
     Writes one JSON response per answered call to ``responses``, and the others to ``failed_calls``.
     """
-    tables, endpoints = Output(spark, output), deployed_endpoints(spark, source)
+    tables, endpoints = Output(spark, output), materialize(deployed_endpoints(spark, source))
     routed = materialize(calls.route_calls(REQUESTS.read(spark, source), endpoints))
     failed = tables.publish("failed_calls", routed.where("outcome <> 'ok'"))
     answered = tables.publish("responses", calls.answer_with_documents(routed, endpoints, horizon))

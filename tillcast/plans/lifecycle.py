@@ -128,7 +128,8 @@ def deploy_latest_versions(spark: SparkSession, source: str, *, output: str | No
     current = _current_deployments(spark, source, tables)
     rollout = tables.publish("rollout", deployments.rollout_of_latest(current, registry))
     deployed = tables.publish("deployments", deployments.deployments_after(rollout))
-    tables.publish("unservable_endpoints", deployments.unservable_endpoints(deployed, registry))
+    endpoints = deployments.endpoint_models(deployed, registry)
+    tables.publish("unservable_endpoints", deployments.unservable_endpoints(endpoints))
     return rollout.selectExpr("endpoint", "name", "old_version", "int(version) AS version", "action")
 
 

@@ -15,7 +15,7 @@ from tillcast.plans.common import STORE, deployed_endpoints, store_totals
 from tillcast.registry.deployments import unservable_endpoints
 from tillcast.registry.metric_log import run_values
 from tillcast.registry.versions import latest_models, latest_versions
-from tillcast.sources.inputs import DEPLOYMENTS, REGISTRY, RUN_METRICS
+from tillcast.sources.inputs import REGISTRY, RUN_METRICS
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Output
 
@@ -44,10 +44,9 @@ def score_deployed_versions(
 
     Writes the endpoints whose model cannot be loaded as ``unservable_endpoints``.
     """
-    unservable = unservable_endpoints(DEPLOYMENTS.read(spark, source), REGISTRY.read(spark, source))
-    Output(spark, output).publish("unservable_endpoints", unservable)
-    models = deployed_endpoints(spark, source).where("has_model")
-    return score(models, ["endpoint", "name", "version"], horizon, include_history=False)
+    endpoints = materialize(deployed_endpoints(spark, source).drop("history_ds"))
+    Output(spark, output).publish("unservable_endpoints", unservable_endpoints(endpoints))
+    return score(endpoints.where("has_model"), ["endpoint", "name", "version"], horizon, include_history=False)
 
 
 def forecast_components(spark: SparkSession, source: str, *, horizon: int = HORIZON) -> DataFrame:

@@ -12,25 +12,17 @@ from tillcast.registry.versions import is_usable, version_number
 VERSION_KEY = ("name", "version")
 
 
-def usable_versions(registry: DataFrame) -> DataFrame:
-    """The models that can be served, one per name and version text."""
-    return greatest_per_key(registry.where(is_usable()), VERSION_KEY, ["run_id"])
+def endpoint_models(deployments: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every endpoint with the registry row of exactly its name and version; ``has_model`` if that is usable."""
+    versions = greatest_per_key(registry.withColumn("has_model", is_usable()), VERSION_KEY, ["has_model", "run_id"])
+    endpoints = join_on_keys(deployments.select("endpoint", *VERSION_KEY), versions, VERSION_KEY, "left")
+    return endpoints.withColumn("has_model", F.expr("has_model IS TRUE"))
 
 
-def endpoint_models(deployments: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every endpoint with the model of exactly its name and version; ``has_model`` says if there is one."""
-    models = join_on_keys(deployments.select("endpoint", *VERSION_KEY), usable_versions(registry), VERSION_KEY, "left")
-    return models.withColumn("has_model", F.isnotnull("run_id"))
-
-
-def unservable_endpoints(deployments: DataFrame, registry: DataFrame) -> DataFrame:
-    """The endpoints that have no model, with the ``problem``: their version is 'absent' or 'unusable'."""
-    known = registry.groupBy(*VERSION_KEY).agg(F.bool_or(is_usable()).alias("usable"))
-    return (
-        join_on_keys(deployments, known, VERSION_KEY, "left")
-        .where("usable IS NOT TRUE")
-        .selectExpr("endpoint", *VERSION_KEY, "if(usable IS NULL, 'absent', 'unusable') AS problem")
-    )
+def unservable_endpoints(endpoints: DataFrame) -> DataFrame:
+    """Those of :func:`endpoint_models` without a model, with the ``problem``: 'absent' or 'unusable'."""
+    problem = F.expr("if(run_id IS NULL, 'absent', 'unusable')").alias("problem")
+    return endpoints.where("NOT has_model").select("endpoint", *VERSION_KEY, problem)
 
 
 def rollout_of_latest(deployments: DataFrame, registry: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Serve deployed models from a stream of calls, and watch forecasts against a stream of sales.
+"""Watch deployed models and published forecasts against a stream of sales.
 
 Deployments, models and published forecasts are read once, when a job starts. A restart picks up
 their changes for the rows that arrive from then on.
@@ -11,48 +11,15 @@ from pyspark.sql import functions as F
 
 from tillcast.models.inspection import errors_since_training
 from tillcast.operators.evaluation import distance_outside, has_interval
-from tillcast.operators.incremental import (
-    FORECAST_KEYS,
-    TOTAL_KEYS,
-    append_unseen,
-    merge_sales_lines,
-    newest_forecasts,
-    value_range,
-)
+from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, merge_sales_lines, newest_forecasts, value_range
 from tillcast.operators.skew import join_on_keys
 from tillcast.plans.common import STORE, deployed_endpoints
-from tillcast.serving.calls import answer_with_rows, route_calls
-from tillcast.sources.inputs import CALLS, ISSUED_FORECASTS, LOADED_SALES
+from tillcast.sources.inputs import ISSUED_FORECASTS, LOADED_SALES
 from tillcast.sources.scratch import cached, materialize
 from tillcast.sources.tables import Output
 from tillcast.streaming.runner import consume
 
 
-def stream_request_scoring(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-) -> DataFrame:
-    """Answer each arriving call once, with the next ten days from its endpoint's deployed model.
-
-    Answers are appended to ``call_stream/answers``, and the other calls to ``unanswered_calls`` beside it.
-    """
-    tables = Output(spark, output).within("call_stream")
-    seen, answers, unanswered = (tables.log(name) for name in ("calls", "answers", "unanswered_calls"))
-    endpoints = materialize(deployed_endpoints(spark, source).drop("history_ds"))
-
-    def handle(calls: DataFrame, label: str) -> None:
-        routed = append_unseen(seen, route_calls(calls, endpoints), label, ["call_id"], near="called_at")
-        unanswered.append_once(label, lambda: routed.where("outcome <> 'ok'"))
-        answers.append_once(label, lambda: answer_with_rows(routed, endpoints))
-
-    consume(CALLS.only("call_id", "endpoint", "called_at", "request"), source, handle, tables, files_per_batch, every)
-    return answers.read()
-
-
 def stream_model_errors(
     spark: SparkSession,
     source: str,

@@ -1,14 +1,6 @@
-"""What the scoring and monitoring streams hold once everything has arrived, as DuckDB statements."""
+"""What the monitoring streams hold once everything has arrived, as DuckDB statements."""
 
 from tillcast.plans.common_sql import CURRENT_FORECASTS, MODELS, TOTALS, predicted
-from tillcast.plans.endpoints_sql import CALLS, OUTCOMES
-from tillcast.plans.scoring_sql import NEXT_DATES
-
-_ANSWERED = f"SELECT *, {NEXT_DATES} FROM outcomes JOIN deployed USING (endpoint) WHERE outcome = 'ok'"
-
-STREAM_REQUEST_SCORING = f"""
-WITH {MODELS}, {CALLS}, {OUTCOMES}, {predicted(_ANSWERED)}
-SELECT call_id, endpoint, ds, yhat, yhat_upper, yhat_lower FROM predicted"""
 
 STREAM_MODEL_ERRORS = f"""
 WITH {TOTALS}, {MODELS},
