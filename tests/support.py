@@ -5,14 +5,15 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import inspect
-import math
 from collections.abc import Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,33 +69,39 @@ def run_sql(statement: str, source: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
-    """The rows as tuples, sorted by their exact values and then by their approximate ones."""
+def _as_arrow(rows: pa.Table | DataFrame) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
-    def order(row: tuple) -> tuple:
-        exact = [(value is None, value) for value, loose in zip(row, approximate) if not loose]
-        return exact, [repr(value) for value, loose in zip(row, approximate) if loose]
 
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    approximate = [pa.types.is_floating(field.type) or pa.types.is_nested(field.type) for field in table.schema]
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=order)
+def _in_order(table: pa.Table) -> pa.Table:
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _close(left, right) -> bool:
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_close, left, right))
-    if isinstance(left, float) and right is not None:
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def _assert_same_values(actual: pa.ChunkedArray, expected: pa.ChunkedArray, name: str) -> None:
+    np.testing.assert_array_equal(actual.is_null(), expected.is_null(), f"nulls in {name}")
+    if pa.types.is_list(actual.type):
+        np.testing.assert_array_equal(pc.list_value_length(actual), pc.list_value_length(expected), name)
+        _assert_same_values(pc.list_flatten(actual), pc.list_flatten(expected), name)
+    elif pa.types.is_floating(actual.type):
+        np.testing.assert_allclose(actual, expected.cast(actual.type), rtol=1e-9, atol=5e-7, err_msg=name)
+    else:
+        np.testing.assert_array_equal(actual.drop_null(), expected.drop_null().cast(actual.type), name)
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both have the same columns and, in any order, the same rows up to the precision of doubles."""
-    assert actual.schema.names == expected.schema.names
-    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
-    for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert all(map(_close, actual_row, expected_row)), f"{actual_row} != {expected_row}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
+    actual, expected = (_in_order(_as_arrow(rows)) for rows in (actual, expected))
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} instead of {expected.schema.names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for name in actual.schema.names:
+        _assert_same_values(actual[name], expected[name], name)
+
+
+def rows_of(rows: pa.Table | DataFrame) -> list[tuple]:
+    """The rows as tuples, sorted by their exact values and then by their approximate ones."""
+    return list(zip(*[column.to_pylist() for column in _in_order(_as_arrow(rows)).columns]))
 
 
 @contextmanager

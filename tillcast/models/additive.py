@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -72,32 +73,31 @@ def fit_packed(packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regre
     named ``changepoint_scale`` or ``seasonality_scale`` override the settings row by row.
     ``regressors`` name packed fields whose weights go to the map ``effects``.
     """
-    shared = {
-        "seasons": [(season.name, season.period, getattr(config, season.name)) for season in SEASONS],
-        "changepoints": config.changepoints,
-        "changepoint_range": config.changepoint_range,
-        "trend_scale": config.trend_scale,
-    }
+    periods = {season.name: season.period for season in SEASONS}
+
+    def fit_one(series: dict, options: dict) -> dict | None:
+        if len(series["y"]) < MIN_HISTORY:
+            return None
+        seasons = [(name, period, options.pop(name)) for name, period in periods.items()]
+        factors = {name: series[name] for name in regressors}
+        return fit_series(series["ds"], series["y"], factors, seasons=seasons, **options)
 
-    def fit_each(histories: pa.Array, scales: pa.Array) -> list[dict | None]:
-        return [
-            fit_series(series["ds"], series["y"], {name: series[name] for name in regressors}, **shared, **scale)
-            if len(series["y"]) >= MIN_HISTORY
-            else None
-            for series, scale in zip(each_series(histories), scales.to_pylist())
-        ]
-
-    chosen = {name: F.lit(value).alias(name) for name, value in asdict(config).items()}
-    chosen.update({name: F.col(name) for name in PRIOR_SCALES if name in packed.columns})
-    scales = F.struct(*[chosen[name] for name in PRIOR_SCALES])
-    fitted = packed.withColumn("_fit", struct_udf(fit_each, _FIT_SCHEMA)("history", scales))
+    def fit_each(histories: pa.Array, settings: pa.Array) -> list[dict | None]:
+        return [fit_one(series, json.loads(text)) for series, text in zip(each_series(histories), settings.to_pylist())]
+
+    settings = {
+        name: name if name in PRIOR_SCALES and name in packed.columns else f"{value} AS {name}"
+        for name, value in asdict(config).items()
+    }
+    fitted = packed.withColumn("settings", F.expr(f"to_json(struct({', '.join(settings.values())}))"))
+    fitted = fitted.withColumn("_fit", struct_udf(fit_each, _FIT_SCHEMA)("history", "settings"))
     return fitted.select(
         *packed.columns,
         F.when(F.size("history") >= MIN_HISTORY, "ok").otherwise("too_short").alias("status"),
         F.expr("get(history, 0).ds").alias("first_ds"),
         last_history_date().alias("last_ds"),
         "_fit.*",
-        F.to_json(F.struct(*chosen.values())).alias("settings"),
+        "settings",
     )
 
 

@@ -28,10 +28,13 @@ def valid_promotions(promotions: DataFrame) -> DataFrame:
 
 
 def _days_of_periods(periods: DataFrame, days: DataFrame, days_before: int = 0) -> DataFrame:
-    """One row per period and day, cut to the extent of ``days`` so that an open-ended period is harmless."""
+    """One row per distinct period and day, cut to the extent of ``days`` so that an open end is harmless.
+
+    The periods are dealt out before they are expanded, as one store may have most of them.
+    """
     extents = series_extent(days, ["store"])
     first, last = F.greatest(F.date_sub("start_date", days_before), "first_ds"), F.least("end_date", "last_ds")
-    within = periods.join(extents, "store").where(first <= last)
+    within = spread(periods.join(extents, "store").where(first <= last), _PERIOD)
     return within.select(*periods.columns, F.explode(F.sequence(first, last)).alias("ds"))
 
 

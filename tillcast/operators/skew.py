@@ -52,8 +52,8 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
     It is an aggregation, so a hot key is reduced to one row per task before the shuffle.
     """
-    rank = F.struct(*order)
-    return df.groupBy(*keys).agg(*[F.max_by(name, rank).alias(name) for name in df.columns if name not in keys], *extra)
+    last = [F.expr(f"max_by(`{name}`, _order) AS `{name}`") for name in df.columns if name not in keys]
+    return df.withColumn("_order", F.struct(*order)).groupBy(*keys).agg(*last, *extra)
 
 
 def _hot_keys(sizes: DataFrame, rows_per_task: int) -> DataFrame:

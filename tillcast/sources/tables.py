@@ -175,14 +175,21 @@ class KeyedTable(_Table):
         return self._newest(self._finished(label)).where("NOT _deleted").drop("_deleted", "_write_no")
 
     def _newest(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._load(folders)
-        columns = rows.columns
-        if matching is not None:
-            rows = rows.join(matching, [key for key in self.keys if key in matching.columns], "left_semi")
-        if len(folders) > 1:
-            newest = [F.max_by(name, "_write_no").alias(name) for name in columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(*columns)
+        def load(some: list[str]) -> DataFrame:
+            rows = self._load(some)
+            if matching is None:
+                return rows
+            shared = [key for key in self.keys if key in matching.columns]
+            return rows.join(matching, shared, "left_semi").select(*rows.columns)
+
+        oldest = load(folders[:1])
+        if len(folders) == 1:
+            return oldest
+        # The oldest part is by far the largest. It only has to give up the keys that later ones hold.
+        later = load(folders[1:])
+        unchanged = oldest.join(later, self.keys, "left_anti").select(*oldest.columns)
+        newest = [F.expr(f"max_by(`{name}`, _write_no) AS `{name}`") for name in later.columns if name not in self.keys]
+        return unchanged.unionByName(later.groupBy(*self.keys).agg(*newest) if len(folders) > 2 else later)
 
     def _compact(self) -> None:
         """Merge the batches into one. The oldest part joins them only once they have grown to its size."""
