@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +14,9 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward_chain
 from tests.support import assert_same_rows, day, rows_of, run_sql, statement_of
 from tillcast.cli import jobs
+from tillcast.operators.incremental import TOTAL_KEYS
+from tillcast.sources.inputs import LEDGER
+from tillcast.sources.tables import Output
 from tillcast.streaming import monitoring, sales
 
 
@@ -79,3 +85,33 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert sales.stream_daily_totals(spark, tmp_path / "source", output=tmp_path / "output").isEmpty()
     totals = sales.stream_daily_totals(spark, deliver(tmp_path, 0, 1, day(0), 2.0), output=tmp_path / "output")
     assert rows_of(totals) == [(1, day(0), 1, 2.0, awkward_chain.NOON)]
+
+
+def test_a_catalog_table_can_be_streamed(spark, awkward, result):
+    spark.sql("CREATE SCHEMA live")
+    LEDGER.read(spark, awkward).write.saveAsTable("live.sales_ledger")
+    assert_same_rows(sales.stream_daily_totals(spark, "live"), result("stream_daily_totals", awkward))
+
+
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    totals = Output(spark, tmp_path / "output").within("ledger_stream").keyed("daily_totals", TOTAL_KEYS)
+    source = deliver(tmp_path, 0, 1, day(0), 2.0)
+
+    def wait_for(label: str) -> None:
+        deadline = time.monotonic() + 120
+        while not totals.has(label):
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as background:
+        background.submit(sales.stream_daily_totals, spark, source, output=tmp_path / "output", every="1 second")
+        try:
+            wait_for("batch-0")
+            # A file is written elsewhere and linked in, so that the stream never sees half of it.
+            finished = Path(deliver(tmp_path / "elsewhere", 1, 1, day(0), 3.0), "sales_ledger", "1.parquet")
+            Path(source, "sales_ledger", "1.parquet").hardlink_to(finished)
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(totals.read().select("n_lines", "y")) == [(2, 5.0)]

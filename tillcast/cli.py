@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -80,6 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, source, save = jobs()[options.pop("job")], options.pop("source"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillcast").setLevel(logging.INFO)
     result = job(build_session(), source, **options)
     if save:
         result.write.parquet(save)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.functions.dates import in_utc
 from tillcast.sources import files
 
 # For each declared type, the stored types that convert to it without changing their meaning.
@@ -106,9 +109,13 @@ class InputTable:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not is_path(location):
             return self._conform(reader.table(location), location)
-        if files.size(spark, location):
+        try:
             # A declared column that the files lack would otherwise be read as nulls.
             require_columns(read_source(spark, location), self.columns, location)
+        except AnalysisException as error:
+            has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not has_no_files_yet:
+                raise
         if files.is_file(spark, location):
             # A file stream takes a folder or a pattern, so one file is named by a pattern.
             folder, _, name = location.rpartition("/")
@@ -119,9 +126,9 @@ class InputTable:
         require_columns(df, self.columns, location)
         zoned = {name.lower() for name, stored in df.dtypes if stored == "timestamp"}
 
-        def converted(name: str, declared: str) -> str:
+        def converted(name: str, declared: str) -> Column:
             if declared == "timestamp_ntz" and name in zoned:
-                return f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01') AS {name}"
-            return f"CAST({name} AS {declared}) AS {name}"
+                return in_utc(F.col(name)).alias(name)
+            return F.expr(f"CAST({name} AS {declared}) AS {name}")
 
-        return df.selectExpr(*[converted(name, declared) for name, declared in self.columns.items()])
+        return df.select(*[converted(name, declared) for name, declared in self.columns.items()])

@@ -9,6 +9,7 @@ lets a restarted job see what it has written already. A table takes one writer a
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -23,6 +24,8 @@ from tillcast.sources.scratch import shared_folder
 
 _SUCCESS = "/_SUCCESS"
 
+logger = logging.getLogger(__name__)
+
 
 def new_label(purpose: str) -> str:
     """A label that no earlier write has: the purpose and the present time."""
@@ -90,6 +93,13 @@ class _Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.format, mode="errorifexists")
         self._schema = rows.schema
+        logger.info("Wrote %s", folder)
+
+    def _write_once(self, label: str, build: Callable[[], DataFrame]) -> None:
+        if self.has(label):
+            logger.info("Skipped %s of %s, which is written already", label, self.location)
+        else:
+            self._write(build(), label)
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -107,8 +117,7 @@ class SnapshotTable(_Table):
 
     def replace_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return what was stored under ``label``, building and storing it first if need be."""
-        if not self.has(label):
-            self._write(build(), label)
+        self._write_once(label, build)
         return self._load(self._finished(label)[-1:])
 
     def read(self) -> DataFrame:
@@ -130,8 +139,7 @@ class AppendTable(_Table):
 
     def append_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the batch stored under ``label``, building and appending it first if need be."""
-        if not self.has(label):
-            self._write(build(), label)
+        self._write_once(label, build)
         return self._load(self._finished(label))
 
     def read(self) -> DataFrame:
@@ -158,11 +166,9 @@ class KeyedTable(_Table):
 
         A row that meets ``delete_when`` takes its key out of the table instead.
         """
-        if self.has(label):
-            return
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         marked = rows.withColumns({"_deleted": deleted, "_write_no": F.lit(self._next_number())})
-        self._write(marked.sortWithinPartitions(self.keys[-1]), label)
+        self._write_once(label, lambda: marked.sortWithinPartitions(self.keys[-1]))
         if len(self._live()) > self.max_batches:
             self._compact()
 
