@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
@@ -95,6 +95,12 @@ def test_the_choice_of_a_store_reaches_the_scan(spark, small_chain):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(store,1\)", plan)
 
 
+def test_accuracy_reads_only_the_dates_that_were_predicted(spark, small_chain):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(jobs()["accuracy_by_lead_time"](spark, small_chain))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date,", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -116,3 +122,24 @@ def test_joining_jobs_use_equi_joins_and_no_python(spark, small_chain, result, j
         assert not re.search("NestedLoop|Cartesian|Python", final_plan(shuffled))
         rows = shuffled.toArrow()
     assert_same_rows(rows, result(job, small_chain))
+
+
+@pytest.mark.parametrize(
+    "job", ["prepare_training_history", "line_fences_approx", "pooled_lag_forecast", "tune_additive_models"]
+)
+def test_jobs_survive_losing_all_that_executors_hold(spark, awkward, result, monkeypatch, job):
+    expected, executor = result(job, awkward), spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def then_lose_executor(action):
+        def run(*args, **options):
+            outcome = action(*args, **options)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            for cached_id in spark._jsc.getPersistentRDDs():
+                executor.blockManager().removeRdd(cached_id)
+            return outcome
+
+        return run
+
+    for owner, name in ((DataFrameWriter, "save"), (type(spark.range(1)), "checkpoint")):
+        monkeypatch.setattr(owner, name, then_lose_executor(getattr(owner, name)))
+    assert_same_rows(jobs()[job](spark, awkward), expected)

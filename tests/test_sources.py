@@ -14,7 +14,7 @@ from tillcast.plans.ingestion import daily_store_totals
 from tillcast.sources.catalog import InputTable, SchemaError, read_source
 from tillcast.sources.inputs import SALES
 from tillcast.sources.scratch import shared_folder
-from tillcast.sources.tables import KeyedTable, Output
+from tillcast.sources.tables import AppendTable, KeyedTable, Output
 from tillcast.sources.text_lines import read_lines
 
 
@@ -80,16 +80,17 @@ def test_a_stopped_replacement_leaves_the_earlier_content(spark, tmp_path, write
     assert [Path(folder).name for folder in table.superseded()] == ["000001-snapshot", "000002-snapshot"]
 
 
-def test_each_label_is_appended_once_however_it_is_spelled(spark, tmp_path):
-    table, labels = Output(spark, tmp_path).log("t"), ["a-1", "1", "a 1", "a/1", "*"]
+def test_each_label_is_appended_once_however_it_is_spelled_or_merged(spark, tmp_path):
+    table, labels = AppendTable(spark, str(tmp_path), max_parts=2), ["a-1", "1", "a 1", "a/1", "*"]
     for number, label in enumerate(labels * 2):
         table.append_once(label, lambda: pairs(spark, (number, label)))
     assert rows_of(table.read()) == list(enumerate(labels))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
 @pytest.mark.parametrize("initial_rows", [1, 20_000])
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, initial_rows):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_batches=3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=3)
     expected = {key: f"first {key}" for key in range(initial_rows)}
     table.upsert(pairs(spark, *expected.items()), "initial")
     for batch in range(6):

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import finite_or_null, is_finite
+from tillcast.operators.pruning import value_range, within_range_of
 from tillcast.operators.skew import greatest_per_key
 from tillcast.sources.scratch import cached
 from tillcast.sources.tables import AppendTable, KeyedTable
@@ -19,16 +20,6 @@ TOTAL_KEYS = ("store", "ds")
 FORECAST_KEYS = ("store", "forecaster", "ds")
 
 
-def value_range(df: DataFrame, column: str) -> list[Column]:
-    """The least and greatest value of a column as literals, by which Parquet can skip files."""
-    ends = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return [F.lit(end).cast(df.schema[column].dataType) for end in ends]
-
-
-def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    return stored.where(F.col(column).between(*value_range(batch, column)))
-
-
 def arrived_since(table: KeyedTable, stored_column: str, rows: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column``, which grows as rows arrive, is past the table's greatest ``stored_column``."""
     if not table.exists():
@@ -64,7 +55,7 @@ def merge_into(table: KeyedTable, rows: DataFrame, label: str, combine: Callable
         table.upsert(combine(rows), label)
         return
     with cached(combine(rows)) as batch:
-        stored = _within_range(table.read(matching=batch), batch, table.keys[-1])
+        stored = within_range_of(table.read(matching=batch), batch, table.keys[-1])
         table.upsert(combine(stored.unionByName(batch)), label)
 
 
@@ -77,7 +68,7 @@ def append_unseen(table: AppendTable, rows: DataFrame, label: str, identity: Seq
     def unseen() -> DataFrame:
         if not table.exists():
             return rows
-        seen = _within_range(table.read(), rows, near)
+        seen = within_range_of(table.read(), rows, near)
         return rows.join(seen, list(identity), "left_anti").select(*rows.columns)
 
     return table.append_once(label, unseen)

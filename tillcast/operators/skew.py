@@ -36,7 +36,8 @@ def task_count(spark: SparkSession) -> int:
     context = spark.sparkContext
     if context.master.startswith("local"):
         return context.defaultParallelism
-    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(context.defaultParallelism, int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:

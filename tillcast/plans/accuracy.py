@@ -13,6 +13,7 @@ from tillcast.functions import metrics
 from tillcast.functions.numeric import is_finite
 from tillcast.operators import evaluation
 from tillcast.operators.incremental import FORECAST_KEYS, arrived_since, in_batches, merge_issued_forecasts
+from tillcast.operators.pruning import within_range_of
 from tillcast.operators.splitting import HORIZON, holdout_split
 from tillcast.plans.common import STORE, store_totals
 from tillcast.registry.metric_log import MetricLog
@@ -23,9 +24,14 @@ from tillcast.sources.tables import Output, new_label
 SOURCE_OF_STORE = ("store", "forecaster")
 
 
+def _with_actuals(spark: SparkSession, source: str, totals: DataFrame) -> DataFrame:
+    """The published rows whose day has a total. Only the part of the ledger that they span is read."""
+    issued = ISSUED_FORECASTS.read(spark, source)
+    return evaluation.align(within_range_of(totals, issued, "ds"), issued, STORE)
+
+
 def _pairs(spark: SparkSession, source: str, totals: DataFrame) -> DataFrame:
-    """The published finite predictions whose day has a total."""
-    return evaluation.align(totals, ISSUED_FORECASTS.read(spark, source).where(is_finite("yhat")), STORE)
+    return _with_actuals(spark, source, totals).where(is_finite("yhat"))
 
 
 def upsert_current_forecasts(
@@ -63,14 +69,15 @@ def issued_forecast_accuracy(
 
 def extended_accuracy_metrics(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:
     """Score published forecasts with metrics that survive zero sales: bias, median error, WAPE, sMAPE and MASE."""
-    totals = store_totals(spark, source, table)
-    scores = evaluation.robust_metrics(_pairs(spark, source, totals), SOURCE_OF_STORE)
+    # MASE needs every total, so both uses share one sum of the whole ledger.
+    totals, issued = store_totals(spark, source, table), ISSUED_FORECASTS.read(spark, source).where(is_finite("yhat"))
+    scores = evaluation.robust_metrics(evaluation.align(totals, issued, STORE), SOURCE_OF_STORE)
     return evaluation.with_scaled_error(scores, totals, STORE).drop("mae")
 
 
 def interval_coverage(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:
     """Check whether published 95% intervals hold the actual sales, and at what width, per store and source."""
-    pairs = evaluation.align(store_totals(spark, source, table), ISSUED_FORECASTS.read(spark, source), STORE)
+    pairs = _with_actuals(spark, source, store_totals(spark, source, table))
     return evaluation.interval_quality(pairs, SOURCE_OF_STORE)
 
 

@@ -22,7 +22,16 @@ from pyspark.sql.types import StructType
 from tillcast.sources import files
 from tillcast.sources.scratch import shared_folder
 
+MAX_PARTS = 16
+
 _SUCCESS = "/_SUCCESS"
+_MERGED_FROM = "_merged-from-"
+
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # A row may hold a whole history or document, and a reader can have a full row group in memory.
+    "parquet.block.size": 32 * 2**20,
+}
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +77,7 @@ class _Table:
         return bool(self._finished(label))
 
     def superseded(self) -> list[str]:
-        """The replaced and abandoned folders, which a retention policy may expire."""
+        """The replaced and abandoned folders, which may expire once no reader or restart needs them."""
         live = self._live()
         newest = max(map(_number, live), default=0)
         return [folder for folder in self._started() if _number(folder) < newest and folder not in live]
@@ -90,8 +99,7 @@ class _Table:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         folder = f"{self.location}/{self._next_number():06d}-{_folder_label(label)}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.format, mode="errorifexists")
+        rows.write.options(**_WRITE_OPTIONS).save(folder, self.format, mode="errorifexists")
         self._schema = rows.schema
         logger.info("Wrote %s", folder)
 
@@ -134,12 +142,44 @@ class SnapshotTable(_Table):
         return self._finished()[-1:]
 
 
-class AppendTable(_Table):
+class _BatchedTable(_Table):
+    """A table made of many batches, which are merged once there are more than ``max_parts`` to read."""
+
+    def __init__(self, spark: SparkSession, location: str, max_parts: int = MAX_PARTS) -> None:
+        super().__init__(spark, location)
+        self.max_parts = max_parts
+
+    def _merged(self, folders: list[str], whole: bool) -> DataFrame:
+        """The rows that take the place of the newest ``folders``, which may be the ``whole`` table."""
+        return self._load(folders)
+
+    def _add(self, label: str, build: Callable[[], DataFrame]) -> None:
+        self._write_once(label, build)
+        live = self._live()
+        if len(live) <= self.max_parts:
+            return
+        # A part is rewritten only when the parts after it have grown to its size, so large ones seldom are.
+        sizes = [files.size(self.spark, folder) for folder in live]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outgrown, len(live) - 2)
+        self._write(self._merged(live[first:], whole=first == 0), f"{_MERGED_FROM}{_number(live[first])}")
+
+    def _live(self) -> list[str]:
+        live = []
+        for folder in self._finished():
+            if _label(folder).startswith(_MERGED_FROM):
+                first_merged = int(_label(folder).removeprefix(_MERGED_FROM))
+                live = [earlier for earlier in live if _number(earlier) < first_merged]
+            live.append(folder)
+        return live
+
+
+class AppendTable(_BatchedTable):
     """A table that grows by labelled batches, each of which is added once."""
 
     def append_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the batch stored under ``label``, building and appending it first if need be."""
-        self._write_once(label, build)
+        self._add(label, build)
         return self._load(self._finished(label))
 
     def read(self) -> DataFrame:
@@ -147,19 +187,16 @@ class AppendTable(_Table):
         return self._load(self._live())
 
 
-class KeyedTable(_Table):
+class KeyedTable(_BatchedTable):
     """A table with one row per key, kept current by labelled batches of upserts. Keys are never null.
 
     A batch writes only the rows it changes, and reading takes each key's newest row. Rows are
     stored in order of the last key, usually a date, so that a lookup can skip most of the table.
     """
 
-    _MERGED_FROM = "_merged-from-"
-
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_batches: int = 16) -> None:
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_parts: int = MAX_PARTS) -> None:
+        super().__init__(spark, location, max_parts)
         self.keys = list(keys)
-        self.max_batches = max_batches
 
     def upsert(self, rows: DataFrame, label: str, delete_when: Column | None = None) -> None:
         """Insert or replace one row per key, unless the batch ``label`` was applied before.
@@ -168,9 +205,7 @@ class KeyedTable(_Table):
         """
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         marked = rows.withColumns({"_deleted": deleted, "_write_no": F.lit(self._next_number())})
-        self._write_once(label, lambda: marked.sortWithinPartitions(self.keys[-1]))
-        if len(self._live()) > self.max_batches:
-            self._compact()
+        self._add(label, lambda: marked.sortWithinPartitions(self.keys[-1]))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
@@ -197,22 +232,12 @@ class KeyedTable(_Table):
         newest = [F.expr(f"max_by(`{name}`, _write_no) AS `{name}`") for name in later.columns if name not in self.keys]
         return unchanged.unionByName(later.groupBy(*self.keys).agg(*newest) if len(folders) > 2 else later)
 
-    def _compact(self) -> None:
-        """Merge the batches into one. The oldest part joins them only once they have grown to its size."""
-        oldest, *batches = self._live()
-        whole = sum(files.size(self.spark, batch) for batch in batches) >= files.size(self.spark, oldest)
-        rows = self._newest([oldest, *batches]).where("NOT _deleted") if whole else self._newest(batches)
-        ranged = rows.repartitionByRange(*reversed(self.keys)).sortWithinPartitions(self.keys[-1])
-        self._write(ranged, f"{self._MERGED_FROM}{_number(oldest if whole else batches[0])}")
-
-    def _live(self) -> list[str]:
-        live = []
-        for folder in self._finished():
-            if _label(folder).startswith(self._MERGED_FROM):
-                first_merged = int(_label(folder).removeprefix(self._MERGED_FROM))
-                live = [earlier for earlier in live if _number(earlier) < first_merged]
-            live.append(folder)
-        return live
+    def _merged(self, folders: list[str], whole: bool) -> DataFrame:
+        rows = self._newest(folders)
+        if whole:
+            # No older row is left that a deletion would have to hide.
+            rows = rows.where("NOT _deleted")
+        return rows.repartitionByRange(*reversed(self.keys)).sortWithinPartitions(self.keys[-1])
 
 
 class Output:

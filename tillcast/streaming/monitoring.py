@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillcast.models.inspection import errors_since_training
 from tillcast.operators.evaluation import distance_outside, has_interval
-from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, merge_sales_lines, newest_forecasts, value_range
+from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, merge_sales_lines, newest_forecasts
+from tillcast.operators.pruning import value_range
 from tillcast.operators.skew import join_on_keys
 from tillcast.plans.common import STORE, deployed_endpoints
 from tillcast.sources.inputs import ISSUED_FORECASTS, LOADED_SALES
