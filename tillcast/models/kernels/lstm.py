@@ -44,8 +44,8 @@ def loss_and_gradient(
 ) -> tuple[float, np.ndarray]:
     """The mean smoothed absolute error over the targets that are not NaN, and its gradient."""
     gates, head, steps, final = _forward(weights, x, hidden)
-    error, count = np.nan_to_num(final @ head - target), max(int(np.isfinite(target).sum()), 1)
-    distance = np.sqrt(error * error + softness * softness)
+    error, count = np.nan_to_num(final @ head - target), max(int((~np.isnan(target)).sum()), 1)
+    distance = np.hypot(error, softness)
     d_output = error / distance / count
     d_state, d_cell, d_gates = d_output @ head[:-1].T, 0.0, np.zeros_like(gates)
     for seen, admit, keep, emit, proposal, old_cell, squashed in reversed(steps):

@@ -18,7 +18,7 @@ from tillcast.operators.evaluation import evaluate
 from tillcast.operators.series import whole_series
 from tillcast.operators.skew import join_on_keys, spread
 from tillcast.operators.splitting import HORIZON, rolling_origins
-from tillcast.operators.timeline import future_frame
+from tillcast.operators.timeline import with_future_days
 from tillcast.sources.scratch import materialize
 
 # The families that are compared, simplest first. The simplest wins among those this close to the best.
@@ -59,13 +59,15 @@ def forecast_with_best_family(totals: DataFrame, keys: Sequence[str], horizon: i
     The winner is fitted again with nothing held out. A series too short for a comparison takes the
     simplest family.
     """
-    totals = spread(totals.select(*keys, "ds", "y"), keys)
-    scores = evaluate(family_predictions(label_days(totals, keys, horizon), keys), [*keys, "family"], "n_test")
-    winners = best_family(scores, keys).select(*keys, "best")
+    # Every series is modelled twice: as it is, and with empty days appended, which become its holdout.
+    padded = with_future_days(spread(totals.select(*keys, "ds", "y"), keys), keys, horizon)
+    twice = padded.withColumn("is_trial", F.expr("explode(if(lead_days = 0, array(true, false), array(false)))"))
+    copy = [*keys, "is_trial"]
+    predictions = materialize(family_predictions(label_days(twice, copy, horizon), copy))
 
-    coming = future_frame(totals, keys, horizon, include_history=False).withColumn("is_holdout", F.lit(True))
-    days = label_days(totals, keys, horizon=0).unionByName(coming, allowMissingColumns=True)
-    candidates = join_on_keys(family_predictions(spread(days, keys), keys), winners, keys, "left")
+    scores = evaluate(predictions.where("is_trial"), [*keys, "family"], count_as="n_test")
+    winners = best_family(scores, keys).select(*keys, "best")
+    candidates = join_on_keys(predictions.where("NOT is_trial"), winners, keys, "left")
     chosen = candidates.where(F.col("family") == F.coalesce("best", F.lit(FAMILIES[0])))
     return chosen.select(*keys, "ds", "family", "yhat")
 

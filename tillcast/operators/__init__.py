@@ -3,5 +3,6 @@
 A *series frame* has one row per key and date: the columns named by ``keys``, the date ``ds`` and
 the value ``y``. There may be no keys, one or several, and a null key is a key like any other.
 The calendar bounds the length of a series, however many fact rows went into it, so a window over
-one series always fits in a task.
+one series always fits in a task. The number of series has no bound; where Spark would size a
+series frame by its small files and broadcast it, a join asks for a merge instead.
 """

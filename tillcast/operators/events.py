@@ -86,7 +86,8 @@ def promotion_uplift(totals: DataFrame, promotions: DataFrame, base_days: int =
     promoted = spans.where("ds >= start_date").select(*_STORE_DAY, F.lit(True).alias("promoted")).distinct()
     during, before = F.expr("if(ds >= start_date, y, NULL)"), F.expr("if(promoted, NULL, y)")
     measured = (
-        spans.join(totals.join(promoted, _STORE_DAY, "left"), _STORE_DAY)
+        spans.hint("merge")
+        .join(totals.join(promoted, _STORE_DAY, "left"), _STORE_DAY)
         .groupBy(*_PERIOD)
         .agg(
             F.count(during).alias("n_promo"),
@@ -111,7 +112,7 @@ def holiday_effects(totals: DataFrame, holidays: DataFrame) -> DataFrame:
     cases = holidays.where("holiday IS NOT NULL").withColumnRenamed("ds", "holiday_date")
     days = cases.withColumn("ds", F.expr("explode(array(holiday_date - 7, holiday_date, holiday_date + 7))"))
     complete = (
-        days.join(totals.where("y IS NOT NULL"), _STORE_DAY)
+        days.join(totals.where("y IS NOT NULL").hint("merge"), _STORE_DAY)
         .groupBy(*cases.columns)
         .agg(
             F.count("*").alias("n_days"),

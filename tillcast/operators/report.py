@@ -17,7 +17,7 @@ REPORT_DAYS = 60
 
 def attach_actuals(forecast: DataFrame, actuals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the actual value ``y`` to every forecast row; it is null where there is none."""
-    return join_on_keys(forecast, actuals.select(*keys, "ds", "y"), [*keys, "ds"], "left")
+    return join_on_keys(forecast, actuals.select(*keys, "ds", "y").hint("merge"), [*keys, "ds"], "left")
 
 
 def recent(df: DataFrame, history: DataFrame, keys: Sequence[str], days: int = REPORT_DAYS) -> DataFrame:

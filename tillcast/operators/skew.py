@@ -43,7 +43,8 @@ def task_count(spark: SparkSession) -> int:
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that is heavy for the size of its input.
 
-    Adaptive execution judges by bytes and would otherwise merge such input into very few tasks.
+    Adaptive execution goes by bytes and would otherwise merge such input into very few tasks. Rows
+    that come straight from a shuffle on the same keys may be left as they are.
     """
     return df.repartition(task_count(df.sparkSession), *keys) if keys else df
 

@@ -32,13 +32,18 @@ def daily_grid(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grid.select(*keys, "ds", F.expr("if(days_on = 0, y, NULL)").alias("y"))
 
 
-def future_frame(df: DataFrame, keys: Sequence[str], periods: int = HORIZON, include_history: bool = True) -> DataFrame:
-    """The dates to predict: every series' own (``lead_days`` 0) and the ``periods`` days after its last."""
+def with_future_days(df: DataFrame, keys: Sequence[str], periods: int = HORIZON) -> DataFrame:
+    """Append to every series the ``periods`` days after its last, with a null ``y`` and ``lead_days`` from 1."""
     if periods < 0:
         raise ValueError(f"A number of periods cannot be negative, got {periods}.")
     is_last = F.col("ds") == F.max("ds").over(whole_series(keys))
-    dates = repeat_daily(df.select(*keys, "ds"), F.when(is_last, periods + 1).otherwise(1))
-    dates = dates.withColumnRenamed("days_on", "lead_days")
+    extended = repeat_daily(df, F.when(is_last, periods + 1).otherwise(1))
+    return extended.select(*keys, "ds", F.expr("if(days_on = 0, y, NULL) AS y"), F.expr("days_on AS lead_days"))
+
+
+def future_frame(df: DataFrame, keys: Sequence[str], periods: int = HORIZON, include_history: bool = True) -> DataFrame:
+    """The dates to predict: every series' own (``lead_days`` 0) and the ``periods`` days after its last."""
+    dates = with_future_days(df.select(*keys, "ds", F.lit(None).alias("y")), keys, periods).drop("y")
     return dates if include_history else dates.where("lead_days > 0")
 
 

@@ -93,5 +93,5 @@ def merge_late_sales(
 
     initial = totals.upserted("initial").selectExpr(*TOTAL_KEYS, "y AS y_before", "n_lines AS n_before")
     action = "CASE WHEN n_before IS NULL THEN 'inserted' WHEN n_before < n_lines THEN 'updated' ELSE 'unchanged' END"
-    compared = totals.read().join(initial, list(TOTAL_KEYS), "left")
+    compared = totals.read().join(initial.hint("merge"), list(TOTAL_KEYS), "left")
     return compared.selectExpr(*TOTAL_KEYS, "y_before", "y", "n_lines", f"{action} AS action")

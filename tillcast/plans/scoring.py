@@ -21,7 +21,7 @@ from tillcast.sources.tables import Output
 
 
 def _models_to_score(spark: SparkSession, source: str) -> DataFrame:
-    return spread(latest_models(REGISTRY.read(spark, source)), ["name"])
+    return spread(latest_models(REGISTRY.read(spark, source)), ["run_id"])
 
 
 def score_latest_models(
@@ -32,7 +32,7 @@ def score_latest_models(
     Writes ``predictions``, and the names whose latest version cannot be loaded as ``unusable_models``.
     """
     tables, version = Output(spark, output), F.col("version_no").alias("version")
-    latest = materialize(spread(latest_versions(REGISTRY.read(spark, source)), ["name"]))
+    latest = materialize(spread(latest_versions(REGISTRY.read(spark, source)), ["run_id"]))
     tables.publish("unusable_models", latest.where("NOT usable").select("name", version, "run_id"))
     return tables.publish("predictions", score(latest.where("usable"), ["name", version, "store"], horizon))
 

@@ -14,8 +14,11 @@ VERSION_KEY = ("name", "version")
 
 def endpoint_models(deployments: DataFrame, registry: DataFrame) -> DataFrame:
     """Every endpoint with the registry row of exactly its name and version; ``has_model`` if that is usable."""
-    versions = greatest_per_key(registry.withColumn("has_model", is_usable()), VERSION_KEY, ["has_model", "run_id"])
-    endpoints = join_on_keys(deployments.select("endpoint", *VERSION_KEY), versions, VERSION_KEY, "left")
+    pinned = deployments.select("endpoint", *VERSION_KEY)
+    deployed = join_on_keys(registry, pinned.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
+    versions = greatest_per_key(deployed.withColumn("has_model", is_usable()), VERSION_KEY, ["has_model", "run_id"])
+    # Models are many times larger in memory than in their files, by which Spark would size a broadcast.
+    endpoints = join_on_keys(pinned, versions.hint("merge"), VERSION_KEY, "left")
     return endpoints.withColumn("has_model", F.expr("has_model IS TRUE"))
 
 

@@ -9,7 +9,7 @@ from tillcast.functions import metrics
 from tillcast.functions.numeric import finite_or_null
 from tillcast.models.prediction import COEFFICIENTS, forecast_output, predict_at, score
 from tillcast.operators.report import attach_actuals
-from tillcast.operators.skew import greatest_per_key, salted_join, spread
+from tillcast.operators.skew import greatest_per_key, join_on_keys, salted_join, spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.serving.documents import (
     encode_predictions,
@@ -59,7 +59,7 @@ def answer_with_documents(routed: DataFrame, endpoints: DataFrame, periods: int
     the request's records, so it is built once per endpoint, and only for endpoints that were called.
     """
     answered = routed.where("outcome = 'ok'")
-    called = endpoints.join(answered.select("endpoint").distinct(), "endpoint")
+    called = join_on_keys(endpoints, answered.select("endpoint").distinct(), ["endpoint"], "left_semi")
     future = f"slice(reverse(predictions.yhat), 1, {periods})"
     responses = encode_predictions(score(spread(called, ["endpoint"]), ["endpoint"], periods), ["endpoint"]).selectExpr(
         "endpoint",
