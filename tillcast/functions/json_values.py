@@ -24,10 +24,10 @@ def _record(ds: str, numbers: Mapping[str, str], mistyped: str) -> str:
 def _read_with_schema(text: str, checksum: str, key: str, numbers: Sequence[str], otherwise: str) -> str:
     """The fast reader, which gives up on a document as soon as any value has an unexpected type."""
     fields = ", ".join(f"{name} double" for name in numbers)
-    schema = f"body struct<{key} array<struct<ds string, {fields}>>>, checksum long, flaw string"
+    schema = f"pair array<struct<{key} array<struct<ds string, {fields}>>, checksum long>>, flaw string"
     record = _record("item.ds", {name: f"item.{name}" for name in numbers}, "false")
-    listing = f"named_struct('records', transform(typed.body.{key}, item -> {record}))"
-    is_intact = f"typed.flaw IS NULL AND typed.checksum = {checksum}"
+    listing = f"named_struct('records', transform(get(typed.pair, 0).{key}, item -> {record}))"
+    is_intact = f"typed.flaw IS NULL AND get(typed.pair, 1).checksum = {checksum}"
     return _let("typed", f"from_json({text}, '{schema}', {_STRICT})", f"if({is_intact}, {listing}, {otherwise})")
 
 
@@ -40,9 +40,9 @@ def _read_as_variant(text: str, checksum: str, key: str, numbers: Sequence[str])
     }
     mistyped = " OR ".join(f"({kind} NOT IN ({_NUMERIC_KINDS}, 'VOID')) IS TRUE" for kind in kinds.values())
     record = _record("try_variant_get(item, '$.ds', 'string')", values, mistyped)
-    items = f"try_variant_get(loose, '$.body.{key}', 'array<variant>')"
+    items = f"try_variant_get(loose, '$.pair[0].{key}', 'array<variant>')"
     listing = f"named_struct('records', transform({items}, item -> {record}))"
-    is_intact = f"try_variant_get(loose, '$.checksum', 'long') = {checksum}"
+    is_intact = f"try_variant_get(loose, '$.pair[1].checksum', 'long') = {checksum}"
     return _let("loose", f"try_parse_json({text})", f"if({is_intact}, {listing}, NULL)")
 
 
@@ -55,9 +55,9 @@ def read_listing(column: str, key: str, numbers: Sequence[str]) -> Column:
     something else, such as a quoted number.
 
     Spark's readers stop after the first value and would accept whatever trails it, so the text is
-    followed by its checksum, which has to come out intact.
+    read as the first of a pair, and its checksum has to come out as the second.
     """
     checksum = f"xxhash64({column})"
-    text = f"""concat('{{"body":', {column}, ',"checksum":', string({checksum}), '}}')"""
+    text = f"""concat('{{"pair":[', {column}, ',{{"checksum":', string({checksum}), '}}]}}')"""
     listing = _read_with_schema(text, checksum, key, numbers, _read_as_variant(text, checksum, key, numbers))
     return F.when(F.col(column).rlike(r"\A\s*\{"), F.expr(listing))
