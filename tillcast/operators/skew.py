@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # The most rows of one key that a single task should have to handle.
 ROWS_PER_TASK = 1_000_000
 
-# The most keys that are treated as hot. It bounds what is broadcast; any key beyond it holds less
-# than one part in MAX_HOT_KEYS of the rows and takes the ordinary route with the same result.
-MAX_HOT_KEYS = 10_000
+# A hot key also holds more than this share of all rows. Fewer than 1 / HOT_SHARE keys can do so,
+# which bounds the list of hot keys that is broadcast.
+HOT_SHARE = 1e-5
 
 
 def join_on_keys(
@@ -59,8 +59,8 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def _hot_keys(sizes: DataFrame, rows_per_task: int) -> DataFrame:
-    ties = [name for name in sizes.columns if name != "n"]
-    return sizes.where(F.col("n") > rows_per_task).orderBy(F.desc("n"), *ties).limit(MAX_HOT_KEYS)
+    share = sizes.agg(F.sum("n") * HOT_SHARE).scalar()
+    return sizes.where(F.col("n") > F.greatest(F.lit(rows_per_task), share))
 
 
 def salted_join(
