@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from itertools import cycle, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import frame, odd_rows, tally
 from tillcast.llm import mixing, queries
+from tillcast.llm.kernels.selection import fill_room
 from tillcast.llm.mixing import MixRule, mix_sources
 from tillcast.llm.quotas import route
 
@@ -43,7 +45,7 @@ def test_report_meets_the_targets(spark, chain, documents):
         assert mixed.target == pytest.approx(targets[row["source"]])
         assert mixed.taken in (0, mixed.size, 2 * mixed.size)
         taken[row["source"]] += mixed.taken
-    assert dict(taken) == pytest.approx(targets, rel=0.04)
+    assert dict(taken) == pytest.approx(targets, abs=1)
 
 
 def test_odd_rows(spark, without_broadcasts):
@@ -53,7 +55,7 @@ def test_odd_rows(spark, without_broadcasts):
     mix = mix_sources(docs, queries.TRAINING_MIX)
     assert {row.source: row.target for row in mix.sources.collect()} == pytest.approx(reshared_targets(sizes))
     selection = mix.selection.collect()
-    assert Counter((row.doc_id, row.size) for row in selection) == Counter((row[0], size_of(row[1])) for row in odd_rows())
+    assert tally(mix.selection, "doc_id", "size") == Counter((row[0], size_of(row[1])) for row in odd_rows())
     assert mix.documents.columns == docs.columns
     assert tally(mix.documents, "doc_id") == Counter((row.doc_id,) for row in selection for _ in range(row.copies))
 
@@ -102,3 +104,12 @@ def test_flow_is_the_greatest_and_of_those_the_cheapest(words, wanted):
     arcs = [(pattern, source) for pattern in supply for source in pattern]
     best = max(merit(dict(zip(arcs, amounts))) for amounts in product(range(5), repeat=len(arcs)))
     assert merit(route(supply, quotas, 2)) == best
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=8), st.integers(0, 10**6))
+def test_the_last_epoch_comes_as_close_as_whole_documents_can(sizes, room):
+    room %= sum(sizes)
+    lot = [{"pattern": "", "room": room, "draw": draw, "size": size} for draw, size in enumerate(sizes)]
+    taken = sum(sizes[draw] for draw in fill_room(pa.Table.from_pylist(lot))["extra"][0].as_py())
+    assert abs(taken - room) == min(abs(sum(some) - room) for some in product(*[(0, size) for size in sizes]))

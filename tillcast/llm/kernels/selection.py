@@ -5,25 +5,35 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# The documents on either side of the first that does not fit, among which the best sum is looked for.
+CHOICE = 32
+
+
+def _nearest_bit(bits: int, wanted: int) -> int:
+    """The set bit that is nearest to position ``wanted``, the lower on a tie. Bit 0 is set."""
+    below, higher = (bits & (2 << wanted) - 1).bit_length() - 1, bits >> wanted
+    above = wanted + (higher & -higher).bit_length() - 1
+    return above if higher and above - wanted < wanted - below else below
+
 
 def fill_room(lot: pa.Table) -> pa.Table:
     """Fill the ``room`` from one lot of documents, which have more words than that.
 
-    All draws below ``cut`` fit. ``extra`` lists the later ones that still do, and the smallest of the
-    rest if overshooting with it comes closer.
+    All draws below ``cut`` are taken. ``extra`` lists those of the next few that come closest to the
+    rest, with a preference for earlier draws.
     """
     lot = lot.sort_by("draw")
-    draws, sizes, room = lot["draw"].to_pylist(), lot["size"].to_pylist(), lot["room"][0].as_py()
-    fitting = int(np.searchsorted(np.cumsum(sizes), room, side="right"))
-    room -= sum(sizes[:fitting])
-    extra, passed = [], []
-    for draw, size in zip(draws[fitting:], sizes[fitting:]):
-        if size <= room:
-            extra.append(draw)
-            room -= size
-        else:
-            passed.append((size, draw))
-    size, draw = min(passed)
-    extra += [draw] if size < 2 * room else []
-    chosen = {"cut": [draws[fitting]], "extra": pa.array([extra], pa.list_(pa.int64()))}
+    sizes, room = lot["size"].to_numpy(), lot["room"][0].as_py()
+    certain = max(int(np.searchsorted(np.cumsum(sizes), room, side="right")) - CHOICE, 0)
+    choices = lot.slice(certain, 2 * CHOICE).to_pylist()
+    # Bit n of sums[i] says that some of the last i choices add up to n words.
+    sums = [1]
+    for choice in reversed(choices):
+        sums.append(sums[-1] | sums[-1] << choice["size"])
+    rest, extra = _nearest_bit(sums.pop(), room - int(sizes[:certain].sum())), []
+    for choice, later in zip(choices, reversed(sums)):
+        if choice["size"] <= rest and later >> (rest - choice["size"]) & 1:
+            extra.append(choice["draw"])
+            rest -= choice["size"]
+    chosen = {"cut": [choices[0]["draw"]], "extra": pa.array([extra], pa.list_(pa.int64()))}
     return pa.table({"pattern": lot["pattern"][:1], **chosen})

@@ -118,8 +118,8 @@ def mix_sources(docs: DataFrame, rule: MixRule = MixRule(), source: str = "sourc
     Documents are summed by their pattern of memberships. A minimum-cost flow routes the patterns'
     words to the sources' quotas; a word counts for one source each time it is used, and each further
     use costs more. Within a pattern all documents are used equally often, and some once more, drawn
-    in an order that depends only on the seed, the id and the text. Documents are never cut, so a
-    pattern may miss its words by up to half of the smallest document that was not drawn.
+    in an order that depends only on the seed, the id and the text. Documents are never cut. A
+    pattern usually meets its words exactly, and misses them by half a document at most.
 
     A null source is a source of its own. Null and blank texts have size 0, and a pattern without words
     is not used. Repeated rows all count and are drawn together.
