@@ -29,7 +29,8 @@ LAYOUTS = {
     "unnamed boxes": f"<div>{LINKS}</div><div>{prose(4, 10)}</div><div><div>{STORY}</div><div><p>{prose(6, 20)}</p>"
     f"{LINKS}</div></div><div><p>{prose(5, 12)}</p></div>",
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div><div>{prose(5, 12)}</div>",
-    "own header": f"<article><header>{HEADLINE}</header><div><div>{PARAGRAPHS}</div></div><footer>Tags</footer></article>",
+    "own header": f"<article><header>{HEADLINE}</header><div><div>{PARAGRAPHS}</div></div><footer>Tags</footer>",
+    "misleading name": f"<div class='sidebar-left'><div>{STORY}</div><div class=sidebar>{prose(4, 90)}</div></div>",
     "adverts within": f"<div>{STORY.replace('</p>', '</p>' + ADVERT)}<form><p>{prose(4, 50)}</p></form></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article><button>Send</button></form>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>{prose(4, 8)}</table>",
@@ -60,7 +61,8 @@ def test_the_same_story_in_other_layouts(layout):
         ("<p>a<b>b</b> <i>c</i>\n\t d&nbsp;&amp;lt; &#233;&#x1F600;</p>", "ab c d &lt; é😀"),
         ("<p title='a > b'>1 < 2 <!-- <p>no</p> --><SCRIPT>x = '</p>'</SCRIPT>fine", "1 < 2 fine"),
         ("<p>one<br>two<span hidden>no</span><span style='display: none'>no</span></p>", "one\ntwo"),
-        ("<article><p>See:<p><a href=x>a link that is the whole line</a></article>", "See:\na link that is the whole line"),
+        ("<article><p>See:<p><a href=x>a whole line of link</a></article>", "See:\na whole line of link"),
+        ("<p>a story <span class=ad>Buy now</span>goes on", "a story goes on"),
         ("plain text", "plain text"),
         ("<p>cut off<script>never closed", "cut off"),
         ("</div></p>stray<a href='", "stray"),

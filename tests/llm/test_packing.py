@@ -62,7 +62,8 @@ def test_no_rows(spark):
 
 
 def test_other_columns_are_passed_on_and_bad_lengths_refused(spark):
-    pieces = spark.createDataFrame([(3, "a", "b", "c", 9)] * 2, "length long, size string, piece string, rank string, offset int")
+    columns = "length long, size string, piece string, rank string, offset int"
+    pieces = spark.createDataFrame([(3, "a", "b", "c", 9)] * 2, columns)
     assert tally(pack(pieces, 8)) == {(3, "a", "b", "c", 0, 0): 1, (3, "a", "b", "c", 0, 3): 1}
     with pytest.raises(ValueError, match="length of 1 to 2"):
         pack(pieces, 2)

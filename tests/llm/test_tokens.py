@@ -43,8 +43,8 @@ def own_ids(texts, vocabulary):
 
 
 def test_report_matches_the_library(spark, chain, documents):
-    encoded = library_ids([row["text"] for row in documents])
-    expected = [(row["doc_id"], len(row["text"].encode()), len(ids), len(ids) > 2048) for row, ids in zip(documents, encoded)]
+    counts = map(len, library_ids([row["text"] for row in documents]))
+    expected = [(row["doc_id"], len(row["text"].encode()), n, n > 2048) for row, n in zip(documents, counts)]
     assert tally(queries.token_counts(spark, chain)) == Counter(expected)
 
 

@@ -45,16 +45,20 @@ FURNITURE_WORDS = set(
 DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 
 # What an element and everything in it is part of.
-FURNITURE, FORM, HEADER, MAIN, ARTICLE, HEADING, HEADLINE, LINK = (1 << bit for bit in range(8))
+FURNITURE, NAMED, FORM, HEADER, MAIN, ARTICLE, HEADING, HEADLINE, LINK = (1 << bit for bit in range(9))
 TAG_MARKS = {"form": FORM, "header": HEADER, "main": MAIN, "article": ARTICLE, "a": LINK}
 TAG_MARKS |= dict.fromkeys(FURNITURE_TAGS, FURNITURE) | dict.fromkeys(HEADINGS, HEADING) | {"h1": HEADING | HEADLINE}
 
 
 class Element(NamedTuple):
-    """An open element: its marks, the innermost block around its text, and the containers around and in that."""
+    """An open element: its marks, the innermost block around its text, and the containers around and in that.
+
+    ``named`` is the position of the innermost element whose name suggests furniture, or 0.
+    """
 
     tag: str
     marks: int
+    named: int
     block: str
     container: int
     inner_container: int
@@ -66,6 +70,7 @@ class Line(NamedTuple):
     text: str
     unlinked: int
     marks: int
+    named: int
     container: int
 
 
@@ -77,25 +82,24 @@ def _attribute_marks(attributes: str) -> int:
     names = " ".join(name for name in names if not DESCRIPTIVE.search(name))
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
     if words & FURNITURE_WORDS:
-        return FURNITURE
+        return NAMED
     return HEADER * ("header" in words) | MAIN * (values.get("role") == "main")
 
 
 def _opened(parent: Element, tag: str, attributes: str, position: int) -> Element:
-    marks = parent.marks | TAG_MARKS.get(tag, 0)
-    if attributes and tag not in ("html", "body", "main"):
-        marks |= _attribute_marks(attributes)
+    own = _attribute_marks(attributes) if attributes and tag not in ("html", "body", "main") else 0
     # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-    marks &= ~{"main": FURNITURE | FORM | HEADER, "article": FORM}.get(tag, 0)
+    marks = (parent.marks | own | TAG_MARKS.get(tag, 0)) & ~{"main": FORM | HEADER, "article": FORM}.get(tag, 0)
+    named = position if own & NAMED else parent.named * (tag != "main")
     if tag not in BLOCKS:
-        return Element(tag, marks, parent.block, parent.container, parent.inner_container)
+        return Element(tag, marks, named, parent.block, parent.container, parent.inner_container)
     sets_apart = tag in CONTAINERS and not parent.marks & ARTICLE
-    return Element(tag, marks, tag, parent.inner_container, position if sets_apart else parent.inner_container)
+    return Element(tag, marks, named, tag, parent.inner_container, position if sets_apart else parent.inner_container)
 
 
 def _fragments(html: str) -> Iterator[tuple[str, Element] | None]:
     """The texts between tags with their innermost elements, and None wherever a line ends."""
-    stack, open_tags, position = [Element("", 0, "", 0, 0)], Counter(), 0
+    stack, open_tags, position = [Element("", 0, 0, "", 0, 0)], Counter(), 0
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -127,18 +131,31 @@ def _is_content(marks: int) -> bool:
     return not marks & (FURNITURE | FORM) and (not marks & HEADER or bool(marks & HEADING and marks & (ARTICLE | MAIN)))
 
 
-def strip_markup(html: str) -> list[Line]:
-    """The page's blocks of text, decoded and with single spaces, without what the markup shows to be furniture."""
-    lines, parts = [], []
+def _lines(html: str) -> Iterator[Line]:
+    """The page's blocks of text, decoded and with single spaces. A named part of a block is a line of its own."""
+    block: dict[int, list[tuple[str, Element]]] = {}
     for fragment in _fragments(html):
         if fragment and _is_content(fragment[1].marks):
-            parts.append((unescape(fragment[0]), fragment[1]))
-        elif not fragment and parts:
-            if text := " ".join("".join(part for part, _ in parts).split()):
-                linked = sum(len(part.strip()) for part, element in parts if element.marks & LINK)
-                lines.append(Line(text, len(text) - linked, parts[0][1].marks, parts[0][1].container))
-            parts = []
-    return lines
+            block.setdefault(fragment[1].named, []).append((unescape(fragment[0]), fragment[1]))
+        elif not fragment:
+            for named, parts in block.items():
+                if text := " ".join("".join(part for part, _ in parts).split()):
+                    linked = sum(len(" ".join(part.split())) for part, element in parts if element.marks & LINK)
+                    yield Line(text, len(text) - linked, parts[0][1].marks, named, parts[0][1].container)
+            block.clear()
+
+
+def strip_markup(html: str) -> list[Line]:
+    """The page's lines without what the markup shows to be furniture.
+
+    A name is overruled if its element holds a headline and most of the text, since then it is the story.
+    """
+    lines, lengths = list(_lines(html)), Counter()
+    for line in lines:
+        lengths[line.named] += line.unlinked
+    total = lengths.total()
+    stories = {line.named for line in lines if line.marks & HEADLINE and 2 * lengths[line.named] > total}
+    return [line for line in lines if not line.named or line.named in stories]
 
 
 def _declared_region(lines: Sequence[Line]) -> int:
