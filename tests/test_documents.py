@@ -71,3 +71,13 @@ def test_responses_are_decoded_like_python_reads_them(spark):
     ]
     decoded = decode_predictions(table_of(spark, documents, "call_id int, response string"))
     assert rows_of(decoded.select("call_id", "pos", "ds", "yhat")) == expected
+
+
+def test_a_repeated_key_beside_a_mistyped_value_spoils_nothing(spark):
+    items = r"""[{"ds": "2024-01-01", "y": "7", "yhat": "7", "n": 1, "n": 2}, {"ds": 1, "ds": "2024-01-02", "y": 8,
+        "yhat": 8}, "{\"ds\": \"2024-01-03\", \"yhat\": 9}"]"""
+    texts = [f'{{"id": 1, "id": 2, "{key}": {items}}}' for key in ("dataframe_records", "predictions")]
+    calls = table_of(spark, [texts], "request string, response string")
+    assert rows_of(check_requests(calls).drop("request", "response")) == [(3, 1, 1, "bad_records")]
+    decoded = decode_predictions(calls).select("pos", "ds", "yhat")
+    assert rows_of(decoded) == [(1, date(2024, 1, 1), None), (2, date(2024, 1, 2), 8.0), (3, None, None)]

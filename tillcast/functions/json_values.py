@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
-_NUMERIC_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -31,19 +31,23 @@ def _read_with_schema(text: str, checksum: str, key: str, numbers: Sequence[str]
     return _let("typed", f"from_json({text}, '{schema}', {_STRICT})", f"if({is_intact}, {listing}, {otherwise})")
 
 
-def _read_as_variant(text: str, checksum: str, key: str, numbers: Sequence[str]) -> str:
-    """The slow reader, which looks at the type of every value, so a bad one spares its neighbours."""
-    kinds = {name: f"substring_index(schema_of_variant(variant_get(item, '$.{name}')), '(', 1)" for name in numbers}
-    values = {
-        name: f"if({kind} IN ({_NUMERIC_KINDS}), variant_get(item, '$.{name}', 'double'), NULL)"
-        for name, kind in kinds.items()
-    }
-    mistyped = " OR ".join(f"({kind} NOT IN ({_NUMERIC_KINDS}, 'VOID')) IS TRUE" for kind in kinds.values())
-    record = _record("try_variant_get(item, '$.ds', 'string')", values, mistyped)
-    items = f"try_variant_get(loose, '$.pair[0].{key}', 'array<variant>')"
-    listing = f"named_struct('records', transform({items}, item -> {record}))"
-    is_intact = f"try_variant_get(loose, '$.pair[1].checksum', 'long') = {checksum}"
-    return _let("loose", f"try_parse_json({text})", f"if({is_intact}, {listing}, NULL)")
+def _read_as_text(text: str, checksum: str, key: str, numbers: Sequence[str]) -> str:
+    """The slow reader, which takes every value as text, so a bad one spares its neighbours.
+
+    Every JSON string, keys included, first gets a leading "s", which tells "7" from 7 afterwards.
+    Of a repeated key the last value counts.
+    """
+    marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"s$1"')"""
+    schema = f"spair array<struct<s{key} string, schecksum long>>, flaw string"
+    values = {name: f"try_cast(item.s{name} AS double)" for name in numbers}
+    mistyped = " OR ".join(f"item.s{name} IS NOT NULL AND {value} IS NULL" for name, value in values.items())
+    fields = ", ".join(f"s{name} string" for name in ["ds", *numbers])
+    item = f"from_json(if(startswith(element, '{{'), element, NULL), '{fields}')"
+    record = _let("item", item, _record("substring(item.sds, 2)", values, mistyped))
+    elements = f"from_json(get(loose.spair, 0).s{key}, 'array<string>')"
+    listing = f"named_struct('records', transform({elements}, element -> {record}))"
+    is_intact = f"loose.flaw IS NULL AND get(loose.spair, 1).schecksum = {checksum}"
+    return _let("loose", f"from_json({marked}, '{schema}', {_STRICT})", f"if({is_intact}, {listing}, NULL)")
 
 
 def read_listing(column: str, key: str, numbers: Sequence[str]) -> Column:
@@ -59,5 +63,5 @@ def read_listing(column: str, key: str, numbers: Sequence[str]) -> Column:
     """
     checksum = f"xxhash64({column})"
     text = f"""concat('{{"pair":[', {column}, ',{{"checksum":', string({checksum}), '}}]}}')"""
-    listing = _read_with_schema(text, checksum, key, numbers, _read_as_variant(text, checksum, key, numbers))
+    listing = _read_with_schema(text, checksum, key, numbers, _read_as_text(text, checksum, key, numbers))
     return F.when(F.col(column).rlike(r"\A\s*\{"), F.expr(listing))
