@@ -1,6 +1,6 @@
-"""A one-layer long short-term memory network: its forward pass, its gradient and one pass of training.
+"""A one-layer long short-term memory network: its forward pass and its gradient.
 
-All weights live in one flat vector, which Spark averages across tasks.
+All weights live in one flat vector, and so does the gradient, which Spark adds up across tasks.
 """
 
 from __future__ import annotations
@@ -42,11 +42,11 @@ def predict(weights: np.ndarray, x: np.ndarray, hidden: int) -> np.ndarray:
 def loss_and_gradient(
     weights: np.ndarray, x: np.ndarray, target: np.ndarray, hidden: int, softness: float = 0.1
 ) -> tuple[float, np.ndarray]:
-    """The mean smoothed absolute error over the targets that are not NaN, and its gradient."""
+    """The summed, smoothed absolute error over the targets that are not NaN, and its gradient."""
     gates, head, steps, final = _forward(weights, x, hidden)
-    error, count = np.nan_to_num(final @ head - target), max(int((~np.isnan(target)).sum()), 1)
+    error = np.nan_to_num(final @ head - target)
     distance = np.hypot(error, softness)
-    d_output = error / distance / count
+    d_output = error / distance
     d_state, d_cell, d_gates = d_output @ head[:-1].T, 0.0, np.zeros_like(gates)
     for seen, admit, keep, emit, proposal, old_cell, squashed in reversed(steps):
         d_cell = d_cell + d_state * emit * (1 - squashed * squashed)
@@ -60,19 +60,4 @@ def loss_and_gradient(
         )
         d_gates += seen.T @ d_raw
         d_state, d_cell = d_raw @ gates[-hidden - 1 : -1].T, d_cell * keep
-    return float((distance - softness).sum() / count), np.append(d_gates, final.T @ d_output)
-
-
-def train_pass(
-    weights: np.ndarray, x: np.ndarray, target: np.ndarray, hidden: int, rate: float, batch_size: int, seed: int
-) -> np.ndarray:
-    """The weights after one shuffled pass of Adam (Kingma and Ba, 2015) over the examples."""
-    weights, x, target = (values.astype(np.float32) for values in (weights, x, target))
-    order = np.random.default_rng(seed).permutation(len(x))
-    mean = square = np.zeros_like(weights)
-    for step, start in enumerate(range(0, len(x), batch_size), 1):
-        batch = order[start : start + batch_size]
-        _, gradient = loss_and_gradient(weights, x[batch], target[batch], hidden)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient * gradient
-        weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights.astype(np.float64)
+    return float((distance - softness).sum()), np.append(d_gates, final.T @ d_output)

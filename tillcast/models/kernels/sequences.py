@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,3 +30,18 @@ def network_input(context: np.ndarray, days_ahead: int) -> tuple[np.ndarray, np.
     weekday_means = np.where(counts > 0, np.nansum(weeks, axis=1) / np.maximum(counts, 1), 1.0)
     steps = np.concatenate([np.nan_to_num(weeks - weekday_means[:, None]), observed - 1.0], axis=2)
     return steps, level, np.tile(weekday_means, days_ahead // 7)
+
+
+def roll_forward(
+    context: np.ndarray, leads: pa.ListArray, block_days: int, network: Callable[[np.ndarray], np.ndarray]
+) -> list[np.ndarray]:
+    """Predict each context at its ``leads``, in days from 1. Every predicted block is context for the next."""
+    rows, days = pc.list_parent_indices(leads).to_numpy(), leads.flatten().to_numpy() - 1
+    context, predicted = context.copy(), np.zeros(len(days))
+    for block in range(days.max(initial=-1) // block_days + 1):
+        going = np.unique(rows[days >= block * block_days])
+        x, level, expected = network_input(context[going], block_days)
+        context[going] = np.hstack([context[going, block_days:], level * (expected + network(x))])
+        due = days // block_days == block
+        predicted[due] = context[rows[due], days[due] % block_days - block_days]
+    return np.split(predicted, np.searchsorted(rows, np.arange(1, len(context))))

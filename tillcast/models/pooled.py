@@ -1,7 +1,8 @@
 """One linear regression shared by all series, on lag, rolling and calendar features.
 
 Values are divided by their series' recent level, so that large and small series teach the same
-model and a series too short for a model of its own still gets a forecast.
+model and a series too short for a model of its own still gets a forecast. The model is linear in
+the logarithms of these ratios, which keeps one erratic series from bending it.
 """
 
 from __future__ import annotations
@@ -26,12 +27,9 @@ SAME_WEEKDAY_ROWS = (1, 4, 13)
 
 YEARLY_PAIRS = 2
 
-# A ratio to the level is cut off here, so that one erratic series cannot bend the shared model.
-MAX_RATIO = 4.0
-
 
 def _relative(value: Column | str) -> Column:
-    return F.least(F.coalesce(ratio_to(value, "level"), F.lit(1.0)), F.lit(MAX_RATIO)) - 1
+    return F.coalesce(F.ln(ratio_to(value, "level")), F.lit(0.0))
 
 
 def _features() -> dict[str, Column]:
@@ -106,5 +104,5 @@ def pooled_holdout(described: DataFrame, model: DataFrame, keys: Sequence[str])
     """Predict the holdout rows of :func:`with_lag_features` from the table of :func:`fit_pooled`."""
     features = _features()
     weights = dict(model.select("feature", "weight").take(len(features)))
-    yhat = F.col("level") * (1 + sum(weights[name] * value for name, value in features.items()))
+    yhat = F.col("level") * F.exp(sum(weights[name] * value for name, value in features.items()))
     return described.where("NOT is_history").select(*keys, "ds", "y", "lead_days", yhat.alias("yhat"))

@@ -1,15 +1,15 @@
-"""One long short-term memory network for all series, trained in parallel by averaging weights.
+"""One long short-term memory network for all series, trained by gradients that Spark adds up.
 
 Spark cuts every history into blocks of two weeks, counted back from its end. The network reads the
-blocks before one, a week per step, and predicts that block. In each epoch every shard of examples
-trains its own copy, and Spark averages the copies (McMahan et al., 2017). Only the averaged
-weights, a few thousand numbers, ever leave the executors.
+blocks before one, a week per step, and predicts that block. A hash deals the examples into batches.
+For each step, every task works out the gradient of its share of one batch. Only the sum, a few
+thousand numbers, ever leaves the executors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.numeric import finite_or_null
 from tillcast.models.kernels import lstm, sequences
 from tillcast.models.packing import struct_udf
 from tillcast.operators.series import whole_series
-from tillcast.operators.skew import task_count
 from tillcast.sources.scratch import cached
 
 BLOCK_DAYS = 14
@@ -29,13 +29,16 @@ CONTEXT_BLOCKS = 4
 
 @dataclass(frozen=True)
 class NetworkConfig:
-    """The size of the network and how it is trained. A shard is what one task holds in memory."""
+    """The size of the network and how it is trained.
+
+    An epoch takes ``batches`` steps. By default that is the fourth root of the number of examples, so
+    more data gives both more steps and steadier ones.
+    """
 
     hidden: int = 16
     epochs: int = 4
-    learning_rate: float = 0.02
-    batch_size: int = 128
-    shard_examples: int = 6_000
+    learning_rate: float = 0.03
+    batches: int | None = None
     seed: int = 0
 
 
@@ -70,39 +73,43 @@ def sequence_examples(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.withColumn("context", F.concat(*earlier))
 
 
+def _mean_gradient(batch: DataFrame, weights: np.ndarray, hidden: int) -> np.ndarray:
+    """The gradient of the loss per example of ``batch``."""
+
+    def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the examples.
+        total = np.zeros(len(weights) + 1)
+        for chunk in chunks:
+            x, level, expected = sequences.network_input(sequences.matrix(chunk["context"]), BLOCK_DAYS)
+            target = sequences.matrix(chunk["target"]) / level - expected
+            total += np.append(lstm.loss_and_gradient(weights, x, target, hidden)[1], len(chunk))
+        yield pa.record_batch({"place": np.arange(len(total)), "amount": total})
+
+    sums = batch.mapInArrow(add_up, "place long, amount double").groupBy("place").sum("amount").toArrow()
+    total = np.bincount(sums["place"].to_numpy(), sums["sum(amount)"].to_numpy(), len(weights) + 1)
+    return total[:-1] / max(total[-1], 1)
+
+
 def train_network(examples: DataFrame, keys: Sequence[str], config: NetworkConfig = DEFAULT_NETWORK) -> np.ndarray:
-    """Train on every block of history that has a context, and return the weights.
+    """Train on every block of history that has a context with Adam (Kingma and Ba, 2015), and return the weights.
 
-    Shards and their order follow from a hash of each example, so a task that is run again, or a
-    whole run on another cluster, repeats the same training.
+    Batches follow from a hash of each example and gradients are sums, so it makes no difference how
+    the examples are spread over tasks, or whether a task is run again.
     """
-    hidden, batch_size = config.hidden, config.batch_size
-    weights = lstm.initial_weights(sequences.INPUTS, hidden, BLOCK_DAYS, config.seed)
+    weights = lstm.initial_weights(sequences.INPUTS, config.hidden, BLOCK_DAYS, config.seed)
     training = examples.where("block <= 0 AND array_max(context) IS NOT NULL")
-    shards = math.ceil(training.count() / config.shard_examples)
-    if not shards:
+    if not (count := training.count()):
         return weights
-
-    def run_epoch(sharded: DataFrame, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
-        def train_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("order")
-            x, level, expected = sequences.network_input(sequences.matrix(shard["context"]), BLOCK_DAYS)
-            target = sequences.matrix(shard["target"]) / level - expected
-            trained = lstm.train_pass(start, x, target, hidden, rate, batch_size, seed)
-            return pa.table({"n": [len(x)], "weights": [trained]})
-
-        copies = sharded.groupBy("shard").applyInArrow(train_shard, "n long, weights array<double>")
-        # Decimals add up to the same sum in any order.
-        mean = F.expr("double(sum(n * CAST(col AS DECIMAL(16, 10)))) / sum(n)")
-        averaged = copies.select("n", F.posexplode("weights")).groupBy("pos").agg(mean)
-        return np.array([weight for _, weight in sorted(averaged.collect())])
-
-    ordered = training.select("context", "target", F.xxhash64(*keys, "block").alias("order"))
-    dealt = ordered.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
-    with cached(dealt.repartitionById(min(shards, task_count(examples.sparkSession)), "shard")) as sharded:
-        for epoch in range(config.epochs):
-            rate = config.learning_rate * (1 - epoch / config.epochs)
-            weights = run_epoch(sharded, weights, rate, config.seed + epoch)
+    batches = config.batches or math.ceil(count**0.25)
+    steps, mean, square = config.epochs * batches, 0.0, 0.0
+    dealt = training.select("context", "target", F.pmod(F.xxhash64(*keys, "block"), F.lit(batches)).alias("batch"))
+    # Sorted by batch, the cache lets a step skip the examples of the others.
+    with cached(dealt.sortWithinPartitions("batch")) as stored:
+        for step in range(steps):
+            gradient = _mean_gradient(stored.where(F.col("batch") == step % batches), weights, config.hidden)
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient * gradient
+            direction = mean / (1 - 0.9 ** (step + 1)) / (np.sqrt(square / (1 - 0.999 ** (step + 1))) + 1e-6)
+            weights = weights - config.learning_rate * (1 - step / steps) * direction
     return weights
 
 
@@ -120,17 +127,18 @@ def load_network(table: DataFrame) -> tuple[np.ndarray, NetworkConfig]:
 def network_holdout(
     examples: DataFrame, weights: np.ndarray, keys: Sequence[str], config: NetworkConfig = DEFAULT_NETWORK
 ) -> DataFrame:
-    """Predict every series' holdout. A day beyond the block takes its weekday from the block's last week."""
+    """Predict every series' holdout. Beyond the first block the network is fed its own predictions."""
     hidden = config.hidden
 
-    def predict_each(contexts: pa.Array) -> list[dict]:
-        x, level, expected = sequences.network_input(sequences.matrix(contexts), BLOCK_DAYS)
-        return [{"path": path} for path in level * (expected + lstm.predict(weights, x, hidden))]
+    def predict_each(contexts: pa.Array, leads: pa.Array) -> list[dict]:
+        paths = sequences.roll_forward(
+            sequences.matrix(contexts), leads, BLOCK_DAYS, lambda x: lstm.predict(weights, x, hidden)
+        )
+        return [{"path": path} for path in paths]
 
-    place = f"if(lead_days <= {BLOCK_DAYS}, lead_days - 1, {BLOCK_DAYS - 7} + (lead_days - 1) % 7)"
     return (
         examples.where("block = 1")
-        .withColumn("path", struct_udf(predict_each, "path array<double>")("context")["path"])
-        .select(*keys, "path", F.inline("holdout"))
-        .select(*keys, "ds", "y", "lead_days", F.expr(f"path[{place}]").alias("yhat"))
+        .withColumn("path", struct_udf(predict_each, "path array<double>")("context", "holdout.lead_days")["path"])
+        .select(*keys, "path", F.posexplode("holdout"))
+        .select(*keys, "col.*", finite_or_null(F.expr("path[pos]")).alias("yhat"))
     )
