@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import finite_or_null, ratio_to
 from tillcast.operators.series import series_extent
 from tillcast.operators.skew import salted_join, spread
+from tillcast.sources.scratch import materialize
 
 _STORE_DAY = ["store", "ds"]
 _PERIOD = ["store", "start_date", "end_date"]
@@ -34,7 +35,7 @@ def _days_of_periods(periods: DataFrame, days: DataFrame, days_before: int = 0)
     """
     extents = series_extent(days, ["store"])
     first, last = F.greatest(F.date_sub("start_date", days_before), "first_ds"), F.least("end_date", "last_ds")
-    within = spread(periods.join(extents, "store").where(first <= last), _PERIOD)
+    within = spread(salted_join(periods, extents, ["store"], salt_by="end_date").where(first <= last), _PERIOD)
     return within.select(*periods.columns, F.explode(F.sequence(first, last)).alias("ds"))
 
 
@@ -62,7 +63,11 @@ def with_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def with_promotions(days: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Add the ``n_promotions`` running on each store's date, and their greatest ``discount`` or 0."""
+    """Add the ``n_promotions`` running on each store's date, and their greatest ``discount`` or 0.
+
+    The days serve twice, so they are stored first.
+    """
+    days = materialize(days)
     periods = (
         valid_promotions(promotions)
         .groupBy(*_PERIOD)
@@ -79,8 +84,10 @@ def with_promotions(days: DataFrame, promotions: DataFrame) -> DataFrame:
 def promotion_uplift(totals: DataFrame, promotions: DataFrame, base_days: int = 28) -> DataFrame:
     """Compare each promotion's mean sales with those of the unpromoted days among the ``base_days`` before it.
 
-    Promotions of a store that share their dates are measured once.
+    Promotions of a store that share their dates are measured once. The totals serve several times, so
+    they are stored first.
     """
+    totals = materialize(totals.select(*_STORE_DAY, "y"))
     promotions = valid_promotions(promotions.select("promo_id", *_PERIOD))
     spans = _days_of_periods(promotions.select(*_PERIOD).distinct(), totals, base_days)
     promoted = spans.where("ds >= start_date").select(*_STORE_DAY, F.lit(True).alias("promoted")).distinct()

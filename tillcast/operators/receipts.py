@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import hour_number, hour_start
 from tillcast.functions.numeric import finite_or_null
 
+# A gap is filled this many hours at a time, so that a receipt with a wrong year makes no huge array.
+GAP_BLOCK_HOURS = 8192
+
 
 def usable_receipts(receipts: DataFrame) -> DataFrame:
     """Each receipt once, if it has a store and a time of sale. Sales that are not finite become null."""
@@ -46,7 +49,8 @@ def hourly_grid(hours: DataFrame) -> DataFrame:
     return (
         hours.withColumn("hour_no", hour_number("hour_start"))
         .withColumn("until", F.coalesce(following - 1, "hour_no"))
-        .withColumn("grid_no", F.explode(F.sequence("hour_no", "until")))
+        .withColumn("block", F.explode(F.sequence("hour_no", "until", F.lit(GAP_BLOCK_HOURS))))
+        .withColumn("grid_no", F.explode(F.sequence("block", F.least("until", F.col("block") + GAP_BLOCK_HOURS - 1))))
         .select(
             "store",
             hour_start("grid_no").alias("hour_start"),
