@@ -18,7 +18,9 @@ from tillcast.sources.catalog import InputTable
 NAN, INF = math.nan, math.inf
 NOON = datetime(2024, 6, 1, 12)
 
-SHIPMENTS = InputTable("lineitem", {"l_suppkey": "bigint", "l_shipdate": "timestamp_ntz", "l_quantity": "double"})
+SHIPMENTS = InputTable(
+    "lineitem", {"l_suppkey": "bigint", "l_shipdate": "timestamp_ntz", "l_quantity": "double", "l_returnflag": "string"}
+)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -305,8 +307,8 @@ TABLES = {
         (inputs.ISSUED_FORECASTS, _issued_forecasts()),
         (
             SHIPMENTS,
-            [(1, NOON + timedelta(hours=9 * i), 1.0 + i % 6) for i in range(150)]
-            + [(2, NOON, None), (None, NOON, 1.0), (3, None, 1.0)],
+            [(1, NOON + timedelta(hours=9 * i), 1.0 + i % 6, ("N", "n", None)[i % 3]) for i in range(150)]
+            + [(2, NOON, None, "N"), (None, NOON, 1.0, "N"), (3, None, 1.0, "N")],
         ),
     )
 }

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import awkward_chain
-from tests.support import WriteWatch
+from tests.support import WriteWatch, day
 from tillcast.cli import jobs
 from tillcast.session import build_session
 
@@ -51,6 +51,14 @@ def awkward(tmp_path_factory) -> str:
     return awkward_chain.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def with_new_sales(tmp_path_factory) -> str:
+    """The awkward chain after store 10 has traded for five more days."""
+    lines = [(10**6 + i, day(i), 10, "food", 10.0 + 2 * i, awkward_chain.NOON) for i in range(170, 175)]
+    ledger = awkward_chain.TABLES["sales_ledger"][1] + lines
+    return awkward_chain.write(tmp_path_factory.mktemp("with_new_sales"), sales_ledger=ledger)
+
+
 @pytest.fixture(params=["chain", "awkward"])
 def any_chain(request) -> str:
     """The generated chain and the awkward one in turn."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, rows_of, series, table_of
 from tillcast.models.additive import AdditiveConfig, fit, fit_problems
-from tillcast.models.baselines import fit_linear, with_weekday_trend
+from tillcast.models.baselines import extend_lines, fit_linear, with_weekday_trend
 from tillcast.models.forecasting import fit_totals, forecast_with_regressors, run_forecast
 from tillcast.models.kernels import additive as kernel
 from tillcast.models.packing import all_history
@@ -104,14 +104,35 @@ def test_a_key_may_not_take_a_name_that_models_use(spark):
 
 def test_short_series_are_reported_and_fail_nothing(spark):
     run = run_forecast(series(spark, {1: [5] * 15, 2: [5] * 11, 3: [5] * 10, 4: [5] * 3}), STORE, "ds", "y")
-    assert rows_of(run.problems) == [(2, 1, "too_short"), (3, 0, "too_short"), (4, 0, "too_short")]
+    too_short = [(2, 1, "too_short", None), (3, 0, "too_short", None), (4, 0, "too_short", None)]
+    assert rows_of(run.problems) == [(1, 5, "simplified", ["yearly", "weekly", "daily", "trend"]), *too_short]
     assert rows_of(run.models.select("store", "n_history")) == [(1, 5)]
 
 
+@pytest.mark.parametrize("length", [2, 3, 10, 20, 45, 200])
+def test_a_short_noisy_history_gets_a_sober_forecast_and_honest_bounds(spark, length):
+    values = 200 + np.random.default_rng(length).normal(0, 25, (100, length + 10))
+    history = series(spark, dict(enumerate(values[:, :length])))
+    future = score(fit(history, STORE), STORE, include_history=False).orderBy("store", "ds").toPandas()
+    assert future.yhat.between(50, 350).all()
+    covered = (future.yhat_lower <= values[:, length:].ravel()) & (values[:, length:].ravel() <= future.yhat_upper)
+    assert covered.mean() > (0.85 if length >= 45 else 0.45)
+
+
+def test_a_line_has_the_textbook_prediction_interval(spark):
+    lines = fit_linear(series(spark, {1: [1, 3, 2, 5, 4, 6], 2: [1, 2]}), STORE)
+    rows = extend_lines(lines, STORE, 10).orderBy("store", "ds").toPandas()
+    # For store 1, Sxx is 17.5 and the residuals' squares add up to 132 / 35; t(0.975, 4) is 2.7764.
+    margins = 2.7764 * np.sqrt(132 / 35 / 4 * (1 + 1 / 6 + (np.arange(6, 16) - 2.5) ** 2 / 17.5))
+    np.testing.assert_allclose((rows.yhat_upper - rows.yhat)[:10], margins, rtol=1e-3)
+    np.testing.assert_allclose(rows.yhat[10:], np.arange(3, 13))
+    assert rows.yhat_lower[10:].isna().all() and rows.yhat_upper[10:].isna().all()
+
+
 def test_a_fit_that_runs_out_of_steps_is_reported(spark, monkeypatch):
     monkeypatch.setattr(kernel, "MAX_STEPS", 1)
     fitted = fit_totals(series(spark, {1: SIGNALS["noisy"][:110]}), STORE)
-    assert rows_of(fit_problems(fitted, STORE).drop("n_history")) == [(1, "not_converged")]
+    assert rows_of(fit_problems(fitted, STORE).select("store", "problem")) == [(1, "not_converged")]
 
 
 def test_outside_factors_are_recovered(spark):

@@ -36,3 +36,10 @@ def test_another_fact_table_is_named_by_its_columns(spark, awkward, tmp_path, re
     saved = spark.read.parquet(f"{tmp_path}/saved").withColumnRenamed("l_suppkey", "supplier")
     assert_same_rows(saved, result("evaluate_supplier_shipments", awkward))
     assert dict(saved.select("supplier", "status").collect()) == {1: "ok", 2: "too_short"}
+
+
+def test_model_settings_are_options(spark, awkward, tmp_path, result):
+    settings = ["--horizon", "14", "--interval-width", "0.8", "--no-yearly", "--no-daily", "--fence-factor", "3"]
+    cli.main(["forecast_all_stores", awkward, *settings, "--save", f"{tmp_path}/saved"])
+    expected = result("forecast_with_settings", awkward).drop_columns(["trend", "weekly"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved").drop("is_future"), expected)

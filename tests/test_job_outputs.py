@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -28,11 +29,13 @@ def test_history_and_holdout_are_written_apart(spark, awkward, tables, result):
 
 
 def test_a_second_forecast_replaces_the_first(spark, awkward, tables):
+    too_short = "problem = 'too_short'"
     forecasting.forecast_all_stores(spark, awkward, output=tables.location)
-    assert [row[0] for row in rows_of(tables.snapshot("fit_problems").read())] == [3, 4, 5, 6, 12]
+    assert [row[0] for row in rows_of(tables.snapshot("fit_problems").read().where(too_short))] == [3, 4, 5, 6, 12]
     forecasting.forecast_all_stores(spark, awkward, horizon=3, output=tables.location)
-    assert [row[0] for row in rows_of(tables.snapshot("fit_problems").read())] == [3, 4, 5, 12]
-    assert tables.snapshot("forecast").read().where("is_future").count() == 3 * tables.snapshot("models").read().count()
+    assert [row[0] for row in rows_of(tables.snapshot("fit_problems").read().where(too_short))] == [3, 4, 5, 12]
+    forecast, models = (spark.read.parquet(f"{tables.location}/{name}") for name in ("forecast", "models"))
+    assert forecast.where("is_future").count() == 3 * models.count()
 
 
 def test_uploads_are_routed_once_however_often_they_are_loaded(spark, awkward, tables):
@@ -48,17 +51,51 @@ def test_uploads_are_routed_once_however_often_they_are_loaded(spark, awkward, t
 
 def test_text_files_add_only_their_new_lines(spark, tmp_path, tables):
     (inbox := tmp_path / "inbox").mkdir()
+
+    def load():
+        return ingestion.load_sales_uploads(spark, tmp_path, text_files=str(inbox), output=tables.location)
+
     for name in ("monday.csv", "tuesday.csv"):
         (inbox / name).write_text("date,store,sales\n2024-01-01,7,1.5\n\n2024-01-01,7,1.5\nnonsense\n")
-        ingestion.load_sales_uploads(spark, tmp_path, text_files=str(inbox), output=tables.location)
-    accepted = tables.log("accepted_sales").read().drop("file_name")
-    assert rows_of(accepted) == [(line_no, day(0), 7, 1.5) for line_no in (2, 2, 4, 4)]
-    assert rows_of(tables.log("quarantined_lines").read().drop("file_name")) == [(5, "nonsense", "bad_shape")] * 2
+        loaded = load()
+    assert loaded.select("upload_id").distinct().count() == 10
+    (inbox / "monday.csv").write_text("date,store,sales\n2024-01-02,8,3\n")
+    load()
+    load()
+    accepted, quarantined = (tables.log(name).read() for name in ("accepted_sales", "quarantined_lines"))
+    assert rows_of(accepted.select("ds", "store", "sales")) == [(day(0), 7, 1.5)] * 4 + [(day(1), 8, 3.0)]
+    assert rows_of(quarantined.select("raw_line", "reason")) == [("nonsense", "bad_shape")] * 2
+
+
+def test_lines_added_between_runs_count_whatever_their_load_time(spark, tmp_path, tables):
+    def line(number: int, ds, loaded_at) -> tuple:
+        return number, ds, 1, "food", 2.0**number, loaded_at
+
+    june, may = datetime(2024, 6, 9), datetime(2024, 5, 1)
+    deliveries = [
+        ("a", [line(0, day(0), june)]),
+        ("b", [line(1, day(0), june)]),
+        ("c", [line(2, day(0), may), line(3, day(70), may)]),
+        ("a", [line(0, day(0), june), line(4, day(0), june)]),
+    ]
+    for name, lines in deliveries:
+        awkward_chain.write_rows(tmp_path / "sales_ledger" / f"{name}.parquet", "sales_ledger", lines)
+        merged = ingestion.merge_late_sales(spark, tmp_path, output=tables.location)
+        assert_same_rows(merged.select("store", "ds", "n_lines", "y"), ingestion.daily_store_totals(spark, tmp_path))
+    assert rows_of(merged.select("y")) == [(8.0,), (23.0,)]
+
+
+def test_an_issue_with_a_lower_id_is_merged_by_a_later_run(spark, tmp_path, tables):
+    for forecast_id, store in ((10, 1), (5, 2), (5, 2)):
+        issue = (forecast_id, store, "planner", day(0), day(1), 3.0, None, None)
+        awkward_chain.write_rows(tmp_path / "issued_forecasts" / f"{store}.parquet", "issued_forecasts", [issue])
+        current = accuracy.upsert_current_forecasts(spark, tmp_path, output=tables.location)
+    assert rows_of(current.select("store", "forecast_id")) == [(1, 10), (2, 5)]
 
 
 def test_late_sales_resume_after_a_stop_and_are_merged_once(spark, awkward, tables, result, writes):
     expected = result("merge_late_sales", awkward)
-    writes.stop_after(2)
+    writes.stop_after(3)
     with pytest.raises(Stopped):
         ingestion.merge_late_sales(spark, awkward, batches=4, output=tables.location)
     assert_same_rows(ingestion.merge_late_sales(spark, awkward, batches=3, output=tables.location), expected)
@@ -70,8 +107,8 @@ def test_late_sales_resume_after_a_stop_and_are_merged_once(spark, awkward, tabl
 def test_issues_may_arrive_in_any_order_and_twice(spark, awkward, tables, result):
     current = tables.keyed("current", FORECAST_KEYS)
     batches = in_batches(ISSUED_FORECASTS.read(spark, awkward), "forecast_id", 3)
-    for number, (_, batch) in enumerate([*reversed(batches), batches[1]]):
-        merge_issued_forecasts(current, batch, f"delivery-{number}")
+    for batch in [*reversed(batches), batches[1]]:
+        merge_issued_forecasts(current, batch)
     assert_same_rows(current.read(), result("upsert_current_forecasts", awkward))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import Stopped, assert_same_rows, rows_of, series, table_of
 from tillcast.models.baselines import fit_linear
+from tillcast.models.kernels import additive as kernel
 from tillcast.models.prediction import score
 from tillcast.plans import lifecycle
 from tillcast.plans.end_to_end import ledger_to_report
@@ -46,7 +47,8 @@ def test_each_fitted_store_gets_the_next_version_and_its_holdout_scores(result,
 
 def test_earlier_versions_and_entries_stay_as_they_were(spark, awkward, trained):
     versions, entries = trained.log("model_registry").read(), trained.log("run_metrics").read()
-    assert_same_rows(versions.where("input_schema IS NULL").select(*REGISTRY.columns), REGISTRY.read(spark, awkward))
+    earlier = REGISTRY.read(spark, awkward)
+    assert_same_rows(versions.where("input_schema IS NULL").select(*earlier.columns), earlier)
     assert_same_rows(entries.where("run_name IS NULL"), RUN_METRICS.read(spark, awkward))
     assert entries.select("log_id").distinct().count() == entries.count()
 
@@ -95,11 +97,25 @@ def test_a_stopped_registration_shows_nothing_and_its_restart_registers_once(spa
     with pytest.raises(Stopped, match="model_registry"):
         lifecycle.train_and_register(spark, awkward, output=tmp_path)
     assert registry.read().count() == imported
-    for _ in range(2):
-        assert_same_rows(lifecycle.train_and_register(spark, awkward, output=tmp_path), expected)
+    for run in (None, "training-1"):
+        assert_same_rows(lifecycle.train_and_register(spark, awkward, run=run, output=tmp_path), expected)
     assert registry.read().count() == imported + expected.num_rows
 
 
+def test_a_version_says_whether_its_fit_converged(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(kernel, "MAX_STEPS", 1)
+    lifecycle.train_and_register(spark, awkward, output=tmp_path)
+    marked = spark.read.parquet(f"{tmp_path}/model_registry").where("NOT converged").select("store")
+    reported = spark.read.parquet(f"{tmp_path}/fit_problems").where("problem = 'not_converged'").select("store")
+    assert (1,) in rows_of(marked) == rows_of(reported)
+
+
+def test_a_scheduled_refresh_sees_new_sales(spark, awkward, with_new_sales, tmp_path):
+    lifecycle.retrain_stale_models(spark, awkward, output=tmp_path)
+    again = lifecycle.retrain_stale_models(spark, with_new_sales, output=tmp_path)
+    assert rows_of(again.where("action <> 'kept'").select("store", "action")) == [(10, "refitted")]
+
+
 def test_only_stale_models_are_refitted(spark, any_chain, tmp_path, result):
     refreshed = lifecycle.retrain_stale_models(spark, any_chain, output=tmp_path).collect()
     latest = by(result("latest_model_versions", any_chain), "name")
@@ -122,7 +138,7 @@ def test_only_stale_models_are_refitted(spark, any_chain, tmp_path, result):
 
     tables = Output(spark, tmp_path)
     assert tables.snapshot("fitted_series").read().count() == sum(row.action != "kept" for row in refreshed)
-    again = lifecycle.retrain_stale_models(spark, any_chain, run="next", output=tmp_path)
+    again = lifecycle.retrain_stale_models(spark, any_chain, output=tmp_path)
     assert rows_of(again) == sorted((row.store, "kept", *row[2:]) for row in refreshed)
 
 
@@ -155,7 +171,8 @@ def test_storage_and_json_change_no_value_on_the_way_to_the_report(result, any_c
 
 def test_the_flow_resumes_after_a_stop_in_every_stage(spark, awkward, tmp_path, result, writes):
     expected = rows_of(result("ledger_to_report", awkward))
-    stages = "series fitted_series run_metrics model_registry deployments requests responses report".split()
+    stages = "series fitted_series run_metrics model_registry fit_problems deployments requests responses report"
+    stages = stages.split()
     writes.tables.clear()
     for stage in stages[1:]:
         writes.stop_after(1)
@@ -164,5 +181,5 @@ def test_the_flow_resumes_after_a_stop_in_every_stage(spark, awkward, tmp_path,
     assert rows_of(ledger_to_report(spark, awkward, output=tmp_path)) == expected
     assert writes.tables == stages
 
-    second = ledger_to_report(spark, awkward, run="second", output=tmp_path)
+    second = ledger_to_report(spark, awkward, output=tmp_path)
     assert rows_of(second) == [(store, ds, 2, *values) for store, ds, _, *values in expected]

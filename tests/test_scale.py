@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
 from tillcast.cli import jobs
-from tillcast.operators import skew
+from tillcast.operators import events, skew
 from tillcast.operators.evaluation import align, evaluate
 from tillcast.operators.series import daily_totals
+from tillcast.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,10 +96,26 @@ def test_the_choice_of_a_store_reaches_the_scan(spark, small_chain):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(store,1\)", plan)
 
 
-def test_accuracy_reads_only_the_dates_that_were_predicted(spark, small_chain):
+@pytest.mark.parametrize("job", ["holiday_promotion_features", "holiday_promotion_forecast", "promotion_uplift"])
+def test_promotion_jobs_scan_the_ledger_once(spark, small_chain, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(events, "materialize", lambda df: plans.append(final_plan(df)) or materialize(df))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(jobs()["accuracy_by_lead_time"](spark, small_chain))
-    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date,", plan)
+        plans.append(final_plan(jobs()[job](spark, small_chain)))
+    assert "".join(plans).count("sales_ledger") == 1
+
+
+def test_only_predictions_that_can_pair_enter_the_endpoint_join(spark, small_chain):
+    with session_settings(spark, NO_BROADCAST):
+        plan = final_plan(jobs()["endpoint_accuracy_report"](spark, small_chain))
+    assert re.search(r"Filter .*isnotnull\(try_cast\(substring\(ds", plan) and "response" not in plan
+
+
+@pytest.mark.parametrize("job", ["accuracy_by_lead_time", "validate_models_on_new_data"])
+def test_accuracy_reads_only_the_dates_that_were_predicted(spark, small_chain, job):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(jobs()[job](spark, small_chain))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan(OrEqual)?\(date,", plan)
 
 
 @pytest.mark.parametrize(

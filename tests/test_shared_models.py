@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward_chain
-from tests.support import assert_same_rows, rows_of, series
+from tests.support import assert_same_rows, day, rows_of, series
 from tillcast.models import pooled, recurrent
 from tillcast.models.kernels import lstm
 from tillcast.models.packing import days_for_fitting
@@ -14,6 +15,7 @@ from tillcast.models.selection import forecast_with_best_family
 from tillcast.operators.evaluation import evaluate
 from tillcast.plans.common import STORE, store_days
 from tillcast.plans.evaluation import pooled_lag_forecast, recurrent_network_forecast
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Output
 
 
@@ -82,16 +84,36 @@ def test_the_network_gradient_matches_finite_differences():
     np.testing.assert_allclose(lstm.loss_and_gradient(weights, x, target, 2)[1], slopes, atol=1e-7)
 
 
-def test_shards_together_teach_the_network_to_follow_a_trend(spark):
-    growth = {store: 100 * (0.99 + store / 2000) ** np.arange(160) for store in range(40)}
-    examples = recurrent.sequence_examples(days_for_fitting(series(spark, growth), STORE), STORE)
+def test_the_network_learns_a_trend_and_follows_it_beyond_one_block(spark):
+    growth = {store: 100 * (0.99 + store / 2000) ** np.arange(180) for store in range(40)}
+    examples = materialize(recurrent.sequence_examples(days_for_fitting(series(spark, growth), STORE, 30), STORE))
 
-    def holdout_error(epochs: int) -> float:
-        config = recurrent.NetworkConfig(epochs=epochs, batch_size=8, shard_examples=150)
+    def errors(epochs: int) -> np.ndarray:
+        config = recurrent.NetworkConfig(epochs=epochs)
         predicted = recurrent.network_holdout(examples, recurrent.train_network(examples, STORE, config), STORE, config)
-        return evaluate(predicted, []).first().mape
+        scores = evaluate(predicted.withColumn("far", F.col("lead_days") > recurrent.BLOCK_DAYS), ["far"])
+        return np.array([row.mape for row in scores.orderBy("far").collect()])
 
-    assert holdout_error(epochs=4) < 0.3 * holdout_error(epochs=0)
+    assert (errors(epochs=10) < 0.3 * errors(epochs=0)).all()
+
+
+def test_the_network_trains_alike_however_its_examples_are_spread(spark, awkward):
+    examples = materialize(recurrent.sequence_examples(store_days(spark, awkward), STORE))
+    config = recurrent.NetworkConfig(epochs=1)
+    one, many = (recurrent.train_network(examples.repartition(tasks), STORE, config) for tasks in (1, 7))
+    np.testing.assert_allclose(one, many, atol=1e-9)
+
+
+def test_a_store_with_one_day_gets_the_simplest_family(result, awkward):
+    rows = [row for row in rows_of(result("best_family_forecast", awkward)) if row[0] == 5]
+    assert rows == [(5, day(160 + lead), "naive", 7.0) for lead in range(1, 11)]
+
+
+def test_residuals_are_tested_only_where_there_are_any(result, awkward):
+    found = {row["store"]: row for row in result("residual_autocorrelation", awkward).to_pylist()}
+    # Store 2 is constant and store 10 a straight line; store 9 alternates, which the model cannot follow.
+    assert all((found[store]["q_stat"], found[store]["autocorrelated"]) == (None, None) for store in (2, 10))
+    assert found[9]["autocorrelated"] and found[9]["worst_lag"] == 1
 
 
 def test_each_series_is_continued_by_the_family_that_suits_it(spark):

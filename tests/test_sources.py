@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, day, rows_of, session_settings, table_of
 from tillcast.plans.ingestion import daily_store_totals
+from tillcast.sources import files
 from tillcast.sources.catalog import InputTable, SchemaError, read_source
 from tillcast.sources.inputs import SALES
 from tillcast.sources.scratch import shared_folder
-from tillcast.sources.tables import AppendTable, KeyedTable, Output
+from tillcast.sources.tables import Output, by_hash
 from tillcast.sources.text_lines import read_lines
 
 
@@ -77,20 +78,62 @@ def test_a_stopped_replacement_leaves_the_earlier_content(spark, tmp_path, write
     table = Output(spark, tmp_path).snapshot("t")
     assert rows_of(table.read()) == [(1, "old")]
     assert rows_of(table.replace(table.read().withColumn("value", F.lit("new")))) == [(1, "new")]
-    assert [Path(folder).name for folder in table.superseded()] == ["000001-snapshot", "000002-snapshot"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == [(1, "new")]
+    kept = spark.read.parquet(f"{tmp_path}/_replaced/t", recursiveFileLookup=True)
+    assert rows_of(kept) == [(1, "half"), (1, "old")]
 
 
-def test_each_label_is_appended_once_however_it_is_spelled_or_merged(spark, tmp_path):
-    table, labels = AppendTable(spark, str(tmp_path), max_parts=2), ["a-1", "1", "a 1", "a/1", "*"]
+@pytest.fixture
+def stop_at_move(monkeypatch):
+    """Let a test stop the job just before one of the coming renames."""
+
+    def arm(number: int) -> None:
+        move, moves = files.move, itertools.count(1)
+
+        def watched(*arguments):
+            if next(moves) == number:
+                raise Stopped
+            move(*arguments)
+
+        monkeypatch.setattr(files, "move", watched)
+
+    return arm
+
+
+def test_a_stop_between_two_renames_leaves_the_earlier_content(spark, tmp_path, stop_at_move):
+    Output(spark, tmp_path).publish("t", pairs(spark, (1, "old")))
+    stop_at_move(2)
+    with pytest.raises(Stopped):
+        Output(spark, tmp_path).publish("t", pairs(spark, (1, "new")))
+    assert rows_of(Output(spark, tmp_path).snapshot("t").read()) == [(1, "old")]
+
+
+@pytest.mark.parametrize("move", [1, 2, 4])
+def test_a_batch_that_stops_between_its_parts_is_completed_once(spark, tmp_path, stop_at_move, move):
+    def add(label: str):
+        table = Output(spark, tmp_path).keyed("t", ["id"], by_hash("id", 3))
+        table.merge(spark.range(9).selectExpr("id", "1L AS n"), label, lambda rows: rows.groupBy("id").agg(total))
+        return table
+
+    total = F.sum("n").alias("n")
+    add("first")
+    stop_at_move(move)
+    with pytest.raises(Stopped):
+        add("second")
+    assert rows_of(add("second").read()) == [(key, 2) for key in range(9)]
+
+
+def test_each_label_is_appended_once_however_it_is_spelled(spark, tmp_path):
+    table, labels = Output(spark, tmp_path).log("t"), ["a-1", "1", "a 1", "a/1", "*"]
     for number, label in enumerate(labels * 2):
         table.append_once(label, lambda: pairs(spark, (number, label)))
     assert rows_of(table.read()) == list(enumerate(labels))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert rows_of(spark.read.parquet(table.location).drop("batch")) == list(enumerate(labels))
 
 
 @pytest.mark.parametrize("initial_rows", [1, 20_000])
-def test_upserts_and_deletions_survive_compaction(spark, tmp_path, initial_rows):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=3)
+def test_any_reader_sees_upserts_and_deletions(spark, tmp_path, initial_rows):
+    table = Output(spark, tmp_path).keyed("t", ["id"], by_hash("id"))
     expected = {key: f"first {key}" for key in range(initial_rows)}
     table.upsert(pairs(spark, *expected.items()), "initial")
     for batch in range(6):
@@ -100,4 +143,4 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, initial_rows)
         assert rows_of(table.read()) == sorted(expected.items())
     table.upsert(pairs(spark, (0, "replayed")), "batch-0")
     assert rows_of(table.read()) == sorted(expected.items())
-    assert any(folder.endswith("initial") for folder in table.superseded()) == (initial_rows == 1)
+    assert rows_of(spark.read.parquet(table.location).drop("part")) == sorted(expected.items())

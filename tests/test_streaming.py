@@ -6,15 +6,18 @@ import math
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests import awkward_chain
 from tests.support import assert_same_rows, day, rows_of, run_sql, statement_of
 from tillcast.cli import jobs
 from tillcast.operators.incremental import TOTAL_KEYS
+from tillcast.sources import files
 from tillcast.sources.inputs import LEDGER
 from tillcast.sources.tables import Output
 from tillcast.streaming import monitoring, sales
@@ -58,6 +61,34 @@ def test_shuffled_arrival_with_a_stop_gives_the_whole_result(
     assert len(writes.tables) == 3 * writes_per_batch
 
 
+def test_a_batch_touches_only_its_own_days_however_many_came_before(spark, tmp_path, monkeypatch):
+    def arrive(number: int, *days: int) -> None:
+        times = [awkward_chain.NOON + timedelta(offset) for offset in days]
+        receipts = [(10 * number + place, 1, sold_at, 1.0, sold_at) for place, sold_at in enumerate(times)]
+        awkward_chain.write_rows(tmp_path / "till_receipts" / f"{number}.parquet", "till_receipts", receipts)
+
+    def paths_used() -> list[str]:
+        used, matching, load = [], files.matching, DataFrameReader.load
+
+        def watched_load(reader, path=None, *args, **options):
+            used.extend(path if isinstance(path, list) else [])
+            return load(reader, path, *args, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "matching", lambda *args: used.extend(found := matching(*args)) or found)
+            patch.setattr(DataFrameReader, "load", watched_load)
+            sales.stream_hourly_receipts(spark, tmp_path, output=tmp_path / "output", files_per_batch=1)
+        # The last read is that of the job's result.
+        return used[:-1]
+
+    usage = []
+    for number in range(6):
+        arrive(number, 0, number)
+        usage.append(paths_used())
+    assert len(usage[5]) == len(usage[1])
+    assert all("part=2024-06-01" in path or "part=2024-06-06" in path for path in usage[5])
+
+
 def deliver(tmp_path, number: int, store: int, ds, amount: float) -> str:
     line = (number, ds, store, "food", amount, awkward_chain.NOON)
     awkward_chain.write_rows(tmp_path / "source" / "sales_ledger" / f"{number}.parquet", "sales_ledger", [line])

@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
 from tillcast.plans import (
     accuracy,
     end_to_end,
@@ -55,6 +57,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_settings(command: argparse.ArgumentParser, defaults: ModelSettings) -> None:
+    """One option per model setting, such as ``--interval-width 0.8`` and ``--no-yearly``."""
+    group = command.add_argument_group("model settings")
+    for name, default in asdict(defaults).items():
+        form = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": float}
+        group.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **form)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="tillcast", description="Forecast many daily series at once on Spark.")
@@ -66,7 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="a folder of Parquet tables, or a catalog.schema")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
         for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
+            if isinstance(option.default, ModelSettings):
+                _add_settings(command, option.default)
+            elif option.kind is option.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     required=option.default is option.empty,
@@ -81,6 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, source, save = jobs()[options.pop("job")], options.pop("source"), options.pop("save")
+    if "settings" in inspect.signature(job).parameters:
+        options["settings"] = ModelSettings(**{name: options.pop(name) for name in asdict(DEFAULT_SETTINGS)})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     result = job(build_session(), source, **options)

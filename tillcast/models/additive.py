@@ -26,7 +26,8 @@ MIN_HISTORY = 2
 PRIOR_SCALES = ("changepoint_scale", "seasonality_scale")
 
 _FIT_SCHEMA = """y_scale double, k double, m double, sigma double, changepoints array<double>, deltas array<double>,
-    yearly array<double>, weekly array<double>, daily array<double>, effects map<string, double>, converged boolean"""
+    yearly array<double>, weekly array<double>, daily array<double>, effects map<string, double>, converged boolean,
+    left_out array<string>"""
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def regressor(df: DataFrame, name: str) -> Column:
 
 
 def fit_packed(packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regressors: Sequence[str] = ()) -> DataFrame:
-    """Add its model's coefficients, ``status``, ``converged`` and ``settings`` to every packed series.
+    """Add its model's coefficients, ``status``, ``converged``, ``left_out`` and ``settings`` to each packed series.
 
     A series too short to fit stays, with the status 'too_short' and null coefficients. Columns
     named ``changepoint_scale`` or ``seasonality_scale`` override the settings row by row.
@@ -108,9 +109,13 @@ def model_table(fitted: DataFrame, keys: Sequence[str], *extra: Column | str) ->
 
 
 def fit_problems(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The series whose ``problem`` is 'too_short' (no model) or 'not_converged' (a model to be wary of)."""
-    problem = F.expr("CASE WHEN status <> 'ok' THEN status WHEN NOT converged THEN 'not_converged' END")
-    return fitted.select(*keys, "n_history", problem.alias("problem")).where("problem IS NOT NULL")
+    """The series with a ``problem``: 'too_short' (no model), 'not_converged' or 'simplified'.
+
+    A simplified model lacks the seasons or the trend in ``left_out``, which its history cannot determine.
+    """
+    problem = F.expr("""CASE WHEN status <> 'ok' THEN status WHEN NOT converged THEN 'not_converged'
+                             WHEN size(left_out) > 0 THEN 'simplified' END""")
+    return fitted.select(*keys, "n_history", problem.alias("problem"), "left_out").where("problem IS NOT NULL")
 
 
 def fit(series: DataFrame, keys: Sequence[str], config: AdditiveConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import days_after
 from tillcast.functions.numeric import is_finite
+from tillcast.models.prediction import INTERVAL_WIDTH, forecast_output, normal_quantile, predict_at
 from tillcast.operators.series import whole_series
 
 _DAY = "if(is_history, unix_date(ds), NULL)"
@@ -89,7 +91,34 @@ def fit_linear(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         "1D AS y_scale",
         "slope * datediff(last_ds, first_ds) AS k",
         "avgy + slope * (unix_date(first_ds) - avgx) AS m",
-        "sqrt(greatest(syy - slope * sxy, 0) / n_history) AS sigma",
+        "sqrt(greatest(syy - slope * sxy, 0) / greatest(n_history - 2, 1)) AS sigma",
         *[f"array_repeat(0D, 0) AS {name}" for name in ("changepoints", "deltas", "yearly", "weekly", "daily")],
         "history_ds",
     )
+
+
+def _student_quantile(width: float, freedom: Column) -> Column:
+    """The normal quantile corrected for an estimated deviation, by Fisher's expansion in the degrees of freedom."""
+    z = normal_quantile(width)
+    terms = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    ]
+    return sum((term / F.pow(freedom, power) for power, term in enumerate(terms, 1)), F.lit(z))
+
+
+def extend_lines(lines: DataFrame, keys: Sequence[str], periods: int, width: float = INTERVAL_WIDTH) -> DataFrame:
+    """Predict the days after the lines of :func:`fit_linear`, with the prediction intervals of least squares.
+
+    These allow for the error of the line itself, so they widen with distance. Two points say nothing
+    about the noise, and their bounds are null.
+    """
+    placed = lines.withColumn("_mean", F.expr("aggregate(history_ds, 0D, (sum, d) -> sum + unix_date(d)) / n_history"))
+    placed = placed.withColumn("_sxx", F.expr("aggregate(history_ds, 0D, (s, d) -> s + pow(unix_date(d) - _mean, 2))"))
+    deviation = F.expr("sigma * sqrt(1 + 1 / n_history + pow(unix_date(ds) - _mean, 2) / _sxx)")
+    margin = _student_quantile(width, F.expr("nullif(n_history - 2, 0)")) * deviation
+    rows = predict_at(placed, days_after("last_ds", periods))
+    bounds = {"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin}
+    return forecast_output(rows.withColumns(bounds), keys)

@@ -16,6 +16,7 @@ from tillcast.models.prediction import (
     COMPONENTS,
     FORECAST_COLUMNS,
     INTERVAL_WIDTH,
+    normal_quantile,
     predict_at,
     regressor_effect,
 )
@@ -31,9 +32,20 @@ RESERVED_NAMES = frozenset(
     (*COEFFICIENTS, *COMPONENTS, *FORECAST_COLUMNS)
     + ("y", "n_lines", "recency", "q1", "q3", "iqr", "lower_fence", "upper_fence", "is_history", "is_holdout")
     + ("history", "holdout", "n_history", "status", "settings", "effects", "converged", "is_future")
+    + ("left_out", "interval_z")
 )
 
 
+def pack_totals(
+    totals: DataFrame, keys: Sequence[str], horizon: int = HORIZON, rule: FenceRule = DEFAULT_RULE
+) -> DataFrame:
+    """Split, clean and pack every series of daily totals."""
+    clashes = sorted(RESERVED_NAMES.intersection(key.lower() for key in keys))
+    if clashes:
+        raise SchemaError(f"Rename the key columns {', '.join(clashes)}: models and forecasts use these names.")
+    return pack(days_for_fitting(totals, keys, horizon, rule), keys)
+
+
 def fit_totals(
     totals: DataFrame,
     keys: Sequence[str],
@@ -42,13 +54,10 @@ def fit_totals(
     rule: FenceRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Split, clean, pack and fit every series of daily totals, all behind one shuffle."""
-    clashes = sorted(RESERVED_NAMES.intersection(key.lower() for key in keys))
-    if clashes:
-        raise SchemaError(f"Rename the key columns {', '.join(clashes)}: models and forecasts use these names.")
-    return fit_packed(pack(days_for_fitting(totals, keys, horizon, rule), keys), config)
+    return fit_packed(pack_totals(totals, keys, horizon, rule), config)
 
 
-def history_and_future(fitted: DataFrame, future: Column, interval_width: float = INTERVAL_WIDTH) -> DataFrame:
+def history_and_future(fitted: DataFrame, future: Column, interval_width: float | None = None) -> DataFrame:
     """Predict each fitted series at its history rows and at the array of dates ``future``, where ``y`` is null."""
     unknown = F.transform(future, lambda ds: F.struct(ds.alias("ds"), F.lit(None).cast("double").alias("y")))
     rows = predict_at(fitted.where("status = 'ok'"), F.concat("history", unknown), interval_width)
@@ -99,10 +108,16 @@ def run_forecast(
     interval_width: float = INTERVAL_WIDTH,
 ) -> ForecastRun:
     """Sum, split, clean, fit, forecast and score every series of any fact table."""
-    fitted = materialize(fit_totals(daily_totals(facts, keys, time, value), keys, horizon, config, rule))
-    forecast = history_and_future(fitted, days_after("last_ds", horizon), interval_width)
+    fitted = fit_totals(daily_totals(facts, keys, time, value), keys, horizon, config, rule)
+    return forecast_fitted(fitted.withColumn("interval_z", F.lit(normal_quantile(interval_width))), keys, horizon)
+
+
+def forecast_fitted(fitted: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> ForecastRun:
+    """Store fitted series that know their ``interval_z``, and derive their models, forecasts and scores."""
+    fitted = materialize(fitted)
+    forecast = history_and_future(fitted, days_after("last_ds", horizon))
     return ForecastRun(
-        models=model_table(fitted, keys),
+        models=model_table(fitted, keys, "settings", "interval_z"),
         forecast=forecast.select(*keys, "ds", "is_future", "y", "yhat", "yhat_lower", "yhat_upper"),
         metrics=holdout_scores(fitted, keys),
         problems=fit_problems(fitted, keys),

@@ -19,6 +19,9 @@ MIN_SIGMA = 1e-4
 MAX_STEPS = 500
 TOLERANCE = 1e-7
 
+# With fewer observations a slope cannot be told from noise.
+MIN_TREND_ROWS = 7
+
 
 def place_changepoints(t: np.ndarray, count: int, share: float) -> np.ndarray:
     """Up to ``count`` times, evenly spaced by row over the first ``share`` of the history."""
@@ -36,6 +39,11 @@ def waves(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return terms.T
 
 
+def shows_season(days: np.ndarray, period: float, order: int) -> bool:
+    """Whether a history can determine a season: it spans about a period, with two observations per weight."""
+    return days[-1] - days[0] >= 0.99 * period and len(days) >= 2 * (2 * order + 1)
+
+
 def regressor_columns(regressors: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     """A column per numeric regressor, and an indicator ``name=value`` per value of a text one."""
     columns = {}
@@ -116,7 +124,11 @@ def fit_series(
     changepoint_scale: float,
     seasonality_scale: float,
 ) -> dict:
-    """Fit at least two observations, oldest first, and return the columns of their model row."""
+    """Fit at least two observations, oldest first, and return the columns of their model row.
+
+    What the history cannot determine would fit its noise and run wild beyond it. Such a season, or
+    the slope, keeps weights of 0 and is named in ``left_out``.
+    """
     t = (days - days[0]) / (days[-1] - days[0])
     y_scale = np.abs(y).max() or 1.0
     bends = place_changepoints(t, changepoints, changepoint_range)
@@ -126,6 +138,10 @@ def fit_series(
     # A term that never varies, such as a daily wave on dates, could only take the level away from
     # the trend. It keeps a weight of 0.
     varies = np.ptp(terms, axis=1) > 1e-9
+    shown = {name: shows_season(days, period, order) or not order for name, period, order in seasons}
+    varies &= np.repeat([*shown.values(), True], [*(2 * order for _, _, order in seasons), len(extra)])
+    shown["trend"] = len(y) >= MIN_TREND_ROWS
+    t = t * shown["trend"]
     smooth = np.vstack([trend_scale * t, np.full_like(t, trend_scale), seasonality_scale * terms[varies]])
     hinges = np.maximum(t - bends[:, None], 0)
     solution, deltas, sigma, converged = posterior_mode(smooth.T, hinges.T, y / y_scale, changepoint_scale)
@@ -143,4 +159,5 @@ def fit_series(
         **{name: part for (name, _, _), part in zip(seasons, seasonal)},
         "effects": list(zip(extra, effects)),
         "converged": converged,
+        "left_out": [name for name, is_shown in shown.items() if not is_shown],
     }

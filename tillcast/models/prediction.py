@@ -5,7 +5,8 @@ is ``m + k t`` with the slope changing by ``deltas`` at ``changepoints``; ``year
 ``daily`` weigh each season's waves; and ``sigma`` is the deviation of the noise.
 
 Intervals are normal and take no random draws. Beyond the history they widen by the variance of
-further slope changes that come as often, and are as large, as those within it.
+further slope changes that come as often, and are as large, as those within it. Unless a width is
+asked for, the bounds lie a model's own ``interval_z`` deviations away, or hold 95% if it has none.
 """
 
 from __future__ import annotations
@@ -40,14 +41,23 @@ FORECAST_COLUMNS = ("ds", "yhat", "yhat_upper", "yhat_lower")
 INTERVAL_WIDTH = 0.95
 
 
-def interval(width: float) -> tuple[Column, Column]:
-    """The lower and upper bound around ``yhat`` that hold a value with probability ``width``."""
+def normal_quantile(width: float) -> float:
+    """The number of deviations around its mean within which a normal value lies with probability ``width``."""
     if not 0 < width < 1:
         raise ValueError(f"The interval width must lie between 0 and 1, got {width}.")
-    margin = NormalDist().inv_cdf(0.5 + width / 2) * F.col("yhat_sd")
+    return NormalDist().inv_cdf(0.5 + width / 2)
+
+
+def _bounds(deviations: Column) -> tuple[Column, Column]:
+    margin = deviations * F.col("yhat_sd")
     return F.col("yhat") - margin, F.col("yhat") + margin
 
 
+def interval(width: float) -> tuple[Column, Column]:
+    """The lower and upper bound around ``yhat`` that hold a value with probability ``width``."""
+    return _bounds(F.lit(normal_quantile(width)))
+
+
 def _with_constants(models: DataFrame) -> DataFrame:
     """Work out once per model what is the same for all of its dates."""
     return models.selectExpr(
@@ -58,10 +68,12 @@ def _with_constants(models: DataFrame) -> DataFrame:
     )
 
 
-def _evaluated(rows: DataFrame, interval_width: float) -> DataFrame:
+def _evaluated(rows: DataFrame, interval_width: float | None) -> DataFrame:
     """Evaluate each row's model at its ``ds``. The seasons' weights give way to their contributions."""
     day, first, last = (epoch_days(name, rows.schema[name].dataType) for name in ("ds", "first_ds", "last_ds"))
-    lower, upper = interval(interval_width)
+    own = ["interval_z"] if interval_width is None and "interval_z" in rows.columns else []
+    usual = normal_quantile(INTERVAL_WIDTH if interval_width is None else interval_width)
+    lower, upper = _bounds(F.coalesce(*own, F.lit(usual)))
     trend = F.expr("""y_scale * aggregate(
         _bends, m + k * _t, (level, bend) -> level + bend.deltas * greatest(_t - bend.changepoints, 0D))""")
     angles = {f"_{name}_angle": season_angle("_day", period) for name, period, _ in SEASONS}
@@ -81,7 +93,7 @@ def _evaluated(rows: DataFrame, interval_width: float) -> DataFrame:
 
 
 def predict_at(
-    models: DataFrame, points: Column | str, interval_width: float = INTERVAL_WIDTH, keep_empty: bool = False
+    models: DataFrame, points: Column | str, interval_width: float | None = None, keep_empty: bool = False
 ) -> DataFrame:
     """Predict each model row at an array of its own dates, or of structs with a ``ds``.
 
@@ -99,11 +111,12 @@ def predict(
     models: DataFrame,
     dates: DataFrame,
     keys: Sequence[str],
-    interval_width: float = INTERVAL_WIDTH,
+    interval_width: float | None = None,
     components: bool = False,
 ) -> DataFrame:
     """Add ``yhat`` and its bounds to every row of ``dates`` whose key has a model."""
-    rows = join_on_keys(dates, _with_constants(models.select(*keys, *COEFFICIENTS)), keys)
+    needed = [name for name in models.columns if name in (*COEFFICIENTS, "interval_z")]
+    rows = join_on_keys(dates, _with_constants(models.select(*keys, *needed)), keys)
     shown = COMPONENTS if components else ()
     return _evaluated(rows, interval_width).select(*dates.columns, *shown, "yhat", "yhat_upper", "yhat_lower")
 
@@ -133,7 +146,7 @@ def score(
     keys: Sequence[Column | str],
     periods: int = HORIZON,
     include_history: bool = True,
-    interval_width: float = INTERVAL_WIDTH,
+    interval_width: float | None = None,
 ) -> DataFrame:
     """From stored models alone, predict their history dates and ``periods`` further days."""
     return forecast_output(predict_at(models, scoring_dates(periods, include_history), interval_width), keys)

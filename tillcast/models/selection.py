@@ -5,20 +5,21 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.additive import DEFAULT_CONFIG, PRIOR_SCALES, AdditiveConfig, fit_packed
+from tillcast.functions.seasonality import WEEKLY
+from tillcast.models.additive import DEFAULT_CONFIG, MIN_HISTORY, PRIOR_SCALES, AdditiveConfig, fit_packed
 from tillcast.models.baselines import with_seasonal_naive, with_straight_line, with_weekday_trend
 from tillcast.models.forecasting import holdout_scores
 from tillcast.models.packing import pack
 from tillcast.models.prediction import predict_at
 from tillcast.operators.cleaning import label_days
 from tillcast.operators.evaluation import evaluate
-from tillcast.operators.series import whole_series
+from tillcast.operators.series import in_time_order, whole_series
 from tillcast.operators.skew import join_on_keys, spread
 from tillcast.operators.splitting import HORIZON, rolling_origins
-from tillcast.operators.timeline import with_future_days
+from tillcast.operators.timeline import repeat_daily, with_future_days
 from tillcast.sources.scratch import materialize
 
 # The families that are compared, simplest first. The simplest wins among those this close to the best.
@@ -26,19 +27,30 @@ BASELINES = {"naive": with_seasonal_naive, "line": with_straight_line, "weekday"
 FAMILIES = (*BASELINES, "additive")
 TIE_RMSE = 1e-6
 
+# Every baseline is a line plus a weekly pattern, so its values on this many days in a row fix it for good.
+PROBE_DAYS = 8
+
 CHANGEPOINT_SCALES = (0.005, 0.05, 0.5)
 SEASONALITY_SCALES = (0.1, 10.0)
 MIN_TUNING_ROWS = 20
 
 
-def family_predictions(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every ``family``'s prediction of every holdout row, all learnt from the same history."""
+def _fit_families(days: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """The additive fit of every series, with each baseline's prediction packed beside every day."""
     for family, add_prediction in BASELINES.items():
         days = add_prediction(days, keys, f"yhat_{family}")
-    fitted = fit_packed(pack(days, keys, [f"yhat_{family}" for family in BASELINES]))
-    rows = predict_at(fitted.where("status = 'ok'"), "holdout").withColumnRenamed("yhat", "yhat_additive")
+    return fit_packed(pack(days, keys, [*(f"yhat_{family}" for family in BASELINES), *extra]))
+
+
+def _holdout_by_family(fitted: DataFrame, keys: Sequence[str], min_history: int) -> DataFrame:
+    rows = predict_at(fitted.where(F.col("n_history") >= min_history), "holdout")
     predictions = [F.col(f"yhat_{family}").alias(family) for family in FAMILIES]
-    return rows.unpivot([*keys, "ds", "y"], predictions, "family", "yhat")
+    return rows.withColumnRenamed("yhat", "yhat_additive").unpivot([*keys, "ds", "y"], predictions, "family", "yhat")
+
+
+def family_predictions(days: DataFrame, keys: Sequence[str], min_history: int = MIN_HISTORY) -> DataFrame:
+    """Every ``family``'s prediction of every holdout row, all learnt from the same ``min_history`` rows or more."""
+    return _holdout_by_family(_fit_families(days, keys), keys, min_history)
 
 
 def best_family(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,6 +65,58 @@ def best_family(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return side_by_side.withColumn("best", F.coalesce(*contenders))
 
 
+def _baseline_coefficients(family: str) -> dict[str, Column]:
+    """The coefficients with which an additive model predicts exactly what a fitted baseline does.
+
+    A level and three pairs of waves take any seven weekday values. The noise is the baseline's error
+    over the history, which for the naive family is the change from the same weekday before.
+    """
+    value, probes = f"p.yhat_{family}", f"slice(holdout, -{PROBE_DAYS}, {PROBE_DAYS})"
+    slope = f"((get({probes}, 7).yhat_{family} - get({probes}, 0).yhat_{family}) / 7)"
+
+    def mean_level(weight: str) -> str:
+        level = f"({value} - {slope} * datediff(p.ds, first_ds))"
+        return f"aggregate(slice(holdout, -7, 7), 0D, (sum, p) -> sum + {level} * {weight}) / 7"
+
+    angle = "2 * pi() * pmod(unix_date(p.ds), 7) / 7"
+    waves = [f"2 * {wave}({pair} * {angle})" for pair in range(1, WEEKLY.order + 1) for wave in ("sin", "cos")]
+    error = f"coalesce(p.y - {'p.y_before' if family == 'naive' else value}, 0D)"
+    return {
+        "y_scale": F.lit(1.0),
+        "k": F.expr(f"{slope} * datediff(last_ds, first_ds)"),
+        "m": F.expr(mean_level("1")),
+        "sigma": F.expr(f"sqrt(aggregate(history, 0D, (sum, p) -> sum + pow({error}, 2)) / (n_history - 1))"),
+        "weekly": F.array(*[F.expr(mean_level(wave)) for wave in waves]),
+        **dict.fromkeys(["changepoints", "deltas", "yearly", "daily", "left_out"], F.array()),
+        "converged": F.lit(True),
+        "settings": F.lit(None),
+    }
+
+
+def fit_best_family(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fit every family to labelled days, and keep the ``family`` that does best on each series' holdout.
+
+    The result has the form of :func:`~tillcast.models.additive.fit_packed`, so that any winner is
+    registered and served like an additive model. A series without a held-out value is 'too_short'.
+    """
+    is_newest = F.col("ds") == F.max("ds").over(whole_series(keys))
+    blanked = {"y": "if(days_on = 0, y, NULL)", "is_history": "is_history AND days_on = 0"}
+    probed = repeat_daily(days, F.when(is_newest, PROBE_DAYS + 1).otherwise(1)).withColumns(
+        {**{name: F.expr(value) for name, value in blanked.items()}, "is_holdout": F.expr("is_holdout OR days_on > 0")}
+    )
+    before = [F.lag("y").over(in_time_order([*keys, "is_history", *alike])) for alike in (["weekday"], [])]
+    probed = probed.withColumn("weekday", F.weekday("ds")).withColumn("y_before", F.coalesce(*before))
+    fitted = materialize(_fit_families(probed, keys, "y_before"))
+
+    scores = evaluate(_holdout_by_family(fitted, keys, MIN_HISTORY), [*keys, "family"], count_as="n_test")
+    winners = best_family(scores.where("n_test > 0"), keys).select(*keys, F.col("best").alias("family"))
+    chosen = join_on_keys(fitted, winners, keys, "left")
+    for family in BASELINES:
+        wins, coefficients = F.col("family") == family, _baseline_coefficients(family).items()
+        chosen = chosen.withColumns({name: F.when(wins, value).otherwise(F.col(name)) for name, value in coefficients})
+    return chosen.withColumn("status", F.expr("if(family IS NULL, 'too_short', status)"))
+
+
 def forecast_with_best_family(totals: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """Predict the ``horizon`` days after every series with the ``family`` that did best on its holdout.
 
@@ -63,7 +127,7 @@ def forecast_with_best_family(totals: DataFrame, keys: Sequence[str], horizon: i
     padded = with_future_days(spread(totals.select(*keys, "ds", "y"), keys), keys, horizon)
     twice = padded.withColumn("is_trial", F.expr("explode(if(lead_days = 0, array(true, false), array(false)))"))
     copy = [*keys, "is_trial"]
-    predictions = materialize(family_predictions(label_days(twice, copy, horizon), copy))
+    predictions = materialize(family_predictions(label_days(twice, copy, horizon), copy, min_history=1))
 
     scores = evaluate(predictions.where("is_trial"), [*keys, "family"], count_as="n_test")
     winners = best_family(scores, keys).select(*keys, "best")

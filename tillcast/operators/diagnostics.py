@@ -56,17 +56,18 @@ def white_noise_test(df: DataFrame, keys: Sequence[str], max_lag: int = 14) -> D
 
     A lag is weighed by the pairs that it really has, so gaps do not blunt the test. ``n_lags``
     counts the lags with pairs, and ``worst_lag`` is the one with the strongest autocorrelation.
+    The results are null for a series that does not vary.
     """
-    lags = autocorrelation(df, keys, max_lag).where("acf IS NOT NULL")
+    lags = autocorrelation(df, keys, max_lag)
     tested = lags.groupBy(*keys).agg(
         F.max("n").alias("n"),
-        F.count("*").alias("n_lags"),
+        F.count("acf").alias("n_lags"),
         F.expr("sum(n * (n + 2) * acf * acf / n_pairs)").alias("q_stat"),
-        F.expr("max_by(lag_days, (abs(acf), -lag_days))").alias("worst_lag"),
+        F.expr("max_by(lag_days, (abs(acf), -lag_days)) FILTER (WHERE acf IS NOT NULL)").alias("worst_lag"),
     )
     # The 95% point of the chi-squared distribution, by the approximation of Wilson and Hilferty.
     critical = f"n_lags * pow(1 - 2 / (9 * n_lags) + {NormalDist().inv_cdf(0.95)}D * sqrt(2 / (9 * n_lags)), 3)"
-    return tested.withColumn("autocorrelated", F.expr(f"q_stat > {critical}"))
+    return tested.withColumn("autocorrelated", F.expr(f"if(n_lags > 0, q_stat > {critical}, NULL)"))
 
 
 def unit_root_test(df: DataFrame, keys: Sequence[str]) -> DataFrame:

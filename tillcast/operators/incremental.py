@@ -1,35 +1,44 @@
 """Keep stored tables current batch by batch, for scheduled loads and streams alike.
 
-Every step is labelled with its batch, so a batch that is applied again changes nothing.
+A batch that is applied again changes nothing, and no row is passed over for arriving late or out of order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import finite_or_null, is_finite
-from tillcast.operators.pruning import value_range, within_range_of
+from tillcast.operators.pruning import within_range_of
 from tillcast.operators.skew import greatest_per_key
-from tillcast.sources.scratch import cached
-from tillcast.sources.tables import AppendTable, KeyedTable
+from tillcast.sources.catalog import FILE_COLUMNS
+from tillcast.sources.scratch import materialize
+from tillcast.sources.tables import AppendTable, KeyedTable, new_label
 
 TOTAL_KEYS = ("store", "ds")
 FORECAST_KEYS = ("store", "forecaster", "ds")
 
 
-def arrived_since(table: KeyedTable, stored_column: str, rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column``, which grows as rows arrive, is past the table's greatest ``stored_column``."""
-    if not table.exists():
-        return rows
-    _, merged_until = value_range(table.read(), stored_column)
-    return rows.where(merged_until.isNull() | (F.col(column) > merged_until))
+def unconsumed(rows: DataFrame, consumed: AppendTable) -> tuple[DataFrame, DataFrame]:
+    """The files of ``rows`` that ``consumed`` does not list, and the rows of all files that are as recent.
 
-
-def in_batches(df: DataFrame, column: str, count: int) -> list[tuple[str, DataFrame]]:
-    """Cut rows into up to ``count`` equal ranges of an integer or timestamp column, in order and labelled."""
+    A file that was written again counts as new, and so does a source that cannot name its files.
+    The filter on the files' times keeps Spark from opening the older ones.
+    """
+    new_files = rows.select(*FILE_COLUMNS).distinct()
+    if consumed.exists():
+        new_files = new_files.join(consumed.read(), list(FILE_COLUMNS), "left_anti")
+    new_files = materialize(new_files)
+    count, oldest = new_files.agg(F.count("*"), F.min(F.unix_micros("file_modification_time"))).first()
+    if oldest is None:
+        return new_files, rows if count else rows.limit(0)
+    return new_files, rows.where(F.col("file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+
+
+def in_batches(df: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut rows into up to ``count`` equal ranges of an integer or timestamp column, in order."""
     if count < 1:
         raise ValueError(f"There must be at least one batch, got {count}.")
     first, last = df.agg(F.min(column), F.max(column)).first()
@@ -38,40 +47,22 @@ def in_batches(df: DataFrame, column: str, count: int) -> list[tuple[str, DataFr
     batches, rest = [], df
     for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
         is_due = F.col(column) <= F.lit(str(end)).cast(df.schema[column].dataType)
-        batches.append((f"{first}-until-{end}", rest.where(is_due)))
+        batches.append(rest.where(is_due))
         rest = df.where(~is_due)
     return batches
 
 
-def merge_into(table: KeyedTable, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``rows`` with the stored rows of the same keys, and upsert the outcome.
-
-    ``combine`` reduces rows of the table's form to one per key. It must be associative, so that
-    the outcome does not depend on how the rows were cut into batches.
-    """
-    if table.has(label):
-        return
-    if not table.exists():
-        table.upsert(combine(rows), label)
-        return
-    with cached(combine(rows)) as batch:
-        stored = within_range_of(table.read(matching=batch), batch, table.keys[-1])
-        table.upsert(combine(stored.unionByName(batch)), label)
-
+def append_unseen(table: AppendTable, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Append and return those of the distinct ``rows`` whose ``identity`` the table does not hold yet."""
+    if table.exists():
+        rows = rows.join(within_range_of(table.read(), rows, identity[0]), list(identity), "left_anti").to(rows.schema)
+    return table.append_once(new_label("load"), lambda: rows)
 
-def append_unseen(table: AppendTable, rows: DataFrame, label: str, identity: Sequence[str], near: str) -> DataFrame:
-    """Append and return those of the distinct ``rows`` whose ``identity`` the table does not hold yet.
 
-    Copies of a row agree in the non-null column ``near``, so only that range of the table is searched.
-    """
-
-    def unseen() -> DataFrame:
-        if not table.exists():
-            return rows
-        seen = within_range_of(table.read(), rows, near)
-        return rows.join(seen, list(identity), "left_anti").select(*rows.columns)
-
-    return table.append_once(label, unseen)
+def _one_line_totals(lines: DataFrame) -> DataFrame:
+    return lines.where("store IS NOT NULL AND date IS NOT NULL").selectExpr(
+        "store", "date AS ds", "1L AS n_lines", "sales AS raw_sum", "loaded_at AS last_loaded_at"
+    )
 
 
 def _combine_totals(rows: DataFrame) -> DataFrame:
@@ -85,12 +76,26 @@ def _combine_totals(rows: DataFrame) -> DataFrame:
     return sums.withColumn("y", finite_or_null("raw_sum"))
 
 
+def sum_lines(lines: DataFrame) -> DataFrame:
+    """Ledger lines as rows of a stored table of daily totals."""
+    return _combine_totals(_one_line_totals(lines))
+
+
+def days_of(lines: DataFrame) -> DataFrame:
+    """The stores and days that ledger lines belong to."""
+    return _one_line_totals(lines).select(*TOTAL_KEYS).distinct()
+
+
 def merge_sales_lines(totals: KeyedTable, lines: DataFrame, label: str) -> None:
-    """Add a batch of ledger lines, of any age, to a stored table of daily totals."""
-    rows = lines.where("store IS NOT NULL AND date IS NOT NULL").selectExpr(
-        "store", "date AS ds", "1L AS n_lines", "sales AS raw_sum", "loaded_at AS last_loaded_at"
-    )
-    merge_into(totals, rows, label, _combine_totals)
+    """Add a batch of ledger lines, of any age and not seen before, to a stored table of daily totals."""
+    totals.merge(_one_line_totals(lines), label, _combine_totals)
+
+
+def refresh_days(totals: KeyedTable, ledger: DataFrame, lines: DataFrame) -> None:
+    """Sum the days that ``lines`` touch afresh from the ``ledger``, so it is harmless if some were seen before."""
+    days = materialize(days_of(lines))
+    fresh = within_range_of(sum_lines(ledger), days, "ds").join(days, list(TOTAL_KEYS), "left_semi")
+    totals.upsert(fresh, new_label("refresh"))
 
 
 def newest_forecasts(issued: DataFrame) -> DataFrame:
@@ -100,6 +105,6 @@ def newest_forecasts(issued: DataFrame) -> DataFrame:
     return greatest_per_key(bounded, FORECAST_KEYS, ["issued_on", "forecast_id"])
 
 
-def merge_issued_forecasts(current: KeyedTable, issued: DataFrame, label: str) -> None:
-    """Merge a batch of published predictions into the table of the newest; an older issue never wins."""
-    merge_into(current, issued, label, newest_forecasts)
+def merge_issued_forecasts(current: KeyedTable, issued: DataFrame) -> None:
+    """Merge published predictions, seen before or not, into the table of the newest; an older issue never wins."""
+    current.merge(issued, new_label("issues"), newest_forecasts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,6 +57,20 @@ def daily_totals(facts: DataFrame, keys: Sequence[str], time: str, value: str) -
     )
 
 
+def totals_as_known(facts: DataFrame, keys: Sequence[str], issues: Sequence[date]) -> DataFrame:
+    """The daily totals of ``ds`` and ``y`` as they were known on each day ``issued_on`` of ``issues``.
+
+    A row is known from the day after its date, or from the day on which it was ``loaded_at`` if that is
+    later. Rows are summed before they are repeated for the issues, so the facts are shuffled only once.
+    """
+    days = F.lit(sorted(set(issues))).cast("array<date>")
+    known_from = F.greatest(F.date_add("ds", 1), F.col("loaded_at").cast("date"), F.array_min(days))
+    arrivals = facts.where(F.col("ds") < F.array_max(days)).groupBy(*keys, "ds", known_from.alias("known_from"))
+    known = arrivals.agg(F.sum("y").alias("y")).withColumn("issued_on", F.explode(days))
+    totals = known.where("known_from <= issued_on").groupBy(*keys, "issued_on", "ds")
+    return totals.agg(finite_or_null(F.sum("y")).alias("y"))
+
+
 def order_by_time(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
     """Sort by key and date, for final output."""
     return df.orderBy(*keys, F.desc("ds") if descending else F.asc("ds"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import metrics
 from tillcast.functions.numeric import is_finite
 from tillcast.operators import evaluation
-from tillcast.operators.incremental import FORECAST_KEYS, arrived_since, in_batches, merge_issued_forecasts
+from tillcast.operators.incremental import FORECAST_KEYS, in_batches, merge_issued_forecasts
 from tillcast.operators.pruning import within_range_of
 from tillcast.operators.splitting import HORIZON, holdout_split
 from tillcast.plans.common import STORE, store_totals
@@ -24,9 +24,14 @@ from tillcast.sources.tables import Output, new_label
 SOURCE_OF_STORE = ("store", "forecaster")
 
 
+def _placed_issues(spark: SparkSession, source: str) -> DataFrame:
+    """The published rows that name a store and a day, as only these can meet a total."""
+    return ISSUED_FORECASTS.read(spark, source).where("store IS NOT NULL AND ds IS NOT NULL")
+
+
 def _with_actuals(spark: SparkSession, source: str, totals: DataFrame) -> DataFrame:
     """The published rows whose day has a total. Only the part of the ledger that they span is read."""
-    issued = ISSUED_FORECASTS.read(spark, source)
+    issued = _placed_issues(spark, source)
     return evaluation.align(within_range_of(totals, issued, "ds"), issued, STORE)
 
 
@@ -39,9 +44,9 @@ def upsert_current_forecasts(
 ) -> DataFrame:
     """Keep ``current_forecasts``, the newest prediction per store, source and day, merging issues in batches."""
     current = Output(spark, output).keyed("current_forecasts", FORECAST_KEYS)
-    issued = arrived_since(current, "forecast_id", ISSUED_FORECASTS.read(spark, source), "forecast_id")
-    for label, batch in in_batches(issued, "forecast_id", batches) or [("empty", issued)]:
-        merge_issued_forecasts(current, batch, label)
+    issued = ISSUED_FORECASTS.read(spark, source)
+    for batch in in_batches(issued, "forecast_id", batches) or [issued]:
+        merge_issued_forecasts(current, batch)
     return current.read()
 
 
@@ -50,7 +55,7 @@ def holdout_forecast_pairs(
 ) -> DataFrame:
     """Line up each store's held-out totals with the newest predictions issued before the holdout began."""
     holdout = holdout_split(store_totals(spark, source, table), STORE, horizon)
-    pairs = evaluation.issued_before_holdout(ISSUED_FORECASTS.read(spark, source), holdout, STORE)
+    pairs = evaluation.issued_before_holdout(_placed_issues(spark, source), holdout, STORE)
     return pairs.select(*SOURCE_OF_STORE, "ds", "issued_on", "y", "yhat", metrics.error().alias("residual"))
 
 
@@ -70,7 +75,7 @@ def issued_forecast_accuracy(
 def extended_accuracy_metrics(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:
     """Score published forecasts with metrics that survive zero sales: bias, median error, WAPE, sMAPE and MASE."""
     # MASE needs every total, so both uses share one sum of the whole ledger.
-    totals, issued = store_totals(spark, source, table), ISSUED_FORECASTS.read(spark, source).where(is_finite("yhat"))
+    totals, issued = store_totals(spark, source, table), _placed_issues(spark, source).where(is_finite("yhat"))
     scores = evaluation.robust_metrics(evaluation.align(totals, issued, STORE), SOURCE_OF_STORE)
     return evaluation.with_scaled_error(scores, totals, STORE).drop("mae")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.packing import days_for_fitting
 from tillcast.operators import events
-from tillcast.operators.cleaning import training_history
+from tillcast.operators.cleaning import DEFAULT_RULE, FenceRule, training_history
 from tillcast.operators.receipts import hourly_totals, usable_receipts
 from tillcast.operators.series import daily_totals, to_series
 from tillcast.operators.splitting import HORIZON
@@ -17,6 +17,7 @@ from tillcast.sources.catalog import locate, read_source
 from tillcast.sources.inputs import DEPLOYMENTS, HOLIDAYS, PROMOTIONS, RECEIPTS, REGISTRY, SALES, STORES
 
 STORE = ("store",)
+PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
 
 # A store's model is registered under this name, followed by an underscore and the store number.
 MODEL_NAME = "chain.planning.demand"
@@ -25,10 +26,18 @@ MODEL_NAME = "chain.planning.demand"
 SHIPMENTS = {"table": "lineitem", "keys": ("l_suppkey",), "time": "l_shipdate", "value": "l_quantity"}
 
 
-def keyed_facts(spark: SparkSession, source: str, table: str, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """The rows of any fact table as ``keys``, ``ds`` and ``y``. A row with a null key belongs to no series."""
+def keyed_facts(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    nullable_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of any fact table as ``keys``, ``ds`` and ``y``, but for those with a null in a key not nullable."""
     facts = to_series(read_source(spark, locate(spark, str(source), table)), keys, time, value)
-    return facts.dropna(subset=[*keys, "ds"])
+    return facts.dropna(subset=[*(key for key in keys if key not in nullable_keys), "ds"])
 
 
 def store_sales(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
@@ -46,9 +55,11 @@ def store_history(spark: SparkSession, source: str, table: str | None = None, ho
     return training_history(store_totals(spark, source, table), STORE, horizon)
 
 
-def store_days(spark: SparkSession, source: str, table: str | None = None, horizon: int = HORIZON) -> DataFrame:
+def store_days(
+    spark: SparkSession, source: str, table: str | None = None, horizon: int = HORIZON, rule: FenceRule = DEFAULT_RULE
+) -> DataFrame:
     """Every store's daily totals, labelled as history or holdout and partitioned for fitting."""
-    return days_for_fitting(store_totals(spark, source, table), STORE, horizon)
+    return days_for_fitting(store_totals(spark, source, table), STORE, horizon, rule)
 
 
 def store_hours(spark: SparkSession, source: str) -> DataFrame:
@@ -56,9 +67,9 @@ def store_hours(spark: SparkSession, source: str) -> DataFrame:
     return hourly_totals(usable_receipts(RECEIPTS.read(spark, source)))
 
 
-def deployed_endpoints(spark: SparkSession, source: str) -> DataFrame:
+def deployed_endpoints(spark: SparkSession, source: str, registry: str | None = None) -> DataFrame:
     """Every endpoint with the model that it is pinned to, if it has one."""
-    return endpoint_models(DEPLOYMENTS.read(spark, source), REGISTRY.read(spark, source))
+    return endpoint_models(DEPLOYMENTS.read(spark, source), REGISTRY.read(spark, source, registry))
 
 
 def holidays_by_store(spark: SparkSession, source: str) -> DataFrame:

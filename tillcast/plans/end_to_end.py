@@ -1,22 +1,35 @@
-"""The whole flow in one restartable job."""
+"""Whole flows, from a fact table to served predictions, each as one restartable job.
+
+Calling a job again with the same ``output`` resumes a stopped run without redoing its finished stages,
+and after a finished run it trains and deploys the next versions. A named ``run`` is done at most once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.additive import fit_packed
-from tillcast.models.packing import pack
-from tillcast.operators.report import chart_data
+from tillcast.models.forecasting import pack_totals
+from tillcast.models.packing import days_for_fitting
+from tillcast.models.prediction import score
+from tillcast.models.selection import fit_best_family
+from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
+from tillcast.operators.report import REPORT_DAYS, attach_actuals
+from tillcast.operators.series import daily_totals
+from tillcast.operators.skew import salted_join
 from tillcast.operators.splitting import HORIZON
-from tillcast.plans.common import MODEL_NAME, STORE, store_days
-from tillcast.registry.deployments import deployments_after, endpoint_models, rollout_of_latest
+from tillcast.plans import lifecycle, scoring
+from tillcast.plans.common import MODEL_NAME, PREDICTION, SHIPMENTS, STORE, keyed_facts, store_totals
+from tillcast.registry.deployments import VERSION_KEY, deployments_after, endpoint_models, rollout_of_latest
+from tillcast.registry.metric_log import run_values
 from tillcast.registry.training import TrainingRun
 from tillcast.serving.calls import answer_with_documents, route_calls
-from tillcast.serving.documents import decode_predictions, encode_records
-from tillcast.sources.inputs import DEPLOYMENTS
+from tillcast.serving.documents import decode_predictions, encode_history
+from tillcast.sources.inputs import DEPLOYMENTS, REGISTRY
 from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import Output
+from tillcast.sources.tables import Output, Run
 
 
 def ledger_to_report(
@@ -26,25 +39,123 @@ def ledger_to_report(
     table: str | None = None,
     model: str = MODEL_NAME,
     horizon: int = HORIZON,
-    run: str = "first",
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    run: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Prepare, fit, evaluate, register and deploy every store's model, call it with JSON and chart the answer.
 
     Each stage is a table in ``output``: ``series``, ``fitted_series``, ``run_metrics``,
-    ``model_registry``, ``deployments``, ``requests``, ``responses`` and ``report``. Repeat the
-    ``run`` name to resume after a stop without redoing finished stages; a new name trains and
-    deploys the next versions.
+    ``model_registry``, ``fit_problems``, ``deployments``, ``requests``, ``responses`` and ``report``.
     """
-    training = TrainingRun(Output(spark, output), model, STORE, run)
-    series = training.stage("series", lambda: pack(store_days(spark, source, table, horizon), STORE))
-    history = series.select("store", F.inline("history"))
+    training = TrainingRun(Output(spark, output), model, STORE, "flow", run)
+    series, responses = _train_and_call(training, store_totals(spark, source, table), horizon, settings)
+    report = training.stage("report", lambda: _report(responses, series))
+    training.finish()
+    return report
+
 
-    training.register(lambda: fit_packed(series))
+def serve_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    model: str,
+    nullable_keys: Sequence[str] = (),
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    run: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Register, deploy and call a model for every series of any fact table, and return the decoded answers.
+
+    Writes the tables of :func:`ledger_to_report` but for the report. In ``nullable_keys``, null is a value
+    like any other; a row with any other null key belongs to no series.
+    """
+    training = TrainingRun(Output(spark, output), model, keys, "flow", run)
+    totals = daily_totals(keyed_facts(spark, source, table, keys, time, value, nullable_keys), keys, "ds", "y")
+    series, responses = _train_and_call(training, totals, horizon, settings)
+    training.finish()
+    served = decode_predictions(responses.select(*keys, *VERSION_KEY, "response"))
+    paired = attach_actuals(served, series.select(*keys, F.inline("history")), keys)
+    return paired.select(*keys, *VERSION_KEY, "ds", "y", *PREDICTION)
+
+
+def serve_shipment_forecasts(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Serve a model of the shipped quantity for each supplier and return flag: a key of two columns."""
+    columns = SHIPMENTS | {"keys": ("l_suppkey", "l_returnflag"), "nullable_keys": ("l_returnflag",)}
+    served = serve_table(spark, source, **columns, model="chain.logistics.shipments", output=output)
+    return served.withColumnsRenamed({"l_suppkey": "supplier", "l_returnflag": "return_flag"})
+
+
+def serve_best_family(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    model: str = MODEL_NAME,
+    horizon: int = HORIZON,
+    run: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Register and deploy each store's best model, whatever its family, and predict from the stored tables alone.
+
+    Writes the tables of a training run, ``deployments`` and ``predictions``. Stores that are too short
+    to compare are listed in ``fit_problems``.
+    """
+    training = TrainingRun(Output(spark, output), model, STORE, "contest", run)
+    days = days_for_fitting(store_totals(spark, source, table), STORE, horizon)
+    training.register(lambda: fit_best_family(days, STORE))
+    deployed = training.stage("deployments", lambda: _deploy(training))
+
+    def predictions() -> DataFrame:
+        models = endpoint_models(deployed, training.registry.versions()).where("has_model").drop("history_ds")
+        scored = models.join(run_values(training.metric_log.entries()).select("run_id", "rmse"), "run_id")
+        forecast = score(scored, ["store", "version", "family", "rmse"], horizon, include_history=False)
+        return forecast.selectExpr("store", "ds", "int(version) AS version", "family", "rmse", *PREDICTION)
+
+    served = training.stage("predictions", predictions)
+    training.finish()
+    return served
+
+
+def train_deploy_score(
+    spark: SparkSession,
+    source: str,
+    *,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    run: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Train and register, deploy, then score every endpoint: three jobs that share nothing but stored tables.
+
+    The result says beside each prediction which ``store`` it is for and whether this run ``retrained`` the model.
+    """
+    cycle = Run(Output(spark, output), "cycle", run)
+    tables = cycle.output.location
+    new = lifecycle.train_and_register(spark, source, settings=settings, run=cycle.name, output=tables)
+    lifecycle.deploy_latest_versions(spark, source, output=tables)
+    predictions = scoring.score_deployed_versions(spark, tables, output=tables)
+    cycle.finish()
+    versions = REGISTRY.read(spark, tables).join(new.selectExpr("run_id", "true AS retrained"), "run_id", "left")
+    described = salted_join(predictions, versions.select(*VERSION_KEY, "store", "retrained"), VERSION_KEY, "endpoint")
+    return described.fillna({"retrained": False}).select(
+        "endpoint", *VERSION_KEY, "store", "retrained", "ds", "yhat", "yhat_upper", "yhat_lower"
+    )
+
+
+def _train_and_call(
+    training: TrainingRun, totals: DataFrame, horizon: int, settings: ModelSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Run every stage up to the endpoints' answers, and give the packed series and the responses."""
+    series = training.stage("series", lambda: pack_totals(totals, training.keys, horizon, settings.rule))
+    training.register(lambda: settings.fit_packed(series, horizon))
     deployed = training.stage("deployments", lambda: _deploy(training))
-    requests = training.stage("requests", lambda: _requests(training, history, deployed))
-    responses = training.stage("responses", lambda: _responses(training, requests, deployed, horizon))
-    return training.stage("report", lambda: _report(responses, history))
+    requests = training.stage("requests", lambda: _requests(training, series, deployed))
+    return series, training.stage("responses", lambda: _responses(training, requests, deployed, horizon))
 
 
 def _deploy(training: TrainingRun) -> DataFrame:
@@ -53,21 +164,31 @@ def _deploy(training: TrainingRun) -> DataFrame:
     return deployments_after(rollout_of_latest(current, training.registry.versions()))
 
 
-def _requests(training: TrainingRun, history: DataFrame, deployed: DataFrame) -> DataFrame:
-    """One call per store that has an endpoint, carrying the store's history."""
-    endpoints = deployed.groupBy("name", "version").agg(F.min("endpoint").alias("endpoint"))
-    addressed = encode_records(history, STORE).withColumn("name", training.model_name).join(endpoints, "name")
-    return addressed.selectExpr(
-        "store AS call_id", "endpoint", "store", "int(version) AS version", "document AS request"
+def _requests(training: TrainingRun, series: DataFrame, deployed: DataFrame) -> DataFrame:
+    """One call per series that has an endpoint, carrying the series' history."""
+    endpoints = deployed.groupBy(*VERSION_KEY).agg(F.min("endpoint").alias("endpoint"))
+    addressed = series.where("n_history > 0").withColumn("name", training.model_name).join(endpoints, "name")
+    return addressed.select(
+        F.col("name").alias("call_id"),
+        "endpoint",
+        *training.keys,
+        "name",
+        F.col("version").cast("int"),
+        encode_history(training.keys).alias("request"),
     )
 
 
 def _responses(training: TrainingRun, requests: DataFrame, deployed: DataFrame, horizon: int) -> DataFrame:
     endpoints = materialize(endpoint_models(deployed, training.registry.versions()))
-    return answer_with_documents(materialize(route_calls(requests, endpoints)), endpoints, horizon)
+    # Each endpoint gets one call, so none is busy.
+    busy = endpoints.selectExpr("endpoint", "1L AS n").limit(0)
+    return answer_with_documents(materialize(route_calls(requests, endpoints, busy)), endpoints, horizon, busy)
 
 
-def _report(responses: DataFrame, history: DataFrame) -> DataFrame:
-    predictions = decode_predictions(responses.select("store", "version", "response"))
-    chart = chart_data(predictions, history, STORE)
-    return chart.select("store", "ds", "version", "y", "yhat", "yhat_lower", "yhat_upper")
+def _report(responses: DataFrame, series: DataFrame) -> DataFrame:
+    """The recent and future predictions with their history values, which are cut from the packed series."""
+    tails = series.withColumn("since", F.date_sub(F.array_max("history.ds"), REPORT_DAYS)).selectExpr(
+        "store", "since", "map_from_entries(filter(history, day -> day.ds >= since)) AS actuals"
+    )
+    served = decode_predictions(responses.select("store", "version", "response").join(tails, "store"))
+    return served.where("ds >= since").selectExpr("store", "ds", "version", "actuals[ds] AS y", *PREDICTION)

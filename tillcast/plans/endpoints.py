@@ -38,9 +38,11 @@ def answer_logged_requests(
     Writes one JSON response per answered call to ``responses``, and the others to ``failed_calls``.
     """
     tables, endpoints = Output(spark, output), materialize(deployed_endpoints(spark, source))
-    routed = materialize(calls.route_calls(REQUESTS.read(spark, source), endpoints))
+    requests = REQUESTS.read(spark, source)
+    sizes = calls.calls_per_endpoint(requests)
+    routed = materialize(calls.route_calls(requests, endpoints, sizes))
     failed = tables.publish("failed_calls", routed.where("outcome <> 'ok'"))
-    answered = tables.publish("responses", calls.answer_with_documents(routed, endpoints, horizon))
+    answered = tables.publish("responses", calls.answer_with_documents(routed, endpoints, horizon, sizes))
     outcomes = answered.unionByName(failed, allowMissingColumns=True)
     return outcomes.select("call_id", "outcome", "n_predictions", "final_ds", "future_total")
 
@@ -56,10 +58,12 @@ def decode_prediction_responses(spark: SparkSession, source: str, *, output: str
     Writes the successful calls whose response cannot be read to ``unreadable_responses``.
     """
     successful = CALLS.read(spark, source).where(calls.succeeded())
-    answers = calls.once_per_call(successful.select("call_id", "store", "response"))
-    unreadable = documents.read_responses(answers).where("predictions IS NULL").drop("predictions")
-    Output(spark, output).publish("unreadable_responses", unreadable)
-    return documents.decode_predictions(answers)
+    parsed = documents.read_responses(successful).selectExpr(
+        "call_id", "store", "if(predictions IS NULL, response, NULL) AS response", "predictions"
+    )
+    answers = materialize(calls.once_per_call(parsed))
+    Output(spark, output).publish("unreadable_responses", answers.where("predictions IS NULL").drop("predictions"))
+    return documents.flatten_predictions(answers)
 
 
 def recent_forecast_report(

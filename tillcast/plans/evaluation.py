@@ -12,8 +12,10 @@ from tillcast.models import baselines, pooled, recurrent, selection
 from tillcast.models.additive import MIN_HISTORY, model_table
 from tillcast.models.arima import arima_holdout
 from tillcast.models.forecasting import fit_totals, holdout_scores
+from tillcast.models.kernels.additive import MIN_SIGMA
 from tillcast.models.packing import pack
 from tillcast.models.prediction import predict, predict_at
+from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
 from tillcast.models.smoothing import smoothing_holdout
 from tillcast.operators.diagnostics import white_noise_test
 from tillcast.operators.evaluation import evaluate, holdout_predictions
@@ -28,21 +30,31 @@ from tillcast.sources.tables import Output, new_label
 
 
 def evaluate_holdout(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit each store's additive model and score it on the held-out days with MAE, MSE, RMSE and MAPE."""
-    return holdout_scores(fit_totals(store_totals(spark, source, table), STORE, horizon), STORE)
+    return holdout_scores(settings.fit(store_totals(spark, source, table), STORE, horizon), STORE)
 
 
 def holdout_period_predictions(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Show each store's forecast from the first held-out date onward, day by day beside the actual sales.
 
     It is the detail behind :func:`evaluate_holdout`, and also covers the days within ``horizon``
     of the history on which the store reported nothing.
     """
-    fitted = materialize(fit_totals(store_totals(spark, source, table), STORE, horizon))
+    fitted = materialize(settings.fit(store_totals(spark, source, table), STORE, horizon))
     holdout = fitted.select("store", F.inline("holdout"))
     ends = fitted.where("status = 'ok'").selectExpr("store", "last_ds AS ds")
     dates = future_frame(ends, STORE, horizon).drop("lead_days").union(holdout.drop("y")).distinct()
@@ -53,18 +65,30 @@ def holdout_period_predictions(
 def residual_autocorrelation(
     spark: SparkSession, source: str, *, table: str | None = None, max_lag: int = 14
 ) -> DataFrame:
-    """Test whether each store's additive model leaves a pattern in its errors, which a lag model could use."""
+    """Test whether each store's additive model leaves a pattern in its errors, which a lag model could use.
+
+    A model that fits its history exactly leaves only rounding errors, and its results are null.
+    """
     fitted = fit_totals(store_totals(spark, source, table), STORE).where("status = 'ok'")
-    residuals = predict_at(fitted, "history").select("store", "ds", metrics.error().alias("y"))
+    residual = F.when(F.col("sigma") > 1.001 * MIN_SIGMA, metrics.error()).otherwise(0.0)
+    residuals = predict_at(fitted, "history").select("store", "ds", residual.alias("y"))
     return white_noise_test(residuals, STORE, max_lag)
 
 
 def evaluate_table(
-    spark: SparkSession, source: str, *, table: str, keys: Sequence[str], time: str, value: str, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and score the series of any fact table, given its key, time and value columns."""
     totals = daily_totals(keyed_facts(spark, source, table, keys, time, value), keys, "ds", "y")
-    return holdout_scores(fit_totals(totals, keys, horizon), keys)
+    return holdout_scores(settings.fit(totals, keys, horizon), keys)
 
 
 def evaluate_supplier_shipments(spark: SparkSession, source: str, *, horizon: int = HORIZON) -> DataFrame:

@@ -3,73 +3,109 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import days_after, hours_after
+from tillcast.functions.seasonality import SEASONS
 from tillcast.models.additive import AdditiveConfig, fit_packed, fit_problems, model_table
-from tillcast.models.baselines import fit_linear
-from tillcast.models.forecasting import (
-    ForecastRun,
-    fit_totals,
-    forecast_with_regressors,
-    history_and_future,
-    run_forecast,
-)
+from tillcast.models.baselines import extend_lines, fit_linear
+from tillcast.models.forecasting import ForecastRun, forecast_fitted, forecast_with_regressors, history_and_future
 from tillcast.models.packing import all_history, days_for_fitting, pack
-from tillcast.models.prediction import predict_at, score
+from tillcast.models.prediction import predict_at
 from tillcast.models.selection import forecast_with_best_family
+from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
 from tillcast.operators.receipts import hourly_grid
-from tillcast.operators.series import daily_totals, select_series, whole_series
+from tillcast.operators.series import daily_totals, select_series, totals_as_known, whole_series
 from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.operators.timeline import weekly_means
 from tillcast.plans.common import (
+    PREDICTION,
     SHIPMENTS,
     STORE,
     keyed_facts,
     store_days,
     store_history,
     store_hours,
-    store_sales,
     store_totals,
     with_store_events,
 )
-from tillcast.sources.inputs import LEDGER
+from tillcast.sources.inputs import LEDGER, LOADED_SALES
 from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import Output
+from tillcast.sources.tables import Output, by_day, new_label
+
+# Settings for short-term planning: only the weekly pattern, 80% intervals, and few days taken for outliers.
+SHORT_TERM = ModelSettings(interval_width=0.8, yearly=False, daily=False, fence_factor=3.0)
 
-PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
+# The weekly issues that a backfill makes unless it is given others.
+ISSUE_DATES = ("2024-06-03", "2024-06-10", "2024-06-17", "2024-06-24")
 
 # Two days show each hour of the day twice.
 MIN_HOURS = 48
 
 
 def fit_additive_models(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit a trend with yearly, weekly and daily seasonality to every store, giving one model row each.
 
     Writes ``models``, and ``fit_problems`` for stores too short to fit and fits that did not converge.
     """
     tables = Output(spark, output)
-    fitted = materialize(fit_totals(store_totals(spark, source, table), STORE, horizon))
+    fitted = materialize(settings.fit(store_totals(spark, source, table), STORE, horizon))
     tables.publish("fit_problems", fit_problems(fitted, STORE))
-    return tables.publish("models", model_table(fitted, STORE))
+    described = ["settings", "interval_z"]
+    return tables.publish("models", model_table(fitted, STORE, *described)).drop(*described)
 
 
 def forecast_all_stores(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Fit every store and predict its history and ``horizon`` further days, with 95% intervals.
+    """Fit every store and predict its history and ``horizon`` further days, by default with 95% intervals.
 
     Writes ``models``, ``forecast`` and ``fit_problems``; a rerun replaces them.
     """
-    run = run_forecast(store_sales(spark, source, table), STORE, "date", "sales", horizon)
+    run = forecast_fitted(settings.fit(store_totals(spark, source, table), STORE, horizon), STORE, horizon)
     return _publish(run, Output(spark, output))
 
 
+def forecast_with_settings(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = 14,
+    settings: ModelSettings = SHORT_TERM,
+    output: str | None = None,
+) -> DataFrame:
+    """Forecast every store with the caller's settings, and show the trend and each season that is on.
+
+    Writes ``models``, which keep their settings, ``forecast`` and ``fit_problems``; a rerun replaces them.
+    """
+    tables = Output(spark, output)
+    fitted = materialize(settings.fit(store_totals(spark, source, table), STORE, horizon))
+    tables.publish("fit_problems", fit_problems(fitted, STORE))
+    tables.publish("models", model_table(fitted, STORE, "settings", "interval_z"))
+    seasons = [season.name for season in SEASONS if getattr(settings, season.name)]
+    forecast = history_and_future(fitted, days_after("last_ds", horizon))
+    return tables.publish("forecast", forecast.select("store", "ds", "y", "trend", *seasons, *PREDICTION))
+
+
 def forecast_table(
     spark: SparkSession,
     source: str,
@@ -79,6 +115,7 @@ def forecast_table(
     time: str,
     value: str,
     horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
     output: str | None = None,
 ) -> DataFrame:
     """Forecast the series of any fact table, given its key, time and value columns.
@@ -86,7 +123,8 @@ def forecast_table(
     Writes ``models``, ``forecast``, ``holdout_metrics`` and ``fit_problems``; a rerun replaces them.
     """
     tables = Output(spark, output)
-    run = run_forecast(keyed_facts(spark, source, table, keys, time, value), keys, "ds", "y", horizon)
+    totals = daily_totals(keyed_facts(spark, source, table, keys, time, value), keys, "ds", "y")
+    run = forecast_fitted(settings.fit(totals, keys, horizon), keys, horizon)
     tables.publish("holdout_metrics", run.metrics)
     return _publish(run, tables)
 
@@ -106,29 +144,69 @@ def _publish(run: ForecastRun, tables: Output) -> DataFrame:
 
 
 def forecast_single_store(
-    spark: SparkSession, source: str, *, table: str | None = None, store: int = 1, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    store: int = 1,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Forecast one store: its fitted history and ``horizon`` further days, with components and intervals."""
-    fitted = fit_totals(select_series(store_totals(spark, source, table), store=store), STORE, horizon)
+    fitted = settings.fit(select_series(store_totals(spark, source, table), store=store), STORE, horizon)
     forecast = history_and_future(fitted, days_after("last_ds", horizon))
     return forecast.select("ds", "y", "trend", "yearly", "weekly", "daily", *PREDICTION)
 
 
 def forecast_next_days(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    output: str | None = None,
 ) -> DataFrame:
     """The operational forecast: fit with nothing held out, and predict the days after each store's newest date.
 
     Writes ``next_days``; a rerun replaces it.
     """
-    days = store_days(spark, source, table, horizon=0).withColumn("newest_ds", F.max("ds").over(whole_series(STORE)))
-    fitted = fit_packed(pack(days, ["store", "newest_ds"])).where("status = 'ok'")
+    days = store_days(spark, source, table, 0, settings.rule)
+    days = days.withColumn("newest_ds", F.max("ds").over(whole_series(STORE)))
+    fitted = settings.fit_packed(pack(days, ["store", "newest_ds"]), horizon).where("status = 'ok'")
     forecast = predict_at(fitted, days_after("newest_ds", horizon)).select(
         "store", "ds", F.datediff("ds", "newest_ds").alias("lead_days"), "n_history", *PREDICTION
     )
     return Output(spark, output).publish("next_days", forecast)
 
 
+def backfill_forecast_issues(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    issues: Sequence[str] = ISSUE_DATES,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    output: str | None = None,
+) -> DataFrame:
+    """Make the forecasts that were due on the dates ``issues``, each from the sales that had arrived by then.
+
+    All issues share one pass over the ledger. They are added to ``forecast_issues``, where an issue that
+    is made again replaces its own rows and no others.
+    """
+    dates, keys = sorted({date.fromisoformat(str(issue)) for issue in issues}), ["store", "issued_on"]
+    lines = LOADED_SALES.read(spark, source, table).where("store IS NOT NULL")
+    totals = totals_as_known(lines.withColumnsRenamed({"date": "ds", "sales": "y"}), STORE, dates)
+    fitted = settings.fit(totals, keys, 0).where("status = 'ok'")
+    fitted = fitted.withColumn("history_total", F.expr("aggregate(history.y, 0D, (total, y) -> total + y)"))
+    forecast = predict_at(fitted, days_after("issued_on", horizon))
+    forecast = forecast.select(*keys, "ds", "n_history", "last_ds", "history_total", *PREDICTION)
+    published = Output(spark, output).partitioned("forecast_issues", by_day("issued_on"))
+    published.replace_parts([str(issue) for issue in dates], forecast, new_label("backfill"))
+    return published.read().where(F.col("issued_on").isin(dates))
+
+
 def best_family_forecast(
     spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
@@ -144,24 +222,34 @@ def linear_trend_forecast(
     Writes the lines as ``linear_models``, in the form in which any model is registered and served.
     """
     lines = fit_linear(store_history(spark, source, table, horizon), STORE)
-    return score(Output(spark, output).publish("linear_models", lines), STORE, horizon, include_history=False)
+    return extend_lines(Output(spark, output).publish("linear_models", lines), STORE, horizon)
 
 
 def department_forecasts(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit one model per store and department, and predict its holdout. Lines without one form a department."""
     keys = ("store", "dept")
     lines = LEDGER.only("date", *keys, "sales").read(spark, source, table).where("store IS NOT NULL")
-    fitted = fit_totals(daily_totals(lines, keys, "date", "sales"), keys, horizon)
+    fitted = settings.fit(daily_totals(lines, keys, "date", "sales"), keys, horizon)
     return predict_at(fitted.where("status = 'ok'"), "holdout").select(*keys, "ds", "n_history", "y", *PREDICTION)
 
 
 def chain_total_forecast(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Forecast the whole chain as one series. A store's spoilt day is left out instead of spoiling the sum."""
-    fitted = fit_totals(daily_totals(store_totals(spark, source, table), (), "ds", "y"), (), horizon)
+    fitted = settings.fit(daily_totals(store_totals(spark, source, table), (), "ds", "y"), (), horizon)
     return history_and_future(fitted, days_after("last_ds", horizon)).select("ds", "y", *PREDICTION)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import receipts, validation
-from tillcast.operators.incremental import TOTAL_KEYS, append_unseen, arrived_since, in_batches, merge_sales_lines
+from tillcast.operators import incremental, receipts, validation
+from tillcast.operators.incremental import TOTAL_KEYS
 from tillcast.operators.timeline import weeks_and_months
 from tillcast.plans.common import STORE, store_hours, store_totals
 from tillcast.sources.inputs import LEDGER, LOADED_SALES, RECEIPTS, STORES, UPLOADS
@@ -20,17 +20,18 @@ def load_sales_uploads(
     """Parse uploaded "date,store,sales" lines, and return the status and typed values of each.
 
     The lines come from the uploads table, or from the files at ``text_files``, where a line's
-    number in its file is its ``upload_id``. Good lines are appended to ``accepted_sales`` and bad
-    ones to ``quarantined_lines``. Lines that are there already are not added again.
+    ``upload_id`` is a hash of its file, its number there and its text. Good lines are appended to
+    ``accepted_sales`` and bad ones to ``quarantined_lines``. Lines that are there already are not
+    added again; a file that is sent again adds the lines that it has gained or changed.
     """
     if text_files:
-        lines = read_lines(spark, text_files).withColumnRenamed("line_no", "upload_id")
+        lines = read_lines(spark, text_files).withColumn("upload_id", F.xxhash64("file_name", "line_no", "raw_line"))
     else:
         lines = UPLOADS.read(spark, source)
     classified, tables = validation.classify_lines(lines), Output(spark, output)
     routes = {"accepted_sales": validation.accepted_lines, "quarantined_lines": validation.rejected_lines}
     for name, route in routes.items():
-        append_unseen(tables.log(name), route(classified), new_label("load"), ["file_name", "upload_id"], "upload_id")
+        incremental.append_unseen(tables.log(name), route(classified), ["file_name", "upload_id"])
     return classified.select("upload_id", "status", "ds", "store", "sales")
 
 
@@ -80,18 +81,25 @@ def merge_late_sales(
 ) -> DataFrame:
     """Keep ``current_totals`` up to date by merging newly loaded lines into it, however old their dates.
 
-    The table starts from the lines loaded before ``cutoff``. Each run then merges, in ``batches``,
-    what was loaded after the newest line that the table holds, so a stopped run resumes by itself.
-    The result shows every total beside its starting value and how it came about.
+    The table starts as ``initial_totals``, from the lines loaded before ``cutoff``. Each run then takes
+    the ledger's files that ``merged_files`` does not list yet, and in ``batches`` by load time sums the
+    days that they touch afresh. So no line is missed or counted twice, whatever its load time, and a
+    stopped run resumes by itself. The result shows every total beside its starting value.
     """
-    lines = LOADED_SALES.read(spark, source).dropna(subset=["store", "date"])
-    totals = Output(spark, output).keyed("current_totals", TOTAL_KEYS)
-    is_initial = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    merge_sales_lines(totals, lines.where(is_initial), "initial")
-    for label, batch in in_batches(arrived_since(totals, "last_loaded_at", lines, "loaded_at"), "loaded_at", batches):
-        merge_sales_lines(totals, batch, label)
-
-    initial = totals.upserted("initial").selectExpr(*TOTAL_KEYS, "y AS y_before", "n_lines AS n_before")
+    ledger, tables = LOADED_SALES.read_with_files(spark, source), Output(spark, output)
+    totals, merged = tables.keyed("current_totals", TOTAL_KEYS), tables.log("merged_files")
+    new_files, arrived = incremental.unconsumed(ledger, merged)
+    is_initial, start = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"), tables.snapshot("initial_totals")
+    if not start.exists():
+        start.replace(incremental.sum_lines(ledger.where(is_initial)))
+        arrived = arrived.where(~is_initial)
+    totals.upsert(start.read(), "initial")
+    for batch in incremental.in_batches(arrived, "loaded_at", batches):
+        incremental.refresh_days(totals, ledger, batch)
+    if not new_files.isEmpty():
+        merged.append_once(new_label("merge"), lambda: new_files)
+
+    initial = start.read().selectExpr(*TOTAL_KEYS, "y AS y_before", "n_lines AS n_before")
     action = "CASE WHEN n_before IS NULL THEN 'inserted' WHEN n_before < n_lines THEN 'updated' ELSE 'unchanged' END"
     compared = totals.read().join(initial.hint("merge"), list(TOTAL_KEYS), "left")
     return compared.selectExpr(*TOTAL_KEYS, "y_before", "y", "n_lines", f"{action} AS action")

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import days_after
-from tillcast.models.additive import MIN_HISTORY, fit_packed
-from tillcast.models.forecasting import fit_totals
+from tillcast.models.additive import MIN_HISTORY
 from tillcast.models.packing import pack
 from tillcast.models.prediction import predict_at
+from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
 from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.plans.common import MODEL_NAME, STORE, store_days, store_totals
-from tillcast.registry import deployments
+from tillcast.registry import challenge, deployments
 from tillcast.registry.metric_log import best_versions, run_values, version_history
 from tillcast.registry.training import TrainingRun
 from tillcast.registry.versions import latest_versions
+from tillcast.sources.catalog import InputTable
 from tillcast.sources.inputs import DEPLOYMENTS, REGISTRY, RUN_METRICS
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Output
 
 
-def _continue_registry(spark: SparkSession, source: str, model: str, run: str, output: str | None) -> TrainingRun:
+def _continue_registry(tables: Output, source: str, model: str, purpose: str, run: str | None) -> TrainingRun:
     """A training run whose registry and metric log start as copies of the source's."""
-    training = TrainingRun(Output(spark, output), model, STORE, run)
+    spark, training = tables.spark, TrainingRun(tables, model, STORE, purpose, run)
     training.registry.start_from(REGISTRY.read(spark, source))
     training.metric_log.start_from(RUN_METRICS.read(spark, source))
     return training
@@ -37,16 +38,19 @@ def train_and_register(
     table: str | None = None,
     model: str = MODEL_NAME,
     horizon: int = HORIZON,
-    run: str = "training",
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    run: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Train and score every store, register each model as the next version of its name, and log its metrics.
 
-    ``model_registry`` and ``run_metrics`` in the output start as copies of the source's. Repeat the
-    ``run`` name to resume a stopped run; give a new one to train again.
+    ``model_registry`` and ``run_metrics`` in the output start as copies of the source's. Calling the job
+    again resumes a stopped run, and trains anew after a finished one; a named ``run`` is done at most
+    once. Stores that are too short, and fits that did not converge, are listed in ``fit_problems``.
     """
-    training = _continue_registry(spark, source, model, run, output)
-    versions = training.register(lambda: fit_totals(store_totals(spark, source, table), STORE, horizon))
+    training = _continue_registry(Output(spark, output), source, model, "training", run)
+    versions = training.register(lambda: settings.fit(store_totals(spark, source, table), STORE, horizon))
+    training.finish()
     return versions.join(run_values(training.metric_log.entries()), "run_id").selectExpr(
         "name",
         "store",
@@ -67,7 +71,8 @@ def retrain_stale_models(
     table: str | None = None,
     model: str = MODEL_NAME,
     horizon: int = HORIZON,
-    run: str = "refresh",
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    run: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Refit only the stores whose newest model is missing, broken or older than their history.
@@ -75,14 +80,15 @@ def retrain_stale_models(
     New versions go to the output's copy of the registry, as in :func:`train_and_register`. The
     result shows what was done for each store and what its model now predicts for the next day.
     """
-    training = _continue_registry(spark, source, model, run, output)
+    training = _continue_registry(Output(spark, output), source, model, "refresh", run)
 
     def review() -> DataFrame:
-        packed = pack(store_days(spark, source, table, horizon), STORE)
+        packed = pack(store_days(spark, source, table, horizon, settings.rule), STORE)
         return training.with_refresh_action(packed.where(F.col("n_history") >= MIN_HISTORY))
 
     reviewed = training.stage("refresh_plan", review)
-    new = training.register(lambda: fit_packed(spread(reviewed.where("action <> 'kept'"), STORE)))
+    new = training.register(lambda: settings.fit_packed(spread(reviewed.where("action <> 'kept'"), STORE), horizon))
+    training.finish()
     resulting = reviewed.join(new.select("name", "run_id"), "name", "left")
     resulting = resulting.selectExpr("store", "action", "coalesce(run_id, latest_run_id) AS run_id")
     models = resulting.join(training.registry.versions().drop("store"), "run_id")
@@ -112,23 +118,26 @@ def version_metric_history(spark: SparkSession, source: str) -> DataFrame:
     return version_history(REGISTRY.read(spark, source), RUN_METRICS.read(spark, source))
 
 
-def _current_deployments(spark: SparkSession, source: str, tables: Output) -> DataFrame:
-    """The output's deployment table, or the source's until a job has written one."""
-    own = tables.snapshot("deployments")
-    return own.read() if own.exists() else DEPLOYMENTS.read(spark, source)
+def _current(table: InputTable, source: str, tables: Output) -> DataFrame:
+    """The output's own copy of a table, or the source's until a job has written one."""
+    own = tables.snapshot(table.name)
+    return own.read() if own.exists() else table.read(tables.spark, source)
 
 
-def deploy_latest_versions(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def deploy_latest_versions(
+    spark: SparkSession, source: str, *, registry: str | None = None, output: str | None = None
+) -> DataFrame:
     """Serve every model at its newest version: update the endpoints that exist and create the missing ones.
 
     Writes the changes as ``rollout``, the upserted copy as ``deployments``, and the endpoints whose
-    version is absent or unusable as ``unservable_endpoints``.
+    version is absent or unusable as ``unservable_endpoints``. The versions come from the table
+    ``registry``, else from the registry that a training job left in the output, else from the source.
     """
-    tables, registry = Output(spark, output), REGISTRY.read(spark, source)
-    current = _current_deployments(spark, source, tables)
-    rollout = tables.publish("rollout", deployments.rollout_of_latest(current, registry))
+    tables = Output(spark, output)
+    versions = REGISTRY.read(spark, source, registry) if registry else _current(REGISTRY, source, tables)
+    rollout = tables.publish("rollout", deployments.rollout_of_latest(_current(DEPLOYMENTS, source, tables), versions))
     deployed = tables.publish("deployments", deployments.deployments_after(rollout))
-    endpoints = deployments.endpoint_models(deployed, registry)
+    endpoints = deployments.endpoint_models(deployed, versions)
     tables.publish("unservable_endpoints", deployments.unservable_endpoints(endpoints))
     return rollout.selectExpr("endpoint", "name", "old_version", "int(version) AS version", "action")
 
@@ -139,10 +148,42 @@ def promote_best_versions(spark: SparkSession, source: str, *, output: str | Non
     Writes the changes as ``rollout`` and the updated copy as ``deployments``.
     """
     tables = Output(spark, output)
-    best = materialize(best_versions(REGISTRY.read(spark, source), RUN_METRICS.read(spark, source)))
-    rollout = tables.publish("rollout", deployments.rollout_of(_current_deployments(spark, source, tables), best))
+    best = materialize(best_versions(_current(REGISTRY, source, tables), _current(RUN_METRICS, source, tables)))
+    rollout = tables.publish("rollout", deployments.rollout_of(_current(DEPLOYMENTS, source, tables), best))
     tables.publish("deployments", deployments.deployments_after(rollout))
     switched = rollout.where("action = 'updated'").groupBy("name").count()
     return best.join(switched, "name", "left").selectExpr(
         "name", "version_no AS best_version", "run_id", "rmse", "n_candidates", "coalesce(count, 0) AS n_switched"
     )
+
+
+def deploy_if_better(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    model: str = MODEL_NAME,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    run: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Retrain every store, and switch an endpoint only if the new model beats its own on days that neither saw.
+
+    Writes the tables of :func:`train_and_register`, appends each decision with both errors to
+    ``deployment_decisions``, and writes the resulting copy of ``deployments``. No endpoint is created.
+    """
+    tables = Output(spark, output)
+    training = _continue_registry(tables, source, model, "challenge", run)
+    fitted = training.fitted(lambda: settings.fit(store_totals(spark, source, table), STORE, horizon))
+    challengers = training.register(lambda: fitted)
+
+    def decide() -> DataFrame:
+        earlier = training.registry.versions().join(challengers, "run_id", "left_anti")
+        champions = deployments.endpoint_models(_current(DEPLOYMENTS, source, tables), earlier).drop("history_ds")
+        return challenge.judge(materialize(champions), challengers.join(fitted.select("run_id", "holdout"), "run_id"))
+
+    decisions = tables.log("deployment_decisions").append_once(f"run-{training.name}", decide)
+    training.stage("deployments", lambda: deployments.deployments_after(decisions))
+    training.finish()
+    return decisions.drop("updated_at")

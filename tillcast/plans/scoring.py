@@ -9,6 +9,7 @@ from tillcast.functions.dates import days_after
 from tillcast.functions.numeric import ratio_to
 from tillcast.models.inspection import errors_since_training, trend_changes
 from tillcast.models.prediction import COMPONENTS, interval, predict_at, score, scoring_dates
+from tillcast.operators.pruning import value_range
 from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.plans.common import STORE, deployed_endpoints, store_totals
@@ -38,15 +39,18 @@ def score_latest_models(
 
 
 def score_deployed_versions(
-    spark: SparkSession, source: str, *, horizon: int = HORIZON, output: str | None = None
+    spark: SparkSession, source: str, *, registry: str | None = None, horizon: int = HORIZON, output: str | None = None
 ) -> DataFrame:
     """Predict the next ``horizon`` days for every endpoint, from exactly the version it is pinned to.
 
-    Writes the endpoints whose model cannot be loaded as ``unservable_endpoints``.
+    Writes ``deployed_predictions``, and the endpoints whose model cannot be loaded as ``unservable_endpoints``.
+    ``registry`` names a table of versions that lies outside the source.
     """
-    endpoints = materialize(deployed_endpoints(spark, source).drop("history_ds"))
-    Output(spark, output).publish("unservable_endpoints", unservable_endpoints(endpoints))
-    return score(endpoints.where("has_model"), ["endpoint", "name", "version"], horizon, include_history=False)
+    tables = Output(spark, output)
+    endpoints = materialize(deployed_endpoints(spark, source, registry).drop("history_ds"))
+    tables.publish("unservable_endpoints", unservable_endpoints(endpoints))
+    predictions = score(endpoints.where("has_model"), ["endpoint", "name", "version"], horizon, include_history=False)
+    return tables.publish("deployed_predictions", predictions)
 
 
 def forecast_components(spark: SparkSession, source: str, *, horizon: int = HORIZON) -> DataFrame:
@@ -72,9 +76,13 @@ def stored_trend_changes(spark: SparkSession, source: str, *, min_delta: float =
 
 
 def validate_models_on_new_data(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:
-    """Score each newest stored model on the sales since its training, beside its logged RMSE, to spot decay."""
-    models, identity = latest_models(REGISTRY.read(spark, source)), ["name", "version_no", "store", "run_id"]
-    errors = errors_since_training(models, store_totals(spark, source, table), STORE, identity)
+    """Score each newest stored model on the sales since its training, beside its logged RMSE, to spot decay.
+
+    The ledger is read only from the end of the oldest model's history onward.
+    """
+    models = materialize(latest_models(REGISTRY.read(spark, source)).drop("history_ds"))
+    totals = store_totals(spark, source, table).where(F.col("ds") > value_range(models, "last_ds")[0])
+    errors = errors_since_training(models, totals, STORE, ["name", "version_no", "store", "run_id"])
     logged = run_values(RUN_METRICS.read(spark, source)).selectExpr("run_id", "rmse AS logged_rmse")
     return errors.join(logged, "run_id", "left").select(
         "name",

@@ -14,7 +14,7 @@ VERSION_KEY = ("name", "version")
 
 def endpoint_models(deployments: DataFrame, registry: DataFrame) -> DataFrame:
     """Every endpoint with the registry row of exactly its name and version; ``has_model`` if that is usable."""
-    pinned = deployments.select("endpoint", *VERSION_KEY)
+    pinned = deployments.select("endpoint", *VERSION_KEY, "updated_at")
     deployed = join_on_keys(registry, pinned.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
     versions = greatest_per_key(deployed.withColumn("has_model", is_usable()), VERSION_KEY, ["has_model", "run_id"])
     # Models are many times larger in memory than in their files, by which Spark would size a broadcast.
@@ -57,10 +57,11 @@ def _changes(endpoints: DataFrame, version: Column, is_new: Column) -> DataFrame
         F.col("version").alias("old_version"),
         version.alias("version"),
         action.alias("action"),
-        F.when(action == "unchanged", F.col("updated_at")).otherwise(utc_now()).alias("updated_at"),
+        "updated_at",
     )
 
 
 def deployments_after(rollout: DataFrame) -> DataFrame:
-    """The deployment table that a rollout leaves."""
-    return rollout.select("endpoint", *VERSION_KEY, "updated_at")
+    """The deployment table that a rollout leaves. Only an endpoint whose version changes counts as updated."""
+    updated_at = F.when(F.expr("version <=> old_version"), F.col("updated_at")).otherwise(utc_now())
+    return rollout.select("endpoint", *VERSION_KEY, updated_at.alias("updated_at"))

@@ -7,42 +7,55 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.additive import model_table
+from tillcast.models.additive import fit_problems, model_table
 from tillcast.models.forecasting import holdout_scores
 from tillcast.models.packing import last_history_date
 from tillcast.registry.metric_log import MetricLog
 from tillcast.registry.versions import EXAMPLE_ROWS, ModelRegistry, latest_versions, series_model_name
-from tillcast.sources.tables import Output
+from tillcast.sources.catalog import SchemaError
+from tillcast.sources.tables import Output, Run
 
+# The columns of registries, deployments and calls, which a key must not be named after.
+RESERVED_NAMES = frozenset(
+    "name version run_id created_at family history_ds endpoint call_id request response outcome pos".split()
+)
 
-class TrainingRun:
-    """One named run that trains ``model`` for many series, with its tables in ``output``.
 
-    The fit is stored first, the metrics are logged next and the versions are registered last, so a
-    version is never visible without its metrics. Starting a run again under the same name skips the
-    steps that finished; a new name makes new versions.
+class TrainingRun(Run):
+    """One run that trains ``model`` for many series, with its tables in ``output``.
+
+    The fit is stored first, the metrics are logged next and the versions are registered after that,
+    so a version is never visible without its metrics. A run that is resumed skips its finished steps.
     """
 
-    def __init__(self, output: Output, model: str, keys: Sequence[str], name: str) -> None:
-        self.output = output
+    def __init__(self, output: Output, model: str, keys: Sequence[str], purpose: str, name: str | None = None) -> None:
+        if clashes := sorted(RESERVED_NAMES.intersection(key.lower() for key in keys)):
+            raise SchemaError(f"Rename the key columns {', '.join(clashes)}: the registry uses these names.")
+        super().__init__(output, purpose, name)
         self.keys = list(keys)
-        self.name = name
         self.model_name = series_model_name(model, keys)
         self.registry = ModelRegistry(output.log("model_registry"), keys)
         self.metric_log = MetricLog(output.log("run_metrics"))
 
-    def stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """This run's content of ``table``, which is built only if the run has not stored it yet."""
-        return self.output.snapshot(table).replace_once(f"run-{self.name}", build)
+    def fitted(self, fit: Callable[[], DataFrame]) -> DataFrame:
+        """The series that ``fit`` returns, stored once with their model's ``name`` and a ``run_id``."""
+        return self.stage(
+            "fitted_series", lambda: self.registry.with_run_ids(fit().withColumn("name", self.model_name), self.name)
+        )
 
     def register(self, fit: Callable[[], DataFrame]) -> DataFrame:
-        """Score, log and register the series that ``fit`` returns, and give the new versions."""
-        fitted = self.stage(
-            "fitted_series", lambda: self.registry.with_run_ids(fit().withColumn("name", self.model_name), self.name)
-        ).where("status = 'ok'")
+        """Score, log and register the series that ``fit`` returns, list their problems, and give the new versions."""
+        series = self.fitted(fit)
+        fitted = series.where("status = 'ok'")
         self.metric_log.log(holdout_scores(fitted, ["run_id"]), self.name)
-        example = F.slice(F.reverse("history"), 1, EXAMPLE_ROWS).alias("input_example")
-        return self.registry.register(model_table(fitted, self.keys, "name", "run_id", "settings", example), self.name)
+        family = "family" if "family" in fitted.columns else F.lit("additive").alias("family")
+        described = [name for name in ("converged", "interval_z", "settings") if name in fitted.columns]
+        example = F.slice(F.reverse("history"), 1, EXAMPLE_ROWS)
+        example = F.transform(example, lambda day: F.struct(day["ds"], day["y"])).alias("input_example")
+        models = model_table(fitted, self.keys, "name", "run_id", family, *described, example)
+        versions = self.registry.register(models, self.name)
+        self.stage("fit_problems", lambda: fit_problems(series, self.keys))
+        return versions
 
     def with_refresh_action(self, packed: DataFrame) -> DataFrame:
         """Add to packed series their model's ``name``, its ``latest_run_id`` and the ``action`` it needs.

@@ -26,6 +26,9 @@ EXAMPLE_ROWS = 5
 
 # What is stored about a version besides its model. Imported versions may lack it.
 _DESCRIPTION_TYPES = {
+    "family": "string",
+    "converged": "boolean",
+    "interval_z": "double",
     "settings": "string",
     "input_schema": "string",
     "output_schema": "string",
@@ -114,8 +117,9 @@ class ModelRegistry:
     def register(self, models: DataFrame, run: str) -> DataFrame:
         """Store model rows as the next version of their ``name``, and return them as stored.
 
-        The rows need a distinct ``name`` and a ``run_id``, and may bring their ``settings`` and an
-        ``input_example``. If ``run`` has registered before, its versions are returned and nothing is added.
+        The rows need a distinct ``name`` and a ``run_id``, and may bring their ``family``, ``converged``,
+        ``interval_z``, ``settings`` and an ``input_example``.
+        If ``run`` has registered before, its versions are returned and nothing is added.
         """
         stamps = {
             "created_at": utc_now(),

@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import metrics
-from tillcast.functions.numeric import finite_or_null
+from tillcast.functions.dates import leading_date
+from tillcast.functions.numeric import is_finite
 from tillcast.models.prediction import COEFFICIENTS, forecast_output, predict_at, score
-from tillcast.operators.report import attach_actuals
+from tillcast.operators.evaluation import align
 from tillcast.operators.skew import greatest_per_key, join_on_keys, salted_join, spread
 from tillcast.operators.splitting import HORIZON
-from tillcast.serving.documents import (
-    encode_predictions,
-    flatten_predictions,
-    read_responses,
-    request_records,
-    requested_dates,
-)
+from tillcast.serving.documents import encode_predictions, read_responses, request_records, requested_dates
+from tillcast.sources.scratch import materialize
 
 # A call is a small row that turns into a large answer, so a busy endpoint is split early.
 CALLS_PER_TASK = 5_000
@@ -33,26 +29,36 @@ def succeeded() -> Column:
     return F.col("status_code").eqNullSafe(200)
 
 
-def _by_endpoint(calls: DataFrame, endpoints: DataFrame, how: str = "inner") -> DataFrame:
-    return salted_join(calls, endpoints, ["endpoint"], "call_id", how, CALLS_PER_TASK)
+def calls_per_endpoint(calls: DataFrame) -> DataFrame:
+    """The number ``n`` of each endpoint's calls, stored so that several joins can split the busy ones by it."""
+    return materialize(calls.groupBy("endpoint").agg(F.count("*").alias("n")))
 
 
-def route_calls(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
+def _by_endpoint(
+    calls: DataFrame, endpoints: DataFrame, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    return salted_join(calls, endpoints, ["endpoint"], "call_id", how, CALLS_PER_TASK, sizes)
+
+
+def route_calls(calls: DataFrame, endpoints: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Each call once, with its ``outcome`` in place of its request.
 
     The outcome is the first that applies of 'no_endpoint', 'no_model', 'bad_request' and 'ok'.
-    ``endpoints`` comes from :func:`tillcast.registry.deployments.endpoint_models`.
+    ``endpoints`` comes from :func:`tillcast.registry.deployments.endpoint_models`, and ``sizes``
+    from :func:`calls_per_endpoint`.
     """
     checked = once_per_call(calls.withColumn("has_records", request_records().isNotNull()).drop("request"))
     outcome = F.expr("""CASE WHEN has_model IS NULL THEN 'no_endpoint'
                              WHEN NOT has_model THEN 'no_model'
                              WHEN NOT has_records THEN 'bad_request'
                              ELSE 'ok' END""")
-    routed = _by_endpoint(checked, endpoints.select("endpoint", "has_model"), "left")
+    routed = _by_endpoint(checked, endpoints.select("endpoint", "has_model"), "left", sizes)
     return routed.withColumn("outcome", outcome).drop("has_records", "has_model")
 
 
-def answer_with_documents(routed: DataFrame, endpoints: DataFrame, periods: int = HORIZON) -> DataFrame:
+def answer_with_documents(
+    routed: DataFrame, endpoints: DataFrame, periods: int = HORIZON, sizes: DataFrame | None = None
+) -> DataFrame:
     """Give each 'ok' call its JSON ``response``: its model's history dates and ``periods`` further days.
 
     ``n_predictions``, ``final_ds`` and ``future_total`` describe the response. It does not depend on
@@ -68,11 +74,11 @@ def answer_with_documents(routed: DataFrame, endpoints: DataFrame, periods: int
         f"aggregate({future}, 0D, (total, yhat) -> total + yhat) AS future_total",
         "response",
     )
-    return _by_endpoint(answered, responses)
+    return _by_endpoint(answered, responses, sizes=sizes)
 
 
 def _with_models(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
-    return _by_endpoint(calls, endpoints.where("has_model").select("endpoint", *COEFFICIENTS))
+    return _by_endpoint(calls, endpoints.where("has_model").select("endpoint", *COEFFICIENTS, "interval_z"))
 
 
 def answer_with_rows(routed: DataFrame, endpoints: DataFrame, periods: int = HORIZON) -> DataFrame:
@@ -97,19 +103,19 @@ def newest_answers(calls: DataFrame) -> DataFrame:
 
 
 def endpoint_accuracy(calls: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per endpoint, its failed and empty calls and the errors of the predictions that it returned."""
-    answers = calls.withColumns({"ok": succeeded(), "response": F.when(succeeded(), F.col("response"))})
-    rows = flatten_predictions(read_responses(once_per_call(answers)), keep_empty=True)
-    # Every call has exactly one row whose place is null or 1, so calls are counted without a distinct.
-    return (
-        attach_actuals(rows.withColumn("yhat", finite_or_null("yhat")), totals, ["store"])
-        .groupBy("endpoint")
-        .agg(
-            F.expr("count_if(coalesce(pos, 1) = 1)").alias("n_calls"),
-            F.expr("count_if(NOT ok)").alias("n_failed"),
-            F.expr("count_if(ok AND pos IS NULL)").alias("n_empty"),
-            F.count(metrics.error()).alias("n_pairs"),
-            metrics.mae(),
-            metrics.rmse(),
-        )
+    """Per endpoint, its failed and empty calls and the errors of the predictions that it returned.
+
+    Responses are parsed before anything is shuffled, and only predictions that can have a total enter the join.
+    """
+    parsed = read_responses(calls.withColumn("response", F.when(succeeded(), F.col("response"))))
+    points = F.expr("transform(predictions, p -> struct(p.ds, p.yhat))").alias("points")
+    answers = materialize(once_per_call(parsed.select("call_id", "endpoint", "store", succeeded().alias("ok"), points)))
+    counts = answers.groupBy("endpoint").agg(
+        F.count("*").alias("n_calls"),
+        F.expr("count_if(NOT ok)").alias("n_failed"),
+        F.expr("count_if(ok AND (size(points) > 0) IS NOT TRUE)").alias("n_empty"),
     )
+    predicted = answers.select("endpoint", "store", F.inline("points")).withColumn("ds", leading_date(F.col("ds")))
+    pairs = align(totals, predicted.where(F.isnotnull("store") & F.isnotnull("ds") & is_finite("yhat")), ["store"])
+    errors = pairs.groupBy("endpoint").agg(F.count("*").alias("n_pairs"), metrics.mae(), metrics.rmse())
+    return counts.join(errors, "endpoint", "left").fillna({"n_pairs": 0})

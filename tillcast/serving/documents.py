@@ -37,6 +37,12 @@ def encode_records(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def encode_history(keys: Sequence[str]) -> Column:
+    """The request document of :func:`encode_records` for a series whose ``history`` is already packed."""
+    records = F.transform(F.reverse("history"), lambda day: F.struct(day["ds"].alias("ds"), *keys, day["y"].alias("y")))
+    return _document(REQUEST_KEY, records)
+
+
 def encode_predictions(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ``response`` per key, oldest prediction first, beside the same ``predictions`` as an array."""
     listed = forecast.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*FORECAST_COLUMNS))).alias("predictions"))

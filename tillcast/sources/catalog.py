@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,9 @@ ACCEPTED_TYPES = {
     "key": (T.AtomicType,),
 }
 
+# What tells one version of an input file from all others.
+FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it with an unusable type."""
@@ -63,7 +66,7 @@ def _converts(stored: T.DataType, declared: str) -> bool:
 
 def require_columns(df: DataFrame, columns: Mapping[str, str], subject: str = "the source") -> None:
     """Raise :class:`SchemaError` naming every one of ``columns`` that is absent or mistyped."""
-    stored = {field.name.lower(): field.dataType for field in df.schema}
+    stored = {column.name.lower(): column.dataType for column in df.schema}
     problems = []
     for name, declared in columns.items():
         found = stored.get(name.lower())
@@ -77,10 +80,11 @@ def require_columns(df: DataFrame, columns: Mapping[str, str], subject: str = "t
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table that jobs read: its usual name and its declared columns."""
+    """A table that jobs read: its usual name, its declared columns, and ``optional`` ones that it may lack."""
 
     name: str
     columns: Mapping[str, str]
+    optional: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -101,6 +105,16 @@ class InputTable:
         location = locate(spark, str(source), table or self.name)
         return self._conform(read_source(spark, location), location)
 
+    def read_with_files(self, spark: SparkSession, source: str) -> DataFrame:
+        """Like :meth:`read`, with the ``FILE_COLUMNS`` of each row's file. They are null for a view."""
+        location = locate(spark, str(source), self.name)
+        df = read_source(spark, location)
+        try:
+            origin = [df.metadataColumn("_metadata")[name].alias(name) for name in FILE_COLUMNS]
+        except AnalysisException:
+            origin = [F.lit(None).cast(declared).alias(name) for name, declared in FILE_COLUMNS.items()]
+        return self._conform(df, location, *origin)
+
     def stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table as a stream of the rows added to it, with the declared schema."""
         location = locate(spark, str(source), self.name)
@@ -122,7 +136,7 @@ class InputTable:
             location = f"{folder}/{{{name}}}"
         return reader.schema(self.schema).parquet(location)
 
-    def _conform(self, df: DataFrame, location: str) -> DataFrame:
+    def _conform(self, df: DataFrame, location: str, *extra: Column) -> DataFrame:
         require_columns(df, self.columns, location)
         zoned = {name.lower() for name, stored in df.dtypes if stored == "timestamp"}
 
@@ -131,4 +145,5 @@ class InputTable:
                 return in_utc(F.col(name)).alias(name)
             return F.expr(f"CAST({name} AS {declared}) AS {name}")
 
-        return df.select(*[converted(name, declared) for name, declared in self.columns.items()])
+        df = df.withColumns({name: F.lit(None) for name in self.optional if name not in df.columns})
+        return df.select(*[converted(*column) for column in {**self.columns, **self.optional}.items()], *extra)

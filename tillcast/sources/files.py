@@ -1,4 +1,4 @@
-"""Look at paths on any file system that the Spark session can reach."""
+"""Look at, make and rename paths on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
@@ -22,10 +22,24 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file unless it is there."""
     file_system, path = _open(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    file_system.createNewFile(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder unless it is there."""
+    file_system, path = _open(spark, location)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (file_system, path), (_, target) = _open(spark, location), _open(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(path, target):
+        raise OSError(f"Cannot move {location} to {destination}.")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

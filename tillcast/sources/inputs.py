@@ -67,6 +67,7 @@ REGISTRY = InputTable(
         "daily": "array<double>",
         "history_ds": "array<date>",
     },
+    optional={"interval_z": "double", "family": "string", "converged": "boolean", "settings": "string"},
 )
 
 # The metric log of training runs. A metric may be logged more than once.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,17 +10,24 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _temporary_folder() -> str:
+    own = tempfile.TemporaryDirectory(prefix="tillcast-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    return own.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without the setting gets a temporary folder. A cluster must name one.
+    A local session without the setting gets a temporary folder, which goes when the process ends.
+    A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillcast-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

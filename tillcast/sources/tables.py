@@ -1,9 +1,9 @@
-"""Parquet tables that stay readable when a job stops half-way.
+"""Ordinary Parquet folders that jobs write so that a stop half-way does no harm.
 
-A table is a folder of numbered writes, ``000001-<label>``, ``000002-<label>`` and so on. Each is an
-ordinary Spark write into a new folder and counts once Spark has put ``_SUCCESS`` in it. Nothing is
-renamed, overwritten or deleted, so the layout is as safe on an object store as on HDFS. The label
-lets a restarted job see what it has written already. A table takes one writer at a time.
+A table is the folder ``<output>/<name>``, and any reader finds exactly its current rows there. Spark
+writes new rows under ``<output>/_staged``, and only a finished write is renamed into the table.
+What it replaces is kept under ``<output>/_replaced``. Every write has a label, by which a restarted
+job sees what is done already. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import files
-from tillcast.sources.scratch import shared_folder
+from tillcast.sources.scratch import cached, shared_folder
 
-MAX_PARTS = 16
-
-_SUCCESS = "/_SUCCESS"
-_MERGED_FROM = "_merged-from-"
+# The partition column of tables that are cut into parts.
+PART = "part"
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -41,9 +39,24 @@ def new_label(purpose: str) -> str:
     return f"{purpose}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
 
 
+def by_day(column: str) -> Column:
+    """Parts that each hold one day of a date or a timestamp without a zone."""
+    return F.col(column).cast("date").cast("string")
+
+
+def by_month(column: str) -> Column:
+    """Parts that each hold one month."""
+    return F.trunc(F.col(column).cast("date"), "month").cast("string")
+
+
+def by_hash(column: str, parts: int = 16) -> Column:
+    """A fixed number of parts, for keys without a date."""
+    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("string")
+
+
 def _folder_label(label: str) -> str:
     """A label that is safe in a folder name and still distinct from every other."""
-    safe = re.sub(r"[^A-Za-z0-9_.-]", "-", label)
+    safe = re.sub(r"[^A-Za-z0-9_.-]|^[_.]", "-", label)
     return safe if safe == label else f"{safe}-{hashlib.sha256(label.encode()).hexdigest()[:8]}"
 
 
@@ -51,68 +64,46 @@ def _quoted(identifier: str) -> str:
     return f"`{identifier.replace('`', '``')}`"
 
 
-def _number(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[0])
-
-
-def _label(folder: str) -> str:
-    return folder.rpartition("/")[2].partition("-")[2]
-
-
 class _Table:
-    """A folder of numbered writes."""
+    """A table's folder, with the folders beside it for staged and replaced files."""
 
     def __init__(self, spark: SparkSession, location: str, format: str = "parquet") -> None:
         self.spark = spark
         self.location = location
         self.format = format
+        output, _, name = location.rpartition("/")
+        self._staging, self._archive = f"{output}/_staged/{name}", f"{output}/_replaced/{name}"
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return files.exists(self.spark, self._folder())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(self._finished(label))
-
-    def superseded(self) -> list[str]:
-        """The replaced and abandoned folders, which may expire once no reader or restart needs them."""
-        live = self._live()
-        newest = max(map(_number, live), default=0)
-        return [folder for folder in self._started() if _number(folder) < newest and folder not in live]
-
-    def _started(self) -> list[str]:
-        return files.matching(self.spark, f"{self.location}/[0-9]*-*")
-
-    def _live(self) -> list[str]:
-        return self._finished()
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._load([self._folder()])
 
-    def _finished(self, label: str | None = None) -> list[str]:
-        wanted = "*" if label is None else _folder_label(label)
-        markers = files.matching(self.spark, f"{self.location}/[0-9]*-{wanted}{_SUCCESS}")
-        folders = sorted((marker.removesuffix(_SUCCESS) for marker in markers), key=_number)
-        return [folder for folder in folders if label is None or _label(folder) == wanted]
+    def _folder(self) -> str:
+        return self.location
 
-    def _next_number(self) -> int:
-        return 1 + max(map(_number, self._started()), default=0)
+    def _staged(self, label: str) -> str:
+        return f"{self._staging}/{_folder_label(label)}"
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        folder = f"{self.location}/{self._next_number():06d}-{_folder_label(label)}"
-        rows.write.options(**_WRITE_OPTIONS).save(folder, self.format, mode="errorifexists")
-        self._schema = rows.schema
-        logger.info("Wrote %s", folder)
+    def _stage(self, rows: DataFrame, label: str, *partition: str) -> str:
+        staged = self._staged(label)
+        self._set_aside(staged, "unfinished")
+        rows.write.options(**_WRITE_OPTIONS).save(staged, self.format, "errorifexists", list(partition) or None)
+        self._schema = rows.drop(*partition).schema
+        logger.info("Wrote %s of %s", label, self.location)
+        return staged
 
-    def _write_once(self, label: str, build: Callable[[], DataFrame]) -> None:
-        if self.has(label):
-            logger.info("Skipped %s of %s, which is written already", label, self.location)
-        else:
-            self._write(build(), label)
+    def _set_aside(self, folder: str, reason: str) -> None:
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, f"{self._archive}/{new_label(reason)}")
 
     def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"No such write has finished in {self.location}.")
-        return self.spark.read.load(folders, self.format, self._schema)
+        # Without partition discovery, the names of the folders add no columns.
+        return self.spark.read.load(folders, self.format, self._schema, recursiveFileLookup=True)
 
 
 class SnapshotTable(_Table):
@@ -120,124 +111,136 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, label: str = "snapshot") -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
-        self._write(rows, label)
+        staged = self._stage(rows, label)
+        files.touch(self.spark, f"{staged}/_written-{_folder_label(label)}")
+        self._set_aside(self.location, "replaced")
+        files.move(self.spark, staged, self.location)
         return self.read()
 
     def replace_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return what was stored under ``label``, building and storing it first if need be."""
-        self._write_once(label, build)
-        return self._load(self._finished(label)[-1:])
-
-    def read(self) -> DataFrame:
-        """The content of the newest finished write."""
-        return self._load(self._live())
+        for folder in (self.location, f"{self._archive}/replaced-*"):
+            if marks := files.matching(self.spark, f"{folder}/_written-{_folder_label(label)}"):
+                return self._load([marks[-1].rpartition("/")[0]])
+        return self.replace(build(), label)
 
     def expose(self, name: str) -> None:
-        """Point the catalog view ``name`` at the present content, for readers that use plain SQL."""
-        (folder,) = self._live()
+        """Make the table known as the catalog view ``name``, for readers that use plain SQL."""
         view = ".".join(_quoted(part) for part in name.split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.format}.{_quoted(folder)}")
-
-    def _live(self) -> list[str]:
-        return self._finished()[-1:]
-
-
-class _BatchedTable(_Table):
-    """A table made of many batches, which are merged once there are more than ``max_parts`` to read."""
-
-    def __init__(self, spark: SparkSession, location: str, max_parts: int = MAX_PARTS) -> None:
-        super().__init__(spark, location)
-        self.max_parts = max_parts
-
-    def _merged(self, folders: list[str], whole: bool) -> DataFrame:
-        """The rows that take the place of the newest ``folders``, which may be the ``whole`` table."""
-        return self._load(folders)
-
-    def _add(self, label: str, build: Callable[[], DataFrame]) -> None:
-        self._write_once(label, build)
-        live = self._live()
-        if len(live) <= self.max_parts:
-            return
-        # A part is rewritten only when the parts after it have grown to its size, so large ones seldom are.
-        sizes = [files.size(self.spark, folder) for folder in live]
-        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        first = next(outgrown, len(live) - 2)
-        self._write(self._merged(live[first:], whole=first == 0), f"{_MERGED_FROM}{_number(live[first])}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.format}.{_quoted(self.location)}")
 
-    def _live(self) -> list[str]:
-        live = []
-        for folder in self._finished():
-            if _label(folder).startswith(_MERGED_FROM):
-                first_merged = int(_label(folder).removeprefix(_MERGED_FROM))
-                live = [earlier for earlier in live if _number(earlier) < first_merged]
-            live.append(folder)
-        return live
+    def _folder(self) -> str:
+        """The table's folder, or after a stop between the two renames of a write, its last content."""
+        if files.exists(self.spark, self.location):
+            return self.location
+        return max(files.matching(self.spark, f"{self._archive}/replaced-*"), default=self.location)
 
 
-class AppendTable(_BatchedTable):
-    """A table that grows by labelled batches, each of which is added once."""
+class AppendTable(_Table):
+    """A table that grows by labelled batches, each of which appears once and all at once, as ``batch=<label>``."""
 
     def append_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the batch stored under ``label``, building and appending it first if need be."""
-        self._add(label, build)
-        return self._load(self._finished(label))
-
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._load(self._live())
+        folder = f"{self.location}/batch={_folder_label(label)}"
+        if not files.exists(self.spark, folder):
+            files.move(self.spark, self._stage(build(), label), folder)
+        return self._load([folder])
 
 
-class KeyedTable(_BatchedTable):
-    """A table with one row per key, kept current by labelled batches of upserts. Keys are never null.
+class PartitionedTable(_Table):
+    """A table cut into folders by ``part``. A batch looks only at its own parts, however many came before.
 
-    A batch writes only the rows it changes, and reading takes each key's newest row. Rows are
-    stored in order of the last key, usually a date, so that a lookup can skip most of the table.
+    The parts of a batch appear one after another. If a job stops in between, writing the same label
+    again completes the batch.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_parts: int = MAX_PARTS) -> None:
-        super().__init__(spark, location, max_parts)
+    def __init__(self, spark: SparkSession, location: str, part: Column) -> None:
+        super().__init__(spark, location)
+        self.part = part
+
+    def has(self, label: str) -> bool:
+        """Whether all parts of the batch ``label`` are in place."""
+        return self._is_ready(label) and not self._waiting(label)
+
+    def replace_parts(self, parts: Sequence[str], rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the content of ``parts``, unless the batch ``label`` was written before."""
+        for staged in self._stage_parts(rows, label, parts):
+            name = staged.rpartition("/")[2]
+            self._set_aside(f"{self.location}/{name}", _folder_label(name.partition("=")[2]))
+            files.move(self.spark, staged, f"{self.location}/{name}")
+
+    def append_unseen(self, rows: DataFrame, label: str, identity: Sequence[str]) -> DataFrame:
+        """Append, once, and return those of the distinct ``rows`` whose ``identity`` is new to their part."""
+        with cached(rows):
+            parts = self._parts_of(rows)
+            unseen = rows.join(self._read_parts(parts, rows), list(identity), "left_anti").select(*rows.columns)
+            batch = f"/batch={_folder_label(label)}"
+            for staged in self._stage_parts(unseen, label):
+                files.move(self.spark, staged, f"{self.location}/{staged.rpartition('/')[2]}{batch}")
+        return self._read_parts(parts, rows, batch)
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall in, whose number the calendar or the hash bounds."""
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def _read_parts(self, parts: Sequence[str], like: DataFrame, within: str = "") -> DataFrame:
+        folders = [f"{self.location}/{PART}={part}{within}" for part in parts]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.spark.read.load(folders, self.format, like.schema, recursiveFileLookup=True)
+
+    def _is_ready(self, label: str) -> bool:
+        return files.exists(self.spark, f"{self._staged(label)}/_READY")
+
+    def _waiting(self, label: str) -> list[str]:
+        return files.matching(self.spark, f"{self._staged(label)}/{PART}=*")
+
+    def _stage_parts(self, rows: DataFrame, label: str, even_if_empty: Sequence[str] = ()) -> list[str]:
+        """Write the batch unless that is done, and give those of its folders that are not yet in the table."""
+        if not self._is_ready(label):
+            staged = self._stage(rows.withColumn(PART, self.part).hint("rebalance", PART), label, PART)
+            for part in even_if_empty:
+                files.make_folder(self.spark, f"{staged}/{PART}={part}")
+            if not self.exists():
+                # A file without rows tells readers the columns while the table is empty.
+                rows.limit(0).write.parquet(f"{staged}/{PART}=none")
+            files.touch(self.spark, f"{staged}/_READY")
+        return self._waiting(label)
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one row per key, kept current by rewriting the parts that a batch touches. Keys are never null."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], part: Column) -> None:
+        super().__init__(spark, location, part)
         self.keys = list(keys)
 
+    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``rows`` with the stored rows of the same keys, unless the batch ``label`` was applied before.
+
+        ``combine`` reduces rows of the table's form to one per key. It must be associative, so that
+        the outcome does not depend on how the rows were cut into batches.
+        """
+        with cached(combine(rows)) as batch:
+            parts = self._parts_of(batch)
+            self.replace_parts(parts, combine(self._read_parts(parts, batch).unionByName(batch)), label)
+
     def upsert(self, rows: DataFrame, label: str, delete_when: Column | None = None) -> None:
         """Insert or replace one row per key, unless the batch ``label`` was applied before.
 
         A row that meets ``delete_when`` takes its key out of the table instead.
         """
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        marked = rows.withColumns({"_deleted": deleted, "_write_no": F.lit(self._next_number())})
-        self._add(label, lambda: marked.sortWithinPartitions(self.keys[-1]))
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        return self._newest(self._live(), matching).where("NOT _deleted").drop("_deleted", "_write_no")
-
-    def upserted(self, label: str) -> DataFrame:
-        """The rows that the batch ``label`` inserted or replaced, as it left them."""
-        return self._newest(self._finished(label)).where("NOT _deleted").drop("_deleted", "_write_no")
-
-    def _newest(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        def load(some: list[str]) -> DataFrame:
-            rows = self._load(some)
-            if matching is None:
-                return rows
-            shared = [key for key in self.keys if key in matching.columns]
-            return rows.join(matching, shared, "left_semi").select(*rows.columns)
-
-        oldest = load(folders[:1])
-        if len(folders) == 1:
-            return oldest
-        # The oldest part is by far the largest. It only has to give up the keys that later ones hold.
-        later = load(folders[1:])
-        unchanged = oldest.join(later, self.keys, "left_anti").select(*oldest.columns)
-        newest = [F.expr(f"max_by(`{name}`, _write_no) AS `{name}`") for name in later.columns if name not in self.keys]
-        return unchanged.unionByName(later.groupBy(*self.keys).agg(*newest) if len(folders) > 2 else later)
-
-    def _merged(self, folders: list[str], whole: bool) -> DataFrame:
-        rows = self._newest(folders)
-        if whole:
-            # No older row is left that a deletion would have to hide.
-            rows = rows.where("NOT _deleted")
-        return rows.repartitionByRange(*reversed(self.keys)).sortWithinPartitions(self.keys[-1])
+        if self.has(label):
+            return
+        with cached(rows):
+            parts = self._parts_of(rows)
+            untouched = self._read_parts(parts, rows).join(rows, self.keys, "left_anti")
+            staying = rows if delete_when is None else rows.where(~delete_when.eqNullSafe(True))
+            self.replace_parts(parts, staying.unionByName(untouched), label)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that have the keys of a row of ``wanted``, read from their parts alone."""
+        like = self._load([f"{self.location}/{PART}=none"])
+        return self._read_parts(self._parts_of(wanted), like).join(wanted, self.keys, "left_semi")
 
 
 class Output:
@@ -259,10 +262,38 @@ class Output:
         """Open a table that is appended to."""
         return AppendTable(self.spark, f"{self.location}/{name}")
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """Open a table that is upserted by ``keys``."""
-        return KeyedTable(self.spark, f"{self.location}/{name}", keys)
+    def partitioned(self, name: str, part: Column) -> PartitionedTable:
+        """Open a table that is written part by part."""
+        return PartitionedTable(self.spark, f"{self.location}/{name}", part)
+
+    def keyed(self, name: str, keys: Sequence[str], part: Column | None = None) -> KeyedTable:
+        """Open a table that is upserted by ``keys``. Its parts are by default the months of the last key."""
+        return KeyedTable(self.spark, f"{self.location}/{name}", keys, by_month(keys[-1]) if part is None else part)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them as stored."""
         return self.snapshot(name).replace(rows)
+
+
+class Run:
+    """One run of a job that writes several tables.
+
+    Without a ``name``, runs of one ``purpose`` are numbered, and the number moves on only when a run
+    has finished. Calling the job again therefore resumes a stopped run and otherwise starts a new
+    one. A run with a name of the caller's is done at most once.
+    """
+
+    def __init__(self, output: Output, purpose: str, name: str | None = None) -> None:
+        self.output = output
+        marks = f"{output.location}/_finished/{purpose}"
+        self._mark = None if name else f"{marks}/{len(files.matching(output.spark, f'{marks}/*')) + 1}"
+        self.name = name or f"{purpose}-{self._mark.rpartition('/')[2]}"
+
+    def stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """This run's content of ``table``, which is built only if the run has not stored it yet."""
+        return self.output.snapshot(table).replace_once(f"run-{self.name}", build)
+
+    def finish(self) -> None:
+        """Record that all of the run's tables are written."""
+        if self._mark:
+            files.touch(self.output.spark, self._mark)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.incremental import append_unseen
 from tillcast.plans.common import deployed_endpoints
 from tillcast.serving.calls import answer_with_rows, route_calls
 from tillcast.sources.inputs import CALLS
 from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import Output
+from tillcast.sources.tables import Output, by_day
 from tillcast.streaming.runner import consume
 
 
@@ -26,11 +25,12 @@ def stream_request_scoring(
     Answers are appended to ``call_stream/answers``, and the other calls to ``unanswered_calls`` beside it.
     """
     tables = Output(spark, output).within("call_stream")
-    seen, answers, unanswered = (tables.log(name) for name in ("calls", "answers", "unanswered_calls"))
+    seen = tables.partitioned("calls", by_day("called_at"))
+    answers, unanswered = tables.log("answers"), tables.log("unanswered_calls")
     endpoints = materialize(deployed_endpoints(spark, source).drop("history_ds"))
 
     def handle(calls: DataFrame, label: str) -> None:
-        routed = append_unseen(seen, route_calls(calls, endpoints), label, ["call_id"], near="called_at")
+        routed = seen.append_unseen(route_calls(calls, endpoints), label, ["call_id"])
         unanswered.append_once(label, lambda: routed.where("outcome <> 'ok'"))
         answers.append_once(label, lambda: answer_with_rows(routed, endpoints))
 

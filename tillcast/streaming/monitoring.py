@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillcast.models.inspection import errors_since_training
 from tillcast.operators.evaluation import distance_outside, has_interval
-from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, merge_sales_lines, newest_forecasts
+from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, days_of, merge_sales_lines, newest_forecasts
 from tillcast.operators.pruning import value_range
 from tillcast.operators.skew import join_on_keys
 from tillcast.plans.common import STORE, deployed_endpoints
 from tillcast.sources.inputs import ISSUED_FORECASTS, LOADED_SALES
 from tillcast.sources.scratch import cached, materialize
-from tillcast.sources.tables import Output
+from tillcast.sources.tables import Output, by_hash
 from tillcast.streaming.runner import consume
 
 
@@ -35,15 +35,16 @@ def stream_model_errors(
     lines revise counts once and at its newest total.
     """
     tables = Output(spark, output).within("error_stream")
-    totals, errors = tables.keyed("daily_totals", TOTAL_KEYS), tables.keyed("model_errors", ["endpoint"])
+    totals = tables.keyed("daily_totals", TOTAL_KEYS)
+    errors = tables.keyed("model_errors", ["endpoint"], by_hash("endpoint"))
     models = materialize(deployed_endpoints(spark, source).where("has_model").drop("history_ds"))
 
     def handle(lines: DataFrame, label: str) -> None:
         merge_sales_lines(totals, lines, label)
-        stores = totals.upserted(label).select("store").distinct()
+        stores = days_of(lines).select("store").distinct()
         with cached(join_on_keys(models, stores, STORE, "left_semi")) as touched:
             trained_until, _ = value_range(touched, "last_ds")
-            actuals = totals.read(matching=touched.select("store").distinct()).where(F.col("ds") > trained_until)
+            actuals = totals.read().where(F.col("ds") > trained_until)
             scores = errors_since_training(touched, actuals, STORE, ["endpoint"])
             errors.upsert(scores.drop("coverage"), label, delete_when=F.col("n") == 0)
 
@@ -71,7 +72,7 @@ def stream_interval_alerts(
 
     def handle(lines: DataFrame, label: str) -> None:
         merge_sales_lines(totals, lines, label)
-        judged = intervals.join(totals.upserted(label), list(TOTAL_KEYS)).select(
+        judged = intervals.join(totals.read_keys(days_of(lines)), list(TOTAL_KEYS)).select(
             *FORECAST_KEYS,
             "y",
             "yhat_lower",

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import validation
-from tillcast.operators.incremental import TOTAL_KEYS, append_unseen, merge_into, merge_sales_lines
+from tillcast.operators.incremental import TOTAL_KEYS, merge_sales_lines
 from tillcast.operators.receipts import hourly_totals, usable_receipts
 from tillcast.sources.inputs import LOADED_SALES, RECEIPTS, UPLOADS
 from tillcast.sources.scratch import cached
-from tillcast.sources.tables import Output
+from tillcast.sources.tables import Output, by_day, by_hash
 from tillcast.streaming.runner import consume
 
 
@@ -44,17 +44,19 @@ def stream_hourly_receipts(
     """Keep ``receipt_stream/hourly_totals`` current, counting each receipt once however often it is sent.
 
     ``n_late`` counts the receipts that arrived more than an hour after the sale; they count in full.
+    A batch reads and writes only the days of its own receipts.
     """
     tables = Output(spark, output).within("receipt_stream")
-    seen, hours = tables.log("receipts"), tables.keyed("hourly_totals", ["store", "hour_start"])
+    seen = tables.partitioned("receipts", by_day("sold_at"))
+    hours = tables.keyed("hourly_totals", ["store", "hour_start"], by_day("hour_start"))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*hours.keys).agg(*[F.sum(name).alias(name) for name in ("n_receipts", "y", "n_late")])
 
     def handle(receipts: DataFrame, label: str) -> None:
-        new = append_unseen(seen, usable_receipts(receipts), label, ["receipt_id"], near="sold_at")
+        new = seen.append_unseen(usable_receipts(receipts), label, ["receipt_id"])
         n_late = F.expr("count_if(received_at > sold_at + INTERVAL 1 HOUR)").alias("n_late")
-        merge_into(hours, hourly_totals(new, n_late), label, add_up)
+        hours.merge(hourly_totals(new, n_late), label, add_up)
 
     consume(RECEIPTS, source, handle, tables, files_per_batch, every)
     return hours.read()
@@ -82,7 +84,7 @@ def stream_upload_files(
     Good lines are appended to ``accepted_sales`` and bad ones to ``quarantined_lines``, beside it.
     """
     tables = Output(spark, output).within("upload_stream")
-    tallies = tables.keyed("file_tallies", ["file_name"])
+    tallies = tables.keyed("file_tallies", ["file_name"], by_hash("file_name"))
 
     def handle(lines: DataFrame, label: str) -> None:
         with cached(validation.classify_lines(lines)) as classified:
@@ -97,7 +99,7 @@ def stream_upload_files(
                 F.col("ds").alias("last_ds"),
                 F.col("sales").alias("total_sales"),
             )
-            merge_into(tallies, one_line_tallies, label, _tally_files)
+            tallies.merge(one_line_tallies, label, _tally_files)
 
     consume(UPLOADS, source, handle, tables, files_per_batch, every)
     return tallies.read()
