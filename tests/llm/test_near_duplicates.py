@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import frame, nulls_last, odd_rows, prose, tally
-from tillcast.llm import queries
+from tillcast.llm import near_duplicates, queries
 from tillcast.llm.components import connected_components
 from tillcast.llm.kernels import minhash
 from tillcast.llm.near_duplicates import JaccardRule, drop_near_copies, near_copies
@@ -62,6 +62,17 @@ def test_tiled_groups_chains_boundaries_and_odd_rows(spark, without_broadcasts):
     assert {(301, 300, 1, False), (302, 302, 0, True), (401, 400, 1, False), (402, 402, 0, True)} <= set(found)
 
 
+def test_pages_from_one_template_are_verified_once_and_counted_exactly(spark, monkeypatch):
+    # With 1 word of their own all pages are linked, with 15 only through shorter ones, and with 30 none.
+    def page(number: int) -> str:
+        return prose(1, 104) + "".join(f" own{number}x{word}" for word in range((1, 15, 30)[number % 3]))
+
+    rows, verified, verify = [(number, page(number % 280)) for number in range(300)], [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda *args: verified.append(args[0].count()) or verify(*args))
+    assert tally(near_copies(frame(spark, rows), JaccardRule(block_rows=20)), *COLUMNS) == brute_force(rows)
+    assert verified == [3]
+
+
 def test_no_rows(spark):
     assert drop_near_copies(frame(spark, [])).count() == 0
 

@@ -49,7 +49,7 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def sign(batches: Iterable[pa.RecordBatch], width: int, bands: int, band_rows: int) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by its size, a digest of its shingles, its band keys and one byte per MinHash value."""
+    """Replace ``text`` by a digest of its shingles, its band keys and one byte per MinHash value."""
     seeds = mix(np.arange(bands * band_rows, dtype=np.uint64) + (1 << 32))
     for batch in slices(batches, "text", SLICE_BYTES):
         shingles, bounds = _shingle_hashes(batch["text"], width)
@@ -60,13 +60,20 @@ def sign(batches: Iterable[pa.RecordBatch], width: int, bands: int, band_rows: i
         keys = values.reshape(-1, band_rows).sum(axis=1).view(np.int64)
         yield (
             batch.drop_columns("text")
-            .append_column("n_bytes", pc.binary_length(batch["text"]).cast(pa.int64()))
             .append_column("content", binary_rows(content))
             .append_column("bands", list_rows(keys, np.arange(len(batch) + 1) * bands))
             .append_column("sketch", binary_rows(values.astype(np.uint8)))
         )
 
 
+def distinct_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by the hashes of its distinct ``shingles``."""
+    for batch in slices(batches, "text", SLICE_BYTES):
+        shingles, bounds = _shingle_hashes(batch["text"], width)
+        sets = [np.unique(own) for own in np.split(shingles.view(np.int64), bounds[1:-1])]
+        yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+
 def _sketch_steps(tile: pa.Table) -> np.ndarray:
     """The tile's MinHash bytes by step, member and value."""
     data, _ = raw_bytes(tile["sketch"].combine_chunks())
@@ -102,6 +109,12 @@ def connect(tile: pa.Table, floors: Sequence[int]) -> pa.Table:
     return pa.table({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
 
+def probe(block: pa.Table, floors: Sequence[int]) -> pa.Table:
+    """Call a block's ``bucket`` ``dense`` if pairs that survive pruning connect more than half of the block."""
+    _, followers = np.unique(connect(block, floors)["root"], return_counts=True)
+    return pa.table({"bucket": block["bucket"][:1], "dense": [2 * followers.max(initial=0) >= len(block)]})
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of distinct shingles, and a bit for each that it shares with another text.
 

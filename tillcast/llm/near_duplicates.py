@@ -70,31 +70,89 @@ def _tiles(members: DataFrame, group: str) -> GroupedData:
 
 
 def _neighbourhoods(nodes: DataFrame, rule: JaccardRule) -> DataFrame:
-    """The components of the graph of candidates that survive pruning. No link can leave one."""
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    """Group the nodes so that every candidate pair which survives pruning lies within one ``component``.
+
+    A large bucket is taken whole if one of its blocks proves mostly connected. That spares its pairs
+    and can only widen a neighbourhood, whose pairs are all judged later.
+    """
+    banded, sketches = nodes.select("node", F.explode("bands").alias("bucket")), nodes.select("node", "sketch")
+    buckets = banded.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("members")
+    )
     # Close copies meet in most bands, and one bucket with the same members is enough.
-    buckets = buckets.where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
-    buckets = settle(buckets.select("bucket", "n", F.ceil(F.col("n") / rule.block_rows).alias("blocks")))
-    members = lookup(banded, buckets.drop("n"), "bucket", "node", sizes=buckets)
-    floors = rule.least_matches()
-    tiles = _tiles(members.join(nodes.select("node", "sketch"), "node"), "bucket")
-    return connected_components(tiles.applyInArrow(lambda tile: minhash.connect(tile, floors), "node long, root long"))
+    buckets = buckets.where("n > 1").groupBy("n", "lowest", "members").agg(F.min("bucket").alias("bucket"))
+    buckets = settle(buckets.select("bucket", "n", "lowest", F.ceil(F.col("n") / rule.block_rows).alias("blocks")))
+    members, floors = settle(lookup(banded, buckets.drop("n"), "bucket", "node", sizes=buckets)), rule.least_matches()
 
+    first_blocks = members.where("blocks > 1 AND pmod(xxhash64(node), blocks) = 0").withColumn("blocks", F.lit(1))
+    probed = _tiles(first_blocks.join(sketches, "node"), "bucket").applyInArrow(
+        lambda block: minhash.probe(block, floors), "bucket long, dense boolean"
+    )
+    members = lookup(members, settle(probed.where("dense")), "bucket", "node", "left", sizes=buckets)
+    pruned = _tiles(members.where("dense IS NULL").join(sketches, "node"), "bucket").applyInArrow(
+        lambda tile: minhash.connect(tile, floors), "node long, root long"
+    )
+    return connected_components(pruned.union(members.where("dense").select("node", "lowest")))
 
-def _links(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Per tile and linked node: the documents that it is linked to, and the smallest node that it reaches."""
-    described = nodes.select("node", "n", "n_bytes", "sketch", "first.row_key")
-    members = settle(neighbourhoods.join(described, "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / rule.block_rows, F.sum("n_bytes") / rule.block_bytes))
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.least(blocks, F.count("*")).alias("blocks"))
-    sizes = settle(sizes)
-    members = lookup(members.drop("n_bytes"), sizes.drop("n"), "component", "node", sizes=sizes)
-    members = members.join(texts.select("row_key", "text"), "row_key").drop("row_key").dropDuplicates(["node"])
+
+def _with_blocks(members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Add the number of ``blocks`` that each member's component needs."""
+    n = F.count("*")
+    blocks = F.least(n, F.ceil(F.greatest(n / rule.block_rows, F.sum(F.octet_length("text")) / rule.block_bytes)))
+    sizes = settle(members.groupBy("component").agg(n.alias("n"), blocks.alias("blocks")).where("blocks > 1"))
+    return lookup(members, sizes.drop("n"), "component", "node", "left", sizes=sizes).fillna({"blocks": 1})
+
+
+def _verified(members: DataFrame, rule: JaccardRule) -> DataFrame:
     floors, words, threshold = rule.least_matches(), rule.shingle_words, rule.threshold
-    return _tiles(members, "component").applyInArrow(
+    links = _tiles(members, "component").applyInArrow(
         lambda tile: minhash.verify(tile, floors, words, threshold), "node long, root long, links long"
     )
+    return settle(links)
+
+
+def _twins(members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Find the nodes that differ only in equally many shingles which no other node of their component has.
+
+    Such twins, like pages from one template, are exactly as similar to any third node. Gives each its
+    smallest ``twin``, the ``total`` documents of them all, and its ``inner_links`` to the others.
+    """
+    words = rule.shingle_words
+    shingles = members.select("node", "component", "n", "text").mapInArrow(
+        lambda batches: minhash.distinct_shingles(batches, words),
+        "node long, component long, n long, shingles array<long>",
+    )
+    held = shingles.select("node", "component", "n", F.explode("shingles").alias("shingle"), F.lit(0).alias("own"))
+    holders = held.groupBy("component", "shingle").agg(F.count("*").alias("own"), F.min("node").alias("node"))
+    # A node's own shingles come twice and cancel out, which leaves a 128-bit digest of its shared ones.
+    digest = [F.bit_xor("shingle"), F.bit_xor(F.xxhash64("shingle"))]
+    profiles = held.unionByName(holders.where("own = 1"), allowMissingColumns=True).groupBy("component", "node").agg(
+        F.max("n").alias("n"),
+        F.concat_ws(":", "component", F.sum("own"), *digest).alias("profile"),
+        ((F.count("*") - 2 * F.sum("own")) / F.count("*") >= rule.threshold).alias("similar"),
+    )
+    profiles = settle(profiles)
+    groups = profiles.groupBy("profile").agg(F.count("*").alias("n"), F.min("node").alias("twin"), F.sum("n"))
+    groups = settle(groups.toDF("profile", "n", "twin", "total").where("n > 1"))
+    twins = lookup(profiles, groups.drop("n"), "profile", "node", sizes=groups)
+    return settle(twins.selectExpr("node", "twin", "total", "IF(similar, total - n, 0) AS inner_links"))
+
+
+def _links(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Rows of a linked ``node``, a ``root`` that links connect it with, and a share of its number of ``links``."""
+    members = neighbourhoods.join(nodes.select("node", "n", "sketch", "first.row_key"), "node")
+    members = settle(members.join(texts.select("row_key", "text"), "row_key").drop("row_key").dropDuplicates(["node"]))
+    blocked = _with_blocks(members, rule)
+    if blocked.where("blocks > 1").isEmpty():
+        return _verified(blocked, rule)
+
+    twins = _twins(blocked.where("blocks > 1"), rule)
+    standing = members.join(twins, "node", "left").where("twin IS NULL OR twin = node")
+    links = _verified(_with_blocks(standing.withColumn("n", F.coalesce("total", "n")), rule), rule)
+    outer = settle(links.groupBy(F.col("node").alias("twin")).agg(F.sum("links").alias("outer_links")))
+    shared = lookup(twins, outer, "twin", "node", "left").fillna({"outer_links": 0})
+    shared = shared.where("inner_links + outer_links > 0")
+    return settle(links.union(shared.selectExpr("node", "twin", "inner_links + IF(node = twin, 0, outer_links)")))
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -118,7 +176,8 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame
        their actual shingles, so every link is true.
 
     Pairs exist only inside a task. A large bucket or class is cut into tiles, and each tile hands
-    back one count and one spanning link per node.
+    back one count and one spanning link per node. In a large class, one node stands for all that
+    differ from it only in shingles of their own, so pages from one template cost linear work.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest id in its class), ``n_links``
     (the other rows similar to it, copies included), ``kept`` (true for exactly one row of each
@@ -130,18 +189,17 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame
     shape = rule.shingle_words, rule.bands, rule.band_rows
     signed = texts.mapInArrow(
         lambda batches: minhash.sign(batches, *shape),
-        "doc_id long, row_key string, n_bytes long, content binary, bands array<long>, sketch binary",
+        "doc_id long, row_key string, content binary, bands array<long>, sketch binary",
     )
     signed = settle(signed.withColumn("row", F.monotonically_increasing_id()))
     nodes = signed.groupBy("content").agg(
         F.count("*").alias("n"),
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "row")).alias("first"),
-        F.max("n_bytes").alias("n_bytes"),
         F.any_value("bands").alias("bands"),
         F.any_value("sketch").alias("sketch"),
     )
     nodes = settle(nodes.withColumn("node", F.col("first.row")))
-    links = settle(_links(texts, nodes, _neighbourhoods(nodes, rule), rule))
+    links = _links(texts, nodes, _neighbourhoods(nodes, rule), rule)
     classes = settle(_classes(nodes, links))
     rows = signed.select("doc_id", "row_key", "row", "content")
     return lookup(rows, classes.drop("n"), "content", "row", sizes=classes).selectExpr(
