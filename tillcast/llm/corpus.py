@@ -29,12 +29,12 @@ def row_key() -> Column:
     return F.concat_ws(":", doc_id().cast("string"), F.hex(F.xxhash64(text()))).alias("row_key")
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, given one ``row_key`` and ``kept`` per row in ``verdicts``.
+def survivors(docs: DataFrame, choices: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, given one ``row_key`` and ``kept`` per row in ``choices``.
 
     Where rows share a key and only one of them is kept, one whole row stays, the same on every run.
     """
-    counted = verdicts.groupBy("row_key").agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
+    counted = choices.groupBy("row_key").agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
     losing = settle(counted.where("NOT all_kept"))
 
     def matched(keys: DataFrame, how: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def partition_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Used directly inside a lambda, it is evaluated per element."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder and have Spark release the shuffles that led to it."""
     conf = df.sparkSession.conf

@@ -15,16 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import corpus
+from tillcast.llm.execution import let
 
 # How many single bins an empty bin probes before it ranks all the filled ones.
 DIRECT_PROBES = 8
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Used directly inside a lambda, it is evaluated per element."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
 def _each(count: Column | int, body: Callable[[Column], Column]) -> Column:
     """The array of ``body(0)`` up to ``body(count - 1)``; ``count`` is positive."""
     return F.transform(F.sequence(F.lit(0), F.lit(count) - 1), lambda index: body(index))
@@ -53,9 +49,9 @@ class Fingerprinter:
     def fingerprint(self, text: Column) -> Column:
         """The fingerprint of ``text``, packed into an array of longs."""
         words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
-        shingles = _let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
-        minima = _let(F.sort_array(shingles), self._bin_minima)
-        return _let(minima, lambda filled: _let(self._by_bin(filled), lambda bins: self._packed(bins, filled)))
+        shingles = let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
+        minima = let(F.sort_array(shingles), self._bin_minima)
+        return let(minima, lambda filled: let(self._by_bin(filled), lambda bins: self._packed(bins, filled)))
 
     def likeness(self, one: Column, other: Column) -> Column:
         """Estimate the Jaccard similarity of two texts from their fingerprints, from 0 to 1.
@@ -71,7 +67,7 @@ class Fingerprinter:
         differences = F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
         differing = F.aggregate(differences, F.lit(0), lambda total, word: total + differing_bins(word))
         corrected = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
-        return _let(corrected, lambda estimate: F.when(estimate < 0, 0.0).otherwise(estimate))
+        return let(corrected, lambda estimate: F.when(estimate < 0, 0.0).otherwise(estimate))
 
     def _shingle_hashes(self, words: Column) -> Column:
         def shingle(start: Column) -> Column:

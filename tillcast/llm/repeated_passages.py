@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import corpus
-from tillcast.llm.execution import lookup, partition_count, settle
+from tillcast.llm.execution import let, lookup, partition_count, settle
 from tillcast.llm.kernels import anchors, suffixes
 
 
@@ -114,5 +114,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, sharding: Sharding = Shar
     spans = _repeated_spans(texts.drop("doc_id"), length, anchor_lengths, sharding)
     spans = settle(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     marked = texts.join(spans.hint("merge"), "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    kept = _outside(F.col("bytes"), F.col("spans"))
+    kept = let(F.col("bytes"), lambda content: _outside(content, F.col("spans")))
     return marked.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
