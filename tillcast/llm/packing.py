@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tillcast.llm.cutting_stock import plan_bins
 from tillcast.llm.execution import settle
 
-# The lots into which the pieces of one size are dealt for ranking.
-LOTS = 4096
-
 SLOT_COLUMNS = ["slot_size", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
 
@@ -40,7 +37,7 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return rows.join(lots.hint("merge"), ["size", "lot"]).withColumn("rank", F.col("before") + in_lot - 1)
 
 
-def pack(pieces: DataFrame, length: int = 4096, sizes: int = 512) -> DataFrame:
+def pack(pieces: DataFrame, length: int = 4096, sizes: int = 512, lots: int = 4096) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there, both from 0 and without gaps.
 
     ``pieces`` has a ``length`` of 1 to ``length`` tokens per row, as from :func:`~tillcast.llm.tokens.token_pieces`,
@@ -49,15 +46,16 @@ def pack(pieces: DataFrame, length: int = 4096, sizes: int = 512) -> DataFrame:
     histogram of these classes is gathered. Column generation chooses the patterns that fill the fewest
     sequences, and each class's pieces are ranked and dealt to the patterns' slots.
 
-    Pieces of one class are ranked by their columns, so reruns agree; repeated rows each get a place.
-    Earlier columns named ``sequence_id`` or ``offset`` are replaced.
+    A class is ranked in ``lots`` parts, by its pieces' columns, so reruns agree and no task gets more
+    than that share of it. Repeated rows each get a place. Earlier columns named
+    ``sequence_id`` or ``offset`` are replaced.
     """
     grain = -(-length // sizes)
     capacity = length // grain
     pieces = pieces.drop("sequence_id", "offset")
     size = F.when(F.col("length").between(1, length), F.least(F.ceil(F.col("length") / grain), F.lit(capacity)))
     rows = pieces.select(F.struct("*").alias("piece"), size.alias("size"))
-    rows = settle(rows.withColumn("lot", F.pmod(F.xxhash64("piece"), F.lit(LOTS))))
+    rows = settle(rows.withColumn("lot", F.pmod(F.xxhash64("piece"), F.lit(lots))))
     histogram = [tuple(row) for row in rows.groupBy("size").count().collect()]
     if any(size is None for size, _ in histogram):
         raise ValueError(f"Every piece must have a length of 1 to {length}.")
