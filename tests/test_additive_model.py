@@ -119,6 +119,12 @@ def test_a_short_noisy_history_gets_a_sober_forecast_and_honest_bounds(spark, le
     assert covered.mean() > (0.85 if length >= 45 else 0.45)
 
 
+def test_a_weekday_that_never_occurs_is_predicted_as_an_average_one(spark):
+    open_days = series(spark, {1: [None if i % 7 == 6 else 100 + 10 * (i % 7) for i in range(140)]})
+    sunday = predict(fit(open_days, STORE), open_days.where("y IS NULL"), STORE)
+    assert [row.yhat for row in sunday.collect()] == pytest.approx([125] * 20, abs=0.01)
+
+
 def test_a_line_has_the_textbook_prediction_interval(spark):
     lines = fit_linear(series(spark, {1: [1, 3, 2, 5, 4, 6], 2: [1, 2]}), STORE)
     rows = extend_lines(lines, STORE, 10).orderBy("store", "ds").toPandas()

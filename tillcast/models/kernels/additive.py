@@ -142,7 +142,10 @@ def fit_series(
     varies &= np.repeat([*shown.values(), True], [*(2 * order for _, _, order in seasons), len(extra)])
     shown["trend"] = len(y) >= MIN_TREND_ROWS
     t = t * shown["trend"]
-    smooth = np.vstack([trend_scale * t, np.full_like(t, trend_scale), seasonality_scale * terms[varies]])
+    # Centred terms cannot stand in for the level either, so a weekday that never occurs is an average one.
+    means = terms[varies].mean(axis=1)
+    centred = terms[varies] - means[:, None]
+    smooth = np.vstack([trend_scale * t, np.full_like(t, trend_scale), seasonality_scale * centred])
     hinges = np.maximum(t - bends[:, None], 0)
     solution, deltas, sigma, converged = posterior_mode(smooth.T, hinges.T, y / y_scale, changepoint_scale)
 
@@ -152,7 +155,7 @@ def fit_series(
     return {
         "y_scale": y_scale,
         "k": trend_scale * solution[0],
-        "m": trend_scale * solution[1],
+        "m": trend_scale * solution[1] - weights[varies] @ means,
         "sigma": sigma,
         "changepoints": bends,
         "deltas": deltas,
