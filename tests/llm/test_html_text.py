@@ -28,12 +28,16 @@ LAYOUTS = {
     f"</div><div class=sidebar>{prose(5, 200)}</div><div class='comment-list'>{COMMENTS}</div></div>",
     "unnamed boxes": f"<div>{LINKS}</div><div>{prose(4, 10)}</div><div><div>{STORY}</div><div><p>{prose(6, 20)}</p>"
     f"{LINKS}</div></div><div><p>{prose(5, 12)}</p></div>",
+    "unnamed comments": f"<div>{STORY}</div><div>{COMMENTS.replace('article', 'div')}</div>",
+    "nested comments": f"<article>{STORY}{COMMENTS}</article>",
+    "meaningless names": f"<div class=c1><p>{prose(4, 120)}</div><div class=c2>{STORY}</div>",
+    "story in parts": f"<div class=c2>{STORY.replace('<p>Yes', '</div><div class=c2><p>Yes')}</div>{LINKS}",
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div><div>{prose(5, 12)}</div>",
     "own header": f"<article><header>{HEADLINE}</header><div><div>{PARAGRAPHS}</div></div><footer>Tags</footer>",
     "misleading name": f"<div class='sidebar-left'><div>{STORY}</div><div class=sidebar>{prose(4, 90)}</div></div>",
     "adverts within": f"<div>{STORY.replace('</p>', '</p>' + ADVERT)}<form><p>{prose(4, 50)}</p></form></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article><button>Send</button></form>",
-    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>{prose(4, 8)}</table>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{prose(5, 20)}{LINKS}<tr><td>{prose(4, 8)}</table>",
     "unclosed": f"<div>{HEADLINE}<p class=promo>Buy now{PARAGRAPHS.replace('</p>', '')}",
     "teasers": f"<article>{STORY}</article><div><article><h2>Next</h2><p>{prose(4, 15)}</p></article></div>",
 }

@@ -15,9 +15,9 @@ def extract_text(pages: DataFrame, html: str = "html", window: int = 3, surge: f
 
     Markup is stripped, and with it what the markup itself shows to be furniture: scripts, styles,
     menus, headers, footers, sidebars, notices, adverts, forms and comments. Text lengths are then
-    summed over ``window`` sliding lines, with lists of links counting as blank. The text between the
-    first surge, to the share ``surge`` of the page's peak, and the last dive is kept whole. Character
-    references are decoded, and white space inside a block becomes one space.
+    summed over ``window`` sliding lines, with lists of links and remote boxes counting as blank. The
+    text between the first surge, to the share ``surge`` of the page's peak, and the last dive is kept
+    whole. Character entities are decoded, and white space inside a block becomes one space.
 
     Every row gives one row, and its other columns are passed on; an earlier ``text`` is replaced.
     Broken markup is read as far as it goes. A page that is null, empty or only furniture has an empty text.

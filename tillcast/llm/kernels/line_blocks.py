@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,7 +21,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 
 # Elements without content, elements that begin a line, and those of them that set a part of a page apart.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = set("article body center div main".split())
+CONTAINERS = set("article body center div main td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS.union(
     HEADINGS,
@@ -50,6 +50,22 @@ TAG_MARKS = {"form": FORM, "header": HEADER, "main": MAIN, "article": ARTICLE, "
 TAG_MARKS |= dict.fromkeys(FURNITURE_TAGS, FURNITURE) | dict.fromkeys(HEADINGS, HEADING) | {"h1": HEADING | HEADLINE}
 
 
+class Container(NamedTuple):
+    """An element that sets a part of the page apart: where it and its parent begin, and its tag and class."""
+
+    position: int
+    parent: int
+    look: str
+
+    def is_kin(self, other: Container) -> bool:
+        """Whether one story could run through both: one lies directly in the other, or they are like siblings."""
+        alike = (self.parent, self.look) == (other.parent, other.look)
+        return alike or self.parent == other.position or other.parent == self.position
+
+
+PAGE = Container(0, -1, "")
+
+
 class Element(NamedTuple):
     """An open element: its marks, the innermost block around its text, and the containers around and in that.
 
@@ -60,8 +76,8 @@ class Element(NamedTuple):
     marks: int
     named: int
     block: str
-    container: int
-    inner_container: int
+    container: Container
+    inner_container: Container
 
 
 class Line(NamedTuple):
@@ -71,11 +87,10 @@ class Line(NamedTuple):
     unlinked: int
     marks: int
     named: int
-    container: int
+    container: Container
 
 
-def _attribute_marks(attributes: str) -> int:
-    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+def _attribute_marks(values: Mapping[str, str]) -> int:
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""), re.IGNORECASE):
         return FURNITURE
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
@@ -87,19 +102,24 @@ def _attribute_marks(attributes: str) -> int:
 
 
 def _opened(parent: Element, tag: str, attributes: str, position: int) -> Element:
-    own = _attribute_marks(attributes) if attributes and tag not in ("html", "body", "main") else 0
+    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    own = _attribute_marks(values) if values and tag not in ("html", "body", "main") else 0
+    # An article within an article is a comment or a teaser.
+    own |= NAMED if tag == "article" and parent.marks & ARTICLE else 0
     # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
     marks = (parent.marks | own | TAG_MARKS.get(tag, 0)) & ~{"main": FORM | HEADER, "article": FORM}.get(tag, 0)
     named = position if own & NAMED else parent.named * (tag != "main")
     if tag not in BLOCKS:
         return Element(tag, marks, named, parent.block, parent.container, parent.inner_container)
-    sets_apart = tag in CONTAINERS and not parent.marks & ARTICLE
-    return Element(tag, marks, named, tag, parent.inner_container, position if sets_apart else parent.inner_container)
+    around = inner = parent.inner_container
+    if tag in CONTAINERS and not parent.marks & ARTICLE:
+        inner = Container(position, around.position, f"{tag} {values.get('class', '')}")
+    return Element(tag, marks, named, tag, inner if tag == "article" else around, inner)
 
 
 def _fragments(html: str) -> Iterator[tuple[str, Element] | None]:
     """The texts between tags with their innermost elements, and None wherever a line ends."""
-    stack, open_tags, position = [Element("", 0, 0, "", 0, 0)], Counter(), 0
+    stack, open_tags, position = [Element("", 0, 0, "", PAGE, PAGE)], Counter(), 0
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -168,17 +188,28 @@ def _declared_region(lines: Sequence[Line]) -> int:
     return 0
 
 
-def _spaced(lines: Sequence[Line], window: int) -> Iterator[tuple[Line | None, int]]:
-    """The lines with the lengths that count for them, and a window of blank lines between containers."""
-    region, previous = _declared_region(lines), None
+def _heaviest(lines: Sequence[Line]) -> Container:
+    """The container with the most text, counting thrice that of a headline or of the line after one."""
+    lengths = Counter()
     for line in lines:
-        if region and not line.marks & region:
-            continue
-        if previous and line.container != previous.container and region != MAIN:
+        lengths[line.container] += line.unlinked
+    headed = {line.container for at, top in enumerate(lines) if top.marks & HEADLINE for line in lines[at : at + 2]}
+    return max(lengths, key=lambda container: lengths[container] * (3 if container in headed else 1), default=PAGE)
+
+
+def _spaced(lines: Sequence[Line], window: int) -> Iterator[tuple[Line | None, int]]:
+    """The lines with the lengths that count for them, and a window of blank lines between containers.
+
+    Lists of links count for nothing, and neither do lines that stand far from the bulk of the text.
+    """
+    region = _declared_region(lines)
+    lines = [line for line in lines if line.marks & region or not region]
+    bulk = _heaviest(lines)
+    for previous, line in zip([*lines[:1], *lines], lines):
+        if line.container != previous.container and region != MAIN:
             yield from [(None, 0)] * window
         is_link_list = 2 * line.unlinked < len(line.text) and region != ARTICLE
-        yield line, 0 if is_link_list else len(line.text)
-        previous = line
+        yield line, 0 if is_link_list or not bulk.is_kin(line.container) else len(line.text)
 
 
 def main_text(html: str, window: int, surge: float) -> str:
