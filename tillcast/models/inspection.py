@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import metrics
 from tillcast.models.prediction import predict_at
-from tillcast.operators.skew import join_on_keys, spread
+from tillcast.operators.skew import join_on_keys, salted_join, spread
 
 
 def trend_changes(models: DataFrame, min_delta: float = 0.01) -> DataFrame:
@@ -45,7 +45,8 @@ def errors_since_training(
     newer = join_on_keys(actuals.where("y IS NOT NULL"), oldest, keys).where("ds > _since")
     packed = newer.groupBy(*keys).agg(F.collect_list(F.struct("ds", "y")).alias("_values"))
     unseen = F.expr("filter(_values, value -> value.ds > last_ds)")
-    pairs = predict_at(spread(join_on_keys(models, packed, keys, "left"), identity), unseen, keep_empty=True)
+    joined = salted_join(models, packed, keys, identity[0], "left")
+    pairs = predict_at(spread(joined, identity), unseen, keep_empty=True)
     return pairs.groupBy(*identity).agg(
         F.count("y").alias("n"),
         F.max("ds").alias("newest_ds"),

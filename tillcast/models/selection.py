@@ -14,7 +14,7 @@ from tillcast.models.baselines import with_seasonal_naive, with_straight_line, w
 from tillcast.models.forecasting import holdout_scores
 from tillcast.models.packing import pack
 from tillcast.models.prediction import predict_at
-from tillcast.operators.cleaning import label_days
+from tillcast.operators.cleaning import DEFAULT_RULE, FenceRule, label_days
 from tillcast.operators.evaluation import evaluate
 from tillcast.operators.series import in_time_order, whole_series
 from tillcast.operators.skew import join_on_keys, spread
@@ -35,11 +35,11 @@ SEASONALITY_SCALES = (0.1, 10.0)
 MIN_TUNING_ROWS = 20
 
 
-def _fit_families(days: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+def _fit_families(days: DataFrame, keys: Sequence[str], config: AdditiveConfig, *extra: str) -> DataFrame:
     """The additive fit of every series, with each baseline's prediction packed beside every day."""
     for family, add_prediction in BASELINES.items():
         days = add_prediction(days, keys, f"yhat_{family}")
-    return fit_packed(pack(days, keys, [*(f"yhat_{family}" for family in BASELINES), *extra]))
+    return fit_packed(pack(days, keys, [*(f"yhat_{family}" for family in BASELINES), *extra]), config)
 
 
 def _holdout_by_family(fitted: DataFrame, keys: Sequence[str], min_history: int) -> DataFrame:
@@ -48,9 +48,11 @@ def _holdout_by_family(fitted: DataFrame, keys: Sequence[str], min_history: int)
     return rows.withColumnRenamed("yhat", "yhat_additive").unpivot([*keys, "ds", "y"], predictions, "family", "yhat")
 
 
-def family_predictions(days: DataFrame, keys: Sequence[str], min_history: int = MIN_HISTORY) -> DataFrame:
+def family_predictions(
+    days: DataFrame, keys: Sequence[str], config: AdditiveConfig = DEFAULT_CONFIG, min_history: int = MIN_HISTORY
+) -> DataFrame:
     """Every ``family``'s prediction of every holdout row, all learnt from the same ``min_history`` rows or more."""
-    return _holdout_by_family(_fit_families(days, keys), keys, min_history)
+    return _holdout_by_family(_fit_families(days, keys, config), keys, min_history)
 
 
 def best_family(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,11 +91,10 @@ def _baseline_coefficients(family: str) -> dict[str, Column]:
         "weekly": F.array(*[F.expr(mean_level(wave)) for wave in waves]),
         **dict.fromkeys(["changepoints", "deltas", "yearly", "daily", "left_out"], F.array()),
         "converged": F.lit(True),
-        "settings": F.lit(None),
     }
 
 
-def fit_best_family(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_best_family(days: DataFrame, keys: Sequence[str], config: AdditiveConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fit every family to labelled days, and keep the ``family`` that does best on each series' holdout.
 
     The result has the form of :func:`~tillcast.models.additive.fit_packed`, so that any winner is
@@ -106,7 +107,7 @@ def fit_best_family(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     before = [F.lag("y").over(in_time_order([*keys, "is_history", *alike])) for alike in (["weekday"], [])]
     probed = probed.withColumn("weekday", F.weekday("ds")).withColumn("y_before", F.coalesce(*before))
-    fitted = materialize(_fit_families(probed, keys, "y_before"))
+    fitted = materialize(_fit_families(probed, keys, config, "y_before"))
 
     scores = evaluate(_holdout_by_family(fitted, keys, MIN_HISTORY), [*keys, "family"], count_as="n_test")
     winners = best_family(scores.where("n_test > 0"), keys).select(*keys, F.col("best").alias("family"))
@@ -176,8 +177,9 @@ def backtest(
     folds: int = 5,
     horizon: int = HORIZON,
     config: AdditiveConfig = DEFAULT_CONFIG,
+    rule: FenceRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Score the additive model on successive holdouts, with fences and fit made anew for each ``fold``."""
     fold = [*keys, "fold"]
-    days = label_days(rolling_origins(spread(totals, keys), keys, folds, horizon), fold, horizon)
+    days = label_days(rolling_origins(spread(totals, keys), keys, folds, horizon), fold, horizon, rule)
     return holdout_scores(fit_packed(pack(days, fold), config).where("status = 'ok'"), [*fold, "last_ds"])

@@ -44,11 +44,15 @@ class ModelSettings:
         """The cleaning with these limits."""
         return FenceRule(self.fence_factor, self.lower_limit)
 
-    def fit_packed(self, packed: DataFrame, horizon: int) -> DataFrame:
-        """Fit packed series. Each model keeps its ``settings`` as JSON, and the ``interval_z`` of its bounds."""
+    def stamp(self, fitted: DataFrame, horizon: int) -> DataFrame:
+        """Give each fitted model its ``settings`` as JSON, and the ``interval_z`` of its bounds."""
         described = json.dumps({**asdict(self), **asdict(self.config), "horizon": horizon})
         stamps = {"settings": F.lit(described), "interval_z": F.lit(normal_quantile(self.interval_width))}
-        return fit_packed(packed, self.config).withColumns(stamps)
+        return fitted.withColumns(stamps)
+
+    def fit_packed(self, packed: DataFrame, horizon: int) -> DataFrame:
+        """Fit and stamp packed series."""
+        return self.stamp(fit_packed(packed, self.config), horizon)
 
     def fit(self, totals: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
         """Split, clean, pack and fit daily totals."""

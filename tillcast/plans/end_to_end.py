@@ -98,6 +98,7 @@ def serve_best_family(
     table: str | None = None,
     model: str = MODEL_NAME,
     horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
     run: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -107,8 +108,8 @@ def serve_best_family(
     to compare are listed in ``fit_problems``.
     """
     training = TrainingRun(Output(spark, output), model, STORE, "contest", run)
-    days = days_for_fitting(store_totals(spark, source, table), STORE, horizon)
-    training.register(lambda: fit_best_family(days, STORE))
+    days = days_for_fitting(store_totals(spark, source, table), STORE, horizon, settings.rule)
+    training.register(lambda: settings.stamp(fit_best_family(days, STORE, settings.config), horizon))
     deployed = training.stage("deployments", lambda: _deploy(training))
 
     def predictions() -> DataFrame:

@@ -172,6 +172,7 @@ def compare_models_per_store(
     *,
     table: str | None = None,
     horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
     run: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -180,7 +181,8 @@ def compare_models_per_store(
     Every candidate's metrics are appended to ``comparison_metrics``, once per ``run``.
     """
     candidate = ["store", "family"]
-    predictions = selection.family_predictions(store_days(spark, source, table, horizon), STORE)
+    days = store_days(spark, source, table, horizon, settings.rule)
+    predictions = selection.family_predictions(days, STORE, settings.config)
     scores = materialize(evaluate(predictions, candidate, count_as="n_test").where("n_test > 0"))
     MetricLog(Output(spark, output).log("comparison_metrics")).log(scores, run or new_label("comparison"), candidate)
     return selection.best_family(scores, STORE)
@@ -194,8 +196,15 @@ def tune_additive_models(
 
 
 def rolling_origin_backtest(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON, folds: int = 5
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    folds: int = 5,
 ) -> DataFrame:
     """Backtest each store's additive model over successive holdouts, cleaning and refitting for each."""
-    scores = selection.backtest(store_totals(spark, source, table), STORE, folds, horizon)
+    totals = store_totals(spark, source, table)
+    scores = selection.backtest(totals, STORE, folds, horizon, settings.config, settings.rule)
     return scores.select("store", "fold", "n_history", "last_ds", "n_test", "mae", "rmse")

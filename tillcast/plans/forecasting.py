@@ -270,7 +270,12 @@ def weekly_forecast(spark: SparkSession, source: str, *, table: str | None = Non
 
 
 def holiday_promotion_forecast(
-    spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str | None = None,
+    horizon: int = HORIZON,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Add holiday and promotion effects to each store's model, and predict its history and holdout.
 
@@ -279,4 +284,5 @@ def holiday_promotion_forecast(
     """
     totals = with_store_events(spark, source, store_totals(spark, source, table))
     effects = {"holiday_effect": ["is_holiday", "holiday"], "promo_effect": ["discount"]}
-    return forecast_with_regressors(days_for_fitting(totals, STORE, horizon), STORE, effects)
+    days = days_for_fitting(totals, STORE, horizon, settings.rule)
+    return forecast_with_regressors(days, STORE, effects, settings.config)

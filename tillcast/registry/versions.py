@@ -118,8 +118,8 @@ class ModelRegistry:
         """Store model rows as the next version of their ``name``, and return them as stored.
 
         The rows need a distinct ``name`` and a ``run_id``, and may bring their ``family``, ``converged``,
-        ``interval_z``, ``settings`` and an ``input_example``.
-        If ``run`` has registered before, its versions are returned and nothing is added.
+        ``interval_z``, ``settings`` and an ``input_example``. If ``run`` has registered before, its
+        versions are returned and nothing is added.
         """
         stamps = {
             "created_at": utc_now(),
