@@ -47,8 +47,9 @@ def anchor_runs(batches: Iterable[pa.RecordBatch], length: int, anchor_length: i
         for at in range(0, anchor_length, 8):
             anchors = mix(anchors ^ eights[places + min(at, anchor_length - 8)])
 
-        # Periodic text chooses the same anchor again and again; such runs are merged, to a bounded length.
-        heads = changes(rows, anchors, (firsts - bounds[rows]) // length)
+        # Periodic text gives the same run again and again. These are merged to a bounded length, but not
+        # with the runs at its edges, which reach into other text and would make every such piece distinct.
+        heads = changes(rows, anchors, stops - firsts, eights[stops + length - 9], (firsts - bounds[rows]) // length)
         merged = np.diff(heads, append=len(rows))
         shift = (batch["offset"].to_numpy() - bounds[:-1])[rows[heads]]
         yield pa.record_batch(

@@ -62,6 +62,8 @@ def _pieces(texts: DataFrame, length: int, anchor_length: int, sharding: Shardin
     homes = settle(counted.where("n > 1").withColumns({"home": home, "crowded": is_crowded}))
 
     routed = lookup(runs.drop("n"), homes.drop("n"), "anchor", "key", sizes=homes)
+    # Crowded runs stay apart, so that most of them are identical and count as one.
+    routed = routed.withColumn("chunk", F.expr("IF(crowded, first, chunk)"))
     regions = _merge(routed, "first", "stop", "chunk", "home", "crowded")
     wanted = regions.groupBy("key").agg(F.collect_list(F.struct("home", "crowded", "first", "stop")).alias("regions"))
     cut = F.substring("bytes", (F.col("first") + 1).cast("int"), F.expr(f"int(stop - first + {length - 1})"))
