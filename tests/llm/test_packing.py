@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import frame, odd_rows, tally
 from tests.llm.test_tokens import library_ids
 from tillcast.llm import queries
-from tillcast.llm.cutting_stock import first_fit, plan_bins
+from tillcast.llm.cutting_stock import first_fit, plan_bins, plan_layout, size_classes
 from tillcast.llm.packing import assemble, pack
 from tillcast.llm.tokens import token_pieces
 
@@ -57,6 +57,40 @@ def test_sequences_give_back_the_ids_of_odd_rows(spark, length, sizes):
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * (length - row.n_tokens)
 
 
+@pytest.mark.parametrize("words", [[2048] * 40, [3000, 1500, 2500] * 20, [0] * 9000])
+def test_lengths_that_combine_badly_still_leave_little_padding(spark, words):
+    rows = [(doc, " ".join("abc"[at % 3] for at in range(doc, doc + count))) for doc, count in enumerate(words)]
+    layout = queries.packing_layout(frame(spark, rows)).collect()
+    assert max(fills(layout)) <= 4096 and sum(fills(layout)) >= 0.99 * 4096 * (len(fills(layout)) - 1)
+    ids, covered = [np.array([*own, 2], "<u4") for own in library_ids([text for _, text in rows])], Counter()
+    for piece in sorted(layout, key=lambda piece: piece.start):
+        assert piece.start == covered[piece.doc_id] and piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+        covered[piece.doc_id] += piece.length
+    assert covered == {doc: len(own) for doc, own in enumerate(ids)}
+
+
+def test_only_lengths_that_combine_badly_are_cut():
+    parts = plan_layout({3096: 500, 1000: 500, 3200: 500}, 4096, 512, 0.1).parts
+    assert parts[1000] == [1000] and len(parts[3200]) > 1
+    assert plan_layout({3096: 500, 1000: 500}, 4096, 512, 0.01).parts == {3096: [3096], 1000: [1000]}
+
+
+def test_frequent_lengths_stay_exact():
+    sizes, counts = size_classes({1: 10**6, 2: 3, 40: 1, 41: 10**6, 90: 2}, 3)
+    assert sizes.tolist() == [1, 41, 90] and counts.tolist() == [10**6, 10**6 + 4, 2]
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 256), st.integers(1, 10**6), min_size=1))
+def test_cutting_brings_any_histogram_within_the_padding_allowed(histogram):
+    layout = plan_layout(histogram, 256, 256, 0.02)
+    tokens = sum(length * count for length, count in histogram.items())
+    assert all(sum(own) == length for length, own in layout.parts.items())
+    assert sum(bins * (pattern @ layout.sizes) for pattern, bins in layout.plan) == tokens
+    assert 0.98 * 256 * (sum(bins for _, bins in layout.plan) - 1) <= tokens
+
+
 def test_no_rows(spark):
     assert queries.packing_layout(frame(spark, [])).count() == 0
 

@@ -6,7 +6,9 @@ A pattern is a vector that says how many items of each size one bin holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,26 +18,36 @@ EPSILON = 1e-9
 COLUMNS_PER_PRICING = 48
 
 
+class Layout(NamedTuple):
+    """The ``parts`` into which items of each length are cut, the ``sizes`` that these round up to, and the ``plan``."""
+
+    parts: dict[int, list[int]]
+    sizes: np.ndarray
+    plan: list[tuple[np.ndarray, int]]
+
+
 def _price(sizes: np.ndarray, values: np.ndarray, capacity: int) -> list[np.ndarray]:
     """Solve the knapsack for every room, and give the patterns worth more than one bin, the best first.
 
     There is one candidate per size: an item of that size with the most valuable filling of the rest.
     """
-    worth, index = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    worth[sizes], index[sizes] = np.maximum(values, 0), np.arange(len(sizes))
-    best, last = np.zeros(capacity + 1), [0] * (capacity + 1)
-    for room in range(1, capacity + 1):
-        options = worth[room:0:-1] + best[:room]
-        rest = int(options.argmax())
-        best[room], last[room] = options[rest], room - rest
+    best, (last, times) = np.zeros(capacity + 1), np.zeros((2, capacity + 1), np.int64)
+    for item, (size, value) in enumerate(zip(sizes.tolist(), values.tolist())):
+        if value <= best[size]:
+            continue
+        # Offering 1, 2, 4, ... copies in turn reaches every number of them.
+        for copies in (1 << bit for bit in range((capacity // size).bit_length())):
+            offer = best[: -copies * size] + copies * value
+            better = np.flatnonzero(offer > best[copies * size :])
+            rooms = better + copies * size
+            best[rooms], last[rooms], times[rooms] = offer[better], item, copies
 
     def pattern(first: int) -> np.ndarray:
-        items, room = [first], capacity - sizes[first]
-        while room:
-            # A size that is worth nothing stands for empty space.
-            items += [index[last[room]]] if worth[last[room]] else []
-            room -= last[room]
-        return np.bincount(items, minlength=len(sizes))
+        items, room = np.bincount([first], minlength=len(sizes)), capacity - sizes[first]
+        while times[room]:
+            items[last[room]] += times[room]
+            room -= times[room] * sizes[last[room]]
+        return items
 
     totals = values + best[capacity - sizes]
     return [pattern(first) for first in np.argsort(-totals)[:COLUMNS_PER_PRICING] if totals[first] > 1 + EPSILON]
@@ -101,3 +113,43 @@ def plan_bins(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float =
             plan.append((pattern, bins))
             left -= bins * pattern
     return [*plan, *first_fit(sizes, left, capacity)]
+
+
+def size_classes(histogram: Mapping[int, int], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Round the lengths of a histogram up to at ``most`` so many ascending sizes, and count the items of each.
+
+    The size that is cheapest to round up to the next goes first, so frequent lengths stay exact.
+    """
+    sizes, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+    while len(sizes) > most:
+        cheapest = (counts[:-1] * np.diff(sizes)).argmin()
+        counts[cheapest + 1] += counts[cheapest]
+        sizes, counts = np.delete(sizes, cheapest), np.delete(counts, cheapest)
+    return sizes, counts
+
+
+def plan_layout(histogram: Mapping[int, int], capacity: int, most_sizes: int, max_waste: float) -> Layout:
+    """Plan the bins for a histogram of lengths, cutting items while more than the share ``max_waste`` stays empty.
+
+    One bin is exempt, as the last is seldom full. Only lengths whose own bins are too empty are cut:
+    they lose the largest of a half, a quarter, ... of a bin that they hold, since such parts always combine.
+    """
+    parts = {length: [length] for length in histogram}
+    fractions = [capacity >> halvings for halvings in range(capacity.bit_length())]
+    while True:
+        cut = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                cut[part] += count
+        sizes, counts = size_classes(cut, most_sizes)
+        plan = plan_bins(sizes, counts, capacity)
+        if (1 - max_waste) * capacity * (sum(bins for _, bins in plan) - 1) <= sizes @ counts:
+            return Layout(parts, sizes, plan)
+        room_per_unit = sum(pattern * (bins * capacity / (pattern @ sizes)) for pattern, bins in plan) / counts
+        is_loose = (1 - max_waste) * room_per_unit > 1
+        loose = [own for own in parts.values() if is_loose[sizes.searchsorted(own[-1])] and own[-1] not in fractions]
+        if not loose:
+            return Layout(parts, sizes, plan)
+        for own in loose:
+            head = next(fraction for fraction in fractions if fraction < own[-1])
+            own[-1:] = head, own[-1] - head

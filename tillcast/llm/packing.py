@@ -2,30 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.cutting_stock import plan_bins
+from tillcast.llm.cutting_stock import Layout, plan_layout
 from tillcast.llm.execution import settle
 
 SLOT_COLUMNS = ["slot_size", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
 
-def _slots(spark: SparkSession, histogram: list[tuple[int, int]], capacity: int) -> DataFrame:
-    """For each pattern and size, the ranks of the pieces that it takes and the sequences that they go to.
+def _broadcast_table(spark: SparkSession, rows: Sequence[tuple[int, ...]], names: Sequence[str]) -> DataFrame:
+    """A table of the plan. The length of a sequence bounds its rows, however many pieces there are."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, columns)))))
 
-    There are at most a few patterns per size, however many pieces there are.
-    """
-    sizes, counts = np.array(sorted(histogram), np.int64).reshape(-1, 2).T
-    slots, placed, sequences = [], np.zeros(len(sizes), np.int64), 0
-    for pattern, bins in plan_bins(sizes, counts, capacity):
+
+def _slots(spark: SparkSession, layout: Layout) -> DataFrame:
+    """For each pattern and size, the ranks of the pieces that it takes and the sequences that they go to."""
+    slots, placed, sequences = [], np.zeros(len(layout.sizes), np.int64), 0
+    for pattern, bins in layout.plan:
         ends = placed + bins * pattern
-        slots += [(sizes[at], placed[at], ends[at], pattern[at], sequences) for at in np.flatnonzero(pattern)]
+        slots += [(layout.sizes[at], placed[at], ends[at], pattern[at], sequences) for at in np.flatnonzero(pattern)]
         placed, sequences = ends, sequences + bins
-    columns = np.array(slots, np.int64).reshape(-1, len(SLOT_COLUMNS)).T
-    return spark.createDataFrame(pa.table(dict(zip(SLOT_COLUMNS, columns))))
+    return _broadcast_table(spark, slots, SLOT_COLUMNS)
+
+
+def _cut(pieces: DataFrame, parts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Cut each piece into the ``parts`` of its length. Its ``start`` and ``ids`` follow, if it has them."""
+    cuts = [(whole, end - part, part) for whole, own in parts.items() for part, end in zip(own, accumulate(own))]
+    table = _broadcast_table(pieces.sparkSession, cuts, ["whole", "skipped", "part"])
+    rows = pieces.select(F.struct("*").alias("piece")).join(table, F.expr("piece.length = whole"))
+    changed = {
+        "length": F.col("part"),
+        "start": F.expr("piece.start + skipped"),
+        "ids": F.expr("substring(piece.ids, int(4 * skipped + 1), int(4 * part))"),
+    }
+    return rows.select([changed.get(name, F.col("piece")[name]).alias(name) for name in pieces.columns])
+
+
+def _size_of(length: Column, sizes: np.ndarray) -> Column:
+    """The least of the ascending ``sizes`` that holds ``length`` tokens."""
+    by_length = np.repeat(sizes, np.diff(sizes, prepend=0))
+    return F.get(F.split(F.lit(",".join(map(str, [0, *by_length]))), ",").cast("array<long>"), length.cast("int"))
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
@@ -37,29 +60,46 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return rows.join(lots.hint("merge"), ["size", "lot"]).withColumn("rank", F.col("before") + in_lot - 1)
 
 
-def pack(pieces: DataFrame, length: int = 4096, sizes: int = 512, lots: int = 4096) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    length: int = 4096,
+    sizes: int = 512,
+    lots: int = 4096,
+    max_padding: float = 1.0,
+    columns: Sequence[Column | str] = ("*",),
+) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there, both from 0 and without gaps.
 
-    ``pieces`` has a ``length`` of 1 to ``length`` tokens per row, as from :func:`~tillcast.llm.tokens.token_pieces`,
-    and all its columns are passed on. No piece is cut again. Lengths are rounded up to at most
-    ``sizes`` classes, which costs a piece 3.5 tokens of padding on average by default. Only the
-    histogram of these classes is gathered. Column generation chooses the patterns that fill the fewest
-    sequences, and each class's pieces are ranked and dealt to the patterns' slots.
+    ``pieces`` has a ``length`` of 1 to ``length`` tokens per row, as from :func:`~tillcast.llm.tokens.token_pieces`.
+    Only the histogram of these lengths is gathered. If there are more than ``sizes`` of them, the
+    rarest are rounded up to their neighbours. Column generation chooses the patterns that fill the
+    fewest sequences, and each size's pieces are ranked and dealt to the patterns' slots.
+
+    By default pieces stay whole. If the patterns leave more than the share ``max_padding`` empty, as
+    when most documents are just over half a sequence, the lengths that combine badly are cut further;
+    ``pieces`` is then computed a second time. The result has the ``columns`` of the final pieces, which
+    must include ``length``. Leaving out ``ids`` spares shuffling them.
 
-    A class is ranked in ``lots`` parts, by its pieces' columns, so reruns agree and no task gets more
+    A size is ranked in ``lots`` parts, by its pieces' columns, so reruns agree and no task gets more
     than that share of it. Repeated rows each get a place. Earlier columns named
     ``sequence_id`` or ``offset`` are replaced.
     """
-    grain = -(-length // sizes)
-    capacity = length // grain
-    pieces = pieces.drop("sequence_id", "offset")
-    size = F.when(F.col("length").between(1, length), F.least(F.ceil(F.col("length") / grain), F.lit(capacity)))
-    rows = pieces.select(F.struct("*").alias("piece"), size.alias("size"))
-    rows = settle(rows.withColumn("lot", F.pmod(F.xxhash64("piece"), F.lit(lots))))
-    histogram = [tuple(row) for row in rows.groupBy("size").count().collect()]
-    if any(size is None for size, _ in histogram):
+    if min(length, sizes, lots) < 1 or not 0 < max_padding <= 1:
+        raise ValueError("length, sizes and lots must be positive, and max_padding lie in (0, 1].")
+
+    def stored(frame: DataFrame) -> DataFrame:
+        return settle(frame.select(*columns).select(F.struct("*").alias("piece")))
+
+    pieces, tokens = pieces.drop("sequence_id", "offset"), F.col("piece.length")
+    rows = stored(pieces)
+    histogram = dict(rows.groupBy(F.when(tokens.between(1, length), tokens)).count().collect())
+    if None in histogram:
         raise ValueError(f"Every piece must have a length of 1 to {length}.")
-    slots = F.broadcast(_slots(pieces.sparkSession, histogram, capacity))
+    layout = plan_layout(histogram, length, sizes, max_padding)
+    if any(len(own) > 1 for own in layout.parts.values()):
+        rows = stored(_cut(pieces, layout.parts))
+    rows = rows.withColumns({"size": _size_of(tokens, layout.sizes), "lot": F.pmod(F.xxhash64("piece"), F.lit(lots))})
+    slots = _slots(pieces.sparkSession, layout)
     dealt = _ranked(rows).join(slots, F.expr("size = slot_size AND rank >= first_rank AND rank < end_rank"))
     dealt = dealt.selectExpr("piece", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("piece.length"), "piece")

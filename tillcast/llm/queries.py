@@ -19,6 +19,9 @@ from tillcast.llm.tokens import count_tokens, token_pieces
 # Sources weigh 5, 2 and 1 in turn and share one and a half times the corpus; no document is used more than twice.
 TRAINING_MIX = MixRule(weights=(5, 2, 1), budget=1.5, epochs=2)
 
+# Documents that fit a sequence are cut only if more than this share of all sequences would be padding.
+MAX_PADDING = 0.01
+
 
 def near_copy_classes(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of near copies and its number of links, at a Jaccard similarity of 0.8 on five words."""
@@ -74,8 +77,8 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies among sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer=tokenizer)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pack(token_pieces(docs, tokenizer=tokenizer), max_padding=MAX_PADDING, columns=columns)
 
 
 def packed_sequences(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
