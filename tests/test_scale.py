@@ -91,6 +91,10 @@ def test_series_jobs_scan_once_and_shuffle_only_sums(spark, small_chain, job):
     assert "SinglePartition" not in plan and "loaded_at" not in plan
 
 
+def test_both_quartiles_come_from_one_sort(spark, small_chain):
+    assert final_plan(jobs()["outlier_fences"](spark, small_chain)).count("percentile_disc") == 1
+
+
 def test_the_choice_of_a_store_reaches_the_scan(spark, small_chain):
     plan = final_plan(jobs()["forecast_single_store"](spark, small_chain))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(store,1\)", plan)

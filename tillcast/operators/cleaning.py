@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import is_finite
@@ -37,23 +37,22 @@ class FenceRule:
 DEFAULT_RULE = FenceRule()
 
 
-def _quartiles(value: str, relative_error: float, window: WindowSpec | None = None) -> dict[str, Column]:
-    def over(aggregate: Column) -> Column:
-        return aggregate if window is None else aggregate.over(window)
-
-    shares = {"q1": 0.25, "q3": 0.75}
+def _quartile_pair(value: str, relative_error: float) -> Column:
+    """Both quartiles as an array, from one buffer and one sort."""
     if relative_error == 0:
-        exact = "percentile_disc({}) WITHIN GROUP (ORDER BY `{}`)"
-        return {name: over(F.expr(exact.format(share, value))) for name, share in shares.items()}
+        return F.expr(f"percentile_disc(array(0.25D, 0.75D)) WITHIN GROUP (ORDER BY `{value}`)")
     # Merging the sketches of many tasks costs accuracy, so they are made finer than asked.
-    both = over(F.percentile_approx(value, list(shares.values()), math.ceil(4 / relative_error)))
-    return {name: both[place] for place, name in enumerate(shares)}
+    return F.percentile_approx(value, [0.25, 0.75], math.ceil(4 / relative_error))
+
+
+def _unpaired(df: DataFrame) -> DataFrame:
+    return df.withColumns({"q1": F.get("_pair", 0), "q3": F.get("_pair", 1)}).drop("_pair")
 
 
 def quartiles(df: DataFrame, keys: Sequence[str], relative_error: float = 0.0, value: str = "y") -> DataFrame:
     """One row per key: its ``n`` values, and the ceil(n/4)-th and ceil(3n/4)-th smallest as ``q1``, ``q3``."""
-    aggregates = [column.alias(name) for name, column in _quartiles(value, relative_error).items()]
-    return df.groupBy(*keys).agg(F.count(value).alias("n"), *aggregates)
+    pair = _quartile_pair(value, relative_error).alias("_pair")
+    return _unpaired(df.groupBy(*keys).agg(F.count(value).alias("n"), pair))
 
 
 def outlier_fences(df: DataFrame, rule: FenceRule = DEFAULT_RULE) -> DataFrame:
@@ -66,7 +65,8 @@ def outlier_fences(df: DataFrame, rule: FenceRule = DEFAULT_RULE) -> DataFrame:
 
 def with_fences(df: DataFrame, keys: Sequence[str], rule: FenceRule = DEFAULT_RULE, value: str = "y") -> DataFrame:
     """Add its series' quartiles and fences to every row of a series frame, without a join."""
-    return outlier_fences(df.withColumns(_quartiles(value, rule.relative_error, whole_series(keys))), rule)
+    pair = _quartile_pair(value, rule.relative_error).over(whole_series(keys))
+    return outlier_fences(_unpaired(df.withColumn("_pair", pair)), rule)
 
 
 def within_fences() -> Column:
