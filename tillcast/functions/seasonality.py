@@ -44,20 +44,19 @@ def fourier_terms(day: str, period: float, order: int) -> Column:
     return F.expr(f"CAST(array({', '.join(_waves(_angle(day, period), order))}) AS ARRAY<DOUBLE>)")
 
 
-def fourier_sum(weights: str, angle: str, usual_order: int) -> Column:
-    """The waves at a :func:`season_angle`, weighted by an array of any even length and added up.
+def fourier_sum(weights: str, angle: str, order: int) -> Column:
+    """The waves at a :func:`season_angle`, weighted by an array of ``order`` pairs and added up.
 
-    Arrays of the usual length take a written-out sum, which Spark compiles and which is
-    several times faster than the interpreted loop that serves all other lengths.
+    The sum is written out, so Spark compiles it.
     """
-    waves = _waves(angle, usual_order)
-    written_out = " + ".join(f"get({weights}, {place}) * {wave}" for place, wave in enumerate(waves))
-    return F.expr(f"""
-        CASE size({weights})
-            WHEN {len(waves)} THEN {written_out}
-            WHEN 0 THEN 0D
-            ELSE aggregate(
-                sequence(1, size({weights}) DIV 2), 0D,
-                (total, pair) -> total + get({weights}, int(2 * pair - 2)) * sin(pair * {angle})
-                                       + get({weights}, int(2 * pair - 1)) * cos(pair * {angle}))
-        END""")
+    return F.expr(" + ".join(f"get({weights}, {place}) * {wave}" for place, wave in enumerate(_waves(angle, order))))
+
+
+def fourier_sums(weights: str, days: str, period: float) -> Column:
+    """For each of an array of ``days``, the waves weighted by an array of any even length and added up.
+
+    Spark interprets the loop, which is several times slower than :func:`fourier_sum`.
+    """
+    turn = f"(place DIV 2 + 1) * {_angle('day', period)}"
+    terms = f"transform({weights}, (weight, place) -> weight * if(place % 2 = 0, sin({turn}), cos({turn})))"
+    return F.expr(f"transform({days}, day -> aggregate({terms}, 0D, (total, term) -> total + term))")

@@ -16,10 +16,11 @@ from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from tillcast.functions.dates import days_after, epoch_days
-from tillcast.functions.seasonality import SEASONS, fourier_sum, season_angle
+from tillcast.functions.numeric import as_column
+from tillcast.functions.seasonality import SEASONS, Season, fourier_sum, fourier_sums, season_angle
 from tillcast.operators.skew import join_on_keys
 from tillcast.operators.splitting import HORIZON
 
@@ -68,22 +69,57 @@ def _with_constants(models: DataFrame) -> DataFrame:
     )
 
 
-def _evaluated(rows: DataFrame, interval_width: float | None) -> DataFrame:
-    """Evaluate each row's model at its ``ds``. The seasons' weights give way to their contributions."""
-    day, first, last = (epoch_days(name, rows.schema[name].dataType) for name in ("ds", "first_ds", "last_ds"))
-    own = ["interval_z"] if interval_width is None and "interval_z" in rows.columns else []
+def _season(season: Season, on_dates: bool) -> tuple[Column, Column]:
+    """What a model works out for a season beforehand, as ``_<name>_sums``, and the season's value at a point.
+
+    On dates a week has only seven values and a day one. Other seasons are summed point by point, and
+    beforehand only for a model with an unusual number of weights.
+    """
+    name, period, order = season
+    if on_dates and period.is_integer():
+        cycle = fourier_sums(name, f"sequence(0, {int(period) - 1})", period)
+        return cycle, F.expr(f"get(_{name}_sums, pmod(int(_day), {int(period)}))")
+    is_usual = F.size(name) == 2 * order
+    value = F.when(is_usual, fourier_sum(name, f"_{name}_angle", order)).otherwise(F.get(f"_{name}_sums", "_place"))
+    return F.when(~is_usual, fourier_sums(name, "_days", period)), value
+
+
+def _evaluated(models: DataFrame, interval_width: float | None, keep_empty: bool = False) -> DataFrame:
+    """Evaluate each row's model at its ``_points``. The seasons' weights give way to their contributions.
+
+    Spark cannot compile a step that loops over an array. All loops therefore run before the points
+    become rows, and everything from there on is one compiled stage that never copies a model.
+    """
+    types = {field.name: field.dataType for field in models.schema}
+    point = types["_points"].elementType
+    has_fields = isinstance(point, StructType)
+    moments, moment_type = ("_points.ds", point["ds"].dataType) if has_fields else ("_points", point)
+    first, last = (epoch_days(name, types[name]) for name in ("first_ds", "last_ds"))
+    own = ["interval_z"] if interval_width is None and "interval_z" in types else []
     usual = normal_quantile(INTERVAL_WIDTH if interval_width is None else interval_width)
     lower, upper = _bounds(F.coalesce(*own, F.lit(usual)))
-    trend = F.expr("""y_scale * aggregate(
-        _bends, m + k * _t, (level, bend) -> level + bend.deltas * greatest(_t - bend.changepoints, 0D))""")
-    angles = {f"_{name}_angle": season_angle("_day", period) for name, period, _ in SEASONS}
-    seasons = {name: F.col("y_scale") * fourier_sum(name, f"_{name}_angle", order) for name, _, order in SEASONS}
+    seasons = {season.name: _season(season, isinstance(moment_type, DateType)) for season in SEASONS}
+
+    times = {"_days": F.transform(moments, lambda ds: epoch_days(ds, moment_type)), "_first": first, "_last": last}
+    trends = F.expr("""transform(transform(_days, day -> try_divide(day - _first, _last - _first)), t -> aggregate(
+        _bends, m + k * t, (level, bend) -> level + bend.deltas * greatest(t - bend.changepoints, 0D)))""")
+    looped = {"_trends": trends, **{f"_{name}_sums": sums for name, (sums, _) in seasons.items()}}
+    day = "get(_days, _place)"
+    clock = {"_day": F.expr(day), "_t": F.expr(f"try_divide({day} - _first, _last - _first)")}
+    clock |= {f"_{name}_angle": season_angle(day, period) for name, period, _ in SEASONS}
+    parts = {"trend": F.get("_trends", "_place"), **{name: value for name, (_, value) in seasons.items()}}
+    helpers = ", ".join(["_points", "_point", "_place", "_bends", "_drift", *times, *looped, *clock])
+
+    # An inner explode would have Spark build the points again, to test beforehand that there are any.
+    exploded = F.posexplode_outer("_points").alias("_place", "_point")
+    rows = models.withColumns(times).withColumns(looped).select("*", exploded)
     return (
-        rows.withColumns({"_day": day, "_t": F.try_divide(day - first, last - first)})
-        .withColumns(angles)
-        .withColumns({"trend": trend, **seasons})
+        (rows if keep_empty else rows.where("_place IS NOT NULL"))
+        .withColumns(clock)
+        .withColumns({name: F.col("y_scale") * value for name, value in parts.items()})
         .selectExpr(
-            f"* EXCEPT (_day, _t, _bends, _drift, {', '.join(angles)})",
+            f"* EXCEPT ({helpers})",
+            "_point.*" if has_fields else "_point AS ds",
             "yearly + weekly + daily AS additive_terms",
             "trend + (yearly + weekly + daily) AS yhat",
             "y_scale * sqrt(sigma * sigma + if(_t > 1, _drift * pow(_t - 1, 3), 0)) AS yhat_sd",
@@ -101,10 +137,7 @@ def predict_at(
     components, ``yhat``, its deviation ``yhat_sd`` and its bounds. With ``keep_empty`` a model
     without points leaves one row of nulls.
     """
-    explode = F.explode_outer if keep_empty else F.explode
-    rows = _with_constants(models).withColumn("_point", explode(points))
-    fields = "_point.*" if isinstance(rows.schema["_point"].dataType, StructType) else "_point AS ds"
-    return _evaluated(rows.selectExpr("* EXCEPT (_point)", fields), interval_width)
+    return _evaluated(_with_constants(models).withColumn("_points", as_column(points)), interval_width, keep_empty)
 
 
 def predict(
@@ -117,6 +150,7 @@ def predict(
     """Add ``yhat`` and its bounds to every row of ``dates`` whose key has a model."""
     needed = [name for name in models.columns if name in (*COEFFICIENTS, "interval_z")]
     rows = join_on_keys(dates, _with_constants(models.select(*keys, *needed)), keys)
+    rows = rows.selectExpr("* EXCEPT (ds)", "array(ds) AS _points")
     shown = COMPONENTS if components else ()
     return _evaluated(rows, interval_width).select(*dates.columns, *shown, "yhat", "yhat_upper", "yhat_lower")
 
