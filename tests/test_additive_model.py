@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, rows_of, series, table_of
+from tests.support import assert_same_rows, day, final_plan, rows_of, series, table_of
+from tillcast.functions.dates import hour_start
 from tillcast.models.additive import AdditiveConfig, fit, fit_problems
 from tillcast.models.baselines import extend_lines, fit_linear, with_weekday_trend
 from tillcast.models.forecasting import fit_totals, forecast_with_regressors, run_forecast
+from tillcast.models.hourly import HOURLY_CONFIG, forecast_hours
 from tillcast.models.kernels import additive as kernel
 from tillcast.models.packing import all_history
 from tillcast.models.prediction import predict, score
@@ -170,3 +172,25 @@ def test_the_solution_meets_the_conditions_for_an_optimum(length, changepoint_sc
     assert (np.abs(pull) <= 1 + 1e-4).all()
     if sigma > kernel.MIN_SIGMA:
         assert length + 4 * sigma**2 == pytest.approx(residual @ residual / sigma**2, rel=1e-5)
+
+
+def test_a_receipt_from_a_wrong_year_is_fitted_as_if_every_quiet_hour_were_there(spark):
+    sales = F.expr("double(if(id = 450000 OR id >= 477000 AND id % 24 > 7, 5 + pmod(hash(id), 20), 0)) AS y")
+    grid = spark.range(450_000, 477_840).select(F.lit(1).alias("store"), hour_start("id").alias("ds"), sales)
+    found = forecast_hours(grid.where("y > 0"), STORE, 30).orderBy("ds").toPandas()
+    expected = predict(fit(grid, STORE, HOURLY_CONFIG), grid, STORE).orderBy("ds").toPandas()
+    assert found.ds[:-30].equals(expected.ds) and found.ds.is_unique and found.y[-30:].isna().all()
+    for name in ("y", "yhat", "yhat_upper"):
+        np.testing.assert_allclose(found[name][:-30], expected[name], atol=1e-5)
+
+
+def test_the_noise_of_a_short_history_is_not_underrated(spark):
+    values = 100 + np.random.default_rng(2).normal(0, 10, (300, 16))
+    models = fit(series(spark, dict(enumerate(values))), STORE)
+    assert models.agg(F.expr("sqrt(avg(pow(y_scale * sigma, 2)))")).first()[0] == pytest.approx(10, rel=0.05)
+
+
+def test_predictions_are_compiled_from_the_points_on(planted):
+    *above, generate = final_plan(score(planted.models, ["signal"])).partition("Generate")[0].splitlines()
+    steps = [step for step in above if "Project" in step]
+    assert "SIN(" in "".join(steps) and all(step.lstrip(" +-").startswith("*(") for step in [*steps, generate])

@@ -37,11 +37,6 @@ def days_after(start: Column | str, periods: int, step: int = 1) -> Column:
     return F.transform(one_to(periods), lambda count: F.date_add(start, count * step))
 
 
-def hours_after(start: Column | str, periods: int) -> Column:
-    """The array of the ``periods`` timestamps that follow ``start``, an hour apart."""
-    return F.transform(one_to(periods), lambda count: F.timestamp_add("HOUR", count, start))
-
-
 def hour_number(moment: Column | str) -> Column:
     """Whole hours from 1970-01-01 00:00 to a timestamp without a zone."""
     return F.unix_date(as_column(moment).cast("date")).cast("long") * 24 + F.hour(moment)

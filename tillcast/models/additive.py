@@ -67,13 +67,18 @@ def regressor(df: DataFrame, name: str) -> Column:
     return F.coalesce(finite_or_null(F.col(name).cast("double")), F.lit(0.0)).alias(name)
 
 
-def fit_packed(packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regressors: Sequence[str] = ()) -> DataFrame:
+def fit_packed(
+    packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regressors: Sequence[str] = (), per_day: int = 0
+) -> DataFrame:
     """Add its model's coefficients, ``status``, ``converged``, ``left_out`` and ``settings`` to each packed series.
 
     A series too short to fit stays, with the status 'too_short' and null coefficients. Columns
     named ``changepoint_scale`` or ``seasonality_scale`` override the settings row by row.
-    ``regressors`` name packed fields whose weights go to the map ``effects``.
+    ``regressors`` name packed fields whose weights go to the map ``effects``. With ``per_day`` a
+    history stands for an even grid of so many points a day, and those that it lacks count as 0.
     """
+    if per_day and regressors:
+        raise ValueError("A grid has no regressors at the points that its history lacks.")
     periods = {season.name: season.period for season in SEASONS}
 
     def fit_one(series: dict, options: dict) -> dict | None:
@@ -81,7 +86,7 @@ def fit_packed(packed: DataFrame, config: AdditiveConfig = DEFAULT_CONFIG, regre
             return None
         seasons = [(name, period, options.pop(name)) for name, period in periods.items()]
         factors = {name: series[name] for name in regressors}
-        return fit_series(series["ds"], series["y"], factors, seasons=seasons, **options)
+        return fit_series(series["ds"], series["y"], factors, seasons=seasons, per_day=per_day, **options)
 
     def fit_each(histories: pa.Array, settings: pa.Array) -> list[dict | None]:
         return [fit_one(series, json.loads(text)) for series, text in zip(each_series(histories), settings.to_pylist())]

@@ -10,7 +10,8 @@ and a half-normal prior on the noise (Taylor and Letham, "Forecasting at Scale",
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -22,11 +23,23 @@ TOLERANCE = 1e-7
 # With fewer observations a slope cannot be told from noise.
 MIN_TREND_ROWS = 7
 
+# The points of an even grid that are held in memory at once.
+BLOCK_ROWS = 8192
 
-def place_changepoints(t: np.ndarray, count: int, share: float) -> np.ndarray:
+
+def place_changepoints(t: Sequence[float], count: int, share: float) -> np.ndarray:
     """Up to ``count`` times, evenly spaced by row over the first ``share`` of the history."""
     last_row = max(int(len(t) * share) - 1, 0)
-    return t[np.rint(np.linspace(0, last_row, min(count, last_row) + 1)).astype(int)[1:]]
+    return np.array([t[row] for row in np.rint(np.linspace(0, last_row, min(count, last_row) + 1)).astype(int)[1:]])
+
+
+def grid_blocks(days: np.ndarray, y: np.ndarray, per_day: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The days and values of an even grid between the ends of ``days``, in blocks. A value not given is 0."""
+    places = np.rint((days - days[0]) * per_day).astype(np.int64)
+    for start in range(0, places[-1] + 1, BLOCK_ROWS):
+        rows = np.arange(start, min(start + BLOCK_ROWS, places[-1] + 1))
+        given = slice(*places.searchsorted([start, start + BLOCK_ROWS]))
+        yield days[0] + rows / per_day, np.bincount(places[given] - start, y[given], len(rows))
 
 
 def waves(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -39,9 +52,9 @@ def waves(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return terms.T
 
 
-def shows_season(days: np.ndarray, period: float, order: int) -> bool:
+def shows_season(span: float, n: int, period: float, order: int) -> bool:
     """Whether a history can determine a season: it spans about a period, with two observations per weight."""
-    return days[-1] - days[0] >= 0.99 * period and len(days) >= 2 * (2 * order + 1)
+    return span >= 0.99 * period and n >= 2 * (2 * order + 1)
 
 
 def regressor_columns(regressors: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -80,15 +93,16 @@ def lasso(gram: np.ndarray, pull: np.ndarray, penalty: float, start: np.ndarray)
 
 
 def posterior_mode(
-    smooth: np.ndarray, hinges: np.ndarray, y: np.ndarray, changepoint_scale: float
+    smooth: np.ndarray, hinges: np.ndarray, y: np.ndarray, changepoint_scale: float, n: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, float, bool]:
     """The weights of ``smooth`` (standard normal prior), those of ``hinges``, sigma, and whether they settled.
 
     A QR decomposition reduces the observations to one row per column. The smooth columns may be
     collinear; their singular values eliminate them for every sigma, which leaves a small lasso.
-    That and the closed form for sigma then take turns.
+    That and the closed form for sigma then take turns. ``n`` counts the observations if the rows
+    are already such a reduction.
     """
-    n, width = smooth.shape
+    n, width = n or len(y), smooth.shape[1]
     reduced = np.linalg.qr(np.vstack([smooth.T, hinges.T, y]).T, mode="r")
     basis, singular, rotation = np.linalg.svd(reduced[:, :width], full_matrices=False)
     rest = reduced[:, width:]
@@ -96,7 +110,7 @@ def posterior_mode(
     outside = rest - basis @ inside
     outside_gram = outside.T @ outside
 
-    deltas, variance = np.zeros(hinges.shape[1]), max(y.var(), MIN_SIGMA**2)
+    deltas, variance = np.zeros(hinges.shape[1]), max(y @ y / n, MIN_SIGMA**2)
     for _ in range(MAX_STEPS):
         unexplained = variance / (singular**2 + variance)
         gram = outside_gram + (inside.T * unexplained) @ inside
@@ -123,31 +137,46 @@ def fit_series(
     trend_scale: float,
     changepoint_scale: float,
     seasonality_scale: float,
+    per_day: int = 0,
 ) -> dict:
     """Fit at least two observations, oldest first, and return the columns of their model row.
 
     What the history cannot determine would fit its noise and run wild beyond it. Such a season, or
-    the slope, keeps weights of 0 and is named in ``left_out``.
+    the slope, keeps weights of 0 and is named in ``left_out``. With ``per_day`` the history is that of
+    :func:`grid_blocks`, which is reduced block by block and takes no regressors.
     """
-    t = (days - days[0]) / (days[-1] - days[0])
-    y_scale = np.abs(y).max() or 1.0
-    bends = place_changepoints(t, changepoints, changepoint_range)
+    span, y_scale = days[-1] - days[0], np.abs(y).max() or 1.0
+    if per_day:
+        n, blocks = round(span * per_day) + 1, grid_blocks(days, y, per_day)
+        bends = place_changepoints(range(n), changepoints, changepoint_range) / (n - 1)
+    else:
+        n, blocks = len(y), [(days, y)]
+        bends = place_changepoints((days - days[0]) / span, changepoints, changepoint_range)
     extra = regressor_columns(regressors)
-    terms = np.vstack([*(waves(days, period, order).T for _, period, order in seasons), *extra.values()])
 
-    # A term that never varies, such as a daily wave on dates, could only take the level away from
-    # the trend. It keeps a weight of 0.
-    varies = np.ptp(terms, axis=1) > 1e-9
-    shown = {name: shows_season(days, period, order) or not order for name, period, order in seasons}
+    def design(at: np.ndarray, values: np.ndarray) -> np.ndarray:
+        t = (at - days[0]) / span
+        terms = [*(waves(at, period, order).T for _, period, order in seasons), *extra.values()]
+        return np.vstack([np.ones_like(t), t, values / y_scale, np.maximum(t - bends[:, None], 0), *terms])
+
+    designs = (design(*block) for block in blocks)
+    columns = reduce(lambda so_far, more: np.linalg.qr(np.hstack([so_far, more]).T, mode="r").T, designs)
+    (ones, t, target), hinges, terms = np.split(columns, [3, 3 + len(bends)])
+
+    # Centred terms cannot stand in for the level, so a weekday that never occurs is an average one.
+    means = terms @ ones / n
+    centred = terms - np.outer(means, ones)
+    # A term that never varies, such as a daily wave on dates, keeps a weight of 0.
+    varies = np.einsum("ij,ij->i", centred, centred) > 1e-18 * n
+    shown = {name: shows_season(span, n, period, order) or not order for name, period, order in seasons}
     varies &= np.repeat([*shown.values(), True], [*(2 * order for _, _, order in seasons), len(extra)])
-    shown["trend"] = len(y) >= MIN_TREND_ROWS
-    t = t * shown["trend"]
-    # Centred terms cannot stand in for the level either, so a weekday that never occurs is an average one.
-    means = terms[varies].mean(axis=1)
-    centred = terms[varies] - means[:, None]
-    smooth = np.vstack([trend_scale * t, np.full_like(t, trend_scale), seasonality_scale * centred])
-    hinges = np.maximum(t - bends[:, None], 0)
-    solution, deltas, sigma, converged = posterior_mode(smooth.T, hinges.T, y / y_scale, changepoint_scale)
+    shown["trend"] = n >= MIN_TREND_ROWS
+    smooth = np.vstack([trend_scale * t * shown["trend"], trend_scale * ones, seasonality_scale * centred[varies]])
+    hinges = hinges * shown["trend"]
+    solution, deltas, sigma, converged = posterior_mode(smooth.T, hinges.T, target, changepoint_scale, n)
+    # Each fitted coefficient absorbs about one observation's noise, which matters in a short history.
+    n_fitted = 1 + shown["trend"] + varies.sum() + np.count_nonzero(deltas)
+    sigma *= np.sqrt(n / max(n - n_fitted, 1))
 
     weights = np.zeros(len(terms))
     weights[varies] = seasonality_scale * solution[2:]
@@ -155,7 +184,7 @@ def fit_series(
     return {
         "y_scale": y_scale,
         "k": trend_scale * solution[0],
-        "m": trend_scale * solution[1] - weights[varies] @ means,
+        "m": trend_scale * solution[1] - weights @ means,
         "sigma": sigma,
         "changepoints": bends,
         "deltas": deltas,

@@ -8,18 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import days_after, hours_after
+from tillcast.functions.dates import days_after
 from tillcast.functions.seasonality import SEASONS
 from tillcast.models.additive import AdditiveConfig, fit_packed, fit_problems, model_table
 from tillcast.models.baselines import extend_lines, fit_linear
 from tillcast.models.forecasting import ForecastRun, forecast_fitted, forecast_with_regressors, history_and_future
+from tillcast.models.hourly import forecast_hours
 from tillcast.models.packing import all_history, days_for_fitting, pack
 from tillcast.models.prediction import predict_at
 from tillcast.models.selection import forecast_with_best_family
 from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
-from tillcast.operators.receipts import hourly_grid
 from tillcast.operators.series import daily_totals, select_series, totals_as_known, whole_series
-from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.operators.timeline import weekly_means
 from tillcast.plans.common import (
@@ -43,9 +42,6 @@ SHORT_TERM = ModelSettings(interval_width=0.8, yearly=False, daily=False, fence_
 # The weekly issues that a backfill makes unless it is given others.
 ISSUE_DATES = ("2024-06-03", "2024-06-10", "2024-06-17", "2024-06-24")
 
-# Two days show each hour of the day twice.
-MIN_HOURS = 48
-
 
 def fit_additive_models(
     spark: SparkSession,
@@ -255,9 +251,7 @@ def chain_total_forecast(
 
 def hourly_forecast(spark: SparkSession, source: str, *, hours: int = 24 * HORIZON) -> DataFrame:
     """Forecast each store's hourly sales from its receipts, with daily and weekly waves."""
-    grid = hourly_grid(spread(store_hours(spark, source), STORE)).withColumnRenamed("hour_start", "ds")
-    packed = pack(all_history(grid), STORE).where(F.col("n_history") >= MIN_HOURS)
-    forecast = history_and_future(fit_packed(packed, AdditiveConfig(yearly=0)), hours_after("last_ds", hours))
+    forecast = forecast_hours(store_hours(spark, source).withColumnRenamed("hour_start", "ds"), STORE, hours)
     return forecast.select("store", F.col("ds").alias("hour_start"), "y", *PREDICTION)
 
 
