@@ -73,6 +73,20 @@ def test_pages_from_one_template_are_verified_once_and_counted_exactly(spark, mo
     assert verified == [3]
 
 
+def test_a_chain_of_revisions_travels_only_to_its_candidates(spark, monkeypatch):
+    words, travelled, with_partners = prose(4, 420).split(), [], near_duplicates._with_partners
+    rows = [(step, " ".join(words[step * 10 :][:100])) for step in range(32)]
+
+    def watched(*args):
+        members = with_partners(*args)
+        travelled.extend(members.selectExpr("avg(size(partners))", "min(blocks)", "count(partners)").first())
+        return members
+
+    monkeypatch.setattr(near_duplicates, "_with_partners", watched)
+    assert tally(near_copies(frame(spark, rows), JaccardRule(block_bytes=1)), *COLUMNS) == brute_force(rows)
+    assert travelled[0] < 9 and travelled[1:] == [32, 32]
+
+
 def test_no_rows(spark):
     assert drop_near_copies(frame(spark, [])).count() == 0
 

@@ -10,14 +10,18 @@ from dataclasses import dataclass
 from itertools import accumulate
 from math import comb
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import corpus
 from tillcast.llm.components import connected_components
-from tillcast.llm.execution import lookup, partition_count, settle
+from tillcast.llm.execution import NARROW_ROW_BYTES, lookup, partition_count, settle
 from tillcast.llm.kernels import minhash
 
+# The block of a node within a group of so many ``blocks``, and all of that group's blocks.
+OWN_BLOCK = "pmod(xxhash64(node), blocks)"
+ALL_BLOCKS = "sequence(0, blocks - 1)"
+
 
 @dataclass(frozen=True)
 class JaccardRule:
@@ -60,31 +64,34 @@ class JaccardRule:
         return [least(n) for n in range(minhash.STEP, self.bands * self.band_rows + 1, minhash.STEP)]
 
 
-def _tiles(members: DataFrame, group: str) -> GroupedData:
-    """Deal each group's members into its ``blocks``, and bring every two blocks together once."""
-    placed = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    met = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+def _tiles(members: DataFrame, group: str, others: str = ALL_BLOCKS) -> GroupedData:
+    """Deal each group's members into its ``blocks``, and send each to the tiles of its block with ``others``."""
+    met = members.selectExpr("*", f"{OWN_BLOCK} AS block", f"explode({others}) AS other").drop("partners")
     tiles = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     tile = [group, "low", "high"]
     return tiles.drop("blocks", "other").repartition(partition_count(members.sparkSession), *tile).groupBy(*tile)
 
 
-def _neighbourhoods(nodes: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Group the nodes so that every candidate pair which survives pruning lies within one ``component``.
-
-    A large bucket is taken whole if one of its blocks proves mostly connected. That spares its pairs
-    and can only widen a neighbourhood, whose pairs are all judged later.
-    """
-    banded, sketches = nodes.select("node", F.explode("bands").alias("bucket")), nodes.select("node", "sketch")
+def _buckets(nodes: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame]:
+    """The buckets of two or more nodes that share a band, and their members, both with the bucket's ``blocks``."""
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
     # Close copies meet in most bands, and one bucket with the same members is enough.
     buckets = buckets.where("n > 1").groupBy("n", "lowest", "members").agg(F.min("bucket").alias("bucket"))
     buckets = settle(buckets.select("bucket", "n", "lowest", F.ceil(F.col("n") / rule.block_rows).alias("blocks")))
-    members, floors = settle(lookup(banded, buckets.drop("n"), "bucket", "node", sizes=buckets)), rule.least_matches()
+    return buckets, settle(lookup(banded, buckets.drop("n"), "bucket", "node", sizes=buckets))
+
+
+def _neighbourhoods(nodes: DataFrame, buckets: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Group the nodes so that every candidate pair which survives pruning lies within one ``component``.
 
-    first_blocks = members.where("blocks > 1 AND pmod(xxhash64(node), blocks) = 0").withColumn("blocks", F.lit(1))
+    A large bucket is taken whole if one of its blocks proves mostly connected. That spares its pairs
+    and can only widen a neighbourhood, whose candidates are all judged later.
+    """
+    sketches, floors = nodes.select("node", "sketch"), rule.least_matches()
+    first_blocks = members.where(f"blocks > 1 AND {OWN_BLOCK} = 0").withColumn("blocks", F.lit(1))
     probed = _tiles(first_blocks.join(sketches, "node"), "bucket").applyInArrow(
         lambda block: minhash.probe(block, floors), "bucket long, dense boolean"
     )
@@ -103,9 +110,25 @@ def _with_blocks(members: DataFrame, rule: JaccardRule) -> DataFrame:
     return lookup(members, sizes.drop("n"), "component", "node", "left", sizes=sizes).fillna({"blocks": 1})
 
 
-def _verified(members: DataFrame, rule: JaccardRule) -> DataFrame:
+def _with_partners(members: DataFrame, bucketed: DataFrame) -> DataFrame:
+    """Add ``partners``: the blocks that hold a node's candidates, or null if it is to meet all blocks.
+
+    In a long chain of revisions a text then travels once per candidate at most, not once per block.
+    A large bucket reaches about every block anyway, so its members' blocks are not gathered.
+    """
+    placed = members.where("blocks > 1").selectExpr("node", "component", f"{OWN_BLOCK} AS block")
+    held = bucketed.selectExpr("node", "bucket", "blocks > 1 AS large").join(placed, "node")
+    together = Window.partitionBy("component", "bucket", F.expr("IF(large, node, NULL)"))
+    met = held.withColumn("met", F.collect_set("block").over(together)).groupBy("node").agg(
+        F.bool_or("large").alias("large"), F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners")
+    )
+    partners = settle(met.where("NOT large").drop("large"))
+    return lookup(members, partners, "node", "node", "left", row_bytes=NARROW_ROW_BYTES + 8 * F.size("partners"))
+
+
+def _verified(members: DataFrame, rule: JaccardRule, others: str = ALL_BLOCKS) -> DataFrame:
     floors, words, threshold = rule.least_matches(), rule.shingle_words, rule.threshold
-    links = _tiles(members, "component").applyInArrow(
+    links = _tiles(members, "component", others).applyInArrow(
         lambda tile: minhash.verify(tile, floors, words, threshold), "node long, root long, links long"
     )
     return settle(links)
@@ -138,8 +161,10 @@ def _twins(members: DataFrame, rule: JaccardRule) -> DataFrame:
     return settle(twins.selectExpr("node", "twin", "total", "IF(similar, total - n, 0) AS inner_links"))
 
 
-def _links(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, rule: JaccardRule) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, rule: JaccardRule) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that links connect it with, and a share of its number of ``links``."""
+    buckets, bucketed = _buckets(nodes, rule)
+    neighbourhoods = _neighbourhoods(nodes, buckets, bucketed, rule)
     members = neighbourhoods.join(nodes.select("node", "n", "sketch", "first.row_key"), "node")
     members = settle(members.join(texts.select("row_key", "text"), "row_key").drop("row_key").dropDuplicates(["node"]))
     blocked = _with_blocks(members, rule)
@@ -148,7 +173,8 @@ def _links(texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, rule:
 
     twins = _twins(blocked.where("blocks > 1"), rule)
     standing = members.join(twins, "node", "left").where("twin IS NULL OR twin = node")
-    links = _verified(_with_blocks(standing.withColumn("n", F.coalesce("total", "n")), rule), rule)
+    standing = _with_blocks(standing.withColumn("n", F.coalesce("total", "n")), rule)
+    links = _verified(_with_partners(standing, bucketed), rule, f"coalesce(partners, {ALL_BLOCKS})")
     outer = settle(links.groupBy(F.col("node").alias("twin")).agg(F.sum("links").alias("outer_links")))
     shared = lookup(twins, outer, "twin", "node", "left").fillna({"outer_links": 0})
     shared = shared.where("inner_links + outer_links > 0")
@@ -177,7 +203,8 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame
 
     Pairs exist only inside a task. A large bucket or class is cut into tiles, and each tile hands
     back one count and one spanning link per node. In a large class, one node stands for all that
-    differ from it only in shingles of their own, so pages from one template cost linear work.
+    differ from it only in shingles of their own, so pages from one template cost linear work. So does
+    a chain of revisions, as a text goes only to the tiles that hold one of its candidates.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest id in its class), ``n_links``
     (the other rows similar to it, copies included), ``kept`` (true for exactly one row of each
@@ -199,8 +226,7 @@ def near_copies(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame
         F.any_value("sketch").alias("sketch"),
     )
     nodes = settle(nodes.withColumn("node", F.col("first.row")))
-    links = _links(texts, nodes, _neighbourhoods(nodes, rule), rule)
-    classes = settle(_classes(nodes, links))
+    classes = settle(_classes(nodes, _links(texts, nodes, rule)))
     rows = signed.select("doc_id", "row_key", "row", "content")
     return lookup(rows, classes.drop("n"), "content", "row", sizes=classes).selectExpr(
         "doc_id", "leader.doc_id AS class_id", "n_links", "row = leader.row AS kept", "row_key"
