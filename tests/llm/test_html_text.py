@@ -34,6 +34,8 @@ LAYOUTS = {
     "story in parts": f"<div class=c2>{STORY.replace('<p>Yes', '</div><div class=c2><p>Yes')}</div>{LINKS}",
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div><div>{prose(5, 12)}</div>",
     "own header": f"<article><header>{HEADLINE}</header><div><div>{PARAGRAPHS}</div></div><footer>Tags</footer>",
+    "named header": f"<div class=site-header><h1>Site</h1></div><div class=post><div class=post-header>{HEADLINE}"
+    f"<p>Posted today</p></div>{PARAGRAPHS}</div>",
     "misleading name": f"<div class='sidebar-left'><div>{STORY}</div><div class=sidebar>{prose(4, 90)}</div></div>",
     "adverts within": f"<div>{STORY.replace('</p>', '</p>' + ADVERT)}<form><p>{prose(4, 50)}</p></form></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article><button>Send</button></form>",
@@ -67,6 +69,9 @@ def test_the_same_story_in_other_layouts(layout):
         ("<p>one<br>two<span hidden>no</span><span style='display: none'>no</span></p>", "one\ntwo"),
         ("<article><p>See:<p><a href=x>a whole line of link</a></article>", "See:\na whole line of link"),
         ("<p>a story <span class=ad>Buy now</span>goes on", "a story goes on"),
+        ("<h2 id=related-work>Related work</h2><p>There is much.", "Related work\nThere is much."),
+        ("<pre>x = 1 <span class=hljs-comment># one</span></pre><p class=comment>First!", "x = 1 # one"),
+        pytest.param(f"a&#{'9' * 5000};b &#{'0' * 5000}65; &#{'0' * 9};", "a\ufffdb A \ufffd", id="long numbers"),
         ("plain text", "plain text"),
         ("<p>cut off<script>never closed", "cut off"),
         ("</div></p>stray<a href='", "stray"),

@@ -19,6 +19,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A decimal character reference of over eight digits, and its first eight that count: enough to pass every code point.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements without content, elements that begin a line, and those of them that set a part of a page apart.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("article body center div main td".split())
@@ -41,12 +44,15 @@ FURNITURE_WORDS = set(
     topbar widget""".split()
 )
 
+# The words that make a header the story's own, as in post-header.
+STORY_WORDS = set("article entry post story".split())
+
 # Class names that describe a layout or a topic, such as has-sidebar and tag-social, not the element itself.
 DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 
 # What an element and everything in it is part of.
-FURNITURE, NAMED, FORM, HEADER, MAIN, ARTICLE, HEADING, HEADLINE, LINK = (1 << bit for bit in range(9))
-TAG_MARKS = {"form": FORM, "header": HEADER, "main": MAIN, "article": ARTICLE, "a": LINK}
+FURNITURE, NAMED, FORM, HEADER, MAIN, ARTICLE, STORY, HEADING, HEADLINE, LINK, CODE = (1 << bit for bit in range(11))
+TAG_MARKS = {"form": FORM, "header": HEADER, "main": MAIN, "article": ARTICLE, "a": LINK, "pre": CODE, "code": CODE}
 TAG_MARKS |= dict.fromkeys(FURNITURE_TAGS, FURNITURE) | dict.fromkeys(HEADINGS, HEADING) | {"h1": HEADING | HEADLINE}
 
 
@@ -98,11 +104,17 @@ def _attribute_marks(values: Mapping[str, str]) -> int:
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
     if words & FURNITURE_WORDS:
         return NAMED
-    return HEADER * ("header" in words) | MAIN * (values.get("role") == "main")
+    header = HEADER | STORY * bool(words & STORY_WORDS)
+    return header * ("header" in words) | MAIN * (values.get("role") == "main")
 
 
 def _opened(parent: Element, tag: str, attributes: str, position: int) -> Element:
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    # A heading's id repeats its words, and a class within a listing names a kind of syntax, such as a comment.
+    if tag in HEADINGS:
+        values.pop("id", None)
+    if parent.marks & CODE and tag == "span":
+        values.pop("class", None)
     own = _attribute_marks(values) if values and tag not in ("html", "body", "main") else 0
     # An article within an article is a comment or a teaser.
     own |= NAMED if tag == "article" and parent.marks & ARTICLE else 0
@@ -148,7 +160,13 @@ def _fragments(html: str) -> Iterator[tuple[str, Element] | None]:
 
 def _is_content(marks: int) -> bool:
     """Furniture, forms and headers are left out, except for the headings in an article's own header."""
-    return not marks & (FURNITURE | FORM) and (not marks & HEADER or bool(marks & HEADING and marks & (ARTICLE | MAIN)))
+    is_own_heading = bool(marks & HEADING and marks & (ARTICLE | MAIN | STORY))
+    return not marks & (FURNITURE | FORM) and (not marks & HEADER or is_own_heading)
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Long numbers are shortened first, as Python refuses to read thousands of digits."""
+    return unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _lines(html: str) -> Iterator[Line]:
@@ -156,7 +174,7 @@ def _lines(html: str) -> Iterator[Line]:
     block: dict[int, list[tuple[str, Element]]] = {}
     for fragment in _fragments(html):
         if fragment and _is_content(fragment[1].marks):
-            block.setdefault(fragment[1].named, []).append((unescape(fragment[0]), fragment[1]))
+            block.setdefault(fragment[1].named, []).append((_decoded(fragment[0]), fragment[1]))
         elif not fragment:
             for named, parts in block.items():
                 if text := " ".join("".join(part for part, _ in parts).split()):
