@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter, Window
@@ -13,6 +14,9 @@ from tillcast.cli import jobs
 from tillcast.operators import events, skew
 from tillcast.operators.evaluation import align, evaluate
 from tillcast.operators.series import daily_totals
+from tillcast.registry import deployments
+from tillcast.registry.versions import latest_models
+from tillcast.sources.inputs import REGISTRY
 from tillcast.sources.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,6 +39,19 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_no_row(spark, lopsided):
     assert max(per_task) < 6_000
 
 
+@pytest.mark.parametrize("join", [deployments.endpoint_models, deployments.rollout_of_latest, deployments.rollout_of])
+def test_the_endpoints_of_a_popular_model_are_spread_over_tasks(spark, small_chain, monkeypatch, join):
+    model = materialize(latest_models(REGISTRY.read(spark, small_chain)).orderBy("name").limit(1))
+    numbered = model.selectExpr("explode(sequence(1, 4000)) AS endpoint", "name", "version", "created_at AS updated_at")
+    endpoints = numbered.withColumn("endpoint", F.col("endpoint").cast("string"))
+    in_one_task = join(endpoints, model).drop("history_ds").toArrow()
+    monkeypatch.setattr(deployments, "ENDPOINTS_PER_TASK", 50)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = join(endpoints, model).drop("history_ds").withColumn("task", F.spark_partition_id()).toArrow()
+    assert dealt.drop_columns("task").sort_by("endpoint").equals(in_one_task.sort_by("endpoint"))
+    assert len(dealt) == 4_000 and max(Counter(dealt["task"].to_pylist()).values()) < 1_200
+
+
 @pytest.mark.parametrize("rows", [30_000, 29_997])
 def test_clamping_keeps_the_median_and_leaves_few_values(lopsided, rows):
     df = lopsided.where(F.col("id") < rows)

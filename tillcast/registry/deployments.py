@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import utc_now
-from tillcast.operators.skew import greatest_per_key, join_on_keys
+from tillcast.operators.skew import greatest_per_key, join_on_keys, salted_join
 from tillcast.registry.versions import is_usable, version_number
 
 VERSION_KEY = ("name", "version")
 
+# The most endpoints of one model that a task joins. Each may get a copy of the model, a few kilobytes.
+ENDPOINTS_PER_TASK = 50_000
+
+
+def _attach(endpoints: DataFrame, per_model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each endpoint the row of its model, if any. The endpoints of a popular model are dealt over tasks."""
+    return salted_join(endpoints, per_model, keys, "endpoint", "left", ENDPOINTS_PER_TASK)
+
 
 def endpoint_models(deployments: DataFrame, registry: DataFrame) -> DataFrame:
     """Every endpoint with the registry row of exactly its name and version; ``has_model`` if that is usable."""
     pinned = deployments.select("endpoint", *VERSION_KEY, "updated_at")
     deployed = join_on_keys(registry, pinned.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
     versions = greatest_per_key(deployed.withColumn("has_model", is_usable()), VERSION_KEY, ["has_model", "run_id"])
-    # Models are many times larger in memory than in their files, by which Spark would size a broadcast.
-    endpoints = join_on_keys(pinned, versions.hint("merge"), VERSION_KEY, "left")
-    return endpoints.withColumn("has_model", F.expr("has_model IS TRUE"))
+    return _attach(pinned, versions, VERSION_KEY).withColumn("has_model", F.expr("has_model IS TRUE"))
 
 
 def unservable_endpoints(endpoints: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def rollout_of_latest(deployments: DataFrame, registry: DataFrame) -> DataFrame:
     latest = registry.groupBy("name").agg(F.max(version_number()).alias("latest"))
     unserved = latest.join(deployments.select("name").distinct(), "name", "left_anti")
     created = unserved.withColumn("endpoint", F.col("name")).join(deployments, "endpoint", "left_anti")
-    endpoints = join_on_keys(deployments, latest, ["name"], "left").unionByName(
+    endpoints = _attach(deployments, latest, ["name"]).unionByName(
         created.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     return _changes(endpoints, F.expr("string(coalesce(latest, 1))"), F.col("is_new"))
@@ -44,7 +52,7 @@ def rollout_of_latest(deployments: DataFrame, registry: DataFrame) -> DataFrame:
 
 def rollout_of(deployments: DataFrame, chosen: DataFrame) -> DataFrame:
     """The changes that serve each name of ``chosen`` at its ``version`` and leave other endpoints alone."""
-    endpoints = join_on_keys(deployments, chosen.select("name", F.col("version").alias("chosen")), ["name"], "left")
+    endpoints = _attach(deployments, chosen.select("name", F.col("version").alias("chosen")), ["name"])
     return _changes(endpoints, F.coalesce("chosen", "version"), F.lit(False))
 
 
