@@ -176,7 +176,9 @@ def fit_series(
     solution, deltas, sigma, converged = posterior_mode(smooth.T, hinges.T, target, changepoint_scale, n)
     # Each fitted coefficient absorbs about one observation's noise, which matters in a short history.
     n_fitted = 1 + shown["trend"] + varies.sum() + np.count_nonzero(deltas)
-    sigma *= np.sqrt(n / max(n - n_fitted, 1))
+    # An exact fit has no noise to correct. It stays at the floor, by which callers recognise it.
+    if sigma > MIN_SIGMA * (1 + TOLERANCE):
+        sigma *= np.sqrt(n / max(n - n_fitted, 1))
 
     weights = np.zeros(len(terms))
     weights[varies] = seasonality_scale * solution[2:]
