@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import inspect
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -117,6 +118,22 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def tasks_per_stage(spark):
+    """Give a list that, after the block, holds the number of tasks of each stage that ran in it, in order."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, sorted(stages)))
+    tasks += [stage.numCompletedTasks for stage in known if stage.numCompletedTasks]
+
+
 class Stopped(Exception):
     """Stands in for whatever ends a job half-way."""
 

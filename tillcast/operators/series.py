@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from tillcast.functions.numeric import finite_or_null
 from tillcast.sources.catalog import require_columns
+from tillcast.sources.sizing import size_tasks
 
 
 def whole_series(keys: Sequence[str]) -> WindowSpec:
@@ -46,8 +47,10 @@ def daily_totals(facts: DataFrame, keys: Sequence[str], time: str, value: str) -
 
     Times of day are dropped first, and undated rows are left out. ``y`` is null for a day without
     values or with a sum that is not finite. Decimals are added exactly and converted afterwards.
+    The session's tasks are sized to the table; see :func:`tillcast.sources.sizing.size_tasks`.
     """
     require_columns(facts, {**dict.fromkeys(keys, "key"), time: "date", value: "double"})
+    size_tasks(facts)
     lines = facts.select(*keys, F.col(time).cast("date").alias("ds"), F.col(value).alias("y"))
     amount = F.col("y") if isinstance(lines.schema["y"].dataType, DecimalType) else F.col("y").cast("double")
     return (

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.sources.sizing import shuffle_width, sized_partitions
+
 # The most rows of one key that a single task should have to handle.
 ROWS_PER_TASK = 1_000_000
 
@@ -29,15 +31,13 @@ def join_on_keys(
 
 
 def task_count(spark: SparkSession) -> int:
-    """A number of partitions that gives every core work.
+    """A number of partitions that gives every core work, and grows with the fact table being summed.
 
     A cluster may still be acquiring executors, so there the configured shuffle width counts as well.
     """
     context = spark.sparkContext
-    if context.master.startswith("local"):
-        return context.defaultParallelism
-    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(context.defaultParallelism, int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions")))
+    width = 0 if context.master.startswith("local") else shuffle_width(spark)
+    return max(context.defaultParallelism, width, sized_partitions(spark))
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:

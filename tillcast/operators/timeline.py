@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.series import in_time_order, whole_series
+from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 
 
@@ -65,12 +66,16 @@ def gaps(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def weeks_and_months(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every series per week from Monday and per month; ``is_complete`` if no day lacks a value."""
+    """Sum every series per week from Monday and per month; ``is_complete`` if no day lacks a value.
+
+    Each series is gathered first, as a task with scattered days would hold two periods for nearly every one.
+    """
     periods = F.expr("""inline(array(
         named_struct('grain', 'week', 'period_start', trunc(ds, 'week'), 'length', 7),
         named_struct('grain', 'month', 'period_start', trunc(ds, 'month'), 'length', day(last_day(ds)))))""")
     return (
-        df.select(*keys, "y", periods)
+        spread(df, keys)
+        .select(*keys, "y", periods)
         .groupBy(*keys, "grain", "period_start")
         .agg(
             F.count("y").alias("n_days"), F.sum("y").alias("y"), (F.count("y") == F.max("length")).alias("is_complete")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named by an escaped URI as ``DataFrame.inputFiles`` gives it."""
+    file_system, path = _open(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Make an empty file unless it is there."""
     file_system, path = _open(spark, location)
