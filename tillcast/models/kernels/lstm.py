@@ -1,6 +1,7 @@
 """A one-layer long short-term memory network: its forward pass and its gradient.
 
 All weights live in one flat vector, and so does the gradient, which Spark adds up across tasks.
+Inside, examples are the last axis, so that each gate is one stretch of memory.
 """
 
 from __future__ import annotations
@@ -15,22 +16,31 @@ def initial_weights(inputs: int, hidden: int, outputs: int, seed: int) -> np.nda
     return np.append(gates, np.zeros((hidden + 1) * outputs))
 
 
+def _falling_logistic(z: np.ndarray) -> np.ndarray:
+    """Overwrite ``z`` with 1 / (1 + exp(z)), which is rightly 0 where the exponential overflows."""
+    with np.errstate(over="ignore"):
+        np.exp(z, out=z)
+    z += 1
+    return np.divide(1, z, out=z)
+
+
 def _forward(weights: np.ndarray, x: np.ndarray, hidden: int):
     size = (x.shape[2] + hidden + 1) * 4 * hidden
     gates, head = weights[:size].reshape(-1, 4 * hidden), weights[size:].reshape(hidden + 1, -1)
-    ones = np.ones((len(x), 1), x.dtype)
-    state = cell = np.zeros((len(x), hidden), x.dtype)
+    ones = np.ones((1, len(x)), x.dtype)
+    state = cell = np.zeros((hidden, len(x)), x.dtype)
+    # tanh(z) is 2 * logistic(2 * z) - 1, so one exponential serves the three gates and the proposal.
+    scaled = gates.T * np.repeat([-1.0, -1.0, -1.0, -2.0], hidden)[:, None]
     steps = []
-    for step in x.transpose(1, 0, 2):
-        seen = np.hstack([step, state, ones])
-        raw = seen @ gates
-        admit, keep, emit = np.split(0.5 + 0.5 * np.tanh(0.5 * raw[:, : 3 * hidden]), 3, axis=1)
-        proposal, old_cell = np.tanh(raw[:, 3 * hidden :]), cell
+    for step in np.ascontiguousarray(x.transpose(1, 2, 0)):
+        seen = np.concatenate([step, state, ones])
+        admit, keep, emit, proposal = _falling_logistic(scaled @ seen).reshape(4, hidden, len(x))
+        proposal, old_cell = 2 * proposal - 1, cell
         cell = keep * old_cell + admit * proposal
-        squashed = np.tanh(cell)
+        squashed = 2 * _falling_logistic(-2 * cell) - 1
         state = emit * squashed
         steps.append((seen, admit, keep, emit, proposal, old_cell, squashed))
-    return gates, head, steps, np.hstack([state, ones])
+    return gates, head, steps, np.concatenate([state, ones]).T
 
 
 def predict(weights: np.ndarray, x: np.ndarray, hidden: int) -> np.ndarray:
@@ -47,10 +57,10 @@ def loss_and_gradient(
     error = np.nan_to_num(final @ head - target)
     distance = np.hypot(error, softness)
     d_output = error / distance
-    d_state, d_cell, d_gates = d_output @ head[:-1].T, 0.0, np.zeros_like(gates)
+    d_state, d_cell, d_gates = head[:-1] @ d_output.T, 0.0, np.zeros_like(gates)
     for seen, admit, keep, emit, proposal, old_cell, squashed in reversed(steps):
         d_cell = d_cell + d_state * emit * (1 - squashed * squashed)
-        d_raw = np.hstack(
+        d_raw = np.concatenate(
             [
                 d_cell * proposal * admit * (1 - admit),
                 d_cell * old_cell * keep * (1 - keep),
@@ -58,6 +68,6 @@ def loss_and_gradient(
                 d_cell * admit * (1 - proposal * proposal),
             ]
         )
-        d_gates += seen.T @ d_raw
-        d_state, d_cell = d_raw @ gates[-hidden - 1 : -1].T, d_cell * keep
+        d_gates += seen @ d_raw.T
+        d_state, d_cell = gates[-hidden - 1 : -1] @ d_raw, d_cell * keep
     return float((distance - softness).sum()), np.append(d_gates, final.T @ d_output)

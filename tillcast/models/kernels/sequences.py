@@ -32,6 +32,21 @@ def network_input(context: np.ndarray, days_ahead: int) -> tuple[np.ndarray, np.
     return steps, level, np.tile(weekday_means, days_ahead // 7)
 
 
+def training_rows(context: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Examples as scaled rows: the context's values and then what the network should add, with NaN if unobserved."""
+    x, level, expected = network_input(context, target.shape[1])
+    values = np.where(x[:, :, 7:] == 0, x[:, :, :7], np.nan)
+    return np.hstack([values.reshape(context.shape), target / level - expected])
+
+
+def input_and_target(rows: np.ndarray, days_ahead: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences and the targets in the rows of :func:`training_rows`."""
+    weeks = rows[:, :-days_ahead].T.copy().reshape(-1, 7, len(rows))
+    absent = np.isnan(weeks)
+    weeks[absent] = 0.0
+    return np.concatenate([weeks, 0.0 - absent], axis=1).transpose(2, 0, 1), rows[:, -days_ahead:]
+
+
 def roll_forward(
     context: np.ndarray, leads: pa.ListArray, block_days: int, network: Callable[[np.ndarray], np.ndarray]
 ) -> list[np.ndarray]:

@@ -2,8 +2,8 @@
 
 Spark cuts every history into blocks of two weeks, counted back from its end. The network reads the
 blocks before one, a week per step, and predicts that block. A hash deals the examples into batches.
-For each step, every task works out the gradient of its share of one batch. Only the sum, a few
-thousand numbers, ever leaves the executors.
+They are scaled once and shuffled into a few partitions per batch. A step runs on its own batch's
+partitions alone, and only each task's summed gradient, a few thousand numbers, leaves the executors.
 """
 
 from __future__ import annotations
@@ -14,18 +14,22 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import finite_or_null
 from tillcast.models.kernels import lstm, sequences
 from tillcast.models.packing import struct_udf
 from tillcast.operators.series import whole_series
-from tillcast.sources.scratch import cached
 
 BLOCK_DAYS = 14
 CONTEXT_BLOCKS = 4
 
+# The examples of a batch that are worth a task of their own, and those whose arrays fit a processor's cache.
+EXAMPLES_PER_TASK = 2_000
+EXAMPLES_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class NetworkConfig:
@@ -60,10 +64,15 @@ def sequence_examples(days: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("block", F.expr(f"if(is_holdout, 1, ceil(lead_days / {BLOCK_DAYS}))"))
         .withColumn("slot", F.expr(f"if(is_history, pmod(lead_days - 1, {BLOCK_DAYS}), NULL)"))
     )
-    values = ", ".join(f"max(y) FILTER (WHERE slot = {slot})" for slot in range(BLOCK_DAYS))
-    blocks = placed.groupBy(*keys, "block").agg(
-        F.expr(f"array({values})").alias("target"),
-        F.expr("collect_list(struct(ds, y, lead_days)) FILTER (WHERE is_holdout)").alias("holdout"),
+    values = ", ".join(f"max(if(slot = {slot}, y, NULL))" for slot in range(BLOCK_DAYS))
+    # Spark compiles no aggregation that collects a list, so the days become blocks before the holdout is listed.
+    held_ds = F.expr("if(is_holdout, ds, NULL)").alias("held_ds")
+    reduced = placed.groupBy(*keys, "block", held_ds).agg(
+        F.expr(f"array({values})").alias("target"), F.max("y").alias("y"), F.max("lead_days").alias("lead_days")
+    )
+    blocks = reduced.groupBy(*keys, "block").agg(
+        F.first("target").alias("target"),
+        F.expr("collect_list(struct(held_ds AS ds, y, lead_days)) FILTER (WHERE block = 1)").alias("holdout"),
     )
     in_order, absent = whole_series(keys).orderBy("block"), F.array_repeat(F.lit(None).cast("double"), BLOCK_DAYS)
     earlier = [
@@ -73,20 +82,43 @@ def sequence_examples(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.withColumn("context", F.concat(*earlier))
 
 
-def _mean_gradient(batch: DataFrame, weights: np.ndarray, hidden: int) -> np.ndarray:
-    """The gradient of the loss per example of ``batch``."""
+def _dealt_examples(training: DataFrame, keys: Sequence[str], batches: int, shares: int) -> RDD:
+    """The scaled examples as matrices in bytes, with ``shares`` consecutive partitions for each batch.
 
-    def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last place counts the examples.
-        total = np.zeros(len(weights) + 1)
-        for chunk in chunks:
-            x, level, expected = sequences.network_input(sequences.matrix(chunk["context"]), BLOCK_DAYS)
-            target = sequences.matrix(chunk["target"]) / level - expected
-            total += np.append(lstm.loss_and_gradient(weights, x, target, hidden)[1], len(chunk))
-        yield pa.record_batch({"place": np.arange(len(total)), "amount": total})
+    Every epoch reads the same shuffle files, so nothing has to be cached.
+    """
 
-    sums = batch.mapInArrow(add_up, "place long, amount double").groupBy("place").sum("amount").toArrow()
-    total = np.bincount(sums["place"].to_numpy(), sums["sum(amount)"].to_numpy(), len(weights) + 1)
+    def scale(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            rows = sequences.training_rows(sequences.matrix(chunk["context"]), sequences.matrix(chunk["target"]))
+            order = np.argsort(chunk["part"].to_numpy(), kind="stable")
+            parts, starts = np.unique(chunk["part"].to_numpy()[order], return_index=True)
+            pieces = [piece.tobytes() for piece in np.split(rows[order], starts[1:])]
+            yield pa.record_batch({"part": parts, "examples": pieces})
+
+    batch = F.pmod(F.xxhash64(*keys, "block"), F.lit(batches))
+    part = (batch * shares + F.spark_partition_id() % shares).cast("int").alias("part")
+    scaled = training.select("context", "target", part).mapInArrow(scale, "part int, examples binary")
+    return scaled.repartitionById(batches * shares, "part").rdd
+
+
+def _mean_gradient(dealt: RDD, partitions: Sequence[int], weights: np.ndarray, hidden: int) -> np.ndarray:
+    """The gradient of the loss per example in the given ``partitions``."""
+
+    def add_up(pieces: Iterator[Row]) -> Iterator[np.ndarray]:
+        def gradient(rows: np.ndarray) -> np.ndarray:
+            x, target = sequences.input_and_target(rows, BLOCK_DAYS)
+            # The last place counts the examples.
+            return np.append(lstm.loss_and_gradient(weights, x, target, hidden)[1], len(rows))
+
+        total, waiting = np.zeros(len(weights) + 1), np.empty((0, (CONTEXT_BLOCKS + 1) * BLOCK_DAYS))
+        for piece in pieces:
+            waiting = np.concatenate([waiting, np.frombuffer(piece.examples).reshape(-1, waiting.shape[1])])
+            while len(waiting) >= EXAMPLES_AT_ONCE:
+                total, waiting = total + gradient(waiting[:EXAMPLES_AT_ONCE]), waiting[EXAMPLES_AT_ONCE:]
+        yield total + gradient(waiting) if len(waiting) else total
+
+    total = sum(dealt.context.runJob(dealt, add_up, list(partitions)))
     return total[:-1] / max(total[-1], 1)
 
 
@@ -102,14 +134,15 @@ def train_network(examples: DataFrame, keys: Sequence[str], config: NetworkConfi
         return weights
     batches = config.batches or math.ceil(count**0.25)
     steps, mean, square = config.epochs * batches, 0.0, 0.0
-    dealt = training.select("context", "target", F.pmod(F.xxhash64(*keys, "block"), F.lit(batches)).alias("batch"))
-    # Sorted by batch, the cache lets a step skip the examples of the others.
-    with cached(dealt.sortWithinPartitions("batch")) as stored:
-        for step in range(steps):
-            gradient = _mean_gradient(stored.where(F.col("batch") == step % batches), weights, config.hidden)
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient * gradient
-            direction = mean / (1 - 0.9 ** (step + 1)) / (np.sqrt(square / (1 - 0.999 ** (step + 1))) + 1e-6)
-            weights = weights - config.learning_rate * (1 - step / steps) * direction
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, math.ceil(count / batches / EXAMPLES_PER_TASK))
+    dealt = _dealt_examples(training, keys, batches, shares)
+    for step in range(steps):
+        first = step % batches * shares
+        gradient = _mean_gradient(dealt, range(first, first + shares), weights, config.hidden)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient * gradient
+        direction = mean / (1 - 0.9 ** (step + 1)) / (np.sqrt(square / (1 - 0.999 ** (step + 1))) + 1e-6)
+        weights = weights - config.learning_rate * (1 - step / steps) * direction
     return weights
 
 
