@@ -14,6 +14,7 @@ FILE_SPLIT = "spark.sql.files.maxPartitionBytes"
 SERIES_JOBS = [
     "weekly_monthly_totals",
     "impute_weekday_median",
+    "weekly_decomposition",
 ]
 
 
