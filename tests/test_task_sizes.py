@@ -7,7 +7,9 @@ import pytest
 from tests import awkward_chain
 from tests.support import assert_same_rows, day, tasks_per_stage
 from tillcast.cli import jobs
-from tillcast.plans.common import store_totals
+from tillcast.operators.series import totals_as_known
+from tillcast.plans.common import STORE, store_totals
+from tillcast.sources.inputs import LOADED_SALES
 
 FILE_SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -70,3 +72,10 @@ def test_finer_settings_of_the_caller_stay(scaled_down, many_stores):
     store_totals(scaled_down, many_stores)
     assert scaled_down.conf.get(FILE_SPLIT) == "100"
     assert scaled_down.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_more_issues_get_more_tasks(scaled_down, many_stores, cores):
+    lines = LOADED_SALES.read(scaled_down, many_stores).withColumnsRenamed({"date": "ds", "sales": "y"})
+    for count in (1, 3):
+        totals = totals_as_known(lines, STORE, [day(400 + 7 * week) for week in range(count)])
+        assert (totals.rdd.getNumPartitions(), totals.count()) == (count * 4 * cores, count * 300 * 40)

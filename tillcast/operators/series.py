@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillcast.functions.numeric import finite_or_null
+from tillcast.operators.skew import spread
 from tillcast.sources.catalog import require_columns
 from tillcast.sources.sizing import size_tasks
 
@@ -65,11 +66,13 @@ def totals_as_known(facts: DataFrame, keys: Sequence[str], issues: Sequence[date
 
     A row is known from the day after its date, or from the day on which it was ``loaded_at`` if that is
     later. Rows are summed before they are repeated for the issues, so the facts are shuffled only once.
+    The sums are dealt over as many tasks as their repeats call for.
     """
+    size_tasks(facts, copies=len(set(issues)))
     days = F.lit(sorted(set(issues))).cast("array<date>")
     known_from = F.greatest(F.date_add("ds", 1), F.col("loaded_at").cast("date"), F.array_min(days))
     arrivals = facts.where(F.col("ds") < F.array_max(days)).groupBy(*keys, "ds", known_from.alias("known_from"))
-    known = arrivals.agg(F.sum("y").alias("y")).withColumn("issued_on", F.explode(days))
+    known = spread(arrivals.agg(F.sum("y").alias("y")), keys).withColumn("issued_on", F.explode(days))
     totals = known.where("known_from <= issued_on").groupBy(*keys, "issued_on", "ds")
     return totals.agg(finite_or_null(F.sum("y")).alias("y"))
 
