@@ -17,6 +17,7 @@ SERIES_JOBS = [
     "weekly_monthly_totals",
     "impute_weekday_median",
     "weekly_decomposition",
+    "stationarity_test",
 ]
 
 
