@@ -18,6 +18,7 @@ SERIES_JOBS = [
     "impute_weekday_median",
     "weekly_decomposition",
     "stationarity_test",
+    "residual_autocorrelation",
 ]
 
 

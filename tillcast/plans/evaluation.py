@@ -21,6 +21,7 @@ from tillcast.operators.diagnostics import white_noise_test
 from tillcast.operators.evaluation import evaluate, holdout_predictions
 from tillcast.operators.report import attach_actuals
 from tillcast.operators.series import daily_totals
+from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.operators.timeline import future_frame
 from tillcast.plans.common import SHIPMENTS, STORE, keyed_facts, store_days, store_totals
@@ -72,7 +73,7 @@ def residual_autocorrelation(
     fitted = fit_totals(store_totals(spark, source, table), STORE).where("status = 'ok'")
     residual = F.when(F.col("sigma") > 1.001 * MIN_SIGMA, metrics.error()).otherwise(0.0)
     residuals = predict_at(fitted, "history").select("store", "ds", residual.alias("y"))
-    return white_noise_test(residuals, STORE, max_lag)
+    return white_noise_test(spread(residuals, STORE), STORE, max_lag)
 
 
 def evaluate_table(
