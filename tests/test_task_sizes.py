@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import awkward_chain
-from tests.support import assert_same_rows, day, tasks_per_stage
+from tests.support import assert_same_rows, day, rows_of, tasks_per_stage
 from tillcast.cli import jobs
 from tillcast.operators.series import totals_as_known
 from tillcast.plans.common import STORE, store_totals
@@ -81,3 +81,12 @@ def test_more_issues_get_more_tasks(scaled_down, many_stores, cores):
     for count in (1, 3):
         totals = totals_as_known(lines, STORE, [day(400 + 7 * week) for week in range(count)])
         assert (totals.rdd.getNumPartitions(), totals.count()) == (count * 4 * cores, count * 300 * 40)
+
+
+def test_holidays_are_joined_to_a_larger_ledger_in_more_tasks(scaled_down, many_stores, cores, result):
+    with tasks_per_stage(scaled_down) as tasks:
+        rows = jobs()["holiday_effects"](scaled_down, many_stores).toArrow()
+    # One stage reads the lines, and another finishes their sums and joins them.
+    assert sorted(tasks)[-2] > 1.5 * cores
+    assert rows_of(rows)[0][:3] == ("north", "Fair", 300)
+    assert_same_rows(rows, result("holiday_effects", many_stores))

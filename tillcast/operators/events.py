@@ -20,7 +20,7 @@ def store_holidays(stores: DataFrame, calendar: DataFrame) -> DataFrame:
     dated = calendar.dropna(subset=["market", "holiday_date"])
     by_market = dated.groupBy("market").agg(F.collect_set(holiday).alias("holidays"))
     located = salted_join(stores.select("store", "market").dropna(), by_market, ["market"], salt_by="store")
-    return located.select("store", "market", F.inline("holidays"))
+    return spread(located, ["store"]).select("store", "market", F.inline("holidays"))
 
 
 def valid_promotions(promotions: DataFrame) -> DataFrame:
