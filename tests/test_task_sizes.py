@@ -19,6 +19,7 @@ SERIES_JOBS = [
     "weekly_decomposition",
     "stationarity_test",
     "residual_autocorrelation",
+    "autocorrelation_by_lag",
 ]
 
 
