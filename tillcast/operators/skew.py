@@ -63,6 +63,23 @@ def _hot_keys(sizes: DataFrame, rows_per_task: int) -> DataFrame:
     return sizes.where(F.col("n") > F.greatest(F.lit(rows_per_task), share))
 
 
+def with_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, rows_per_task: int, sizes: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a :func:`salted_join` before they are joined, each with its part of the key in ``_salt``."""
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    hot = _hot_keys(sizes, rows_per_task).select(*keys, F.ceil(F.col("n") / rows_per_task).alias("_parts"))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on_keys(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(salt_by), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt, copied
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -79,16 +96,7 @@ def salted_join(
     ``n`` on each key's rows, saves counting them. The lookup is never broadcast: its rows may be
     far larger than Spark estimates.
     """
-    if sizes is None:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    hot = _hot_keys(sizes, rows_per_task).select(*keys, F.ceil(F.col("n") / rows_per_task).alias("_parts"))
-    parts = F.coalesce("_parts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on_keys(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(salt_by), parts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt, copied = with_salt(rows, lookup, keys, salt_by, rows_per_task, sizes)
     return join_on_keys(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.forecasting import pack_totals
-from tillcast.models.packing import days_for_fitting
+from tillcast.models.packing import days_for_fitting, last_history_date
 from tillcast.models.prediction import score
 from tillcast.models.selection import fit_best_family
 from tillcast.models.settings import DEFAULT_SETTINGS, ModelSettings
@@ -166,7 +166,7 @@ def _deploy(training: TrainingRun) -> DataFrame:
 
 
 def _requests(training: TrainingRun, series: DataFrame, deployed: DataFrame) -> DataFrame:
-    """One call per series that has an endpoint, carrying the series' history."""
+    """One call per series that has an endpoint, carrying the series' history, which ends on ``newest_ds``."""
     endpoints = deployed.groupBy(*VERSION_KEY).agg(F.min("endpoint").alias("endpoint"))
     addressed = series.where("n_history > 0").withColumn("name", training.model_name).join(endpoints, "name")
     return addressed.select(
@@ -175,6 +175,7 @@ def _requests(training: TrainingRun, series: DataFrame, deployed: DataFrame) ->
         *training.keys,
         "name",
         F.col("version").cast("int"),
+        last_history_date().alias("newest_ds"),
         encode_history(training.keys).alias("request"),
     )
 
@@ -187,9 +188,9 @@ def _responses(training: TrainingRun, requests: DataFrame, deployed: DataFrame,
 
 
 def _report(responses: DataFrame, series: DataFrame) -> DataFrame:
-    """The recent and future predictions with their history values, which are cut from the packed series."""
-    tails = series.withColumn("since", F.date_sub(F.array_max("history.ds"), REPORT_DAYS)).selectExpr(
-        "store", "since", "map_from_entries(filter(history, day -> day.ds >= since)) AS actuals"
-    )
-    served = decode_predictions(responses.select("store", "version", "response").join(tails, "store"))
-    return served.where("ds >= since").selectExpr("store", "ds", "version", "actuals[ds] AS y", *PREDICTION)
+    """The recent and future predictions with their history values. Both are cut to those days before they meet."""
+    served = decode_predictions(responses.select("store", "version", "newest_ds", "response"))
+    shown = served.where(F.col("ds") >= F.date_sub("newest_ds", REPORT_DAYS))
+    tails = series.withColumn("since", F.date_sub(last_history_date(), REPORT_DAYS))
+    actuals = tails.selectExpr("store", "inline(filter(history, day -> day.ds >= since))")
+    return attach_actuals(shown, actuals, STORE).select("store", "ds", "version", "y", *PREDICTION)

@@ -17,7 +17,7 @@ from tillcast.sources.tables import Output, Run
 
 # The columns of registries, deployments and calls, which a key must not be named after.
 RESERVED_NAMES = frozenset(
-    "name version run_id created_at family history_ds endpoint call_id request response outcome pos".split()
+    "name version run_id created_at family history_ds endpoint call_id request newest_ds response outcome pos".split()
 )
 
 

@@ -10,7 +10,7 @@ from tillcast.functions.dates import leading_date
 from tillcast.functions.numeric import is_finite
 from tillcast.models.prediction import COEFFICIENTS, forecast_output, predict_at, score
 from tillcast.operators.evaluation import align
-from tillcast.operators.skew import greatest_per_key, join_on_keys, salted_join, spread
+from tillcast.operators.skew import greatest_per_key, join_on_keys, salted_join, spread, with_salt
 from tillcast.operators.splitting import HORIZON
 from tillcast.serving.documents import encode_predictions, read_responses, request_records, requested_dates
 from tillcast.sources.scratch import materialize
@@ -62,19 +62,25 @@ def answer_with_documents(
     """Give each 'ok' call its JSON ``response``: its model's history dates and ``periods`` further days.
 
     ``n_predictions``, ``final_ds`` and ``future_total`` describe the response. It does not depend on
-    the request's records, so it is built once per endpoint, and only for endpoints that were called.
+    the request's records, so it is built once per endpoint, or per part of a busy one, and only for
+    those that were called. Responses are far larger than calls and models, so the calls go to the task
+    that builds their response, and no response is shuffled.
     """
+    parts = ["endpoint", "_salt"]
+    # A join leaves a side in place only if its key needs neither a conversion nor a null-safe comparison.
+    part = F.struct(*parts).cast("struct<endpoint: string, salt: bigint>")
     answered = routed.where("outcome = 'ok'")
-    called = join_on_keys(endpoints, answered.select("endpoint").distinct(), ["endpoint"], "left_semi")
+    dealt, models = with_salt(answered, endpoints, ["endpoint"], "call_id", CALLS_PER_TASK, sizes)
+    called = join_on_keys(models, dealt.select(*parts).distinct(), parts, "left_semi").withColumn("_part", part)
     future = f"slice(reverse(predictions.yhat), 1, {periods})"
-    responses = encode_predictions(score(spread(called, ["endpoint"]), ["endpoint"], periods), ["endpoint"]).selectExpr(
-        "endpoint",
+    responses = encode_predictions(score(spread(called, ["_part"]), ["_part"], periods), ["_part"]).selectExpr(
+        "_part",
         "bigint(size(predictions)) AS n_predictions",
         "array_max(predictions.ds) AS final_ds",
         f"aggregate({future}, 0D, (total, yhat) -> total + yhat) AS future_total",
         "response",
     )
-    return _by_endpoint(answered, responses, sizes=sizes)
+    return dealt.withColumn("_part", part).hint("shuffle_hash").join(responses, "_part").drop("_part", "_salt")
 
 
 def _with_models(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
