@@ -20,6 +20,7 @@ SERIES_JOBS = [
     "stationarity_test",
     "residual_autocorrelation",
     "autocorrelation_by_lag",
+    "series_profile",
 ]
 
 
