@@ -93,3 +93,10 @@ def test_holidays_are_joined_to_a_larger_ledger_in_more_tasks(scaled_down, many_
     assert sorted(tasks)[-2] > 1.5 * cores
     assert rows_of(rows)[0][:3] == ("north", "Fair", 300)
     assert_same_rows(rows, result("holiday_effects", many_stores))
+
+
+@pytest.mark.parametrize("job", ["impute_weekday_median"])
+def test_series_stay_spread_however_well_their_days_compress(scaled_down, many_stores, cores, job):
+    rows = jobs()[job](scaled_down, many_stores)
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    assert rows.rdd.getNumPartitions() == 4 * cores

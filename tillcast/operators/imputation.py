@@ -41,14 +41,16 @@ def fill_with_weekday_median(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill a day with its weekday's median, or else the series' median; ``method`` says which.
 
     The methods are 'observed', 'weekday', 'series' and, for a series without values, 'none'.
+    All medians are taken before the missing days are added, so those days are never sorted.
     """
-    medians = {
-        "_series_median": F.median("y").over(whole_series(keys)),
-        "_weekday_median": F.median("y").over(Window.partitionBy(*keys, F.weekday("ds"))),
-    }
+    series = whole_series(keys)
+    by_weekday = [F.median(F.when(F.weekday("ds") == weekday, F.col("y"))).over(series) for weekday in range(7)]
+    medians = {"_series_median": F.median("y").over(series), "_by_weekday": F.array(*by_weekday)}
+    grid = daily_grid(df.withColumns(medians), keys, list(medians))
+    grid = grid.withColumn("_weekday_median", F.get("_by_weekday", F.weekday("ds")))
     method = F.expr("""CASE WHEN y IS NOT NULL THEN 'observed'
                             WHEN _weekday_median IS NOT NULL THEN 'weekday'
                             WHEN _series_median IS NOT NULL THEN 'series'
                             ELSE 'none' END""")
     filled = F.coalesce("y", "_weekday_median", "_series_median")
-    return daily_grid(df, keys).withColumns(medians).select(*keys, "ds", filled.alias("y"), method.alias("method"))
+    return grid.select(*keys, "ds", filled.alias("y"), method.alias("method"))

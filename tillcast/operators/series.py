@@ -25,6 +25,11 @@ def in_time_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("ds")
 
 
+def whole_series_in_order(keys: Sequence[str]) -> WindowSpec:
+    """The window of all rows of a series, sharing its sort with :func:`in_time_order`."""
+    return in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def calendar_days(keys: Sequence[str], first: int, last: int) -> WindowSpec:
     """The window from ``first`` to ``last`` calendar days after a row; negative days lie before it."""
     return Window.partitionBy(*keys).orderBy(F.unix_date("ds")).rangeBetween(first, last)

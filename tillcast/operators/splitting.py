@@ -7,16 +7,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import one_to
-from tillcast.operators.series import whole_series
+from tillcast.operators.series import in_time_order, whole_series, whole_series_in_order
 
 # Rows held out for scoring, and days predicted beyond a history.
 HORIZON = 10
 
 
+def _check_horizon(horizon: int) -> None:
+    if horizon < 0:
+        raise ValueError(f"The horizon cannot be negative, got {horizon}.")
+
+
+def is_held_out(keys: Sequence[str], horizon: int = HORIZON) -> Column:
+    """Whether a row is among its series' newest ``horizon``.
+
+    Rows are counted from the oldest, so that later windows in time order need no sort of their own.
+    """
+    _check_horizon(horizon)
+    return F.row_number().over(in_time_order(keys)) > F.count("*").over(whole_series_in_order(keys)) - horizon
+
+
 def with_recency(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``recency``: 1 for a series' newest row, 2 for the one before, and so on."""
     return df.withColumn("recency", F.row_number().over(whole_series(keys).orderBy(F.desc("ds"))))
@@ -24,14 +38,13 @@ def with_recency(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_holdout_flag(df: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """Add ``recency`` and ``is_holdout``, which is true for a series' newest ``horizon`` rows."""
-    if horizon < 0:
-        raise ValueError(f"The horizon cannot be negative, got {horizon}.")
+    _check_horizon(horizon)
     return with_recency(df, keys).withColumn("is_holdout", F.col("recency") <= horizon)
 
 
 def train_split(df: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """All but the newest ``horizon`` rows of every series."""
-    return with_holdout_flag(df, keys, horizon).where("NOT is_holdout").select(*df.columns)
+    return df.withColumn("is_holdout", is_held_out(keys, horizon)).where("NOT is_holdout").select(*df.columns)
 
 
 def holdout_split(df: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:

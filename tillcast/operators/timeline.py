@@ -27,10 +27,13 @@ def repeat_daily(df: DataFrame, days: Column) -> DataFrame:
     )
 
 
-def daily_grid(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every series a row for each day from its first to its last; added days have a null ``y``."""
+def daily_grid(df: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Give every series a row for each day from its first to its last.
+
+    Added days have a null ``y``, and the ``carried`` columns of the row before them.
+    """
     grid = repeat_daily(df, days_to_next_row(keys))
-    return grid.select(*keys, "ds", F.expr("if(days_on = 0, y, NULL)").alias("y"))
+    return grid.select(*keys, "ds", F.expr("if(days_on = 0, y, NULL)").alias("y"), *carried)
 
 
 def with_future_days(df: DataFrame, keys: Sequence[str], periods: int = HORIZON) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning, imputation, timeline
 from tillcast.operators.series import head, order_by_time
+from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON, train_split, with_holdout_flag
 from tillcast.plans.common import STORE, store_history, store_totals
 from tillcast.sources.inputs import LEDGER
@@ -44,7 +45,7 @@ def train_holdout_split(
 
 
 def _training_days(spark: SparkSession, source: str, table: str | None, horizon: int) -> DataFrame:
-    return train_split(store_totals(spark, source, table), STORE, horizon)
+    return train_split(spread(store_totals(spark, source, table), STORE), STORE, horizon)
 
 
 def outlier_fences(spark: SparkSession, source: str, *, table: str | None = None, horizon: int = HORIZON) -> DataFrame:
