@@ -16,3 +16,7 @@ def assert_sorted_once_before_rows_are_added(spark, source: str, job: str) -> No
 
 def test_weekday_medians_take_one_sort(spark, awkward):
     assert_sorted_once_before_rows_are_added(spark, awkward, "impute_weekday_median")
+
+
+def test_trend_and_weekday_effects_take_one_sort(spark, awkward):
+    assert_sorted_once_before_rows_are_added(spark, awkward, "weekly_decomposition")

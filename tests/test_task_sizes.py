@@ -95,7 +95,7 @@ def test_holidays_are_joined_to_a_larger_ledger_in_more_tasks(scaled_down, many_
     assert_same_rows(rows, result("holiday_effects", many_stores))
 
 
-@pytest.mark.parametrize("job", ["impute_weekday_median"])
+@pytest.mark.parametrize("job", ["impute_weekday_median", "weekly_decomposition"])
 def test_series_stay_spread_however_well_their_days_compress(scaled_down, many_stores, cores, job):
     rows = jobs()[job](scaled_down, many_stores)
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")

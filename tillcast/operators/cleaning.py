@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numeric import is_finite
 from tillcast.operators.series import whole_series
 from tillcast.operators.skew import ROWS_PER_TASK, join_on_keys, salted_join
-from tillcast.operators.splitting import HORIZON, with_holdout_flag
+from tillcast.operators.splitting import HORIZON, is_held_out
 from tillcast.sources.scratch import materialize
 
 
@@ -117,7 +117,7 @@ def label_days(
     fences. ``is_history`` marks the older rows that pass cleaning: these are what models learn from.
     """
     training_value = F.when(~F.col("is_holdout") & is_finite("y"), F.col("y"))
-    split = with_holdout_flag(df, keys, horizon).withColumn("_training_y", training_value)
+    split = df.withColumn("is_holdout", is_held_out(keys, horizon)).withColumn("_training_y", training_value)
     is_history = F.isnotnull("_training_y") & within_fences()
     return with_fences(split, keys, rule, "_training_y").select(
         *df.columns, "lower_fence", "upper_fence", "is_holdout", is_history.alias("is_history")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_weekday
-from tillcast.operators.series import calendar_days, in_time_order, whole_series
+from tillcast.operators.series import calendar_days, in_time_order, over_days, whole_series
 from tillcast.operators.timeline import days_to_next_row, repeat_daily
 
 # The Dickey-Fuller test with a constant: its 5% critical value for long series, and the fewest
@@ -106,13 +106,15 @@ def unit_root_test(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def decompose_weekly(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split ``y`` into a centred seven-day mean ``trend``, a weekday effect ``seasonal`` and a ``remainder``."""
-    weekday = Window.partitionBy(*keys, "_weekday")
-    smoothed = df.withColumns({"trend": F.avg("y").over(calendar_days(keys, -3, 3)), "_weekday": F.weekday("ds")})
-    effects = smoothed.withColumns(
-        {"_effect": F.avg(F.expr("y - trend")).over(weekday), "_is_first": F.col("ds") == F.min("ds").over(weekday)}
-    )
-    # Each weekday counts once in the centring, however many rows it has.
-    seasonal = F.col("_effect") - F.avg(F.expr("if(_is_first, _effect, NULL)")).over(whole_series(keys))
-    return effects.withColumn("seasonal", seasonal).select(
+    smoothed = df.withColumn("trend", over_days("avg(y)", keys, -3, 3))
+    effects = {
+        f"_effect_{weekday}": F.expr(f"avg(if(weekday(ds) = {weekday}, y - trend, NULL))").over(whole_series(keys))
+        for weekday in range(7)
+    }
+    # Each weekday that the series has counts once in the centring, however many rows it has.
+    centre = F.try_divide(sum(map(F.zeroifnull, effects)), sum(F.isnotnull(name).cast("int") for name in effects))
+    seasonal = F.get(F.array(*effects), F.weekday("ds")) - centre
+    decomposed = smoothed.withColumns(effects).withColumn("seasonal", seasonal)
+    return decomposed.select(
         *keys, "ds", "y", "trend", "seasonal", F.expr("y - trend - seasonal").alias("remainder")
     )

@@ -35,6 +35,15 @@ def calendar_days(keys: Sequence[str], first: int, last: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("ds")).rangeBetween(first, last)
 
 
+def over_days(aggregate: str, keys: Sequence[str], first: int, last: int) -> Column:
+    """An SQL ``aggregate`` over the days of :func:`calendar_days`, sharing its sort with :func:`in_time_order`.
+
+    Only SQL can state a range of days on the date itself, and Spark sorts afresh for a number made from it.
+    """
+    partition = "PARTITION BY " + ", ".join(f"`{key}`" for key in keys) if keys else ""
+    return F.expr(f"{aggregate} OVER ({partition} ORDER BY ds RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)")
+
+
 def select_series(df: DataFrame, **key_values: object) -> DataFrame:
     """Keep the series with the given key values, as in ``select_series(df, store=1)``."""
     for key, value in key_values.items():

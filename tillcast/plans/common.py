@@ -11,6 +11,7 @@ from tillcast.operators import events
 from tillcast.operators.cleaning import DEFAULT_RULE, FenceRule, training_history
 from tillcast.operators.receipts import hourly_totals, usable_receipts
 from tillcast.operators.series import daily_totals, to_series
+from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.registry.deployments import endpoint_models
 from tillcast.sources.catalog import locate, read_source
@@ -52,7 +53,7 @@ def store_totals(spark: SparkSession, source: str, table: str | None = None) ->
 
 def store_history(spark: SparkSession, source: str, table: str | None = None, horizon: int = HORIZON) -> DataFrame:
     """Every store's cleaned training history."""
-    return training_history(store_totals(spark, source, table), STORE, horizon)
+    return training_history(spread(store_totals(spark, source, table), STORE), STORE, horizon)
 
 
 def store_days(
