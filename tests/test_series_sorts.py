@@ -20,3 +20,7 @@ def test_weekday_medians_take_one_sort(spark, awkward):
 
 def test_trend_and_weekday_effects_take_one_sort(spark, awkward):
     assert_sorted_once_before_rows_are_added(spark, awkward, "weekly_decomposition")
+
+
+def test_both_unit_root_regressions_take_one_sort(spark, awkward):
+    assert_sorted_once_before_rows_are_added(spark, awkward, "stationarity_test")

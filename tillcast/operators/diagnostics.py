@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_weekday
-from tillcast.operators.series import calendar_days, in_time_order, over_days, whole_series
+from tillcast.operators.series import in_time_order, over_days, whole_series
 from tillcast.operators.timeline import days_to_next_row, repeat_daily
 
 # The Dickey-Fuller test with a constant: its 5% critical value for long series, and the fewest
@@ -76,27 +76,26 @@ def unit_root_test(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     The change from one calendar day to the next is regressed on the earlier day's value. The
     results are null where the regression is too small, undetermined or exact.
     """
-    tested = [*keys, "diff_order"]
-    lagged = df.withColumns({f"y{days}": F.max("y").over(calendar_days(keys, -days, -days)) for days in (1, 2)})
-    both_orders = F.expr("stack(2, 0, y1, y - y1, 1, y1 - y2, (y - y1) - (y1 - y2)) AS (diff_order, level, change)")
-    pairs = lagged.select(*keys, both_orders)
-
-    def per_test(aggregate: Column) -> Column:
-        return aggregate.over(whole_series(tested))
+    tested, series = [*keys, "diff_order"], whole_series(keys)
+    lagged = df.withColumns({f"y{days}": over_days("max(y)", keys, -days, -days) for days in (1, 2)})
+    y, y1, y2 = map(F.col, ("y", "y1", "y2"))
 
     # Residuals are summed in a second pass; a difference of sums could not tell an exact fit.
-    slope = per_test(F.regr_slope("change", "level"))
-    residual = F.col("change") - per_test(F.avg("change")) - slope * (F.col("level") - per_test(F.avg("level")))
-    fits = (
-        pairs.withColumns({"slope": slope, "residual": residual})
-        .groupBy(*tested)
-        .agg(
-            F.count("change").alias("n"),
-            F.expr("if(min(level) < max(level), first(slope), NULL)").alias("slope"),
-            F.expr("try_divide(sum(residual * residual), count(change) - 2)").alias("variance"),
-            F.regr_sxx("change", "level").alias("spread"),
-        )
-    )
+    def terms(order: int, level: Column, change: Column) -> list[Column]:
+        slope = F.regr_slope(change, level).over(series)
+        residual = change - F.avg(change).over(series) - slope * (level - F.avg(level).over(series))
+        named = {"level": level, "change": change, "slope": slope, "residual": residual}
+        return [term.alias(f"{name}_{order}") for name, term in named.items()]
+
+    one_fit = """struct(
+        {0} AS diff_order, count(change_{0}) AS n,
+        if(min(level_{0}) < max(level_{0}), first(slope_{0}), NULL) AS slope,
+        try_divide(sum(residual_{0} * residual_{0}), count(change_{0}) - 2) AS variance,
+        regr_sxx(change_{0}, level_{0}) AS spread)"""
+    # Both regressions stand side by side in a day's row, which keeps the rows in the order that they have.
+    pairs = lagged.select(*keys, *terms(0, y1, y - y1), *terms(1, y1 - y2, (y - y1) - (y1 - y2)))
+    both_fits = F.array(*[F.expr(one_fit.format(order)) for order in (0, 1)])
+    fits = pairs.groupBy(*keys).agg(both_fits.alias("_fits")).select(*keys, F.inline("_fits"))
     meaningful = (F.col("n") >= UNIT_ROOT_MIN_PAIRS) & (F.col("variance") >= UNIT_ROOT_MIN_VARIANCE)
     t_stat = F.expr("try_divide(slope, sqrt(try_divide(variance, spread)))")
     return fits.withColumn("slope", F.when(meaningful, F.col("slope"))).select(
