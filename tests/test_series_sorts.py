@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from tests.support import final_plan
+from tests.support import final_plan, series
 from tillcast.cli import jobs
+from tillcast.operators.diagnostics import autocorrelation
 
 
 def assert_sorted_once_before_rows_are_added(spark, source: str, job: str) -> None:
@@ -24,3 +25,9 @@ def test_trend_and_weekday_effects_take_one_sort(spark, awkward):
 
 def test_both_unit_root_regressions_take_one_sort(spark, awkward):
     assert_sorted_once_before_rows_are_added(spark, awkward, "stationarity_test")
+
+
+def test_autocorrelation_sorts_once_before_padding_and_once_after(spark, awkward):
+    unordered = series(spark, {1: [3, 1, 4, 1, 5], 2: [9, 2, 6]})
+    for lags in (jobs()["autocorrelation_by_lag"](spark, awkward), autocorrelation(unordered, ["store"], 2)):
+        assert re.findall(r"\b(Sort|Generate) ", final_plan(lags)) == ["Generate", "Sort", "Generate", "Sort"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_weekday
-from tillcast.operators.series import in_time_order, over_days, whole_series
+from tillcast.operators.series import in_time_order, over_days, whole_series, whole_series_in_order
 from tillcast.operators.timeline import days_to_next_row, repeat_daily
 
 # The Dickey-Fuller test with a constant: its 5% critical value for long series, and the fewest
@@ -38,8 +38,9 @@ def autocorrelation(df: DataFrame, keys: Sequence[str], max_lag: int = 28) -> Da
 
     Gaps are padded with empty rows, so that a lag in rows is a lag in days and one pass yields
     every lag. No pair spans more than ``max_lag`` days, so no gap needs more padding than that.
+    One sort centres the values and finds the gaps, and a second orders the padded rows.
     """
-    series, lags = whole_series(keys), range(1, max_lag + 1)
+    series, lags = whole_series_in_order(keys), range(1, max_lag + 1)
     varies = F.min("y").over(series) < F.max("y").over(series)
     centred = df.select(*keys, "ds", F.when(varies, F.col("y") - F.avg("y").over(series)).otherwise(0.0).alias("c"))
     padded = repeat_daily(centred, F.least(days_to_next_row(keys), F.lit(max_lag + 1)))
