@@ -95,8 +95,26 @@ def test_holidays_are_joined_to_a_larger_ledger_in_more_tasks(scaled_down, many_
     assert_same_rows(rows, result("holiday_effects", many_stores))
 
 
-@pytest.mark.parametrize("job", ["impute_weekday_median", "weekly_decomposition"])
+@pytest.mark.parametrize("job", ["impute_weekday_median", "weekly_decomposition", "series_profile"])
 def test_series_stay_spread_however_well_their_days_compress(scaled_down, many_stores, cores, job):
     rows = jobs()[job](scaled_down, many_stores)
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     assert rows.rdd.getNumPartitions() == 4 * cores
+
+
+def test_one_large_file_among_many_small_ones_counts_in_full(spark, tmp_path, cores):
+    # A made-up ledger: one load of past sales between small ones of a line each.
+    ledger = tmp_path / "sales_ledger.parquet"
+    past = [(i, day(i // 1_000), i % 1_000, "food", i / 7, awkward_chain.NOON) for i in range(100_000)]
+    for part in range(102):
+        awkward_chain.write_rows(ledger / f"{part:03}.parquet", "sales_ledger", past if part == 1 else [past[part]])
+    session, stored = spark.newSession(), sum(file.stat().st_size for file in ledger.iterdir())
+    session.conf.set("spark.tillcast.partitionBytes", stored // (4 * cores) + 1)
+    session.conf.set("spark.sql.shuffle.partitions", cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    profiles = jobs()["series_profile"](session, tmp_path)
+    with tasks_per_stage(session) as tasks:
+        rows = profiles.toArrow()
+    # The first stage reads the lines, and the second finishes their sums.
+    assert tasks[1] > 1.5 * cores
+    assert rows["n_days"].to_pylist() == [100] * 1_000

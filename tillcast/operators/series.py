@@ -114,9 +114,12 @@ def series_extent(df: DataFrame, keys: Sequence[str], *extra: Column) -> DataFra
 
 
 def profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every series' extent, its absent and null days, and the spread of its values."""
+    """Every series' extent, its absent and null days, and the spread of its values.
+
+    Each series is gathered first, as a task with scattered days would hold a profile for nearly every one.
+    """
     return series_extent(
-        df,
+        spread(df, keys),
         keys,
         F.expr("datediff(max(ds), min(ds)) + 1 - count(*)").alias("n_absent"),
         F.count_if(F.isnull("y")).alias("n_missing"),

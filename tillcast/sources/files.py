@@ -25,9 +25,9 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file, named by an escaped URI as ``DataFrame.inputFiles`` gives it."""
+    """The bytes of a file or of all files in a folder, named by an escaped URI as ``DataFrame.inputFiles`` gives it."""
     file_system, path = _open(spark, unquote(uri))
-    return file_system.getFileStatus(path).getLen()
+    return file_system.getContentSummary(path).getLength()
 
 
 def touch(spark: SparkSession, location: str) -> None:

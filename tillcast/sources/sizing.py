@@ -31,11 +31,12 @@ def _in_bytes(setting: str) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _stored_bytes(df: DataFrame) -> float:
-    """The size of the files behind ``df``. Of many files, it is estimated from an even selection."""
-    paths = sorted(df.inputFiles())
-    measured = paths[:: len(paths) // _FILES_MEASURED + 1]
-    return sum(files.size(df.sparkSession, path) for path in measured) * len(paths) / max(len(measured), 1)
+def _stored_bytes(df: DataFrame) -> int:
+    """The size of the files behind ``df``. Many files are measured by their folders, which may hold others too."""
+    paths = df.inputFiles()
+    if len(paths) > _FILES_MEASURED:
+        paths = {path.rpartition("/")[0] + "/" for path in paths}
+    return sum(files.size(df.sparkSession, path) for path in paths)
 
 
 def shuffle_width(spark: SparkSession) -> int:
