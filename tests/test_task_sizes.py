@@ -118,3 +118,12 @@ def test_one_large_file_among_many_small_ones_counts_in_full(spark, tmp_path, co
     # The first stage reads the lines, and the second finishes their sums.
     assert tasks[1] > 1.5 * cores
     assert rows["n_days"].to_pylist() == [100] * 1_000
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_the_daily_sum_widens_without_adaptive_coalescing(scaled_down, many_stores, cores, result, setting):
+    scaled_down.conf.set(setting, False)
+    totals = jobs()["daily_store_totals"](scaled_down, many_stores)
+    # Each task that finishes sums writes one file.
+    assert len(totals.inputFiles()) == 4 * cores
+    assert_same_rows(totals, result("daily_store_totals", many_stores))

@@ -18,7 +18,9 @@ PARTITION_BYTES = "spark.tillcast.partitionBytes"
 DEFAULT_PARTITION_BYTES = "4m"
 
 _PARTITIONS = "spark.tillcast.partitions"
+_PLAIN_WIDTH = "spark.sql.shuffle.partitions"
 _ADAPTIVE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 # How many partitions' worth of bytes a task may read from files, and from a shuffle.
 _TASK_LIMITS = {"spark.sql.files.maxPartitionBytes": 4, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2}
@@ -39,9 +41,15 @@ def _stored_bytes(df: DataFrame) -> int:
     return sum(files.size(df.sparkSession, path) for path in paths)
 
 
+def _width_setting(spark: SparkSession) -> str:
+    """The setting that widens a shuffle. Spark ignores the adaptive one unless it coalesces partitions."""
+    coalescing = all(spark.conf.get(name).strip().lower() == "true" for name in _COALESCING)
+    return _ADAPTIVE_WIDTH if coalescing else _PLAIN_WIDTH
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions that a shuffle starts with."""
-    return int(spark.conf.get(_ADAPTIVE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_width_setting(spark), None) or spark.conf.get(_PLAIN_WIDTH))
 
 
 def sized_partitions(spark: SparkSession) -> int:
@@ -65,4 +73,4 @@ def size_tasks(facts: DataFrame, copies: int = 1) -> None:
     for name, multiple in _TASK_LIMITS.items():
         conf.set(name, min(_in_bytes(conf.get(name)), multiple * each))
     if partitions > shuffle_width(spark):
-        conf.set(_ADAPTIVE_WIDTH, partitions)
+        conf.set(_width_setting(spark), partitions)
