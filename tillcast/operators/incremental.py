merge_late_sales: stop rereading the ledger and the initial totals

Symptom: merge_late_sales read 76.5 million rows to load a ledger of 11.1 million lines in two batches.
Evidence: The stage metrics show one full ledger scan for the range of load times and one per batch for the touched days; the 5.8 million initial totals were cached, read three times and shuffled for an anti-join with a table that did not exist yet.
Fix: Find the touched days in one pass and cut the batches from them, so each day is summed once, in the batch of its newest line; the first upsert of a table writes its rows directly. refresh_days now takes days instead of lines. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 900 s, shuffle 5.01 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 2.39 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4088 -> 3122 s, shuffle 30.06 -> 27.64 GB, spill 1.16 -> 0.00 GB, read 46.90 -> 15.15 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 963 -> 825 s, shuffle 4.53 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 2.29 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -82,8 +82,8 @@ def sum_lines(lines: DataFrame) -> DataFrame:
 
 
 def days_of(lines: DataFrame) -> DataFrame:
-    """The stores and days that ledger lines belong to."""
-    return _one_line_totals(lines).select(*TOTAL_KEYS).distinct()
+    """The stores and days that ledger lines belong to, each with the ``last_loaded_at`` of its lines."""
+    return sum_lines(lines).select(*TOTAL_KEYS, "last_loaded_at")
 
 
 def merge_sales_lines(totals: KeyedTable, lines: DataFrame, label: str) -> None:
@@ -91,9 +91,11 @@ def merge_sales_lines(totals: KeyedTable, lines: DataFrame, label: str) -> None:
     totals.merge(_one_line_totals(lines), label, _combine_totals)
 
 
-def refresh_days(totals: KeyedTable, ledger: DataFrame, lines: DataFrame) -> None:
-    """Sum the days that ``lines`` touch afresh from the ``ledger``, so it is harmless if some were seen before."""
-    days = materialize(days_of(lines))
+def refresh_days(totals: KeyedTable, ledger: DataFrame, days: DataFrame) -> None:
+    """Sum the given stores' ``days`` afresh from the ``ledger``, so it is harmless if some lines were seen before.
+
+    ``days`` are rows of :func:`days_of`. They are read twice, so materialize them first.
+    """
     fresh = within_range_of(sum_lines(ledger), days, "ds").join(days, list(TOTAL_KEYS), "left_semi")
     totals.upsert(fresh, new_label("refresh"))
 

@@ -10,6 +10,7 @@ from tillcast.operators.incremental import TOTAL_KEYS
 from tillcast.operators.timeline import weeks_and_months
 from tillcast.plans.common import STORE, store_hours, store_totals
 from tillcast.sources.inputs import LEDGER, LOADED_SALES, RECEIPTS, STORES, UPLOADS
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Output, new_label
 from tillcast.sources.text_lines import read_lines
 
@@ -83,8 +84,9 @@ def merge_late_sales(
 
     The table starts as ``initial_totals``, from the lines loaded before ``cutoff``. Each run then takes
     the ledger's files that ``merged_files`` does not list yet, and in ``batches`` by load time sums the
-    days that they touch afresh. So no line is missed or counted twice, whatever its load time, and a
-    stopped run resumes by itself. The result shows every total beside its starting value.
+    days that they touch afresh, each in the batch of its newest line. So no line is missed or counted
+    twice, whatever its load time, and a stopped run resumes by itself. The result shows every total
+    beside its starting value.
     """
     ledger, tables = LOADED_SALES.read_with_files(spark, source), Output(spark, output)
     totals, merged = tables.keyed("current_totals", TOTAL_KEYS), tables.log("merged_files")
@@ -94,7 +96,8 @@ def merge_late_sales(
         start.replace(incremental.sum_lines(ledger.where(is_initial)))
         arrived = arrived.where(~is_initial)
     totals.upsert(start.read(), "initial")
-    for batch in incremental.in_batches(arrived, "loaded_at", batches):
+    touched = materialize(incremental.days_of(arrived))
+    for batch in incremental.in_batches(touched, "last_loaded_at", batches):
         incremental.refresh_days(totals, ledger, batch)
     if not new_files.isEmpty():
         merged.append_once(new_label("merge"), lambda: new_files)

@@ -231,10 +231,14 @@ class KeyedTable(PartitionedTable):
         """
         if self.has(label):
             return
+        staying = rows if delete_when is None else rows.where(~delete_when.eqNullSafe(True))
+        if not self.exists():
+            # There are no stored rows to compare the batch with, so one pass over it is enough.
+            self.replace_parts([], staying, label)
+            return
         with cached(rows):
             parts = self._parts_of(rows)
             untouched = self._read_parts(parts, rows).join(rows, self.keys, "left_anti")
-            staying = rows if delete_when is None else rows.where(~delete_when.eqNullSafe(True))
             self.replace_parts(parts, staying.unionByName(untouched), label)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
