@@ -7,12 +7,14 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import awkward_chain
 from tests.support import day, rows_of, tasks_per_stage
 from tillcast.plans import ingestion
 from tillcast.sources.catalog import InputTable
 from tillcast.sources.tables import KeyedTable, Output, by_hash
+from tillcast.streaming import monitoring
 
 MAY = datetime(2024, 5, 1)
 
@@ -27,6 +29,15 @@ def deliver(source, name: str, lines: list[tuple]) -> None:
     awkward_chain.write_rows(source / "sales_ledger" / f"{name}.parquet", "sales_ledger", rows)
 
 
+def publish(source, intervals: list[tuple]) -> None:
+    """Write made-up forecasts, each a store, a date, a lower and an upper bound; the last is the newest."""
+    rows = [
+        (number, store, "additive", day(-1), ds, 15.0, upper, lower)
+        for number, (store, ds, lower, upper) in enumerate(intervals)
+    ]
+    awkward_chain.write_rows(source / "issued_forecasts.parquet", "issued_forecasts", rows)
+
+
 @pytest.mark.parametrize("batches", [2, 3])
 def test_a_batch_of_late_sales_takes_one_pass_over_the_ledger(spark, tmp_path, monkeypatch, writes, batches):
     lines = [(1, day(0), 1.0, MAY), *[(1, day(number), 2.0, june(1 + number)) for number in range(6)]]
@@ -81,3 +92,55 @@ def test_the_first_upsert_goes_straight_into_the_table(spark, tmp_path):
     # Two stages deal the rows into parts and write them, and one writes the file that tells the columns.
     assert len(tasks) == 3
     assert rows_of(table.read()) == [(0,), (1,), (3,)]
+
+
+def test_the_alert_stream_reads_each_batch_once(spark, tmp_path, monkeypatch):
+    publish(tmp_path, [(1, day(0), 10.0, 20.0)])
+    for name in "ab":
+        deliver(tmp_path, name, [(1, day(0), 4.0, MAY)] * 3)
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    spark.catalog.clearCache()
+    alerts = monitoring.stream_interval_alerts(spark, tmp_path, files_per_batch=1)
+    assert rows_of(alerts.select("direction", "excess")) == [("above", 4.0)]
+    # Spark counts a batch's rows each time that they are read.
+    assert [batch.numInputRows for batch in progress] == [3, 3]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_alerts_read_back_only_the_months_that_the_intervals_span(spark, tmp_path, monkeypatch):
+    publish(tmp_path, [(1, day(40), 10.0, 20.0)])
+    deliver(tmp_path, "a", [(1, day(number), 4.0, MAY) for number in (0, 40, 80)])
+    paths, read_keys = [], KeyedTable.read_keys
+
+    def watched(table, wanted):
+        rows = read_keys(table, wanted)
+        paths.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_keys", watched)
+    alerts = monitoring.stream_interval_alerts(spark, tmp_path, output=tmp_path / "output")
+    assert rows_of(alerts.select("ds")) == [(day(40),)]
+    assert {path.split("/")[-2] for path in paths} == {"part=2024-02-01"}
+    assert spark.read.parquet(f"{tmp_path}/output/alert_stream/daily_totals").count() == 3
+
+
+def test_alerts_with_nulls_and_repeated_rows(spark, tmp_path):
+    days = [(1, day(0)), (1, day(70)), (2, day(0)), (3, day(0)), (4, day(0)), (None, day(0)), (1, None)]
+    amounts = [1.0, 15.0, None, math.nan, 1.0, 1.0, 1.0]
+    publish(tmp_path, [(*key, 10.0, 20.0) for key in days * 2] + [(4, day(0), 10.0, None)])
+    lines = [(*key, amount, MAY) for key, amount in zip(days, amounts)]
+    for name, delivered in (("a", lines), ("copy", lines), ("blank", [])):
+        deliver(tmp_path, name, delivered)
+    alerts = monitoring.stream_interval_alerts(spark, tmp_path, files_per_batch=1)
+    assert rows_of(alerts.select("store", "ds", "direction", "excess")) == [
+        (1, day(0), "below", 8.0),
+        (1, day(70), "above", 10.0),
+    ]
+
+
+def test_totals_are_stored_even_if_no_interval_is_published(spark, tmp_path):
+    publish(tmp_path, [])
+    deliver(tmp_path, "a", [(1, day(0), 4.0, MAY)])
+    assert monitoring.stream_interval_alerts(spark, tmp_path, output=tmp_path / "output").isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/alert_stream/daily_totals").select("y")) == [(4.0,)]

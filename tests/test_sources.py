@@ -123,6 +123,20 @@ def test_a_batch_that_stops_between_its_parts_is_completed_once(spark, tmp_path,
     assert rows_of(add("second").read()) == [(key, 2) for key in range(9)]
 
 
+@pytest.mark.parametrize("move", [1, 2])
+def test_a_first_batch_that_stops_between_its_parts_is_completed_once(spark, tmp_path, stop_at_move, move):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = Output(spark, tmp_path).keyed("t", ["id"], by_hash("id", 3))
+    twice = spark.range(18).selectExpr("id % 9 AS id", "1L AS n")
+    stop_at_move(move)
+    with pytest.raises(Stopped):
+        table.merge(twice, "first", add_up)
+    table.merge(twice, "first", add_up)
+    assert rows_of(table.read()) == [(key, 2) for key in range(9)]
+
+
 def test_each_label_is_appended_once_however_it_is_spelled(spark, tmp_path):
     table, labels = Output(spark, tmp_path).log("t"), ["a-1", "1", "a 1", "a/1", "*"]
     for number, label in enumerate(labels * 2):

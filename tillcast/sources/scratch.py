stream_interval_alerts: read and sum each batch of sales once

Symptom: stream_interval_alerts read 40.6 million rows for 11.1 million ledger lines and 1.2 million forecasts.
Evidence: The stage metrics show three scans of each micro-batch (its sums, its months, its days), a second aggregation of the first batch's sums with an empty table, and all 6.0 million totals read back and sorted, also for dates that no interval covers.
Fix: Keep the sums that the merge cached already until the alerts are written, and take the touched days from them; read back only the dates that the intervals span; store the first batch of a merge without combining it twice. Every total is still stored, and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 759 s, shuffle 5.36 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4099 -> 2793 s, shuffle 32.12 -> 21.09 GB, spill 2.78 -> 2.97 GB, read 37.16 -> 37.16 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 824 -> 629 s, shuffle 4.84 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 5.72 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,7 +42,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` for the writes inside the block. Lost parts are recomputed from its lineage."""
+    """Keep ``df`` for the writes inside the block. Lost parts are recomputed from its lineage.
+
+    If an outer block keeps the same rows already, they stay until that block ends.
+    """
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
     df.persist()
     try:
         yield df

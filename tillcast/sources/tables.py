@@ -220,6 +220,9 @@ class KeyedTable(PartitionedTable):
         ``combine`` reduces rows of the table's form to one per key. It must be associative, so that
         the outcome does not depend on how the rows were cut into batches.
         """
+        if not self.exists():
+            self.upsert(combine(rows), label)
+            return
         with cached(combine(rows)) as batch:
             parts = self._parts_of(batch)
             self.replace_parts(parts, combine(self._read_parts(parts, batch).unionByName(batch)), label)

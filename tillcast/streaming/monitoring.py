@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tillcast.models.inspection import errors_since_training
 from tillcast.operators.evaluation import distance_outside, has_interval
-from tillcast.operators.incremental import FORECAST_KEYS, TOTAL_KEYS, days_of, merge_sales_lines, newest_forecasts
+from tillcast.operators.incremental import (
+    FORECAST_KEYS,
+    TOTAL_KEYS,
+    days_of,
+    merge_sales_lines,
+    newest_forecasts,
+    sum_lines,
+)
 from tillcast.operators.pruning import value_range
 from tillcast.operators.skew import join_on_keys
 from tillcast.plans.common import STORE, deployed_endpoints
@@ -69,18 +76,22 @@ def stream_interval_alerts(
     totals, alerts = tables.keyed("daily_totals", TOTAL_KEYS), tables.keyed("alerts", FORECAST_KEYS)
     published = newest_forecasts(ISSUED_FORECASTS.read(spark, source)).where(has_interval())
     intervals = materialize(published.select(*FORECAST_KEYS, "yhat_lower", "yhat_upper"))
+    in_published_range = F.col("ds").between(*value_range(intervals, "ds"))
 
     def handle(lines: DataFrame, label: str) -> None:
-        merge_sales_lines(totals, lines, label)
-        judged = intervals.join(totals.read_keys(days_of(lines)), list(TOTAL_KEYS)).select(
-            *FORECAST_KEYS,
-            "y",
-            "yhat_lower",
-            "yhat_upper",
-            F.expr("if(y < yhat_lower, 'below', 'above')").alias("direction"),
-            distance_outside().alias("excess"),
-        )
-        alerts.upsert(judged, label, delete_when=F.expr("y IS NULL OR excess = 0"))
+        # The merge and the list of touched days both start from these sums, so the lines are read once.
+        with cached(sum_lines(lines)):
+            merge_sales_lines(totals, lines, label)
+            touched = totals.read_keys(days_of(lines).where(in_published_range))
+            judged = intervals.join(touched, list(TOTAL_KEYS)).select(
+                *FORECAST_KEYS,
+                "y",
+                "yhat_lower",
+                "yhat_upper",
+                F.expr("if(y < yhat_lower, 'below', 'above')").alias("direction"),
+                distance_outside().alias("excess"),
+            )
+            alerts.upsert(judged, label, delete_when=F.expr("y IS NULL OR excess = 0"))
 
     consume(LOADED_SALES, source, handle, tables, files_per_batch, every)
     return alerts.read()
