@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import features
+from tillcast.operators.skew import spread
 from tillcast.operators.splitting import HORIZON
 from tillcast.operators.timeline import future_frame
 from tillcast.plans.common import STORE, store_history, store_totals, with_store_events
@@ -12,7 +13,9 @@ from tillcast.plans.common import STORE, store_history, store_totals, with_store
 
 def rolling_sales_features(spark: SparkSession, source: str, *, table: str | None = None) -> DataFrame:
     """Describe each day by the store's totals over the 7 and 28 days before it, never the day itself."""
-    described = features.with_rolling_statistics(store_totals(spark, source, table), STORE, (7, 28))
+    # Left to gather the stores itself, the window would shuffle its day number along with every date.
+    totals = spread(store_totals(spark, source, table), STORE)
+    described = features.with_rolling_statistics(totals, STORE, (7, 28))
     return described.select("store", "ds", "y", "mean_7", "mean_28", "n_28", "min_28", "max_28", "std_28")
 
 
